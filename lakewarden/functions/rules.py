@@ -33,3 +33,7 @@ def has_succeeded() -> Column:
 
 def has_ended() -> Column:
     return F.coalesce(F.col("run_state").isin(SUCCEEDED, *BAD_ENDINGS), F.lit(False))
+
+
+def is_error_message() -> Column:
+    return F.expr("startswith(message, '[ERROR]')")

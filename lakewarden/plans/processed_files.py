@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import named
@@ -43,6 +43,11 @@ MANIFEST = (
 )
 
 
+def file_run_id(batch: str) -> Column:
+    """The id of one file's transform in `batch`; the same when the batch is replayed."""
+    return F.concat_ws("-", F.lit(batch), F.md5("object_key"))
+
+
 def decode_for_transform(objects: DataFrame) -> DataFrame:
     """Decode all columns of all files that have what their table's transform needs."""
     return decode_objects(
@@ -74,7 +79,7 @@ def write_files(decoded: DataFrame, lake: Lake, run: Run, batch: str) -> DataFra
         .withColumn("error_message", F.expr(f"coalesce(read_error, {lacking})"))
         .select(
             *named(
-                run_id=F.concat_ws("-", F.lit(batch), F.md5("object_key")),
+                run_id=file_run_id(batch),
                 bucket_name="bucket_name",
                 object_key="object_key",
                 domain=key_parts()["domain"],
