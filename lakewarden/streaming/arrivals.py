@@ -71,3 +71,19 @@ def process_notifications(
             lambda: processed_files.write_files(chosen, lake, run, batch),
         )
     audit.append_audit(manifest.withColumns(audit.outcome_columns(run)), lake, f"{batch}-files")
+
+
+def audited_files(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each audit entry on how a file's transform ended, with the file's rows found in the zone."""
+    entries = audit.read_audit(spark, lake).where(
+        F.col("pipeline_name").startswith(audit.TRANSFORM_PREFIX)
+    )
+    files = processed_files.read_manifest(spark, lake).selectExpr(
+        "run_id", "object_key AS source_key", "table_name"
+    )
+    found = processed_files.read_rows(spark, lake).groupBy("source_key").count()
+    return (
+        entries.join(files, "run_id", "left")
+        .join(found, "source_key", "left")
+        .selectExpr("source_key", "table_name", "status", "coalesce(count, 0) AS rows_in_zone")
+    )
