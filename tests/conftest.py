@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakewarden import Lake, build_session
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import session_settings
 
+# Nothing is small enough to broadcast, and the session's clock is not UTC.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -24,21 +31,34 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture
-def lake(tmp_path) -> Lake:
-    return Lake.under(str(tmp_path / "lake"))
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Plan as for tables that are too large to broadcast or to fit into one partition."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the odd tables under the settings `AS_ON_A_CLUSTER`."""
+    if request.param == "odd":
+        request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def lake(tmp_path) -> Lake:
+    return Lake.under(str(tmp_path / "lake"))
