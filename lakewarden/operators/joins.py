@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from lakewarden.session import shuffle_partitions
 from lakewarden.sources.storage import materialize
 
 MOST_HOT_KEYS = 1000
+# A hot key is cut into slices of at most this fraction of an even partition.
+SLICES_PER_PARTITION = 8
+STREAM_SALTS = 32
 SALT = "_salt"
 
 
@@ -25,7 +29,7 @@ def lookup(
     """Join `rows` with `table`, which has at most one row per key.
 
     A table within the session's broadcast limit is left for Spark to broadcast. Beyond it, the
-    rows of each hot key are dealt over all partitions by their `spread_by` columns, and only the
+    rows of each hot key are dealt over many partitions by their `spread_by` columns, and only the
     table rows of those keys are copied. Adaptive skew handling alone is not enough: it cannot split
     a join that has an aggregate as one side, and it is off in stateful streams.
 
@@ -36,11 +40,10 @@ def lookup(
         return rows.join(table, list(keys), how)
 
     rows = materialize(rows) if costly else rows
-    lanes = shuffle_partitions(rows.sparkSession)
     # A stream's hot keys are not known in advance, so all its keys are salted.
-    is_hot = "true" if rows.isStreaming else _hot_key_condition(rows, keys, lanes)
-    salt = f"if({is_hot}, pmod(xxhash64({', '.join(spread_by)}), {lanes}), 0L)"
-    all_salts = f"explode(sequence(0L, if({is_hot}, {lanes - 1}L, 0L)))"
+    salts = STREAM_SALTS if rows.isStreaming else _salts_per_key(rows, keys)
+    salt = f"pmod(hash({', '.join(spread_by)}), {salts})"
+    all_salts = f"explode(sequence(0, {salts} - 1))"
     return (
         rows.withColumn(SALT, F.expr(salt))
         .join(table.withColumn(SALT, F.expr(all_salts)), [*keys, SALT], how)
@@ -54,11 +57,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_key_condition(rows: DataFrame, keys: Sequence[str], lanes: int) -> str:
-    """A predicate for the keys that would fill a quarter of a partition on their own."""
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """An expression for a key's number of salts: a power of two that grows with its share."""
     key_hash = f"xxhash64({', '.join(keys)})"
     row_count, frequent = rows.selectExpr(
         "count(*)", f"approx_top_k({key_hash}, {MOST_HOT_KEYS}, {3 * MOST_HOT_KEYS})"
     ).first()
-    hot = [f"{value}L" for value, count in frequent if 4 * lanes * count > row_count]
-    return f"{key_hash} IN ({', '.join(hot)})" if hot else "false"
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hashes_by_salts = defaultdict(list)
+    for value, count in frequent:
+        if count * slices > row_count:
+            hashes_by_salts[2 ** (count * slices // row_count).bit_length()].append(f"{value}L")
+    cases = " ".join(
+        f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}"
+        for salts, hashes in hashes_by_salts.items()
+    )
+    return f"CASE {cases} ELSE 1 END" if cases else "1"

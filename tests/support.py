@@ -1,4 +1,4 @@
-"""Comparing results."""
+"""Building inputs and comparing results."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.sources.tables import SCHEMAS
+from lakewarden.sources.tables import SCHEMAS, small_table
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -36,10 +36,16 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
+    assert rows, "The tables give this query nothing to return"
     assert actual.columns == columns
     assert_rows(actual, rows)
 
 
+def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
+    """`rows` with the schema of table `name`; what they leave out is null."""
+    return small_table(spark, rows, SCHEMAS[name])
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

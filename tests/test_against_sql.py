@@ -43,7 +43,6 @@ def test_query_matches_its_statement(spark, data_dir, name):
 )
 def test_empty_tables_still_give_their_totals(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
-    assert not result.isEmpty()
     assert_matches_sql(result, statement(f"{PACKAGE_OF[name]}/{name}"), empty_dir)
 
 
