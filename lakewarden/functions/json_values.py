@@ -1,4 +1,4 @@
-"""Strict JSON parsing into variants, which tell an absent field from an explicit null."""
+"""Strict JSON parsing through variants, which remember each value's JSON type."""
 
 from __future__ import annotations
 
@@ -28,18 +28,13 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def has_field(record: str, name: str) -> Column:
-    """Whether a JSON object has the field at all, even as an explicit null."""
-    return F.expr(f"variant_get({record}, '$.{name}') IS NOT NULL")
-
-
 def json_field(record: str, name: str, as_type: str) -> Column:
-    """A field of a JSON object; null if it is absent, null or not of that type.
+    """A field of a record (a map of variants); null if it is absent, null or not of that type.
 
     Any value reads as text, but only a JSON number reads as a double: ``"12"`` and ``true`` don't.
     """
-    value = f"try_variant_get({record}, '$.{name}', '{as_type}')"
+    field = f"{record}['{name}']"
+    value = f"try_cast({field} AS {as_type})"
     if as_type == "double":
-        kind = f"schema_of_variant(variant_get({record}, '$.{name}'))"
-        value = f"if({kind} IN ('STRING', 'BOOLEAN'), NULL, {value})"
+        value = f"if(schema_of_variant({field}) IN ('STRING', 'BOOLEAN'), NULL, {value})"
     return F.expr(value)

@@ -27,16 +27,13 @@ def mask(value: Column | str, salt: str = "", length: int = MASK_LENGTH) -> Colu
 
 
 def mask_json_fields(record: Column | str, fields: Sequence[str]) -> Column:
-    """A JSON object (variant) with `fields` masked and all its other fields as they were.
+    """A record (a map of variants) with `fields` masked and its other fields as they were.
 
     A field that is absent stays absent, whereas an explicit null is masked too.
     """
-    if not fields:
-        return column(record)
 
     def masked(name: Column, value: Column) -> Column:
         text = F.coalesce(value.cast("string"), F.lit(NULL_TEXT))
         return F.when(name.isin(*fields), mask(text).cast("variant")).otherwise(value)
 
-    entries = column(record).cast("map<string,variant>")
-    return F.to_variant_object(F.transform_values(entries, masked))
+    return F.transform_values(record, masked) if fields else column(record)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from lakewarden.functions.columns import declared_names, named
 from lakewarden.functions.keys import is_parquet
 from lakewarden.functions.masking import mask
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import fits_broadcast, lookup
 from lakewarden.session import spread
 from lakewarden.sources.objects import text_counts
+from lakewarden.sources.storage import materialize
 from lakewarden.sources.tables import small_table
 
 # What an outsider may know about a patient, besides the year of the report.
@@ -32,8 +33,11 @@ def exposed_names(objects: DataFrame, names: DataFrame) -> DataFrame:
         .where(~F.array_contains(declared_names(lambda table: table.personal), F.col("column_name")))
         .select("object_key", "column_name", "occurrences", "file_rows", digest)
     )
+    if not fits_broadcast(known):
+        # The search for hot values would otherwise decode every file a second time.
+        cells = materialize(cells)
     return (
-        lookup(cells, known, ["digest"], spread_by=["object_key"], how="left_semi", costly=True)
+        lookup(cells, known, ["digest"], spread_by=["object_key"], how="left_semi")
         .groupBy("object_key", "column_name")
         .agg(*named(matching_rows="sum(occurrences)", file_rows="max(file_rows)"))
     )

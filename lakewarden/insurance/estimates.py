@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.columns import named
 from lakewarden.functions.masking import mask
 from lakewarden.functions.rules import is_high_value
+from lakewarden.sources.storage import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
@@ -64,7 +65,7 @@ def audit_sample(claims: DataFrame, high_value_step: int = 10, other_step: int =
     drawn = claims.withColumns(
         {"is_high_value": is_high_value(), "draw": F.sha2("claim_id", 256)}
     ).withColumn("bucket", F.substring("draw", 1, 3))
-    quotas = (
+    quotas = materialize(
         drawn.groupBy(*bucket)
         .count()
         .selectExpr(

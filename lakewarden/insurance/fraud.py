@@ -11,6 +11,7 @@ from lakewarden.insurance.policies import with_policy
 from lakewarden.operators.graphs import connected_components
 from lakewarden.operators.joins import lookup
 from lakewarden.operators.ordered import OrderedGroups, before
+from lakewarden.sources.storage import materialize
 
 CLAIMANT = ["claimant_name", "ssn_last4"]
 IS_IDENTIFIED = "claimant_name <> '' AND ssn_last4 <> ''"
@@ -68,7 +69,7 @@ def policy_networks(claims: DataFrame) -> DataFrame:
     )
     links = lookup(filings, hubs, CLAIMANT, spread_by=["claim_id"], how="inner")
     components = connected_components(links.selectExpr("a", "policy_number AS b"))
-    members = (
+    members = materialize(
         claims.groupBy("policy_number")
         .count()
         .join(components.toDF("policy_number", "component"), "policy_number", "left")
@@ -91,13 +92,14 @@ def anomaly_scores(claims: DataFrame, policies: DataFrame) -> DataFrame:
     so ordinary claims score about 1 and those above 4 are worth a look.
     """
     history = claims.where(IS_IDENTIFIED).groupBy(*CLAIMANT).agg(*named(claimant_claims="count(*)"))
-    known = lookup(with_policy(claims, policies), history, CLAIMANT, spread_by=["claim_id"])
+    repeaters = history.where("claimant_claims > 1")
+    known = lookup(with_policy(claims, policies), repeaters, CLAIMANT, ["claim_id"], keys_from=claims)
     findings = {name: f"coalesce({test}, false)" for name, test in FINDINGS.items()}
-    signals = known.select("claim_id", *named(peers=folded("claim_type"), **MEASURES, **findings))
-    norms = signals.groupBy("peers").agg(
-        *(F.expr(f"percentile_approx({n}, array(.25, .5, .75), 1000) AS {n}_norm") for n in MEASURES),
-        *(F.expr(f"avg(int({name})) AS {name}_norm") for name in FINDINGS),
-    )
+    columns = named(peers=folded("claim_type"), **MEASURES, **findings)
+    signals = materialize(known.select("claim_id", *columns))
+    quartiles = {f"{n}_norm": f"percentile_approx({n}, array(.25, .5, .75), 1000)" for n in MEASURES}
+    frequencies = {f"{name}_norm": f"avg(int({name}))" for name in FINDINGS}
+    norms = materialize(signals.groupBy("peers").agg(*named(**quartiles, **frequencies)))
     deviations = {
         name: f"greatest({name} - {name}_norm[1], 0)"
         f" / greatest(({name}_norm[2] - {name}_norm[0]) / {NORMAL_IQR}, {LEAST_SPREAD})"

@@ -19,6 +19,7 @@ from lakewarden.lake import Lake, Run
 from lakewarden.operators import learning
 from lakewarden.sources.sinks import write_batch
 
+# Numbers are kept coarse, so that any number of claims falls into few distinct examples.
 FEATURES = {
     "kind": "lower(trim(claim_type))",
     "product": "lower(trim(policy_type))",
@@ -26,10 +27,10 @@ FEATURES = {
     "standing": "coalesce(lower(trim(policy_status)), 'no policy')",
     "outside_term": "double(in_term <=> false)",
     "above_limit": "double(over_limit <=> true)",
-    "uncovered_share": "if(over_limit AND coverage_limit >= 0, 1 - coverage_limit / claimed, 0D)",
-    "size": "log1p(greatest(claimed, 0))",
-    "medical_share": "least(greatest(try_divide(medical_expenses, claimed), 0D), 1D)",
-    "report_delay": "log1p(greatest(datediff(created_at, claim_date), 0))",
+    "uncovered": "round(if(over_limit AND coverage_limit >= 0, 1 - coverage_limit / claimed, 0), 1)",
+    "size": "round(2 * log1p(greatest(claimed, 0))) / 2",
+    "medical_share": "round(least(greatest(try_divide(medical_expenses, claimed), 0), 1), 1)",
+    "report_delay": "round(2 * log1p(greatest(datediff(created_at, claim_date), 0))) / 2",
     "delay_unknown": "double(created_at IS NULL)",
 }
 FEATURE_SLOTS = 2**12
@@ -44,7 +45,8 @@ def score_denials(
     """The `denial_probability` of each later claim, by logistic regression."""
     training, later = _examples(claims, policies, cutoff, DENIED)
     path = lake.control_path("models", "claim_denial", run.id)
-    learning.fit_and_save([_hasher(), learning.logistic_regression(penalty=1e-4)], training, path)
+    regression = learning.logistic_regression(penalty=1e-4).setWeightCol("count")
+    learning.fit_and_save([_hasher(), regression], training.groupBy(*FEATURES, "label").count(), path)
     scored = learning.predict(path, later).select("claim_id", "prediction", "label")
     scored = write_batch(scored, lake.control_path("scores", "claim_denial"), run.id)
     quality = learning.area_under_roc(scored)
@@ -58,10 +60,12 @@ def estimate_payouts(
     """The amount each later claim would be paid if approved, by regression on the approved share."""
     training, later = _examples(claims, policies, cutoff, APPROVED_SHARE)
     path = lake.control_path("models", "approved_amount", run.id)
-    regression = LinearRegression(regParam=1e-4, solver="l-bfgs", tol=1e-4)
-    # Mistyped amounts would otherwise pull the fit far off.
-    bounded = training.withColumn("label", F.expr("least(greatest(label, 0D), 1D)"))
-    learning.fit_and_save([_hasher(), regression], bounded, path)
+    regression = LinearRegression(
+        regParam=1e-4, solver="l-bfgs", maxIter=learning.MOST_PASSES, tol=1e-4, weightCol="count"
+    )
+    # Shares are bounded, since mistyped amounts would pull the fit far off.
+    means = named(label="avg(least(greatest(label, 0D), 1D))", count="count(*)")
+    learning.fit_and_save([_hasher(), regression], training.groupBy(*FEATURES).agg(*means), path)
     scored = learning.predict(path, later).selectExpr(
         "claim_id", "amount_claimed", "least(greatest(prediction, 0D), 1D) AS share", "label"
     )

@@ -87,7 +87,8 @@ def erosion(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
     peaked = history.scan(summed, earlier_peak=before(F.max, "approved_so_far"))
     limits = policies.select("policy_number", "coverage_limit")
-    return lookup(peaked, limits, ["policy_number"], spread_by=["claim_id"], how="inner").select(
+    covered = lookup(peaked, limits, ["policy_number"], ["claim_id"], "inner", keys_from=approved)
+    return covered.select(
         "claim_id",
         "policy_number",
         "approved_so_far",

@@ -34,18 +34,18 @@ def check_rows(load_rows: DataFrame, table: Table) -> DataFrame:
     (`column_name`, `violation`) and is empty for a valid row; only the others keep their
     `row_json`. Keys are not compared here.
     """
-    problems = ", ".join(_violation(field.name, _problem(field)) for field in table.fields)
+    problems = {field.name: _problem(field) for field in table.fields}
+    listed = ", ".join(_violation(name, problem) for name, problem in problems.items())
     unreadable = _violation("*", "'unreadable'")
+    # The second case lets valid rows skip filter(), which runs outside generated code.
+    violations = f"""CASE WHEN given IS NULL THEN array({unreadable})
+                          WHEN coalesce({", ".join(problems.values())}) IS NULL THEN array()
+                          ELSE filter(array({listed}), found -> found.violation IS NOT NULL) END"""
     return (
         load_rows.where(F.col("target_table") == table.name)
         .withColumn("given", once(parse_whole_json("row_json", "map<string,string>")))
         .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in table.fields))
-        .selectExpr(
-            "* EXCEPT (given)",
-            f"""if(given IS NULL,
-                   array({unreadable}),
-                   filter(array({problems}), found -> found.violation IS NOT NULL)) AS violations""",
-        )
+        .selectExpr("* EXCEPT (given)", f"{violations} AS violations")
         .withColumn("row_json", F.expr("if(size(violations) > 0, row_json, NULL)"))
     )
 

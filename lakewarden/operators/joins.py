@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.operators.skew import frequent_keys, is_one_of
 from lakewarden.session import shuffle_partitions
-from lakewarden.sources.storage import materialize
 
-MOST_HOT_KEYS = 1000
 # A hot key is cut into slices of at most this fraction of an even partition.
 SLICES_PER_PARTITION = 8
 STREAM_SALTS = 32
@@ -24,24 +23,24 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    costly: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` with `table`, which has at most one row per key.
+    """Join `rows` with `table`, which has at most one row per key; `how` is not right or full.
 
     A table within the session's broadcast limit is left for Spark to broadcast. Beyond it, the
     rows of each hot key are dealt over many partitions by their `spread_by` columns, and only the
     table rows of those keys are copied. Adaptive skew handling alone is not enough: it cannot split
     a join that has an aggregate as one side, and it is off in stateful streams.
 
-    Finding hot keys reads the keys of `rows` once more; `costly` rows are materialized for that.
-    `how` is left, inner, left_semi or left_anti.
+    Finding hot keys reads the keys once more. If `rows` is costly to compute, `keys_from` can name
+    a cheaper table with the same keys.
     """
     if fits_broadcast(table):
         return rows.join(table, list(keys), how)
 
-    rows = materialize(rows) if costly else rows
     # A stream's hot keys are not known in advance, so all its keys are salted.
-    salts = STREAM_SALTS if rows.isStreaming else _salts_per_key(rows, keys)
+    probed = rows if keys_from is None else keys_from
+    salts = STREAM_SALTS if probed.isStreaming else _salts_per_key(probed, keys)
     salt = f"pmod(hash({', '.join(spread_by)}), {salts})"
     all_salts = f"explode(sequence(0, {salts} - 1))"
     return (
@@ -59,17 +58,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
     """An expression for a key's number of salts: a power of two that grows with its share."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    row_count, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k({key_hash}, {MOST_HOT_KEYS}, {3 * MOST_HOT_KEYS})"
-    ).first()
+    row_count, frequent = frequent_keys(rows, keys)
     slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashes_by_salts = defaultdict(list)
-    for value, count in frequent:
+    for value, count in frequent.items():
         if count * slices > row_count:
-            hashes_by_salts[2 ** (count * slices // row_count).bit_length()].append(f"{value}L")
+            hashes_by_salts[2 ** (count * slices // row_count).bit_length()].append(value)
     cases = " ".join(
-        f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}"
-        for salts, hashes in hashes_by_salts.items()
+        f"WHEN {is_one_of(keys, hashes)} THEN {salts}" for salts, hashes in hashes_by_salts.items()
     )
     return f"CASE {cases} ELSE 1 END" if cases else "1"

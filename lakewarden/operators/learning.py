@@ -9,15 +9,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.columns import named
 from lakewarden.lake import Lake, Run
-from lakewarden.session import cached
 from lakewarden.sources.sinks import write_batch
+from lakewarden.sources.storage import materialize
 from lakewarden.sources.tables import small_table
 
 QUALITY = "model string, metric string, value double"
+# Held-out quality stops improving after about twenty passes over the training data.
+MOST_PASSES = 25
 
 
 def fit_and_save(stages: Sequence[Estimator | Transformer], examples: DataFrame, path: str) -> None:
@@ -25,16 +28,17 @@ def fit_and_save(stages: Sequence[Estimator | Transformer], examples: DataFrame,
 
     If the label never varies there is nothing to fit, and the model predicts that label (or 0).
     """
-    with cached(examples):
-        least, greatest = examples.selectExpr("min(label)", "max(label)").first()
-        if least == greatest:
-            stages = [SQLTransformer(statement=f"SELECT *, {least or 0}D AS prediction FROM __THIS__")]
-        Pipeline(stages=list(stages)).fit(examples).save(path)
+    labels = Observation()
+    stored = materialize(examples.observe(labels, *named(least="min(label)", most="max(label)")))
+    if labels.get["least"] == labels.get["most"]:
+        constant = f"SELECT *, {labels.get['least'] or 0}D AS prediction FROM __THIS__"
+        stages = [SQLTransformer(statement=constant)]
+    Pipeline(stages=list(stages)).fit(stored).save(path)
 
 
 def logistic_regression(penalty: float) -> LogisticRegression:
     """Features are not rescaled, so the penalty holds back rare categories and words the most."""
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=100, tol=1e-4)
+    return LogisticRegression(regParam=penalty, standardization=False, maxIter=MOST_PASSES, tol=1e-4)
 
 
 def predict(path: str, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Running totals and neighbours within groups that may be too large for one task.
 
-A window puts each group into one task. Here a group is first cut into blocks of consecutive rows,
-as many as its share of all rows calls for. The window runs per block, and what the other blocks
-contribute comes from a small table with one row per block.
+A window puts each group into one task. Here a large group is first cut into blocks of consecutive
+rows. The window runs per block, and what the other blocks contribute comes from a small table with
+one row per block. Without a large group, this is just a window.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import column
+from lakewarden.operators.skew import frequent_keys, is_one_of, key_hash
 from lakewarden.session import shuffle_partitions
 
-CUTS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 8
 # Bounds both broadcasts: at most this many cut points, and twice as many blocks of cut groups.
-MOST_CUTS = 2**14 - 1
+MOST_CUTS = 2**14
+# The session setting for the number of rows up to which a group is not worth cutting.
+BLOCK_ROWS_SETTING = "spark.lakewarden.minBlockRows"
+DEFAULT_BLOCK_ROWS = "50000"
 
 _COMBINE = {
-    F.sum: lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
+    F.sum: lambda near, far: F.col(near) + F.zeroifnull(far),
     F.max: F.greatest,
     F.min: F.least,
 }
@@ -37,7 +41,8 @@ class Running:
 
     def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*map(self.direction, order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        result = self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.zeroifnull(result) if self.aggregate is F.sum else result
 
 
 def before(aggregate: Callable[[Column], Column], value: Column | str) -> Running:
@@ -60,12 +65,18 @@ class OrderedGroups:
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the running `columns`. Over no rows, a sum is 0 and the others are null.
 
-        The result keeps two helper columns, so that scanning it again by the same groups reuses
-        the blocks and needs no further shuffle of the rows.
+        The result keeps helper columns, so that scanning it again by the same groups reuses the
+        blocks and needs no further shuffle of the rows.
         """
         if "_block" not in rows.columns:
             rows = self._with_blocks(rows)
         block = [*self.keys, "_block"]
+        scanned = rows.withColumns(
+            {name: spec.over(spec.value, block, self.order) for name, spec in columns.items()}
+        )
+        if "_is_cut" not in rows.columns:
+            return scanned
+
         other_blocks = (
             rows.where("_is_cut")
             .groupBy(*block)
@@ -78,42 +89,45 @@ class OrderedGroups:
                 ),
             )
         )
-        near = {name: spec.over(spec.value, block, self.order) for name, spec in columns.items()}
         whole = {
             name: _COMBINE[spec.aggregate](name, f"_far_{name}") for name, spec in columns.items()
         }
         # Structs are equal if their fields are, nulls included.
         same_block = F.struct(*block) == F.col("_of_block")
-        return (
-            rows.withColumns(near)
-            .join(F.broadcast(other_blocks), same_block, "left")
-            .withColumns(whole)
-            .drop(*other_blocks.columns)
-        )
+        joined = scanned.join(F.broadcast(other_blocks), same_block, "left")
+        return joined.withColumns(whole).drop(*other_blocks.columns)
 
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         """Add `_block`, the number of the group's cut points at or before the row.
 
-        Rows are hashed into a fixed number of buckets, and each bucket's least hash is a cut point.
-        That is a uniform choice of bounded size, and it comes out the same when a task is retried.
+        The cut points are rows of the large groups, picked by their hash. They are fetched once, so
+        that every task and every retry sees the same ones.
         """
-        wanted = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_CUTS)
-        strides = [2**power for power in reversed(range(wanted.bit_length()))]
+        spark = rows.sparkSession
+        row_count, frequent = frequent_keys(rows, self.keys)
+        blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MOST_CUTS // 2)
+        least_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, DEFAULT_BLOCK_ROWS))
+        block_rows = max(row_count // blocks, 1)
+        large = [value for value, count in frequent.items() if count > max(block_rows, least_rows)]
+        if not large:
+            return rows.withColumn("_block", F.lit(0))
+
         placed = rows.withColumns(
-            {"_group": F.xxhash64(*self.keys), "_place": F.struct(*self.order)}
+            {"_group": F.expr(key_hash(self.keys)), "_place": F.struct(*self.order)}
         )
         cuts = (
-            placed.selectExpr("xxhash64(_group, _place) AS draw", "_group", "_place")
-            .groupBy(F.pmod("draw", sum(strides)))
-            .agg(F.expr("min(struct(draw, _group, _place)) AS cut"))
-            .groupBy("cut._group")
-            .agg(F.expr("sort_array(collect_list(cut._place)) AS _cuts"))
-        )
-        searched = placed.join(F.broadcast(cuts), "_group", "left").selectExpr(
-            "*", "_cuts IS NOT NULL AS _is_cut", "0 AS _block"
+            placed.where(is_one_of(self.keys, large))
+            .where(f"pmod(xxhash64(_group, _place), {block_rows}) = 0")
+            .limit(MOST_CUTS)
+            .groupBy("_group")
+            .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
         )
+        fetched = cuts.toArrow()
+        searched = placed.join(
+            F.broadcast(spark.createDataFrame(fetched, cuts.schema)), "_group", "left"
+        ).selectExpr("*", "_cuts IS NOT NULL AS _is_cut", "0 AS _block")
         # A binary search, unrolled so that it stays in generated code.
-        for stride in strides:
-            step = f"if(get(_cuts, _block + {stride - 1}) <= _place, {stride}, 0)"
+        for power in reversed(range(max(map(len, fetched["_cuts"]), default=0).bit_length())):
+            step = f"if(get(_cuts, _block + {2**power - 1}) <= _place, {2**power}, 0)"
             searched = searched.withColumn("_block", F.expr(f"_block + {step}"))
         return searched.drop("_group", "_place", "_cuts")

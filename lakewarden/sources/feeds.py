@@ -16,6 +16,8 @@ from lakewarden.functions.json_values import json_field, once, parse_whole_json
 from lakewarden.functions.times import from_epoch_millis
 from lakewarden.schemas import ADVERSE_EVENTS, CLAIMS, Table
 
+RECORD = "map<string,variant>"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -79,12 +81,15 @@ def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace `json_text` by `records`, an array of variants; unreadable ones keep their text."""
-    # An element converts to a struct, whatever the struct's fields, only if it is an object.
-    readable = "forall(elements, e -> try_variant_get(e, '$', 'struct<_:string>') IS NOT NULL)"
+    """Replace `json_text` by its `records`; an unreadable document keeps its text instead.
+
+    A record is a map from field names to variants, so an absent field stays apart from a null.
+    """
+    # An element that is no object becomes null.
+    elements = parse_whole_json("json_text", f"array<{RECORD}>")
     return (
-        documents.withColumn("elements", once(parse_whole_json("json_text", "array<variant>")))
-        .withColumn("records", F.expr(f"if({readable}, elements, NULL)"))
+        documents.withColumn("elements", once(elements))
+        .withColumn("records", F.expr("if(forall(elements, e -> e IS NOT NULL), elements, NULL)"))
         .withColumn("json_text", F.expr("if(records IS NULL, json_text, NULL)"))
         .drop("elements")
     )
@@ -119,7 +124,8 @@ def write_records(records: DataFrame, path: str, mode: str = "errorifexists") ->
 def read_landed_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The typed records of all JSON Lines files that were landed below `path`."""
     lines = spark.read.text(path, recursiveFileLookup=True)
-    return with_typed_fields(lines.selectExpr("parse_json(value) AS record"), feed).drop("record")
+    records = lines.select(F.parse_json("value").cast(RECORD).alias("record"))
+    return with_typed_fields(records, feed).drop("record")
 
 
 def store_as_json(rows: DataFrame, path: str) -> DataFrame:

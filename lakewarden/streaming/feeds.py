@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.functions.columns import named
-from lakewarden.functions.json_values import has_field
 from lakewarden.functions.money import float_total
 from lakewarden.functions.rules import is_high_value
 from lakewarden.lake import Run
@@ -98,7 +97,9 @@ def _daily_totals(records: DataFrame) -> DataFrame:
 def _as_events(records: DataFrame) -> DataFrame:
     """Feed records with the table's types and defaults. An impossible date becomes null."""
     defaults = {
-        field.name: F.when(has_field("record", field.name), F.col(field.name)).otherwise(field.default)
+        field.name: F.expr(
+            f"if(map_contains_key(record, '{field.name}'), {field.name}, '{field.default}')"
+        )
         for field in ADVERSE_EVENTS.fields
         if field.default not in (None, NOW)
     }

@@ -10,8 +10,9 @@ from lakewarden import Lake, build_session
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import session_settings
 
-# Nothing is small enough to broadcast, and the session's clock is not UTC.
+# No table is small enough to broadcast, no group to be left whole, and the clock is not UTC.
 AS_ON_A_CLUSTER = {
+    "spark.lakewarden.minBlockRows": "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden import Run
 from lakewarden.operators.masking import mask_columns, mask_records
 from lakewarden.operators.transforms import transform_table
+from lakewarden.sources.feeds import RECORD
 from tests.plain_zone import plain_mask
 from tests.support import assert_rows
 
@@ -31,11 +34,15 @@ def test_unusable_masking_is_refused(spark, columns, length):
 
 
 def test_records_tell_absent_from_null_and_keep_other_fields(spark):
-    records = spark.sql("""SELECT parse_json('{"a": null, "b": 42, "more": {"x": [1]}}') record""")
-    [[masked]] = mask_records(records, ["a", "b", "absent"]).collect()
-    assert masked.toPython() == {"a": "dc937b598926", "b": plain_mask("42"), "more": {"x": [1]}}
-    [[untouched]] = mask_records(records, []).collect()
-    assert untouched.toPython() == {"a": None, "b": 42, "more": {"x": [1]}}
+    def masked(record: dict, fields: list[str]) -> dict:
+        records = spark.range(1).select(
+            F.parse_json(F.lit(json.dumps(record))).cast(RECORD).alias("record")
+        )
+        return json.loads(mask_records(records, fields).select(F.to_json("record")).first()[0])
+
+    record = {"a": None, "b": 42, "more": {"x": [1]}}
+    assert masked(record, ["a", "b", "absent"]) == record | {"a": "dc937b598926", "b": plain_mask("42")}
+    assert masked(record, []) == record
 
 
 def test_high_value_is_strict_and_never_null(spark):
