@@ -7,6 +7,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,8 @@ from lakewarden.schemas import TABLES
 from lakewarden.session import build_session
 from lakewarden.sources.database import Database
 from lakewarden.sources.feeds import FEEDS, read_document_folder
-from lakewarden.sources.objects import read_zone
+from lakewarden.sources.folders import find_objects, list_objects
+from lakewarden.sources.objects import Fetch
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.tables import read_table, stream_table
 from lakewarden.streaming import counts, deliveries, feeds
@@ -39,7 +41,7 @@ LAKE = {
     "--env": {"default": DEFAULT_ENV, "help": "environment, the first part of every key"},
 }
 SOURCE = {
-    "--source": {"required": True, "help": "JDBC URL, or a folder of Parquet tables"},
+    "--source": {"required": True, "help": "JDBC URL, 'catalog', or a folder of Parquet tables"},
     "--user": {"help": f"database user; the password is read from ${PASSWORD_VARIABLE}"},
     "--connections": {"type": int, "default": Database.max_connections},
 }
@@ -90,29 +92,33 @@ def run_upsert(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_dispatch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate the files that notifications announce, and request jobs for those that may go on."""
-    lake, run = _lake(args), Run()
     notifications = read_table(spark, args.data, "notifications")
-    report = arrivals.validate(notifications, _raw_objects(spark, args), lake, run)
-    forwarded = arrivals.gate(notifications, report, lake, run.id).where("forwarded")
-    starts = arrivals.dispatch(forwarded, lake, run, _routes(args))
+    lake, fetch = _lake(args), _fetch(args)
+    starts = arrivals.admit_and_dispatch(notifications, fetch, lake, Run(), _routes(args))
     return starts.groupBy("job_name", "status").count()
 
 
+def run_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Transform the files that dispatch has requested since the last time."""
+    runs = backfill.run_requests(spark, _fetch(args), _lake(args), Run())
+    return runs.groupBy("job_name", "run_state").count()
+
+
 def run_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process every Parquet file of the raw zone."""
-    manifest = backfill.backfill(_raw_objects(spark, args), _lake(args), Run())
-    return manifest.groupBy("table_name", "outcome").count()
+    objects = list_objects(spark, args.raw, args.env, args.bucket)
+    return backfill.backfill(objects, _lake(args), Run()).groupBy("table_name", "outcome").count()
 
 
 def run_rerun(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process again the files whose last run in job_runs ended badly."""
     job_runs = read_table(spark, args.data, "job_runs")
-    return backfill.rerun_failed(job_runs, _raw_objects(spark, args), _lake(args), Run())
+    return backfill.rerun_failed(job_runs, _fetch(args), _lake(args), Run())
 
 
 def run_inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the files of a zone with their sizes."""
-    return zones.inventory(read_zone(spark, args.zone), args.env)
+    return zones.inventory(list_objects(spark, args.zone, args.env), args.env)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,9 +129,7 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Validate, route and process files as notifications announce them."""
     notifications = _arriving(spark, args, "notifications")
-    process_arrivals(
-        _stream(args), notifications, lambda session: _raw_objects(session, args), _routes(args)
-    ).awaitTermination()
+    process_arrivals(_stream(args), notifications, _fetch(args), _routes(args)).awaitTermination()
 
 
 def stream_claims(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +174,7 @@ COMMANDS = {
     "upsert": (run_upsert, LAKE | DATA | STORE),
     "extract": (run_extract, LAKE | SOURCE | {"--table": {"action": "append", "choices": TABLES}}),
     "dispatch": (run_dispatch, LAKE | DATA | BUCKET | ROUTING),
+    "run-requests": (run_requests, LAKE | BUCKET),
     "process": (run_process, LAKE | PROCESS),
     "chain": (run_whole_chain, LAKE | SOURCE),
     "ingest": (run_ingest, LAKE | INGEST),
@@ -212,6 +217,8 @@ def _lake(args: Namespace) -> Lake:
 
 
 def _source(spark: SparkSession, args: Namespace) -> extract.Source:
+    if args.source == "catalog":
+        return extract.catalog_source(spark)
     if not args.source.startswith("jdbc:"):
         return extract.folder_source(spark, args.source)
     password = os.environ.get(PASSWORD_VARIABLE, "")
@@ -223,8 +230,8 @@ def _stored(spark: SparkSession, args: Namespace, name: str) -> StoredTable:
     return StoredTable(spark, below(args.store, name), TABLES[name])
 
 
-def _raw_objects(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_zone(spark, args.raw, args.bucket)
+def _fetch(args: Namespace) -> Fetch:
+    return partial(find_objects, args.raw, args.bucket)
 
 
 def _routes(args: Namespace) -> dict[str, str]:

@@ -7,12 +7,14 @@ JSON object from column names to text or null.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.json_values import once, parse_whole_json
+from lakewarden.functions.times import timestamp
 from lakewarden.operators.merge import absent_rows
 from lakewarden.schemas import NOW, TABLES, Field, Table
 from lakewarden.session import together
@@ -27,6 +29,22 @@ FORMS = {
 AMOUNT_FORM = "-?[0-9]+([.][0-9]+)?"
 
 
+def as_submission(rows: DataFrame, table: Table, order: str, submitted_at: datetime) -> DataFrame:
+    """Any DataFrame, such as a CSV file's, as rows submitted for `table`.
+
+    `order` names a column of unique whole numbers that says which of two rows came first. A column
+    that `rows` lacks counts as omitted, and a null in it as an explicit null.
+    """
+    options = {"ignoreNullFields": "false"}
+    texts = (rows[f"`{name}`"].cast("string").alias(name) for name in rows.columns)
+    return rows.select(
+        F.col(order).cast("bigint").alias("load_seq"),
+        F.lit(table.name).alias("target_table"),
+        timestamp(submitted_at).alias("submitted_at"),
+        F.to_json(F.struct(*texts), options).alias("row_json"),
+    )
+
+
 def check_rows(load_rows: DataFrame, table: Table) -> DataFrame:
     """The rows submitted for `table`, with its typed columns and their `violations`.
 
@@ -82,7 +100,7 @@ def list_violations(load_rows: DataFrame, stored: Mapping[str, DataFrame]) -> Da
         duplicates = duplicates.withColumn("violations", F.expr(f"array({reason})"))
         return checked.unionByName(duplicates)
 
-    checks = [lambda table=table: per_table(table) for table in TABLES.values()]
+    checks = [partial(per_table, table) for table in TABLES.values()]
     parts = [misdirected_rows(load_rows), *together(load_rows.sparkSession, *checks)]
     listed = (part.selectExpr("load_seq", "inline(violations)", "target_table") for part in parts)
     return reduce(DataFrame.unionByName, listed)

@@ -10,7 +10,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakewarden.operators.joins import lookup
@@ -58,30 +58,27 @@ def trace_roots(links: DataFrame) -> DataFrame:
     root and are left out. Each pass doubles how far an unfinished node sees (pointer jumping).
     """
     known = links.selectExpr("node AS parent", "true AS has_parent")
-    state = materialize(
-        lookup(links, known, ["parent"], spread_by=["node"]).selectExpr(
-            "node",
-            "if(has_parent, parent, node) AS ancestor",
-            "if(has_parent, 1, 0) AS depth",
-            "has_parent IS NULL AS finished",
-        )
+    step = lookup(links, known, ["parent"], spread_by=["node"]).selectExpr(
+        "node",
+        "if(has_parent, parent, node) AS ancestor",
+        "if(has_parent, 1, 0) AS depth",
+        "has_parent IS NULL AS is_rooted",
     )
-    finished = [state.where("finished")]
-    # A pass that finishes no node leaves only loops.
-    while state.selectExpr("bool_or(finished) AND NOT bool_and(finished)").first()[0]:
-        waiting = state.where("NOT finished")
-        above = reduce(DataFrame.unionByName, finished, waiting).toDF(
+    finished: list[DataFrame] = []
+    while True:
+        # A pass that finishes no node leaves only loops.
+        progress, goes_on = Observation(), "bool_or(is_rooted) AND NOT bool_and(is_rooted)"
+        state = materialize(step.observe(progress, F.expr(goes_on).alias("goes_on")))
+        finished.append(state.where("is_rooted"))
+        if not progress.get["goes_on"]:
+            break
+        waiting = state.where("NOT is_rooted").drop("is_rooted")
+        above = reduce(DataFrame.unionByName, finished[:-1], state).toDF(
             "ancestor", "next_ancestor", "further", "is_rooted"
         )
-        state = materialize(
-            lookup(waiting, above, ["ancestor"], spread_by=["node"], how="inner").selectExpr(
-                "node",
-                "next_ancestor AS ancestor",
-                "depth + further AS depth",
-                "is_rooted AS finished",
-            )
+        step = lookup(waiting, above, ["ancestor"], spread_by=["node"], how="inner").selectExpr(
+            "node", "next_ancestor AS ancestor", "depth + further AS depth", "is_rooted"
         )
-        finished.append(state.where("finished"))
     return reduce(DataFrame.unionByName, finished).selectExpr("node", "ancestor AS root", "depth")
 
 

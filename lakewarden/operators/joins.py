@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.operators.skew import frequent_keys, is_one_of
-from lakewarden.session import shuffle_partitions
+from lakewarden.session import estimated_bytes, shuffle_partitions
 
 # A hot key is cut into slices of at most this fraction of an even partition.
 SLICES_PER_PARTITION = 8
@@ -53,7 +53,7 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.keys import is_arrival, is_parquet
@@ -17,13 +17,14 @@ from lakewarden.operators.validation import gate_notifications, validation_repor
 from lakewarden.plans import audit
 from lakewarden.session import together
 from lakewarden.sources.notifications import announced_objects
-from lakewarden.sources.objects import fetch_objects, profile_objects
-from lakewarden.sources.sinks import write_batch
+from lakewarden.sources.objects import Fetch, profile_objects
+from lakewarden.sources.sinks import read_batches, write_batch
 from lakewarden.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
 JOB_ARGUMENTS = ["source_bucket", "source_key", "domain", "table_name", "env"]
+REQUEST = ["run_id", "job_name", *JOB_ARGUMENTS]
 
 
 def arriving_files(notifications: DataFrame, env: str) -> DataFrame:
@@ -37,10 +38,10 @@ def report_on(files: DataFrame, profiles: DataFrame, lake: Lake, run: Run, batch
     return write_batch(report, lake.control_path("validation"), batch)
 
 
-def validate(notifications: DataFrame, objects: DataFrame, lake: Lake, run: Run) -> DataFrame:
+def validate(notifications: DataFrame, fetch: Fetch, lake: Lake, run: Run) -> DataFrame:
     """Check every announced file, decoding it once however often it is announced."""
     files = materialize(arriving_files(notifications, lake.env))
-    return report_on(files, profile_objects(fetch_objects(objects, files)), lake, run, run.id)
+    return report_on(files, profile_objects(fetch(files)), lake, run, run.id)
 
 
 def gate(notifications: DataFrame, report: DataFrame, lake: Lake, batch: str) -> DataFrame:
@@ -67,10 +68,10 @@ def dispatch(
 ) -> DataFrame:
     """Start a transform for each announced Parquet file; return its arguments and audit entry.
 
-    To start a job is to add its arguments to the table ``job_requests``. A start fails if the job
-    is not among `deployed_jobs` (by default, all are) or the request cannot be stored. Files of
-    unmapped domains are listed in the table ``unrouted``. A failed audit write is only logged, as
-    the jobs have been started by then.
+    To start a job is to add its arguments to the table ``job_requests``, which `run_requests`
+    works off. A start fails if the job is not among `deployed_jobs` (by default, all are) or the
+    request cannot be stored. Files of unmapped domains are listed in the table ``unrouted``. A
+    failed audit write is only logged, as the jobs have been started by then.
     """
     jobs = list(routes.values() if deployed_jobs is None else deployed_jobs)
     files = announced_objects(forwarded).where(is_parquet()).distinct()
@@ -99,9 +100,22 @@ def dispatch(
     return entries
 
 
+def admit_and_dispatch(
+    notifications: DataFrame, fetch: Fetch, lake: Lake, run: Run, routes: Mapping[str, str] = ROUTES
+) -> DataFrame:
+    """`validate`, `gate` and `dispatch` in one go."""
+    decisions = gate(notifications, validate(notifications, fetch, lake, run), lake, run.id)
+    return dispatch(decisions.where("forwarded"), lake, run, routes)
+
+
+def read_requests(spark: SparkSession, lake: Lake) -> DataFrame:
+    schema = ", ".join(f"{name} string" for name in REQUEST)
+    return read_batches(spark, lake.control_path("job_requests"), schema)
+
+
 def _request_jobs(starts: DataFrame, lake: Lake, run: Run) -> DataFrame:
     """Store the requests; if that fails, give the reason as each start's `error_message`."""
-    requests = starts.where("error_message IS NULL").select("run_id", "job_name", *JOB_ARGUMENTS)
+    requests = starts.where("error_message IS NULL").select(*REQUEST)
     try:
         write_batch(requests, lake.control_path("job_requests"), run.id)
     except (PySparkException, Py4JJavaError) as error:

@@ -1,4 +1,4 @@
-"""Process stored raw files outside the arrival stream: all of them, or those that failed before."""
+"""Process stored raw files in batch: all of them, the requested ones, or those that failed."""
 
 from __future__ import annotations
 
@@ -6,19 +6,23 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import named
 from lakewarden.functions.keys import is_parquet, is_under
-from lakewarden.functions.rules import BAD_ENDINGS
-from lakewarden.lake import Lake, Run
+from lakewarden.functions.rules import BAD_ENDINGS, SUCCEEDED
+from lakewarden.functions.times import timestamp
+from lakewarden.lake import Lake, Run, utc_now
+from lakewarden.operators.joins import lookup
 from lakewarden.operators.routing import ROUTES
-from lakewarden.plans import audit, processed_files
+from lakewarden.operators.validation import NO_SUCH_OBJECT
+from lakewarden.plans import arrivals, audit, processed_files
 from lakewarden.session import cached, spread
-from lakewarden.sources.objects import fetch_objects
-from lakewarden.sources.sinks import write_batch
+from lakewarden.sources.objects import Fetch
+from lakewarden.sources.sinks import read_batches, write_batch
 from lakewarden.sources.storage import materialize
+from lakewarden.sources.tables import SCHEMAS
 
 
 def backfill(objects: DataFrame, lake: Lake, run: Run, domains: Iterable[str] = ROUTES) -> DataFrame:
@@ -27,6 +31,38 @@ def backfill(objects: DataFrame, lake: Lake, run: Run, domains: Iterable[str] =
     return _transform_and_audit(spread(objects.where(in_domains & is_parquet())), lake, run)
 
 
+def run_requests(spark: SparkSession, fetch: Fetch, lake: Lake, run: Run) -> DataFrame:
+    """Run the dispatched requests that have not been run, and return their new `read_job_runs` rows.
+
+    All of them run as one Spark job, and a file that was requested twice is transformed once.
+    """
+    requests = arrivals.read_requests(spark, lake)
+    pending = materialize(requests.join(read_job_runs(spark, lake), "run_id", "left_anti"))
+    wanted = pending.selectExpr("source_bucket AS bucket_name", "source_key AS object_key")
+    outcomes = _transform_and_audit(fetch(wanted), lake, run).selectExpr(
+        "bucket_name AS source_bucket", "object_key AS source_key", "outcome", "error_message"
+    )
+    runs = lookup(pending, outcomes, ["source_bucket", "source_key"], spread_by=["run_id"]).select(
+        *named(
+            run_id="run_id",
+            batch_id="xxhash64(batch)",
+            job_name="job_name",
+            run_state=f"if(outcome <> 'failed', '{SUCCEEDED}', 'FAILED')",
+            started_on=timestamp(run.started_at),
+            completed_on=timestamp(max(run.started_at, utc_now())),
+            source_key="source_key",
+            previous_run_id="string(NULL)",
+            error_message=f"if(outcome IS NULL, '{NO_SUCH_OBJECT}', error_message)",
+        )
+    )
+    return write_batch(runs, lake.control_path("job_runs"), run.id)
+
+
+def read_job_runs(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The history of requested runs, in the form that the monitoring reports and reruns take."""
+    return read_batches(spark, lake.control_path("job_runs"), SCHEMAS["job_runs"]).drop("batch")
+
+
 def failed_transforms(job_runs: DataFrame) -> DataFrame:
     """The files whose last run failed, was stopped or timed out.
 
@@ -44,14 +80,14 @@ def failed_transforms(job_runs: DataFrame) -> DataFrame:
     )
 
 
-def rerun_failed(job_runs: DataFrame, objects: DataFrame, lake: Lake, run: Run) -> DataFrame:
+def rerun_failed(job_runs: DataFrame, fetch: Fetch, lake: Lake, run: Run) -> DataFrame:
     """Transform the `failed_transforms` again, in whichever environment their keys lie.
 
     New output takes the place of a file's earlier output. Each file's `outcome` ('succeeded',
     'failed', or 'missing' if it is gone) is stored in the table ``reruns`` and returned.
     """
     failed = materialize(failed_transforms(job_runs))
-    selected = fetch_objects(objects, failed.selectExpr("source_key AS object_key"))
+    selected = fetch(failed.selectExpr("source_key AS object_key"))
     outcomes = _transform_and_audit(selected, lake, run).selectExpr(
         "object_key AS source_key",
         "if(outcome = 'failed', 'failed', 'succeeded') AS outcome",

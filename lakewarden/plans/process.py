@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.lake import STAMP_FORMAT, Lake, Run
 from lakewarden.operators.transforms import transform_table
+from lakewarden.session import spread
 from lakewarden.sources import storage
 from lakewarden.sources.snapshots import read_snapshot, snapshot_location
 
@@ -40,10 +41,12 @@ def process_snapshot(
     a snapshot again therefore replaces its earlier output instead of doubling it.
     """
     source = snapshot_location(source_bucket, source_key)
-    rows = transform_table(read_snapshot(spark, source, table_name), table_name, run)
+    raw = spread(read_snapshot(spark, source, table_name), bytes_per_task=2**19)
+    rows = transform_table(raw, table_name, run)
     in_key = STAMP_IN_KEY.search(source_key)
     stamp = in_key[0] if in_key else storage.modified_at(spark, source).strftime(STAMP_FORMAT)
     target = lake.processed_path(domain, table_name, stamp)
-    records = storage.write_parquet(rows, target, mode="overwrite")
+    storage.set_aside(spark, target)
+    records = storage.write_parquet(rows, target)
     log.info("Wrote %d rows to %s", records, target)
     return ProcessedSnapshot(target, records, spark.read.schema(rows.schema).parquet(target))

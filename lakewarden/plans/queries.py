@@ -20,10 +20,11 @@ from lakewarden.session import spread, together
 from lakewarden.sources import feeds
 from lakewarden.sources.feeds import CLAIM_FEED, EVENT_FEED, Feed
 from lakewarden.sources.notifications import announced_objects
+from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.snapshots import snapshot_key
 from lakewarden.sources.storage import qualified, scratch_lake
-from lakewarden.sources.tables import read_source_tables, read_table, read_tables
+from lakewarden.sources.tables import read_source_tables, read_table
 
 
 def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,16 +165,18 @@ def parse_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every announced Parquet file."""
-    notifications, objects = read_tables(spark, data_dir, "notifications", "raw_objects")
-    report = arrivals.validate(notifications, objects, scratch_lake(spark), Run())
+    notifications = read_table(spark, data_dir, "notifications")
+    fetch = partial(fetch_objects, data_dir)
+    report = arrivals.validate(notifications, fetch, scratch_lake(spark), Run())
     return report.drop("bucket_name", "validated_at")
 
 
 def gate_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per notification, whether its files may go on to processing."""
-    notifications, objects = read_tables(spark, data_dir, "notifications", "raw_objects")
+    notifications = read_table(spark, data_dir, "notifications")
+    fetch = partial(fetch_objects, data_dir)
     lake, run = scratch_lake(spark), Run()
-    report = arrivals.validate(notifications, objects, lake, run)
+    report = arrivals.validate(notifications, fetch, lake, run)
     return arrivals.gate(notifications, report, lake, run.id).drop("sent_at", "payload")
 
 
@@ -192,6 +195,14 @@ def dispatch_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_dispatched_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, gate and dispatch all notifications, then run the requests; their run history."""
+    notifications = read_table(spark, data_dir, "notifications")
+    lake, fetch = scratch_lake(spark), partial(fetch_objects, data_dir)
+    arrivals.admit_and_dispatch(notifications, fetch, lake, Run())
+    return backfill.run_requests(spark, fetch, lake, Run())
+
+
 def transform_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the processed zone from all stored raw files; the outcome per file."""
     objects = read_table(spark, data_dir, "raw_objects")
@@ -201,8 +212,8 @@ def transform_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_failed_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process again the files whose last transform ended badly; the new outcome per file."""
-    job_runs, objects = read_tables(spark, data_dir, "job_runs", "raw_objects")
-    return backfill.rerun_failed(job_runs, objects, scratch_lake(spark), Run())
+    job_runs, fetch = read_table(spark, data_dir, "job_runs"), partial(fetch_objects, data_dir)
+    return backfill.rerun_failed(job_runs, fetch, scratch_lake(spark), Run())
 
 
 def read_claim_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

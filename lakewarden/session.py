@@ -22,6 +22,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SPLIT_BYTES = 128 * 2**20
 
 
 def build_session(
@@ -36,14 +37,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly work on each row.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: for a scan, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    A scan with more splits than there are cores is left alone, so at most one split per core is
-    ever shuffled.
+
+def spread(scan: DataFrame, bytes_per_task: int = 2**16) -> DataFrame:
+    """Give every core a share of a scan of few files, before costly work on each row.
+
+    A scan with a file or a full split for every core is left alone, so large inputs are never
+    shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(cores, size // bytes_per_task)
+    if tasks < 2 or size > cores * SPLIT_BYTES or len(scan.inputFiles()) >= tasks:
+        return scan
+    return scan.repartition(tasks)
 
 
 @contextmanager

@@ -116,9 +116,9 @@ def read_records(documents: DataFrame, feed: Feed) -> DataFrame:
     return with_typed_fields(explode_records(parse_documents(documents)), feed).drop("record")
 
 
-def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_records(records: DataFrame, path: str) -> None:
     """Write each whole `record` as a line of JSON, with unknown fields and explicit nulls."""
-    records.select(F.to_json("record")).write.mode(mode).text(path)
+    records.select(F.to_json("record")).write.text(path)
 
 
 def read_landed_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:

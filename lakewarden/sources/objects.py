@@ -1,4 +1,5 @@
-"""A zone as a table of objects: (`bucket_name`, `object_key`, `last_modified`, `file_bytes`).
+"""A zone as a table of objects: `bucket_name`, `object_key`, `last_modified`, and either the content
+itself in `file_bytes` or the `zone_uri` to read it from (see `lakewarden.sources.folders`).
 
 This is the way to handle millions of small files whose schemas drift and some of which are broken:
 one Spark job decodes them all, and a bad file becomes a row with a `read_error`. A large snapshot
@@ -7,21 +8,20 @@ is better read by Spark itself; see `lakewarden.sources.snapshots`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakewarden.functions.columns import named
 from lakewarden.functions.keys import key_parts
-from lakewarden.functions.times import from_epoch_millis
 from lakewarden.schemas import Table
 from lakewarden.session import spread
-from lakewarden.sources import parquet_bytes, storage
+from lakewarden.sources import parquet_bytes
+from lakewarden.sources.tables import read_table
 
 ORIGIN = "bucket_name string, object_key string, last_modified timestamp_ntz, table_name string"
 PROFILE = (
@@ -34,24 +34,8 @@ TEXT_COUNTS = (
 )
 KEY_RANGES = 32
 
-
-def read_zone(spark: SparkSession, root: str, bucket_name: str | None = None) -> DataFrame:
-    """The files below `root` as a table of objects, with their `size_bytes`.
-
-    Filters on `object_key` skip files before they are opened. Spark does not list empty files or
-    names that start with '_' or '.', so an empty file that is announced counts as missing.
-    """
-    root = storage.qualified(spark, root).rstrip("/")
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(
-        *named(
-            object_key=f"substring({path}, {len(root) + 2})",
-            bucket_name=F.lit(bucket_name or root),
-            last_modified=from_epoch_millis("unix_millis(modificationTime)"),
-            size_bytes="length",
-            file_bytes="content",
-        )
-    )
+# Gives the objects that a table of keys names, such as `partial(fetch_objects, data_dir)`.
+Fetch = Callable[[DataFrame], DataFrame]
 
 
 def with_size(objects: DataFrame) -> DataFrame:
@@ -61,8 +45,8 @@ def with_size(objects: DataFrame) -> DataFrame:
     return objects.withColumn("size_bytes", F.expr("bigint(length(file_bytes))"))
 
 
-def fetch_objects(objects: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The objects that `wanted` names by `object_key`, and by `bucket_name` if it has one.
+def fetch_objects(data_dir: str, wanted: DataFrame) -> DataFrame:
+    """The rows of table ``raw_objects`` with a `wanted` key, and bucket if that is given too.
 
     Keys within a table's folder rise with time, so recent arrivals span a few narrow key ranges.
     Those ranges are pushed into the scan, which spares reading the rest of the zone.
@@ -75,6 +59,7 @@ def fetch_objects(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     key = F.col("object_key")
     in_range = reduce(or_, (key.between(first, last) for _, first, last in ranges), F.lit(False))
     keys = [name for name in ("bucket_name", "object_key") if name in wanted.columns]
+    objects = read_table(wanted.sparkSession, data_dir, "raw_objects")
     return spread(objects.where(in_range)).join(wanted.select(*keys).distinct(), keys, "left_semi")
 
 
@@ -134,10 +119,11 @@ def text_counts(objects: DataFrame) -> DataFrame:
     return _unpacked(objects, parquet_bytes.count_texts, TEXT_COUNTS)
 
 
-def _unpacked(objects: DataFrame, unpack, ddl: str) -> DataFrame:
+def _unpacked(objects: DataFrame, unpack: Callable, ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     table_name = key_parts()["table_name"].alias("table_name")
+    content = "file_bytes" if "file_bytes" in objects.columns else "zone_uri"
     contents = with_size(objects).select(
-        "bucket_name", "object_key", "last_modified", table_name, "size_bytes", "file_bytes"
+        "bucket_name", "object_key", "last_modified", table_name, "size_bytes", content
     )
     return contents.mapInArrow(partial(unpack, schema=to_arrow_schema(schema)), schema)

@@ -10,10 +10,12 @@ import json
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
@@ -34,7 +36,7 @@ def unpack_rows(
     """A profile per object, and the `wanted` columns of its rows as text, by its table's name."""
     for objects in batches:
         profiles: list[dict] = []
-        origins = objects.drop_columns(["file_bytes"])
+        origins = objects.select([name for name in objects.column_names if name in schema.names])
         for table_name, origin, row_pos, rows in _chunks(objects, profiles):
             names = rows.column_names
             is_asked_for = keep_extra or table_name in wanted
@@ -53,7 +55,7 @@ def count_texts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
     """How often each value occurs in each text column of each readable object, per chunk."""
     for objects in batches:
         profiles: list[dict] = []
-        origins = objects.drop_columns(["file_bytes"])
+        origins = objects.select([name for name in objects.column_names if name in schema.names])
         for _, origin, _, rows in _chunks(objects, profiles):
             file_rows = pa.array([each.get("row_count") for each in profiles], pa.int64())
             for field in rows.schema:
@@ -72,6 +74,18 @@ def count_texts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
                     yield _filled(schema, origins.take(counts["origin"]), values)
 
 
+def _contents(objects: pa.RecordBatch) -> Iterator[pa.Buffer]:
+    """Each object's bytes. A store that fails to deliver them fails the task, which is retried."""
+    if "file_bytes" in objects.column_names:
+        yield from (content.as_buffer() for content in objects["file_bytes"])
+        return
+    connect = cache(FileSystem.from_uri)
+    for zone, key in zip(objects["zone_uri"].to_pylist(), objects["object_key"].to_pylist()):
+        store, base = connect(zone)
+        with store.open_input_file(f"{base}/{key}") as file:
+            yield file.read_buffer()
+
+
 def _open(content: pa.Buffer) -> tuple[dict, Iterable[pa.RecordBatch]]:
     """An object's profile and rows. No row is given out before all have been decoded."""
     try:
@@ -114,13 +128,14 @@ def _chunks(
             origin = np.repeat(indexes, [len(piece) for piece in pieces])
             yield table_name, origin, np.concatenate(positions), pa.Table.from_batches(pieces)
 
-    for index, table_name in enumerate(objects["table_name"].to_pylist()):
-        profile, pieces = _open(objects["file_bytes"][index].as_buffer())
+    table_names = objects["table_name"].to_pylist()
+    for index, content in enumerate(_contents(objects)):
+        profile, pieces = _open(content)
         profiles.append(profile)
         start = 0
         for piece in pieces:
             positions = np.arange(start, start + len(piece))
-            pending[table_name, piece.schema].append((index, positions, piece))
+            pending[table_names[index], piece.schema].append((index, positions, piece))
             start += len(piece)
             pending_rows += len(piece)
             if pending_rows >= CHUNK_ROWS:

@@ -26,7 +26,8 @@ def write_batch(
     attempt, so a replayed micro-batch adds nothing, and jobs can add batches at the same time.
     """
     folder = batch_folder(path, batch)
-    rows.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
+    storage.set_aside(rows.sparkSession, folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

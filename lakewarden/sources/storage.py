@@ -54,6 +54,19 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, below(folder, "_SUCCESS"))
 
 
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Make way for writing `folder` again, without destroying what an earlier run wrote there.
+
+    That output is kept in the hidden folder ``.replaced`` beside it, which readers skip.
+    """
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        parent, name = folder.rsplit("/", 1)
+        _, kept = _locate(spark, below(parent, ".replaced", f"{name}-{uuid.uuid4().hex}"))
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+            raise OSError(f"Cannot set {folder} aside")
+
+
 def new_scratch_folder(spark: SparkSession) -> str:
     """Make a folder that all executors share and that lasts until the application ends.
 

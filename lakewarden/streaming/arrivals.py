@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,32 +14,28 @@ from lakewarden.operators.merge import absent_rows
 from lakewarden.operators.routing import ROUTES, route_files
 from lakewarden.plans import arrivals, audit, processed_files
 from lakewarden.session import cached, together
-from lakewarden.sources.objects import fetch_objects, file_profiles
+from lakewarden.sources.objects import Fetch, file_profiles
 from lakewarden.sources.sinks import write_batch
 from lakewarden.streaming.runner import Stream
 
 
 def process_arrivals(
-    stream: Stream,
-    notifications: DataFrame,
-    list_objects: Callable[[SparkSession], DataFrame],
-    routes: Mapping[str, str] = ROUTES,
+    stream: Stream, notifications: DataFrame, fetch: Fetch, routes: Mapping[str, str] = ROUTES
 ) -> StreamingQuery:
     """Validate, gate, route, transform and audit announced files, each of them once.
 
-    `list_objects` is called for every micro-batch, so that it sees the files that have landed since.
+    `fetch` is called for every micro-batch and must see the files that have landed since the last.
     """
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
-        objects = list_objects(arrived.sparkSession)
-        process_notifications(arrived, objects, stream.lake, stream.batch(batch_id), routes)
+        process_notifications(arrived, fetch, stream.lake, stream.batch(batch_id), routes)
 
     return stream.start(notifications, handle)
 
 
 def process_notifications(
     notifications: DataFrame,
-    objects: DataFrame,
+    fetch: Fetch,
     lake: Lake,
     batch: str,
     routes: Mapping[str, str] = ROUTES,
@@ -52,7 +48,7 @@ def process_notifications(
     spark, run = notifications.sparkSession, Run()
     announced = arrivals.arriving_files(notifications, lake.env)
     files = write_batch(announced, lake.control_path("announced"), batch)
-    with cached(processed_files.decode_for_transform(fetch_objects(objects, files))) as decoded:
+    with cached(processed_files.decode_for_transform(fetch(files))) as decoded:
         report = arrivals.report_on(files, file_profiles(decoded), lake, run, batch)
         forwarded = arrivals.gate(notifications, report, lake, batch).where("forwarded")
         accepted = files.join(forwarded.select("notification_id"), "notification_id", "left_semi")

@@ -19,6 +19,7 @@ from lakewarden.session import cached, spread, together
 from lakewarden.sources import feeds
 from lakewarden.sources.feeds import CLAIM_FEED, EVENT_FEED
 from lakewarden.sources.sinks import StoredTable, write_batch
+from lakewarden.sources.storage import set_aside
 from lakewarden.streaming.ledgers import RunningTable
 from lakewarden.streaming.runner import Stream
 
@@ -37,12 +38,14 @@ def ingest_claims(stream: Stream, documents: DataFrame) -> StreamingQuery:
         leaf = f"stream/{batch}/{CLAIM_FEED.table.name}.json"
         raw, processed = ingest.landing_folders(lake, CLAIM_FEED, leaf)
         landed = ingest.landed_datasets(lake, CLAIM_FEED, leaf)
+        for earlier_attempt in (raw, processed):
+            set_aside(spark, earlier_attempt)
         with cached(feeds.parse_documents(spread(arrived))) as parsed:
             records = feeds.explode_records(parsed)
-            feeds.write_records(records, raw, "overwrite")
+            feeds.write_records(records, raw)
             together(
                 spark,
-                lambda: feeds.write_records(mask_records(records, personal), processed, "overwrite"),
+                lambda: feeds.write_records(mask_records(records, personal), processed),
                 lambda: ingest.quarantine_unreadable(parsed, CLAIM_FEED, lake, batch),
                 lambda: audit.tag_datasets(spark, lake, Run(), landed, batch),
                 lambda: DAILY_CLAIMS.update(stream, _daily_totals(records), batch_id),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.functions.columns import named
@@ -9,6 +11,7 @@ from lakewarden.functions.keys import key_parts
 from lakewarden.lake import below
 from lakewarden.plans import processed_files
 from lakewarden.schemas import ADVERSE_EVENTS, TABLES
+from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.storage import scratch_lake
 from lakewarden.sources.tables import read_table, stream_table
@@ -20,11 +23,8 @@ from lakewarden.streaming.runner import Stream
 def stream_arrivals_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the announced files; the key, name mask and flag of each row in the processed zone."""
     stream = Stream(scratch_lake(spark), "arrivals")
-    process_arrivals(
-        stream,
-        stream_table(spark, data_dir, "notifications"),
-        lambda session: read_table(session, data_dir, "raw_objects"),
-    ).awaitTermination()
+    notifications = stream_table(spark, data_dir, "notifications")
+    process_arrivals(stream, notifications, partial(fetch_objects, data_dir)).awaitTermination()
     keys = " ".join(f"WHEN '{name}' THEN {table.key}" for name, table in TABLES.items())
     return (
         processed_files.read_rows(spark, stream.lake)

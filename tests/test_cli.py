@@ -13,7 +13,6 @@ from lakewarden.sources.notifications import payload_for
 from lakewarden.streaming import counts
 from lakewarden.streaming.runner import Stream
 from tests.odd_tables import write_tables
-from tests.support import assert_rows
 
 
 @pytest.fixture

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from lakewarden import Run
+from lakewarden.monitoring.runs import status_of_started_runs
+from lakewarden.operators.constraints import as_submission
 from lakewarden.plans import arrivals, audit, backfill, consolidate, load, processed_files
 from lakewarden.plans.chain import run_chain
-from lakewarden.plans.extract import extract_tables, folder_source
+from lakewarden.plans.extract import catalog_source, extract_tables, folder_source
 from lakewarden.plans.ingest import ingest_feed
 from lakewarden.plans.process import process_snapshot
 from lakewarden.schemas import CLAIMS, DRUGS, POLICIES, TABLES
 from lakewarden.sources import feeds
 from lakewarden.sources.notifications import payload_for
+from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.tables import read_table, read_tables
 from tests.odd_tables import NOT_RECORD_LISTS, source_rows, write_tables
-from tests.plain_zone import plain_mask, plain_rows, stored_files
+from tests.plain_zone import accepted_files, plain_mask, plain_rows, stored_files
 from tests.support import assert_rows, frame
 
 MORNING, EVENING = Run(datetime(2026, 1, 15, 6, 7, 8)), Run(datetime(2026, 1, 15, 20, 0))
@@ -76,6 +80,13 @@ def test_failed_extract_is_audited_and_a_new_run_completes(spark, odd_dir, lake)
     }
 
 
+def test_a_catalog_table_is_extracted(spark, odd_dir, lake):
+    spark.sql("CREATE DATABASE pharma")
+    read_table(spark, odd_dir, "drugs").write.saveAsTable("pharma.drugs")
+    [snapshot] = extract_tables(spark, catalog_source(spark), lake, MORNING, [DRUGS])
+    assert snapshot.records == 6
+
+
 def test_processing_a_snapshot_again_replaces_its_output(spark, odd_dir, lake):
     [snapshot] = extract_tables(spark, folder_source(spark, odd_dir), lake, MORNING, [DRUGS])
     for run in (MORNING, EVENING):
@@ -83,6 +94,8 @@ def test_processing_a_snapshot_again_replaces_its_output(spark, odd_dir, lake):
     assert output.location == f"{lake.processed}/dev/pharma/drugs/2026/01/15/060708"
     in_zone = spark.read.parquet(lake.processed, recursiveFileLookup=True)
     assert_rows(in_zone.select("processed_at"), [(EVENING.iso_time,)] * output.records)
+    [kept] = Path(output.location).parent.glob(".replaced/*")
+    assert spark.read.parquet(str(kept)).first().processed_at == MORNING.iso_time
 
 
 def test_an_empty_table_blocks_only_itself(spark, tmp_path, lake):
@@ -147,6 +160,14 @@ def test_omitted_columns_take_their_defaults_but_nulls_stay(spark, lake):
     assert_rows(admitted.select("status", "created_at"), [("active", now), (None, None)])
 
 
+def test_a_dataframe_is_loaded_with_defaults_for_the_columns_it_lacks(spark, odd_dir, lake):
+    claims = read_table(spark, odd_dir, "claims")
+    given = claims.selectExpr("* EXCEPT (medical_expenses)", "substring(claim_id, 2) AS line")
+    submission = as_submission(given, CLAIMS, "line", MORNING.started_at)
+    admitted = load.admit_rows(submission, CLAIMS, lake, Run()).rows.where("medical_expenses = 0")
+    assert_rows(admitted.drop("load_seq", "medical_expenses"), given.drop("line").collect())
+
+
 def test_an_interrupted_or_repeated_merge_gives_the_same_table(spark, odd_dir, lake, tmp_path):
     load_rows, claims = read_tables(spark, odd_dir, "load_rows", "claims")
     stored = StoredTable(spark, str(tmp_path / "claims"), CLAIMS)
@@ -194,6 +215,19 @@ def test_requests_that_cannot_be_stored_are_audited_as_failed(spark, lake, three
     assert_rows(entries, [("failed", True)] * 2)
 
 
+def test_each_dispatched_request_is_run_once(spark, odd_dir, lake):
+    notifications, fetch = read_table(spark, odd_dir, "notifications"), partial(fetch_objects, odd_dir)
+    starts = arrivals.admit_and_dispatch(notifications, fetch, lake, Run())
+    runs = backfill.run_requests(spark, fetch, lake, Run())
+    states = runs.where("source_key LIKE 'dev/%'").select("source_key", "run_state").distinct()
+    files = accepted_files(odd_dir)
+    assert_rows(states, [(file.key, "SUCCEEDED" if file.transforms else "FAILED") for file in files])
+
+    assert backfill.run_requests(spark, fetch, lake, Run()).isEmpty()
+    history = backfill.read_job_runs(spark, lake), audit.read_audit(spark, lake)
+    assert_rows(status_of_started_runs(*history).select("run_id"), starts.select("run_id").collect())
+
+
 def test_backfill_masks_keeps_extra_columns_and_a_rerun_replaces_its_rows(spark, odd_dir, lake):
     objects = read_table(spark, odd_dir, "raw_objects")
     files = [file for file in stored_files(odd_dir) if file.is_routed and file.transforms]
@@ -201,7 +235,7 @@ def test_backfill_masks_keeps_extra_columns_and_a_rerun_replaces_its_rows(spark,
     backfill.backfill(objects, lake, MORNING)
     failed = {"run_id": "r", "run_state": "TIMEOUT", "source_key": again.key}
     job_runs = frame(spark, "job_runs", [failed | {"started_on": MORNING.started_at}])
-    backfill.rerun_failed(job_runs, objects, lake, EVENING)
+    backfill.rerun_failed(job_runs, partial(fetch_objects, odd_dir), lake, EVENING)
 
     rows = processed_files.read_rows(spark, lake).collect()
     originals = {(f.key, place): (f, row) for f in files for place, row in enumerate(f.rows)}

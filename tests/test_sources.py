@@ -11,8 +11,9 @@ import pytest
 
 from lakewarden import Lake
 from lakewarden.schemas import DRUGS
-from lakewarden.sources import objects, parquet_bytes as unpacking, storage
+from lakewarden.sources import objects, storage
 from lakewarden.sources.database import Database
+from lakewarden.sources.folders import find_objects, list_objects
 from lakewarden.sources.snapshots import profile_snapshot, read_snapshot
 from tests.odd_tables import parquet_bytes
 from tests.support import assert_rows, frame
@@ -121,7 +122,7 @@ def test_drifted_types_are_converted_and_undeclared_columns_kept(spark):
 
 
 def test_a_file_larger_than_a_chunk_keeps_all_rows_in_order(spark, monkeypatch):
-    monkeypatch.setattr(unpacking, "CHUNK_ROWS", 7)
+    monkeypatch.setattr("lakewarden.sources.parquet_bytes.CHUNK_ROWS", 7)
     stored = as_objects(spark, *(pa.table({"ndc_code": list(map(str, range(n)))}) for n in (3, 30)))
     decoded = objects.decode_objects(stored, {"drugs": ["ndc_code"]})
     expected = [(place, str(place)) for size in (3, 30) for place in range(size)]
@@ -138,14 +139,34 @@ def test_invalid_text_and_repeated_names_make_a_file_unreadable(spark):
     assert_rows(profiles.selectExpr("row_count", "read_error <> ''"), [(None, True)] * 2)
 
 
-def test_a_folder_is_read_as_objects_and_only_wanted_files_are_opened(spark, tmp_path):
+@pytest.fixture
+def zone(tmp_path) -> tuple[str, dict[str, bytes]]:
     root = tmp_path / "my zone"
-    keys = ["dev/a/b/1 +%20é.parquet", "dev/a/b/2.parquet"]
-    (root / "dev/a/b").mkdir(parents=True)
-    for key in keys:
-        (root / key).write_bytes(b"content")
-    zone = objects.read_zone(spark, str(root), "bucket")
-    (root / keys[1]).unlink()
-    fetched = objects.fetch_objects(zone, spark.createDataFrame([keys[:1]], "object_key string"))
-    expected = [("bucket", keys[0], 7, b"content")]
-    assert_rows(fetched.select("bucket_name", "object_key", "size_bytes", "file_bytes"), expected)
+    sound = parquet_bytes(pa.table({"a": [1, 2]}))
+    files = {
+        "dev/a/b/2024/01/02/030405/b.parquet/1 +%20é.parquet": sound,
+        "dev/empty.parquet": b"",
+        "dev/a/_SUCCESS": b"",
+        "prod/a.parquet": sound,
+        "../outside.parquet": sound,
+    }
+    for key, content in files.items():
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+        (root / key).write_bytes(content)
+    return str(root), files
+
+
+def test_a_listing_shows_empty_and_hidden_files_too(spark, zone):
+    root, files = zone
+    listed = list_objects(spark, root, "dev").select("object_key", "size_bytes")
+    assert_rows(listed, [(key, len(data)) for key, data in files.items() if key.startswith("dev/")])
+    assert list_objects(spark, root, "tst").isEmpty()
+
+
+def test_announced_keys_are_looked_up_only_within_their_zone(spark, zone):
+    root, (sound, *_) = zone
+    keys = [sound, sound, "dev/empty.parquet", "dev/a", "dev/gone", "dev/../../outside.parquet"]
+    wanted = [*(("raw", key) for key in keys), ("other", "prod/a.parquet")]
+    found = find_objects(root, "raw", spark.createDataFrame(wanted, ["bucket_name", "object_key"]))
+    profiles = objects.profile_objects(found).selectExpr("object_key", "row_count", "read_error <> ''")
+    assert_rows(profiles, [(sound, 2, None), ("dev/empty.parquet", None, True)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from lakewarden.plans import audit
 from lakewarden.schemas import ADVERSE_EVENTS
 from lakewarden.sources.feeds import CLAIM_FEED, read_landed_records
+from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.tables import read_table, stream_table
 from lakewarden.statements import statement
@@ -133,11 +135,8 @@ def test_arrivals_survive_a_crash_between_write_and_audit(
     spark, odd_dir, lake, stream, inbox, monkeypatch
 ):
     def catch_up() -> None:
-        process_arrivals(
-            stream,
-            inbox.stream("notifications"),
-            lambda session: read_table(session, odd_dir, "raw_objects"),
-        ).awaitTermination()
+        fetch = partial(fetch_objects, odd_dir)
+        process_arrivals(stream, inbox.stream("notifications"), fetch).awaitTermination()
 
     def crash(run):
         raise OSError("made-up crash")
