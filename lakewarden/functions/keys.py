@@ -32,4 +32,6 @@ def is_arrival(env: str) -> Column:
 
 def object_uri(bucket: str = "bucket_name", key: str = "object_key") -> Column:
     """The object's address. A bare bucket name is an S3 bucket; a path or URI is kept as it is."""
-    return F.expr(f"concat(if({bucket} RLIKE '^(/|[a-z0-9]+:/)', '', 's3://'), {bucket}, '/', {key})")
+    return F.expr(
+        f"concat(if({bucket} RLIKE '^(/|[a-z0-9]+:/)', '', 's3://'), {bucket}, '/', {key})"
+    )

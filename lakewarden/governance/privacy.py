@@ -28,9 +28,10 @@ def exposed_names(objects: DataFrame, names: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     known = names.toDF("text").where("text <> ''").distinct().select(digest)
+    masked_columns = declared_names(lambda table: table.personal)
     cells = (
         text_counts(spread(objects.where(is_parquet())))
-        .where(~F.array_contains(declared_names(lambda table: table.personal), F.col("column_name")))
+        .where(~F.array_contains(masked_columns, F.col("column_name")))
         .select("object_key", "column_name", "occurrences", "file_rows", digest)
     )
     if not fits_broadcast(known):
@@ -76,8 +77,10 @@ def mask_collisions(
 
 
 def reidentification(events: DataFrame, least_group: int = 5) -> DataFrame:
-    """Per report, how many share its `PATIENT_TRAITS` and year (k-anonymity), and how many
-    different reactions they have (l-diversity)."""
+    """Per report, how many share its `PATIENT_TRAITS` and year, and how many reactions they have.
+
+    These are its k-anonymity and l-diversity. It is at risk in a group smaller than `least_group`.
+    """
     # As one struct the traits join with null as a value of its own.
     traits = f"struct({', '.join(PATIENT_TRAITS)}, year(report_date) AS report_year) AS traits"
     reports = events.selectExpr("event_id", "adverse_event_type", traits)

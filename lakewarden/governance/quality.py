@@ -29,7 +29,8 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
 
     is_text = [field.type == "string" for field in table.fields]
     cells = ", ".join(
-        f"{position}, {cell(name, is_text[position])}" for position, name in enumerate(table.columns)
+        f"{position}, {cell(name, is_text[position])}"
+        for position, name in enumerate(table.columns)
     )
     values = (
         rows.selectExpr(f"stack({len(is_text)}, {cells}) AS (position, value, size, is_blank)")

@@ -10,7 +10,7 @@ from lakewarden.governance import privacy, quality, zones
 from lakewarden.lake import DEFAULT_ENV
 from lakewarden.operators.masking import mask_columns
 from lakewarden.schemas import CLAIMS, POLICIES, TABLES
-from lakewarden.session import spread
+from lakewarden.session import LIGHT_WORK_BYTES, spread
 from lakewarden.sources.tables import read_source_tables, read_table, read_tables
 
 # A salt for trying things out. A real one is a secret and is passed to `mask_columns`.
@@ -21,7 +21,10 @@ SALTED_MASK_LENGTH = 32
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every column of the source tables."""
     tables = read_source_tables(spark, data_dir)
-    profiles = (quality.profile_columns(spread(rows), TABLES[name]) for name, rows in tables.items())
+    profiles = (
+        quality.profile_columns(spread(rows, LIGHT_WORK_BYTES), TABLES[name])
+        for name, rows in tables.items()
+    )
     return reduce(DataFrame.unionByName, profiles)
 
 
@@ -73,7 +76,10 @@ def mask_columns_salted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salted, longer masks of claimants and policy holders, which still match between tables."""
     claims, policies = (
         mask_columns(
-            read_table(spark, data_dir, table.name), table.personal, EXAMPLE_SALT, SALTED_MASK_LENGTH
+            read_table(spark, data_dir, table.name),
+            table.personal,
+            EXAMPLE_SALT,
+            SALTED_MASK_LENGTH,
         )
         for table in (CLAIMS, POLICIES)
     )

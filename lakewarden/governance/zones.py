@@ -57,7 +57,9 @@ def schema_drift(objects: DataFrame) -> DataFrame:
         .withColumn("column_name", F.explode("names"))
         .groupBy("table_name", "column_name", "drift")
         .agg(
-            *named(files="count(*)", first_seen="min(last_modified)", last_seen="max(last_modified)")
+            *named(
+                files="count(*)", first_seen="min(last_modified)", last_seen="max(last_modified)"
+            )
         )
     )
 

@@ -82,7 +82,7 @@ def largest_claims(claims: DataFrame, count: int = 10) -> DataFrame:
 
 
 def reporting_triangle(claims: DataFrame) -> DataFrame:
-    """How each loss month's claims build up over the months until they are entered, without gaps."""
+    """How each loss month's claims build up by months of delay, with no month left out."""
     lag = F.greatest(month_number("created_at") - month_number("claim_date"), F.lit(0))
     by_lag = "OVER (PARTITION BY loss_month ORDER BY lag)"
     return (
@@ -126,5 +126,7 @@ def reconcile_with_feed(claims: DataFrame, records: DataFrame) -> DataFrame:
     return (
         last_per_key(sent, ["claim_id"], ["origin"])
         .join(stored, "claim_id", "full")
-        .selectExpr("claim_id", finding, "feed_status", "table_status", "feed_amount", "table_amount")
+        .selectExpr(
+            "claim_id", finding, "feed_status", "table_status", "feed_amount", "table_amount"
+        )
     )

@@ -35,7 +35,8 @@ def distinct_claimants(sketches: DataFrame) -> DataFrame:
         .groupBy("claim_period")
         .agg(
             *named(
-                claim_count="sum(claim_count)", claimants="hll_sketch_estimate(hll_union_agg(sketch))"
+                claim_count="sum(claim_count)",
+                claimants="hll_sketch_estimate(hll_union_agg(sketch))",
             )
         )
     )
@@ -73,7 +74,9 @@ def audit_sample(claims: DataFrame, high_value_step: int = 10, other_step: int =
             f"sum(count) OVER (PARTITION BY {stratum}) AS size",
             f"sum(count) OVER (PARTITION BY {stratum} ORDER BY bucket) - count AS ahead",
         )
-        .withColumn("taken", F.expr(f"ceil(size / if(is_high_value, {high_value_step}, {other_step}))"))
+        .withColumn(
+            "taken", F.expr(f"ceil(size / if(is_high_value, {high_value_step}, {other_step}))")
+        )
         .where("ahead < taken")
     )
     position = f"ahead + row_number() OVER (PARTITION BY {stratum}, bucket ORDER BY draw)"

@@ -77,7 +77,9 @@ def policy_networks(claims: DataFrame) -> DataFrame:
     )
     networks = members.groupBy("component").agg(
         *named(
-            network_id="min(policy_number)", network_policies="count(*)", network_claims="sum(count)"
+            network_id="min(policy_number)",
+            network_policies="count(*)",
+            network_claims="sum(count)",
         )
     )
     described = lookup(members, networks, ["component"], spread_by=["policy_number"])
@@ -93,11 +95,15 @@ def anomaly_scores(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """
     history = claims.where(IS_IDENTIFIED).groupBy(*CLAIMANT).agg(*named(claimant_claims="count(*)"))
     repeaters = history.where("claimant_claims > 1")
-    known = lookup(with_policy(claims, policies), repeaters, CLAIMANT, ["claim_id"], keys_from=claims)
+    known = lookup(
+        with_policy(claims, policies), repeaters, CLAIMANT, ["claim_id"], keys_from=claims
+    )
     findings = {name: f"coalesce({test}, false)" for name, test in FINDINGS.items()}
     columns = named(peers=folded("claim_type"), **MEASURES, **findings)
     signals = materialize(known.select("claim_id", *columns))
-    quartiles = {f"{n}_norm": f"percentile_approx({n}, array(.25, .5, .75), 1000)" for n in MEASURES}
+    quartiles = {
+        f"{n}_norm": f"percentile_approx({n}, array(.25, .5, .75), 1000)" for n in MEASURES
+    }
     frequencies = {f"{name}_norm": f"avg(int({name}))" for name in FINDINGS}
     norms = materialize(signals.groupBy("peers").agg(*named(**quartiles, **frequencies)))
     deviations = {

@@ -27,7 +27,9 @@ FEATURES = {
     "standing": "coalesce(lower(trim(policy_status)), 'no policy')",
     "outside_term": "double(in_term <=> false)",
     "above_limit": "double(over_limit <=> true)",
-    "uncovered": "round(if(over_limit AND coverage_limit >= 0, 1 - coverage_limit / claimed, 0), 1)",
+    "uncovered_share": (
+        "round(if(over_limit AND coverage_limit >= 0, 1 - coverage_limit / claimed, 0), 1)"
+    ),
     "size": "round(2 * log1p(greatest(claimed, 0))) / 2",
     "medical_share": "round(least(greatest(try_divide(medical_expenses, claimed), 0), 1), 1)",
     "report_delay": "round(2 * log1p(greatest(datediff(created_at, claim_date), 0))) / 2",
@@ -46,7 +48,8 @@ def score_denials(
     training, later = _examples(claims, policies, cutoff, DENIED)
     path = lake.control_path("models", "claim_denial", run.id)
     regression = learning.logistic_regression(penalty=1e-4).setWeightCol("count")
-    learning.fit_and_save([_hasher(), regression], training.groupBy(*FEATURES, "label").count(), path)
+    counted = training.groupBy(*FEATURES, "label").count()
+    learning.fit_and_save([_hasher(), regression], counted, path)
     scored = learning.predict(path, later).select("claim_id", "prediction", "label")
     scored = write_batch(scored, lake.control_path("scores", "claim_denial"), run.id)
     quality = learning.area_under_roc(scored)
@@ -57,7 +60,7 @@ def score_denials(
 def estimate_payouts(
     claims: DataFrame, policies: DataFrame, cutoff: date, lake: Lake, run: Run
 ) -> DataFrame:
-    """The amount each later claim would be paid if approved, by regression on the approved share."""
+    """What each later claim would be paid if approved, by regression on the approved share."""
     training, later = _examples(claims, policies, cutoff, APPROVED_SHARE)
     path = lake.control_path("models", "approved_amount", run.id)
     regression = LinearRegression(

@@ -54,7 +54,9 @@ def check_cover(claims: DataFrame, policies: DataFrame) -> DataFrame:
 def loss_ratios(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Approved amounts over premiums, per policy type and year in which the cover began."""
     per_policy = claims.groupBy("policy_number").agg(
-        *named(claims="count(*)", claimed=total("amount_claimed"), approved=total("amount_approved"))
+        *named(
+            claims="count(*)", claimed=total("amount_claimed"), approved=total("amount_approved")
+        )
     )
     return (
         policies.join(per_policy, "policy_number", "left")
@@ -110,7 +112,9 @@ def earned_premium(policies: DataFrame) -> DataFrame:
     terms = (
         policies.where("end_date >= start_date")
         .withColumn("rate", F.expr("double(premium_amount) / (datediff(end_date, start_date) + 1)"))
-        .groupBy("policy_type", *named(head=month_start("start_date"), tail=month_start("end_date")))
+        .groupBy(
+            "policy_type", *named(head=month_start("start_date"), tail=month_start("end_date"))
+        )
         .agg(
             *named(
                 policies="count(*)",

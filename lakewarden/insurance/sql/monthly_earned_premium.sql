@@ -1,6 +1,7 @@
 WITH months AS (
-    SELECT *, CAST(unnest(generate_series(date_trunc('month', start_date), end_date, INTERVAL 1 MONTH))
-                   AS DATE) AS month_start
+    SELECT *,
+           unnest(generate_series(date_trunc('month', start_date), end_date, INTERVAL 1 MONTH))
+               ::DATE AS month_start
     FROM policies
     WHERE end_date >= start_date
 ), covered AS (

@@ -21,7 +21,9 @@ NO_ERROR = "No error message"
 def batch_progress(job_runs: DataFrame) -> DataFrame:
     """Whether all runs of each batch have ended, which is not to say that they succeeded."""
     counts = named(
-        runs="count(*)", ended_runs=F.count_if(has_ended()), succeeded_runs=F.count_if(has_succeeded())
+        runs="count(*)",
+        ended_runs=F.count_if(has_ended()),
+        succeeded_runs=F.count_if(has_succeeded()),
     )
     return (
         job_runs.groupBy("batch_id")
@@ -92,7 +94,9 @@ def daily_peaks(job_runs: DataFrame, allowed: int = 4, timeout: str = "10 minute
     ends, so runs are never paired with one another.
     """
     steps = (
-        job_runs.withColumn("until", F.expr(f"coalesce(completed_on, started_on + INTERVAL {timeout})"))
+        job_runs.withColumn(
+            "until", F.expr(f"coalesce(completed_on, started_on + INTERVAL {timeout})")
+        )
         .where("until > started_on")
         .selectExpr("job_name", "stack(2, started_on, 1, until, -1) AS (at, step)")
         .groupBy("job_name", "at")

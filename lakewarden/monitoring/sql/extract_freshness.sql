@@ -1,8 +1,9 @@
 WITH extracts AS (
-    SELECT * FROM audit_runs WHERE starts_with(pipeline_name, 'rds_extract_') AND started_at IS NOT NULL
+    SELECT * FROM audit_runs
+    WHERE starts_with(pipeline_name, 'rds_extract_') AND started_at IS NOT NULL
 ), gaps AS (
-    SELECT *, epoch_us(started_at)
-                  - lag(epoch_us(started_at)) OVER (PARTITION BY pipeline_name ORDER BY started_at) AS gap
+    SELECT *, epoch_us(started_at) - lag(epoch_us(started_at)) OVER (
+                  PARTITION BY pipeline_name ORDER BY started_at) AS gap
     FROM extracts
     WHERE status = 'success'
 ), newest AS (

@@ -12,8 +12,10 @@ WITH announced AS {{plans/explode_notifications}}, traced AS (
     WHERE starts_with(object_key, 'dev/') AND ends_with(object_key, '.parquet')
 )
 SELECT * EXCLUDE (last_modified),
-       CASE WHEN succeeded_at IS NOT NULL THEN 'processed' WHEN runs > 0 THEN 'started'
-            WHEN triggered_at IS NOT NULL THEN 'triggered' WHEN notified_at IS NOT NULL THEN 'notified'
+       CASE WHEN succeeded_at IS NOT NULL THEN 'processed'
+            WHEN runs > 0 THEN 'started'
+            WHEN triggered_at IS NOT NULL THEN 'triggered'
+            WHEN notified_at IS NOT NULL THEN 'notified'
             ELSE 'landed' END AS reached,
        (epoch_us(succeeded_at) - epoch_us(last_modified)) / 1e6 AS seconds_to_processed
 FROM traced

@@ -38,7 +38,9 @@ def fit_and_save(stages: Sequence[Estimator | Transformer], examples: DataFrame,
 
 def logistic_regression(penalty: float) -> LogisticRegression:
     """Features are not rescaled, so the penalty holds back rare categories and words the most."""
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=MOST_PASSES, tol=1e-4)
+    return LogisticRegression(
+        regParam=penalty, standardization=False, maxIter=MOST_PASSES, tol=1e-4
+    )
 
 
 def predict(path: str, rows: DataFrame) -> DataFrame:

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from lakewarden.operators.ranking import first_per_key, last_per_key
 
 
+def unstored_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Those `incoming` rows, one per key, whose key is not stored."""
+    return incoming.join(_narrowed(stored.select(key), incoming, key), key, "left_anti")
+
+
 def absent_rows(
     incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str] = ("load_seq",)
 ) -> DataFrame:
     """The rows to insert if stored rows always win and otherwise the first per key does."""
-    taken = stored.select(key).join(incoming.select(key).distinct(), key, "left_semi")
+    taken = _narrowed(stored.select(key), incoming, key)
     return first_per_key(incoming, [key], order).join(taken, key, "left_anti")
 
 
@@ -29,12 +34,10 @@ def newer_rows(
 
     A null `version` is the oldest. On a tie the incoming row beats the stored one.
     """
-    current = stored.selectExpr(key, f"{version} AS stored_version", "true AS is_stored").join(
-        incoming.select(key).distinct(), key, "left_semi"
-    )
+    current = stored.selectExpr(key, f"{version} AS stored_version", "true AS is_stored")
     return (
         last_per_key(incoming, [key], [version, tie_break])
-        .join(current, key, "left")
+        .join(_narrowed(current, incoming, key), key, "left")
         .where(f"stored_version IS NULL OR {version} >= stored_version")
         .withColumn("merge_action", F.expr("if(is_stored, 'updated', 'inserted')"))
         .select(*stored.columns, "merge_action")
@@ -45,3 +48,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The stored table with `changes` in place; its other rows get `merge_action` 'kept'."""
     kept = stored.join(changes.select(key), key, "left_anti")
     return kept.withColumn("merge_action", F.lit("kept")).unionByName(changes)
+
+
+def _narrowed(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    return stored.join(incoming.select(key).distinct(), key, "left_semi")

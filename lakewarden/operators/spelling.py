@@ -21,8 +21,11 @@ def nearest_names(names: DataFrame, catalogue: DataFrame, max_distance: int) ->
         "name", "name AS matched_name", "0 AS edit_distance"
     )
     remainder = F.explode(_remainder_hashes("name", max_distance)).alias("remainder")
+    # A stray long text has very many remainders, and cannot match anyway.
+    longest = catalogue.agg(F.max(F.length("name"))).scalar()
     near = (
-        names.join(catalogue, "name", "left_anti")
+        names.where(F.length("name") <= longest + max_distance)
+        .join(catalogue, "name", "left_anti")
         .select("name", remainder)
         .join(catalogue.select(F.col("name").alias("matched_name"), remainder), "remainder")
         .select(

@@ -11,7 +11,13 @@ from lakewarden.operators.joins import lookup
 from lakewarden.operators.spelling import nearest_names
 from lakewarden.sources.storage import materialize
 
-CASE_TRAITS = ("report_date", "patient_age_group", "patient_gender", "country", "adverse_event_type")
+CASE_TRAITS = (
+    "report_date",
+    "patient_age_group",
+    "patient_gender",
+    "country",
+    "adverse_event_type",
+)
 
 
 def duplicate_cases(events: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def score_severity(events: DataFrame, cutoff: date, lake: Lake, run: Run) -> Dat
     scored = learning.predict(path, later).select("event_id", "prediction", "label")
     scored = write_batch(scored, lake.control_path("scores", "severity_triage"), run.id)
     quality = learning.area_under_roc(scored)
-    learning.report_quality(events.sparkSession, lake, run, "severity_triage", area_under_roc=quality)
+    learning.report_quality(
+        events.sparkSession, lake, run, "severity_triage", area_under_roc=quality
+    )
     return scored.selectExpr("event_id", "prediction AS severe_probability")
 
 
@@ -53,7 +55,9 @@ def code_event_types(events: DataFrame, cutoff: date, lake: Lake, run: Run) -> D
     Naive Bayes on the words of the narrative needs one pass, however many types there are.
     """
     is_training = (F.col("report_date") < cutoff) & F.col("adverse_event_type").isNotNull()
-    columns = named(event_id="event_id", recorded_type="adverse_event_type", terms=words("narrative"))
+    columns = named(
+        event_id="event_id", recorded_type="adverse_event_type", terms=words("narrative")
+    )
     training, others = (events.where(part).select(*columns) for part in (is_training, ~is_training))
     types = StringIndexer(inputCol="recorded_type", outputCol="label").fit(training)
     if not types.labels:

@@ -63,7 +63,9 @@ def _filled_cell_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         n, e, copies = (cells[name].to_numpy(float) for name in ("reports", "expected", "count"))
         by_count = cells.groupby("reports")["count"].sum()
         terms = [
-            math.fsum(times * (math.lgamma(m + k) - math.lgamma(k)) for m, times in by_count.items())
+            math.fsum(
+                times * (math.lgamma(m + k) - math.lgamma(k)) for m, times in by_count.items()
+            )
             - np.sum(copies * n * np.log(k + e))
             for k in TRIALS
         ]

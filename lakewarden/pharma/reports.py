@@ -26,7 +26,9 @@ def monthly_trends(events: DataFrame, drugs: DataFrame) -> DataFrame:
         per_code.join(classes, "ndc_code", "left")
         .groupBy("drug_class", "report_year", "report_month")
         .agg(
-            *named(reports="sum(reports)", severe_reports="sum(severe)", ongoing_reports="sum(ongoing)")
+            *named(
+                reports="sum(reports)", severe_reports="sum(severe)", ongoing_reports="sum(ongoing)"
+            )
         )
         .selectExpr(
             "*",
@@ -66,7 +68,7 @@ def safety_profiles(events: DataFrame, drugs: DataFrame) -> DataFrame:
 
 
 def comedications(records: DataFrame) -> DataFrame:
-    """Per suspected drug, the other medicines taken with it, from each event's latest feed record."""
+    """The other medicines taken with each suspected drug, by each event's latest feed record."""
     sent = records.where("event_id IS NOT NULL").select(
         "event_id",
         *named(

@@ -18,7 +18,7 @@ Z_95 = 1.96
 
 
 def reaction_counts(events: DataFrame) -> DataFrame:
-    """The `reports` per `drug` and `adverse_event_type`, stored since all margins derive from it."""
+    """The `reports` per `drug` and `adverse_event_type`, stored since it is read often."""
     typed = events.where("adverse_event_type IS NOT NULL")
     pairs = typed.groupBy(folded("drug_name").alias("drug"), "adverse_event_type")
     return materialize(pairs.agg(*named(reports="count(*)")))

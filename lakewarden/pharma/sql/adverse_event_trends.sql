@@ -12,4 +12,5 @@ SELECT m.drug_class, CAST(year(m.first_day) AS INTEGER) AS report_year,
        coalesce(p.reports, 0) AS previous_reports
 FROM monthly m
 LEFT JOIN monthly p
-    ON p.drug_class IS NOT DISTINCT FROM m.drug_class AND p.first_day = m.first_day - INTERVAL 1 MONTH
+    ON p.drug_class IS NOT DISTINCT FROM m.drug_class
+    AND p.first_day = m.first_day - INTERVAL 1 MONTH

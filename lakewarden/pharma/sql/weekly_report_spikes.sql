@@ -5,7 +5,8 @@ WITH weekly AS (
     FROM adverse_events
     GROUP BY ALL
 )
-SELECT w.drug, w.week_start, w.reports, CAST(coalesce(sum(p.reports), 0) AS BIGINT) AS prior_reports,
+SELECT w.drug, w.week_start, w.reports,
+       CAST(coalesce(sum(p.reports), 0) AS BIGINT) AS prior_reports,
        w.severe_reports
 FROM weekly w
 LEFT JOIN weekly p ON p.drug = w.drug AND w.week_start - p.week_start BETWEEN 1 AND 56

@@ -90,7 +90,9 @@ def dispatch(
     starts, _ = together(
         forwarded.sparkSession,
         lambda: _request_jobs(starts, lake, run),
-        lambda: write_batch(routed.where("job_name IS NULL"), lake.control_path("unrouted"), run.id),
+        lambda: write_batch(
+            routed.where("job_name IS NULL"), lake.control_path("unrouted"), run.id
+        ),
     )
     entries = starts.withColumns(audit.start_columns(run))
     try:

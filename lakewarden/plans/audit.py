@@ -30,7 +30,9 @@ JOB_SCHEME = "glue://"
 
 def append_audit(entries: DataFrame, lake: Lake, batch: str) -> DataFrame:
     """Store the audit columns of `entries` as one batch of the log."""
-    columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in map(str.split, AUDIT.split(","))]
+    columns = [
+        f"CAST({name} AS {kind}) AS {name}" for name, kind in map(str.split, AUDIT.split(","))
+    ]
     return write_batch(entries.selectExpr(*columns), lake.control_path("audit"), batch)
 
 

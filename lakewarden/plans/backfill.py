@@ -25,14 +25,16 @@ from lakewarden.sources.storage import materialize
 from lakewarden.sources.tables import SCHEMAS
 
 
-def backfill(objects: DataFrame, lake: Lake, run: Run, domains: Iterable[str] = ROUTES) -> DataFrame:
+def backfill(
+    objects: DataFrame, lake: Lake, run: Run, domains: Iterable[str] = ROUTES
+) -> DataFrame:
     """Transform every Parquet file of `domains`, without a gate, and return the manifest rows."""
     in_domains = reduce(or_, (is_under(lake.env, domain) for domain in domains))
     return _transform_and_audit(spread(objects.where(in_domains & is_parquet())), lake, run)
 
 
 def run_requests(spark: SparkSession, fetch: Fetch, lake: Lake, run: Run) -> DataFrame:
-    """Run the dispatched requests that have not been run, and return their new `read_job_runs` rows.
+    """Run the dispatched requests that are still open, and return their rows of the run history.
 
     All of them run as one Spark job, and a file that was requested twice is transformed once.
     """
@@ -75,7 +77,10 @@ def failed_transforms(job_runs: DataFrame) -> DataFrame:
         .agg(*named(last=f"min(struct({age}, run_id, run_state))", earlier_runs="count(*)"))
         .where(F.col("last.run_state").isin(*BAD_ENDINGS))
         .selectExpr(
-            "source_key", "last.run_id AS last_run_id", "last.run_state AS last_state", "earlier_runs"
+            "source_key",
+            "last.run_id AS last_run_id",
+            "last.run_state AS last_state",
+            "earlier_runs",
         )
     )
 

@@ -63,7 +63,9 @@ def compact(objects: DataFrame, table: Table, lake: Lake, run: Run, target: str)
     return store(current.hint("rebalance"), target)
 
 
-def status_history(objects: DataFrame, table: Table, lake: Lake, run: Run, target: str) -> DataFrame:
+def status_history(
+    objects: DataFrame, table: Table, lake: Lake, run: Run, target: str
+) -> DataFrame:
     """Write to `target` the `status_periods` that the table's raw files show."""
     rows = read_snapshots(objects, table, lake, run, columns=[table.key, "status"])
     sightings = _sightings(rows.where("status IS NOT NULL"), table.key)

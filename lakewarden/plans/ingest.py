@@ -51,7 +51,7 @@ def ingest_feed(documents: DataFrame, feed: Feed, lake: Lake, run: Run) -> DataF
     leaf = f"{run.stamp}/{feed.table.name}.json"
     raw, processed = landing_folders(lake, feed, leaf)
     with cached(feeds.parse_documents(spread(documents))) as parsed:
-        records = feeds.explode_records(parsed)
+        records = feeds.readable_records(parsed)
         typed = feeds.with_typed_fields(records, feed)
         reports = [
             lambda name=name, report=report: write_batch(

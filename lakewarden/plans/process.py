@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.lake import STAMP_FORMAT, Lake, Run
 from lakewarden.operators.transforms import transform_table
-from lakewarden.session import spread
+from lakewarden.session import LIGHT_WORK_BYTES, spread
 from lakewarden.sources import storage
 from lakewarden.sources.snapshots import read_snapshot, snapshot_location
 
@@ -41,7 +41,7 @@ def process_snapshot(
     a snapshot again therefore replaces its earlier output instead of doubling it.
     """
     source = snapshot_location(source_bucket, source_key)
-    raw = spread(read_snapshot(spark, source, table_name), bytes_per_task=2**19)
+    raw = spread(read_snapshot(spark, source, table_name), LIGHT_WORK_BYTES)
     rows = transform_table(raw, table_name, run)
     in_key = STAMP_IN_KEY.search(source_key)
     stamp = in_key[0] if in_key else storage.modified_at(spark, source).strftime(STAMP_FORMAT)

@@ -37,9 +37,9 @@ DATASETS = (*TABLES, OTHER_TABLES)
 DATASET_OF_ROW = f"if(table_name IN {tuple(TABLES)}, table_name, '{OTHER_TABLES}')"
 
 MANIFEST = (
-    "run_id string, bucket_name string, object_key string, domain string, table_name string, "
-    "outcome string, error_message string, rows_written bigint, output_columns string, "
-    "source_types array<string>, location string, processed_at string"
+    "run_id string, bucket_name string, object_key string, last_modified timestamp_ntz, "
+    "domain string, table_name string, outcome string, error_message string, rows_written bigint, "
+    "output_columns string, source_types array<string>, location string, processed_at string"
 )
 
 
@@ -82,6 +82,7 @@ def write_files(decoded: DataFrame, lake: Lake, run: Run, batch: str) -> DataFra
                 run_id=file_run_id(batch),
                 bucket_name="bucket_name",
                 object_key="object_key",
+                last_modified="last_modified",
                 domain=key_parts()["domain"],
                 table_name="table_name",
                 outcome=f"""CASE WHEN error_message IS NOT NULL THEN 'failed'

@@ -142,7 +142,7 @@ def read_adverse_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked personal fields of each claim record."""
     parsed = feeds.parse_documents(spread(read_table(spark, data_dir, CLAIM_FEED.name)))
-    masked = mask_records(feeds.explode_records(parsed), CLAIMS.personal)
+    masked = mask_records(feeds.readable_records(parsed), CLAIMS.personal)
     typed = feeds.with_typed_fields(masked, CLAIM_FEED)
     return typed.select("file_id", "record_pos", CLAIMS.key, *CLAIMS.personal)
 

@@ -1,5 +1,6 @@
 WITH lists AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN json_extract(payload, '$.Records[*]') END AS records
+    SELECT *,
+           CASE WHEN json_valid(payload) THEN json_extract(payload, '$.Records[*]') END AS records
     FROM notifications
 ), listed AS (
     SELECT *, generate_subscripts(records, 1) - 1 AS place, unnest(records) AS record FROM lists

@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+
+# Compressed input worth a task of its own: for parsing, for hashing, and by Spark's default.
+HEAVY_WORK_BYTES = 64 * 2**10
+LIGHT_WORK_BYTES = 512 * 2**10
 SPLIT_BYTES = 128 * 2**20
 
 
@@ -42,7 +46,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(scan: DataFrame, bytes_per_task: int = 2**16) -> DataFrame:
+def spread(scan: DataFrame, bytes_per_task: int = HEAVY_WORK_BYTES) -> DataFrame:
     """Give every core a share of a scan of few files, before costly work on each row.
 
     A scan with a file or a full split for every core is left alone, so large inputs are never

@@ -70,7 +70,7 @@ FEEDS = {feed.table.name: feed for feed in (CLAIM_FEED, EVENT_FEED)}
 
 
 def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-empty file below `path` as one document, its `file_id` a hash of its `file_path`."""
+    """Every non-empty file below `path` as one document; `file_id` is a hash of `file_path`."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
@@ -81,7 +81,7 @@ def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace `json_text` by its `records`; an unreadable document keeps its text instead.
+    """One row per `record` and per unreadable document; only the latter keep their `json_text`.
 
     A record is a map from field names to variants, so an absent field stays apart from a null.
     """
@@ -91,17 +91,18 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         documents.withColumn("elements", once(elements))
         .withColumn("records", F.expr("if(forall(elements, e -> e IS NOT NULL), elements, NULL)"))
         .withColumn("json_text", F.expr("if(records IS NULL, json_text, NULL)"))
-        .drop("elements")
+        .select(*documents.columns, F.posexplode_outer("records").alias("record_pos", "record"))
     )
 
 
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
-    return parsed.where("records IS NULL").drop("records")
+    return parsed.where("json_text IS NOT NULL").drop("record_pos", "record")
 
 
-def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per `record`, with the `file_id`, `received_at` and `record_pos` it came from."""
-    return parsed.selectExpr("file_id", "received_at", "posexplode(records) AS (record_pos, record)")
+def readable_records(parsed: DataFrame) -> DataFrame:
+    """Each `record` with the `file_id`, `received_at` and `record_pos` it came from."""
+    records = parsed.where("record IS NOT NULL")
+    return records.select("file_id", "received_at", "record_pos", "record")
 
 
 def with_typed_fields(records: DataFrame, feed: Feed) -> DataFrame:
@@ -113,7 +114,7 @@ def with_typed_fields(records: DataFrame, feed: Feed) -> DataFrame:
 
 def read_records(documents: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of all readable documents, repeats included."""
-    return with_typed_fields(explode_records(parse_documents(documents)), feed).drop("record")
+    return with_typed_fields(readable_records(parse_documents(documents)), feed).drop("record")
 
 
 def write_records(records: DataFrame, path: str) -> None:

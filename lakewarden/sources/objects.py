@@ -1,5 +1,7 @@
-"""A zone as a table of objects: `bucket_name`, `object_key`, `last_modified`, and either the content
-itself in `file_bytes` or the `zone_uri` to read it from (see `lakewarden.sources.folders`).
+"""A zone as a table of objects.
+
+An object has a `bucket_name`, an `object_key`, a `last_modified` time, and either its content in
+`file_bytes` or the `zone_uri` to read it from (see `lakewarden.sources.folders`).
 
 This is the way to handle millions of small files whose schemas drift and some of which are broken:
 one Spark job decodes them all, and a bad file becomes a row with a `read_error`. A large snapshot
@@ -92,7 +94,7 @@ def file_profiles(decoded: DataFrame) -> DataFrame:
 
 
 def profile_objects(objects: DataFrame) -> DataFrame:
-    """The `file_profiles` alone. Every page is decoded, as damage can hide behind a sound footer."""
+    """The `file_profiles` alone. Every page is decoded, since a sound footer can hide damage."""
     return file_profiles(decode_objects(objects, wanted={}))
 
 
@@ -115,7 +117,7 @@ def typed_rows(decoded: DataFrame, table: Table, as_double: Sequence[str] = ())
 
 
 def text_counts(objects: DataFrame) -> DataFrame:
-    """The `occurrences` of each `text` per readable object and text column, in one or more parts."""
+    """The `occurrences` of each `text` per readable object and text column, to be summed."""
     return _unpacked(objects, parquet_bytes.count_texts, TEXT_COUNTS)
 
 

@@ -89,7 +89,7 @@ def _contents(objects: pa.RecordBatch) -> Iterator[pa.Buffer]:
 def _open(content: pa.Buffer) -> tuple[dict, Iterable[pa.RecordBatch]]:
     """An object's profile and rows. No row is given out before all have been decoded."""
     try:
-        file = pq.ParquetFile(pa.BufferReader(content))
+        file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
         schema = file.schema_arrow
         if len(set(schema.names)) < len(schema):
             raise ValueError("The file has several columns of the same name")
@@ -114,7 +114,7 @@ def _open(content: pa.Buffer) -> tuple[dict, Iterable[pa.RecordBatch]]:
 def _chunks(
     objects: pa.RecordBatch, profiles: list[dict]
 ) -> Iterator[tuple[str, np.ndarray, np.ndarray, pa.Table]]:
-    """(table name, each row's object, its position there, rows), appending to `profiles` on the way.
+    """(table name, each row's object, its position there, rows); also fills `profiles`.
 
     Small files of the same shape are joined, so that each column is converted once for all of them.
     """
@@ -135,7 +135,8 @@ def _chunks(
         start = 0
         for piece in pieces:
             positions = np.arange(start, start + len(piece))
-            pending[table_names[index], piece.schema].append((index, positions, piece))
+            shape = table_names[index], piece.schema.remove_metadata()
+            pending[shape].append((index, positions, piece))
             start += len(piece)
             pending_rows += len(piece)
             if pending_rows >= CHUNK_ROWS:

@@ -16,7 +16,9 @@ from lakewarden.schemas import TABLES
 DOCUMENTS = "file_id bigint, received_at timestamp_ntz, json_text string"
 
 SCHEMAS = {name: table.ddl for name, table in TABLES.items()} | {
-    "load_rows": "load_seq bigint, target_table string, submitted_at timestamp_ntz, row_json string",
+    "load_rows": (
+        "load_seq bigint, target_table string, submitted_at timestamp_ntz, row_json string"
+    ),
     "claim_feed": DOCUMENTS,
     "event_feed": DOCUMENTS,
     "raw_objects": (

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.lake import Lake, Run
 from lakewarden.operators.joins import lookup
-from lakewarden.operators.merge import absent_rows
+from lakewarden.operators.merge import unstored_rows
 from lakewarden.operators.routing import ROUTES, route_files
 from lakewarden.plans import arrivals, audit, processed_files
 from lakewarden.session import cached, together
@@ -49,13 +49,12 @@ def process_notifications(
     announced = arrivals.arriving_files(notifications, lake.env)
     files = write_batch(announced, lake.control_path("announced"), batch)
     with cached(processed_files.decode_for_transform(fetch(files))) as decoded:
-        report = arrivals.report_on(files, file_profiles(decoded), lake, run, batch)
+        profiles = file_profiles(decoded)
+        report = arrivals.report_on(files, profiles, lake, run, batch)
         forwarded = arrivals.gate(notifications, report, lake, batch).where("forwarded")
         accepted = files.join(forwarded.select("notification_id"), "notification_id", "left_semi")
-        handled = processed_files.read_manifest(spark, lake).where(F.col("batch") != batch)
-        fresh = absent_rows(accepted, handled, "object_key", ["notification_id", "record_pos"])
-        routed = route_files(fresh, routes).where("job_name IS NOT NULL")
-        starts = write_batch(routed, lake.control_path("routed"), batch)
+        routed = route_files(_not_yet_handled(accepted, profiles, lake, batch), routes)
+        starts = write_batch(routed.dropna(subset="job_name"), lake.control_path("routed"), batch)
 
         entries = starts.withColumns(
             {"run_id": processed_files.file_run_id(batch), "error_message": F.expr("string(NULL)")}
@@ -83,3 +82,13 @@ def audited_files(spark: SparkSession, lake: Lake) -> DataFrame:
         .join(found, "source_key", "left")
         .selectExpr("source_key", "table_name", "status", "coalesce(count, 0) AS rows_in_zone")
     )
+
+
+def _not_yet_handled(files: DataFrame, profiles: DataFrame, lake: Lake, batch: str) -> DataFrame:
+    """The distinct `files` that no other batch has handled. A new upload counts as a new file."""
+    upload = "struct(object_key, last_modified) AS upload"
+    manifest = processed_files.read_manifest(files.sparkSession, lake)
+    handled = manifest.where(F.col("batch") != batch).selectExpr(upload)
+    named = profiles.join(files.select("object_key").distinct(), "object_key", "left_semi")
+    candidates = named.selectExpr("bucket_name", "object_key", upload)
+    return unstored_rows(candidates, handled, "upload").drop("upload")

@@ -44,7 +44,10 @@ def count_log_errors(
 ) -> StreamingQuery:
     """Keep the `ERROR_WINDOWS`, counting a repeated event once however late its copy comes."""
     events = logs.select(
-        "stage", "log_stream", "seq", *named(at=from_epoch_millis("ts_ms"), is_error=is_error_message())
+        "stage",
+        "log_stream",
+        "seq",
+        *named(at=from_epoch_millis("ts_ms"), is_error=is_error_message()),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -60,4 +63,6 @@ def count_log_errors(
 
 
 def read_error_rates(spark: SparkSession, stream: Stream) -> DataFrame:
-    return ERROR_WINDOWS.read(spark, stream).selectExpr("*", "error_events / log_events AS error_rate")
+    return ERROR_WINDOWS.read(spark, stream).selectExpr(
+        "*", "error_events / log_events AS error_rate"
+    )

@@ -75,7 +75,9 @@ def match_runs(
     def handle(batch: DataFrame, batch_id: int) -> None:
         current, earlier = remember(stream, batch.distinct(), batch_id, "at", margin=patience)
         touched = current.select("object_key").distinct()
-        nearby = lookup(earlier, touched, ["object_key"], spread_by=earlier.columns, how="left_semi")
+        nearby = lookup(
+            earlier, touched, ["object_key"], spread_by=earlier.columns, how="left_semi"
+        )
         MATCHES.update(stream, _next_runs(current.unionByName(nearby), patience), batch_id)
 
     return stream.start(events, handle)

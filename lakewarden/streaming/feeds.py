@@ -41,7 +41,7 @@ def ingest_claims(stream: Stream, documents: DataFrame) -> StreamingQuery:
         for earlier_attempt in (raw, processed):
             set_aside(spark, earlier_attempt)
         with cached(feeds.parse_documents(spread(arrived))) as parsed:
-            records = feeds.explode_records(parsed)
+            records = feeds.readable_records(parsed)
             feeds.write_records(records, raw)
             together(
                 spark,
@@ -69,7 +69,7 @@ def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) ->
         batch, origin = stream.batch(batch_id), ["file_id", "record_pos"]
         with cached(feeds.parse_documents(spread(arrived))) as parsed:
             ingest.quarantine_unreadable(parsed, EVENT_FEED, lake, batch)
-            events = _as_events(feeds.explode_records(parsed))
+            events = _as_events(feeds.readable_records(parsed))
             usable = events.where(is_usable).select(*ADVERSE_EVENTS.columns, *origin)
             unusable = events.where(f"NOT ({is_usable})").select(
                 *origin, F.to_json("record").alias("record")
@@ -77,7 +77,9 @@ def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) ->
             together(
                 arrived.sparkSession,
                 lambda: target.append(absent_rows(usable, target.read(), "event_id", origin)),
-                lambda: write_batch(unusable, lake.quarantine_path(EVENT_FEED.name, "records"), batch),
+                lambda: write_batch(
+                    unusable, lake.quarantine_path(EVENT_FEED.name, "records"), batch
+                ),
             )
 
     return stream.start(documents, handle)

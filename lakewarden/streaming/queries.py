@@ -21,7 +21,7 @@ from lakewarden.streaming.runner import Stream
 
 
 def stream_arrivals_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the announced files; the key, name mask and flag of each row in the processed zone."""
+    """Process the announced files; the key, name mask and flag of each row that was written."""
     stream = Stream(scratch_lake(spark), "arrivals")
     notifications = stream_table(spark, data_dir, "notifications")
     process_arrivals(stream, notifications, partial(fetch_objects, data_dir)).awaitTermination()

@@ -27,7 +27,9 @@ START = datetime(2024, 3, 10, 2, 0)
 
 NAMES = ["Ada Quill", "ada quill ", "Bo O'Hara", "Żak 😀", "", "None", "Ivo Renn"]
 DRUG_NAMES = ["Alvoril", "Alvoril", " ALVORIL", "Alvorli", "Bexatéß", "Bexat", "Cy", "", "Dormaxin"]
-DAYS = [date(2023, 12, 31) + timedelta(days) for days in (0, 1, 7, 31, 32, 56, 60, 63, 365, 600, 800)]
+DAYS = [
+    date(2023, 12, 31) + timedelta(days) for days in (0, 1, 7, 31, 32, 56, 60, 63, 365, 600, 800)
+]
 MOMENTS = [START + timedelta(seconds=s) for s in (-1, 0, 0.000001, 600, 600.5, 3600, 90 * 86400)]
 AMOUNTS = [Decimal(text) for text in ("0.00", "-9000.50", "10000.00", "10000.01", "12.34")]
 
@@ -130,7 +132,12 @@ def _load_rows(rng: random.Random, sizes: Mapping[str, int]) -> list[dict]:
             record[rng.choice(list(record))] = rng.choice(BAD_TEXTS)
         submissions.append((name, json.dumps(record)))
     return [
-        {"load_seq": seq, "target_table": name, "submitted_at": rng.choice(MOMENTS), "row_json": text}
+        {
+            "load_seq": seq,
+            "target_table": name,
+            "submitted_at": rng.choice(MOMENTS),
+            "row_json": text,
+        }
         for seq, (name, text) in enumerate(submissions)
     ]
 
@@ -181,7 +188,9 @@ def _raw_objects(rng: random.Random) -> list[dict]:
         ]
         broken = [b"", b"junk", sound[:-20], sound[:4] + b"\xff" * 40 + sound[44:]]
         for number, content in enumerate([*map(parquet_bytes, shapes), *broken]):
-            contents[f"dev/{table.domain}/{name}/2024/03/10/0200{number:02}/{name}.parquet"] = content
+            contents[
+                f"dev/{table.domain}/{name}/2024/03/10/0200{number:02}/{name}.parquet"
+            ] = content
     claims = next(iter(contents.values()))
     for key in (
         *("dev/insurance/payments/a.parquet", "dev/finance/claims/a.parquet", "dev/a.parquet"),

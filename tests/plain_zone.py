@@ -40,7 +40,9 @@ class File:
         self.rows = self.content.to_pylist() if self.readable else []
         self.columns = self.content.column_names if self.readable else []
         known = TABLES.get(self.table)
-        self.missing = [name for name in known.required if name not in self.columns] if known else []
+        self.missing = [
+            name for name in known.required if name not in self.columns
+        ] if known else []
         self.passes = bool(self.rows) and not self.missing
         self.transforms = self.readable and (not known or set(known.needed) <= set(self.columns))
         self.is_routed = self.env == "dev" and self.domain in ("insurance", "pharma")

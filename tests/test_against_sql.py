@@ -58,7 +58,9 @@ def test_processed_snapshot(spark, data_dir, table_name):
 
 def test_dispatched_files(spark, data_dir):
     starts = queries.dispatch_arrivals(spark, data_dir)
-    assert_matches_sql(starts.drop("target_location"), statement("plans/dispatched_files"), data_dir)
+    assert_matches_sql(
+        starts.drop("target_location"), statement("plans/dispatched_files"), data_dir
+    )
     rows = starts.collect()
     assert all(row.target_location.startswith(f"glue://{row.job_name}/") for row in rows)
     assert len({row.target_location.rsplit("/", 1)[1] for row in rows}) == len(rows)

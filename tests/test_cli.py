@@ -48,7 +48,9 @@ def test_a_folder_of_json_files_is_ingested(spark, lake, zones, tmp_path):
     output = str(tmp_path / "summary")
     cli.main(["--output", output, "ingest", *zones, "--table", "claims", "--input", str(inbox)])
     labels = [("all", None), ("status", "open"), ("claim_type", "fire")]
-    assert sorted(spark.read.parquet(output).collect()) == sorted((*each, 2, 0.3) for each in labels)
+    assert sorted(spark.read.parquet(output).collect()) == sorted(
+        (*each, 2, 0.3) for each in labels
+    )
     [set_aside] = spark.read.parquet(lake.quarantine_path("claim_feed", "documents")).collect()
     assert set_aside.file_path.endswith("cut.json")
 

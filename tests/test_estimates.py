@@ -44,7 +44,9 @@ def test_frequent_keys(spark, data_dir):
     rows = approx_frequent_keys(spark, data_dir).collect()
     tables = {"policy_number": "claims", "adjuster_id": "claims", "drug_name": "adverse_events"}
     for column, table in tables.items():
-        counts = Counter(row[column] for row in plain_rows(data_dir, table) if row[column] is not None)
+        counts = Counter(
+            row[column] for row in plain_rows(data_dir, table) if row[column] is not None
+        )
         size = counts.total()
         found = {row.key_value: row for row in rows if row.column_name == column}
         assert found.keys() >= {value for value, count in counts.items() if count >= 0.01 * size}
@@ -78,7 +80,9 @@ def test_shrinkage_uses_the_likeliest_prior(spark, data_dir):
     rows = drug_signal_shrinkage(spark, data_dir).collect()
     k = rows[0].prior_strength
     assert k == pytest.approx(low, rel=1e-7)
-    expected = [(*cell, n, means[cell], k, (n + k) / (means[cell] + k)) for cell, n in counts.items()]
+    expected = [
+        (*cell, n, means[cell], k, (n + k) / (means[cell] + k)) for cell, n in counts.items()
+    ]
     assert_rows(rows, expected)
 
 

@@ -131,9 +131,13 @@ def test_ingest_lands_whole_records_raw_and_masked(spark, odd_dir, lake, feed):
     assert_rows(feeds.read_landed_records(spark, raw, feed), typed.collect())
 
     set_aside = spark.read.parquet(lake.quarantine_path(feed.name, "documents"))
-    assert_rows(set_aside.select("json_text"), [(text,) for text in NOT_RECORD_LISTS if text != "[]"])
+    assert_rows(
+        set_aside.select("json_text"), [(text,) for text in NOT_RECORD_LISTS if text != "[]"]
+    )
     classes = audit.read_tags(spark, lake).where("tag_name = 'classification'")
-    assert_rows(classes.select("zone_name", "tag_value"), [("raw", "sensitive"), ("processed", "internal")])
+    assert_rows(
+        classes.select("zone_name", "tag_value"), [("raw", "sensitive"), ("processed", "internal")]
+    )
 
 
 def test_loading_in_parts_or_twice_equals_loading_once(spark, odd_dir, lake, tmp_path):
@@ -216,22 +220,30 @@ def test_requests_that_cannot_be_stored_are_audited_as_failed(spark, lake, three
 
 
 def test_each_dispatched_request_is_run_once(spark, odd_dir, lake):
-    notifications, fetch = read_table(spark, odd_dir, "notifications"), partial(fetch_objects, odd_dir)
+    notifications, fetch = read_table(spark, odd_dir, "notifications"), partial(
+        fetch_objects, odd_dir
+    )
     starts = arrivals.admit_and_dispatch(notifications, fetch, lake, Run())
     runs = backfill.run_requests(spark, fetch, lake, Run())
     states = runs.where("source_key LIKE 'dev/%'").select("source_key", "run_state").distinct()
     files = accepted_files(odd_dir)
-    assert_rows(states, [(file.key, "SUCCEEDED" if file.transforms else "FAILED") for file in files])
+    assert_rows(
+        states, [(file.key, "SUCCEEDED" if file.transforms else "FAILED") for file in files]
+    )
 
     assert backfill.run_requests(spark, fetch, lake, Run()).isEmpty()
     history = backfill.read_job_runs(spark, lake), audit.read_audit(spark, lake)
-    assert_rows(status_of_started_runs(*history).select("run_id"), starts.select("run_id").collect())
+    assert_rows(
+        status_of_started_runs(*history).select("run_id"), starts.select("run_id").collect()
+    )
 
 
 def test_backfill_masks_keeps_extra_columns_and_a_rerun_replaces_its_rows(spark, odd_dir, lake):
     objects = read_table(spark, odd_dir, "raw_objects")
     files = [file for file in stored_files(odd_dir) if file.is_routed and file.transforms]
-    again = next(file for file in files if file.table == "claims" and "payee, in full" in file.columns)
+    again = next(
+        file for file in files if file.table == "claims" and "payee, in full" in file.columns
+    )
     backfill.backfill(objects, lake, MORNING)
     failed = {"run_id": "r", "run_state": "TIMEOUT", "source_key": again.key}
     job_runs = frame(spark, "job_runs", [failed | {"started_on": MORNING.started_at}])

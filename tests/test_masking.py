@@ -41,7 +41,9 @@ def test_records_tell_absent_from_null_and_keep_other_fields(spark):
         return json.loads(mask_records(records, fields).select(F.to_json("record")).first()[0])
 
     record = {"a": None, "b": 42, "more": {"x": [1]}}
-    assert masked(record, ["a", "b", "absent"]) == record | {"a": "dc937b598926", "b": plain_mask("42")}
+    assert masked(record, ["a", "b", "absent"]) == record | {
+        "a": "dc937b598926", "b": plain_mask("42")
+    }
     assert masked(record, []) == record
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on rows they have not seen, and must cope with odd and missing training data."""
+"""Models are judged on rows they have not seen, and must cope with odd or no training data."""
 
 from __future__ import annotations
 
@@ -62,7 +62,8 @@ def test_payouts_beat_the_mean_share(spark, sample_dir, lake):
     assert later.expected_approved.between(0, later.amount_claimed.clip(lower=0)).all()
 
     labelled = claims.query("status == 'approved' and amount_claimed > 0")
-    share, is_later = labelled.amount_approved / labelled.amount_claimed, labelled.claim_date >= CUTOFF
+    share = labelled.amount_approved / labelled.amount_claimed
+    is_later = labelled.claim_date >= CUTOFF
     error = (labelled.expected_approved / labelled.amount_claimed - share)[is_later].abs().mean()
     assert error <= 0.6 * (share[is_later] - share[~is_later].mean()).abs().mean()
     assert reported_quality(spark, lake) == pytest.approx(error)
@@ -127,7 +128,9 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
         "unknown_policy": {"policy_number": "gone"},
         "entered_before_loss": {"created_at": datetime(2024, 5, 1)},
     }
-    claims = [claim | odd | {"claim_id": why} for claim, (why, odd) in zip(ordinary, planted.items())]
+    claims = [
+        claim | odd | {"claim_id": why} for claim, (why, odd) in zip(ordinary, planted.items())
+    ]
     claims += [claim | {"claimant_name": "Often"} for claim in ordinary[4:14]] + ordinary[14:]
     term = {"start_date": date(2024, 1, 1), "end_date": date(2024, 12, 31)}
     policies = frame(spark, "policies", [{"policy_number": "P", **term}])
@@ -169,6 +172,12 @@ def test_models_answer_without_training_data(spark, tmp_path):
 
 def test_a_single_type_and_a_single_profile(spark, lake):
     alike = {"adverse_event_type": "skin", "drug_name": "Alvoril"}
-    events = frame(spark, "adverse_events", [row | alike for row in source_rows("adverse_events", 40)])
-    assert {row.predicted_type for row in code_event_types(events, CUTOFF, lake, Run()).collect()} == {"skin"}
-    assert [tuple(row) for row in cluster_drugs(events, lake, Run()).collect()] == [("alvoril", 40, 0)]
+    events = frame(
+        spark, "adverse_events", [row | alike for row in source_rows("adverse_events", 40)]
+    )
+    assert {
+        row.predicted_type for row in code_event_types(events, CUTOFF, lake, Run()).collect()
+    } == {"skin"}
+    assert [tuple(row) for row in cluster_drugs(events, lake, Run()).collect()] == [
+        ("alvoril", 40, 0)
+    ]

@@ -1,4 +1,4 @@
-"""The operators that stand in for a plain join, window or pairwise comparison give what it gives."""
+"""Operators give the same as the plain join, window or pairwise comparison they stand in for."""
 
 from __future__ import annotations
 
@@ -59,7 +59,9 @@ def groups_of(edges: list[tuple[str, str]]) -> set[frozenset[str]]:
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_join(spark, skewed, how):
     table = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS found")
-    assert_rows(lookup(skewed, table, ["key"], ["id"], how), skewed.join(table, "key", how).collect())
+    assert_rows(
+        lookup(skewed, table, ["key"], ["id"], how), skewed.join(table, "key", how).collect()
+    )
 
 
 def test_lookup_spreads_hot_keys(skewed):
@@ -111,7 +113,9 @@ def test_policy_networks(spark, data_dir):
     first_policy, edges = {}, []
     for claim in claims:
         claimant, policy = (claim["claimant_name"], claim["ssn_last4"]), claim["policy_number"]
-        edges.append((policy, first_policy.setdefault(claimant, policy) if all(claimant) else policy))
+        edges.append(
+            (policy, first_policy.setdefault(claimant, policy) if all(claimant) else policy)
+        )
     expected = []
     for network in groups_of(sorted(set(edges))):
         claim_count = sum(policy in network for policy, _ in edges)
@@ -122,8 +126,10 @@ def test_policy_networks(spark, data_dir):
 def test_nearest_names_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(5)
     names, catalogue = (
-        {"".join(rng.choices("abß😀", k=rng.randrange(9))) for _ in range(count)} for count in (300, 40)
+        {"".join(rng.choices("abß😀", k=rng.randrange(9))) for _ in range(count)}
+        for count in (300, 40)
     )
+    names.add("".join(rng.choices("abc", k=20_000)))
     expected = [(name, *nearest(name, catalogue)) for name in names]
     tables = (spark.createDataFrame(zip(side), "name string") for side in (names, catalogue))
     assert_rows(nearest_names(*tables, 2), [row for row in expected if row[1] is not None])
@@ -134,7 +140,11 @@ def test_drug_names_are_resolved(spark, data_dir):
     codes = {drug["ndc_code"] for drug in drugs}
     catalogue = {drug["drug_name"].strip(" ").lower() for drug in drugs}
     expected = [
-        (event["event_id"], name := event["drug_name"].strip(" ").lower(), *nearest(name, catalogue))
+        (
+            event["event_id"],
+            name := event["drug_name"].strip(" ").lower(),
+            *nearest(name, catalogue),
+        )
         for event in plain_rows(data_dir, "adverse_events")
         if event["ndc_code"] not in codes
     ]

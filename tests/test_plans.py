@@ -17,7 +17,9 @@ QUERIES = all_queries()
 
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
-    limits = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}
+    limits = {
+        "spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"
+    }
     with session_settings(spark, limits):
         yield
 
@@ -58,6 +60,8 @@ def test_submitted_rows_are_parsed_once(spark, sample_dir):
 @pytest.mark.parametrize(
     "name", ["claims_with_policy_cover", "resolve_drug_names", "drug_event_signals", "loss_ratio"]
 )
-def test_no_table_is_forced_into_a_broadcast_or_paired_in_full(spark, odd_dir, as_on_a_cluster, name):
+def test_no_table_is_forced_into_a_broadcast_or_paired_in_full(
+    spark, odd_dir, as_on_a_cluster, name
+):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert "Broadcast" not in plan and "Cartesian" not in plan

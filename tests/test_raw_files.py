@@ -38,7 +38,9 @@ def test_validation_report(spark, data_dir):
                 errors = ["Row count 0 below minimum 1"] * (not file.rows)
                 errors += [f"Missing required columns: {file.missing}"] * bool(file.missing)
                 size = round(file.size / 1024, 2)
-                details = [file.table, len(file.rows), ",".join(file.columns), size, "; ".join(errors)]
+                details = [
+                    file.table, len(file.rows), ",".join(file.columns), size, "; ".join(errors)
+                ]
             passed, has_read_error = bool(file and file.passes), details[0] is None
             expected.append((notification, position, key, *details, passed, has_read_error))
     report = plans.validate_arrivals(spark, data_dir).collect()
@@ -85,7 +87,9 @@ def test_rerun(spark, data_dir):
         if key not in files:
             outcome = "missing", 0
         else:
-            outcome = ("succeeded", len(files[key].rows)) if files[key].transforms else ("failed", 0)
+            outcome = (
+                "succeeded", len(files[key].rows)
+            ) if files[key].transforms else ("failed", 0)
         expected.append((key, last["run_id"], last["run_state"], len(runs), *outcome))
     assert_rows(plans.rerun_failed_transforms(spark, data_dir), expected)
 
@@ -148,7 +152,8 @@ def test_compaction(spark, data_dir):
 def test_zone_health(spark, data_dir):
     folders = defaultdict(list)
     for file in stored_files(data_dir):
-        is_empty, is_incomplete = file.readable and not file.rows, file.readable and bool(file.missing)
+        is_empty = file.readable and not file.rows
+        is_incomplete = file.readable and bool(file.missing)
         damage = not file.readable, is_empty, is_incomplete
         counts = 1, file.size, *damage, file.passes, file.passes * len(file.rows)
         folders[file.env, file.domain, file.table].append(counts)

@@ -29,18 +29,19 @@ def as_objects(spark, *contents: pa.Table):
 
 @pytest.fixture
 def embedded_database(spark):
-    """The URL of a database inside the test's own JVM, and a way to run statements in it."""
+    """The URL of a database inside the test's own JVM, and a connection to it."""
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
     connection = java.sql.DriverManager.getConnection(f"{url};create=true")
-    yield url, connection.createStatement().execute
+    yield url, connection
     connection.close()
 
 
 @pytest.mark.parametrize("connections, keys", [(1, 10), (3, 10), (50, 10), (4, 0)])
 def test_a_split_database_read_takes_each_row_once(spark, embedded_database, connections, keys):
-    url, execute = embedded_database
+    url, connection = embedded_database
+    execute = connection.createStatement().execute
     execute("CREATE TABLE shop.things (code VARCHAR(9), price DECIMAL(10,2), seen TIMESTAMP)")
     codes = [None, "", "a", "a", "a ", "A", "O'Hara", "'; --", "é\\", "😀"][:keys]
     for code in codes:
@@ -53,6 +54,29 @@ def test_a_split_database_read_takes_each_row_once(spark, embedded_database, con
     assert rows.rdd.getNumPartitions() == max(min(connections, keys - 1), 1)
 
 
+def test_database_times_do_not_shift_with_the_time_zone(spark, embedded_database, as_on_a_cluster):
+    url, connection = embedded_database
+    execute = connection.createStatement().execute
+    # New York's clocks skip the first of these times and show the second twice.
+    moments = [datetime(2024, 3, 10, 2, 30, 0, 5), datetime(2024, 11, 3, 1, 30)]
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        execute("CREATE TABLE shop.visits (code VARCHAR(9), seen TIMESTAMP)")
+        execute("INSERT INTO shop.visits VALUES ('a', NULL)")
+        # Derby stores a skipped time unchanged only if it comes as a parameter.
+        insert = connection.prepareStatement("INSERT INTO shop.visits VALUES ('a', ?)")
+        for moment in moments:
+            insert.setString(1, str(moment))
+            insert.execute()
+        # Made-up credentials.
+        visits = Database(url, "tester", "made-up").read(spark, "shop", "visits", "code")
+        assert_rows(visits, zip("aaa", [None, *moments]))
+    finally:
+        zones.setDefault(usual)
+
+
 def test_database_settings_are_checked_before_connecting(spark):
     with pytest.raises(ValueError, match="user, password"):
         Database("jdbc:none", "", None)
@@ -75,7 +99,9 @@ def test_a_path_cannot_leave_its_folder(lake, part):
         lake.processed_path("insurance", part)
 
 
-def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path, monkeypatch):
+def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
@@ -168,5 +194,7 @@ def test_announced_keys_are_looked_up_only_within_their_zone(spark, zone):
     keys = [sound, sound, "dev/empty.parquet", "dev/a", "dev/gone", "dev/../../outside.parquet"]
     wanted = [*(("raw", key) for key in keys), ("other", "prod/a.parquet")]
     found = find_objects(root, "raw", spark.createDataFrame(wanted, ["bucket_name", "object_key"]))
-    profiles = objects.profile_objects(found).selectExpr("object_key", "row_count", "read_error <> ''")
+    profiles = objects.profile_objects(found).selectExpr(
+        "object_key", "row_count", "read_error <> ''"
+    )
     assert_rows(profiles, [(sound, 2, None), ("dev/empty.parquet", None, True)])

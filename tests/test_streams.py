@@ -11,20 +11,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakewarden.plans import audit
+from lakewarden.plans import audit, processed_files
 from lakewarden.schemas import ADVERSE_EVENTS
 from lakewarden.sources.feeds import CLAIM_FEED, read_landed_records
+from lakewarden.sources.folders import find_objects
+from lakewarden.sources.notifications import payload_for
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.tables import read_table, stream_table
 from lakewarden.statements import statement
 from lakewarden.streaming import counts, deliveries, feeds
-from lakewarden.streaming.arrivals import audited_files, process_arrivals
+from lakewarden.streaming.arrivals import audited_files, process_arrivals, process_notifications
 from lakewarden.streaming.ledgers import RunningTable
 from lakewarden.streaming.runner import Stream
-from tests.odd_tables import arrow_table
+from tests.odd_tables import arrow_table, source_rows
 from tests.plain_zone import accepted_files, plain_rows
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql
 
 PARTS = 3
 
@@ -159,6 +161,21 @@ def test_arrivals_survive_a_crash_between_write_and_audit(
     assert_rows(starts, [(f"s3://{file.bucket}/{file.key}",) for file in files])
 
 
+def test_a_file_is_processed_again_only_if_it_was_uploaded_again(spark, lake):
+    key = "dev/pharma/drugs/a.parquet"
+    file = Path(lake.raw, key)
+    file.parent.mkdir(parents=True)
+    announcement = {"notification_id": 1, "payload": payload_for("raw", key)}
+    notifications = frame(spark, "notifications", [announcement])
+    for batch, size in {"first": 3, "repeat": None, "second": 2}.items():
+        if size:
+            pq.write_table(arrow_table("drugs", source_rows("drugs", size)), file)
+        process_notifications(notifications, partial(find_objects, lake.raw, "raw"), lake, batch)
+    manifest = processed_files.read_manifest(spark, lake)
+    assert_rows(manifest.select("batch", "rows_written"), [("first", 3), ("second", 2)])
+    assert processed_files.read_rows(spark, lake).count() == 2
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, stream, inbox):
     inbox.deliver("notifications", 0)
     paced = replace(stream, interval="1 second")
