@@ -14,7 +14,7 @@ from lakewarden.schemas import TABLES
 from lakewarden.session import spread
 from lakewarden.sources.objects import profile_objects, with_size
 
-FLOAT_TYPES = ("halffloat", "float", "double")
+FLOAT_TYPES = ("float", "double")
 
 
 def inventory(objects: DataFrame, env: str) -> DataFrame:

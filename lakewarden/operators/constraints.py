@@ -52,6 +52,7 @@ def check_rows(load_rows: DataFrame, table: Table) -> DataFrame:
     (`column_name`, `violation`) and is empty for a valid row; only the others keep their
     `row_json`. Keys are not compared here.
     """
+    texts = ", ".join(f"{name}: string" for name in table.columns)
     problems = {field.name: _problem(field) for field in table.fields}
     listed = ", ".join(_violation(name, problem) for name, problem in problems.items())
     unreadable = _violation("*", "'unreadable'")
@@ -61,9 +62,10 @@ def check_rows(load_rows: DataFrame, table: Table) -> DataFrame:
                           ELSE filter(array({listed}), found -> found.violation IS NOT NULL) END"""
     return (
         load_rows.where(F.col("target_table") == table.name)
-        .withColumn("given", once(parse_whole_json("row_json", "map<string,string>")))
+        .withColumn("parsed", once(parse_whole_json("row_json", "variant")))
+        .withColumn("given", once(F.col("parsed").try_cast(f"struct<{texts}>")))
         .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in table.fields))
-        .selectExpr("* EXCEPT (given)", f"{violations} AS violations")
+        .selectExpr("* EXCEPT (parsed, given)", f"{violations} AS violations")
         .withColumn("row_json", F.expr("if(size(violations) > 0, row_json, NULL)"))
     )
 
@@ -112,22 +114,23 @@ def _violation(column_name: str, kind: str) -> str:
 
 def _is_well_formed(field: Field) -> str:
     form = AMOUNT_FORM if field.is_amount else FORMS[field.type]
-    return rf"given['{field.name}'] RLIKE r'\A{form}\z'"
+    return rf"given.{field.name} RLIKE r'\A{form}\z'"
 
 
 def _typed(field: Field) -> str:
-    value = f"given['{field.name}']"
+    value = f"given.{field.name}"
     if field.type != "string":
         value = f"if({_is_well_formed(field)}, try_cast({value} AS {field.type}), NULL)"
     if field.default is None:
         return value
     default = "submitted_at" if field.default == NOW else f"'{field.default}'"
-    return f"if(map_contains_key(given, '{field.name}'), {value}, CAST({default} AS {field.type}))"
+    is_omitted = f"variant_get(parsed, '$.{field.name}') IS NULL"
+    return f"if({is_omitted}, CAST({default} AS {field.type}), {value})"
 
 
 def _problem(field: Field) -> str:
     """Why the submitted text gave no acceptable typed value; null if it did."""
-    text = f"given['{field.name}']"
+    text = f"given.{field.name}"
     cases = {f"{text} IS NULL": "string(NULL)" if field.nullable else "'not_null'"}
     if field.length:
         cases[f"length({text}) > {field.length}"] = "'too_long'"

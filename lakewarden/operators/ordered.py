@@ -70,11 +70,12 @@ class OrderedGroups:
         """
         if "_block" not in rows.columns:
             rows = self._with_blocks(rows)
-        block = [*self.keys, "_block"]
+        # With `_is_cut` among a window's keys, a later scan's filter on it moves below the window.
+        block = [*self.keys, *(name for name in ("_is_cut", "_block") if name in rows.columns)]
         scanned = rows.withColumns(
             {name: spec.over(spec.value, block, self.order) for name, spec in columns.items()}
         )
-        if "_is_cut" not in rows.columns:
+        if "_is_cut" not in block:
             return scanned
 
         other_blocks = (
@@ -126,8 +127,8 @@ class OrderedGroups:
         searched = placed.join(
             F.broadcast(spark.createDataFrame(fetched, cuts.schema)), "_group", "left"
         ).selectExpr("*", "_cuts IS NOT NULL AS _is_cut", "0 AS _block")
-        # A binary search, unrolled so that it stays in generated code.
+        # A binary search that sets one bit per step, unrolled so that it stays in generated code.
         for power in reversed(range(max(map(len, fetched["_cuts"]), default=0).bit_length())):
-            step = f"if(get(_cuts, _block + {2**power - 1}) <= _place, {2**power}, 0)"
-            searched = searched.withColumn("_block", F.expr(f"_block + {step}"))
+            step = f"if(get(_cuts, _block | {2**power - 1}) <= _place, {2**power}, 0)"
+            searched = searched.withColumn("_block", F.expr(f"_block | {step}"))
         return searched.drop("_group", "_place", "_cuts")

@@ -103,7 +103,10 @@ def cluster_drugs(
     with cached(profiles):
         if profiles.isEmpty():
             return profiles.selectExpr("drug", "reports", "0 AS cluster_id")
-        k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=1)
+        # The block solver fails if there are fewer distinct profiles than clusters.
+        k_means = KMeans(
+            k=clusters, predictionCol="cluster_id", solver="row", maxIter=100, tol=1e-3, seed=1
+        )
         assigned = k_means.fit(profiles).transform(profiles).drop("features")
         assigned = write_batch(assigned, lake.control_path("drug_clusters"), run.id)
 

@@ -7,8 +7,8 @@ the rows of a whole batch of files go into one dataset per table::
 
 Each row names its `source_key` and `source_row`. Columns that the table doesn't declare, and all
 columns of unknown tables, are kept in the map `extra_columns`. The manifest has a row per file and
-batch, with the file's own column names and types. It is written last and decides what readers see:
-a file's rows count only in the newest batch that wrote it.
+batch, with the file's own column names and types, from which `read_file` restores its shape. It is
+written last and decides what readers see: a file's rows count only in its newest batch.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ DATASET_OF_ROW = f"if(table_name IN {tuple(TABLES)}, table_name, '{OTHER_TABLES}
 MANIFEST = (
     "run_id string, bucket_name string, object_key string, last_modified timestamp_ntz, "
     "domain string, table_name string, outcome string, error_message string, rows_written bigint, "
-    "output_columns string, source_types array<string>, location string, processed_at string"
+    "output_columns array<string>, source_types map<string,string>, location string, "
+    "processed_at string"
 )
 
 
@@ -90,8 +91,8 @@ def write_files(decoded: DataFrame, lake: Lake, run: Run, batch: str) -> DataFra
                                  ELSE 'transformed' END""",
                 error_message="error_message",
                 rows_written="if(error_message IS NULL, row_count, 0)",
-                output_columns=F.array_join(F.concat("columns", appended), ","),
-                source_types="column_types",
+                output_columns=F.concat("columns", appended),
+                source_types="map_from_arrays(columns, column_types)",
                 location=location,
                 processed_at=F.lit(run.iso_time),
             )
@@ -117,6 +118,35 @@ def read_rows(spark: SparkSession, lake: Lake, *datasets: str) -> DataFrame:
     return lookup(rows, current, ["source_key", "batch"], ["source_row"], "left_semi").drop("batch")
 
 
+def read_file(spark: SparkSession, lake: Lake, source_key: str) -> DataFrame:
+    """One file's processed rows: its own columns in their order, then the appended ones."""
+    written = read_manifest(spark, lake).where("outcome <> 'failed'")
+    entry = written.where(F.col("object_key") == source_key).orderBy(F.desc("processed_at")).first()
+    if entry is None:
+        raise KeyError(f"{source_key} is not in the processed zone")
+    name = entry.table_name if entry.table_name in TABLES else OTHER_TABLES
+    rows = _read_dataset(spark, lake, name).where(
+        (F.col("batch") == entry.batch) & (F.col("source_key") == source_key)
+    )
+    declared = TABLES[name].columns if name in TABLES else ()
+    own_count = len(entry.source_types)
+    own = [
+        column if column in declared else _restored(column, entry.source_types[column])
+        for column in entry.output_columns[:own_count]
+    ]
+    return rows.select(*own, *entry.output_columns[own_count:])
+
+
+def _restored(name: str, kind: str) -> Column:
+    text = F.col("extra_columns")[name]
+    if kind.startswith(("array", "struct")):
+        return F.from_json(text, kind).alias(name)
+    if kind == "binary":
+        return F.unhex(text).alias(name)
+    # A map stays the JSON text of its pairs.
+    return (text if kind.startswith("map") else text.try_cast(kind)).alias(name)
+
+
 def _path(lake: Lake, dataset: str) -> str:
     return below(lake.processed, "files", dataset)
 

@@ -207,7 +207,8 @@ def transform_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the processed zone from all stored raw files; the outcome per file."""
     objects = read_table(spark, data_dir, "raw_objects")
     manifest = backfill.backfill(objects, scratch_lake(spark), Run())
-    return manifest.select("object_key", "table_name", "outcome", "rows_written", "output_columns")
+    columns = "array_join(output_columns, ',') AS output_columns"
+    return manifest.selectExpr("object_key", "table_name", "outcome", "rows_written", columns)
 
 
 def rerun_failed_transforms(spark: SparkSession, data_dir: str) -> DataFrame:

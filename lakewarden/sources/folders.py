@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ NO_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
 
 
 def list_objects(spark: SparkSession, root: str, env: str, bucket: str | None = None) -> DataFrame:
-    """Every file of environment `env`. `bucket` is the zone's name, by default its URI."""
+    """Every committed file of `env`. `bucket` is the zone's name, by default its URI."""
     root = storage.qualified(spark, root)
     entries = small_table(spark, [{"object_key": env, "is_folder": True}], ENTRIES)
     for level in range(SHARED_LEVELS + 1):
@@ -54,7 +54,7 @@ def find_objects(root: str, bucket: str | None, wanted: DataFrame) -> DataFrame:
     return _as_objects(_in_tasks(keys.distinct(), _look_up, root), root, bucket or root)
 
 
-def _in_tasks(entries: DataFrame, work, root: str) -> DataFrame:
+def _in_tasks(entries: DataFrame, work: Callable, root: str) -> DataFrame:
     return _shared_out(entries).mapInArrow(partial(work, root=_arrow_uri(root)), ENTRIES)
 
 
@@ -64,7 +64,9 @@ def _shared_out(entries: DataFrame) -> DataFrame:
 
 
 def _as_objects(entries: DataFrame, root: str, bucket: str) -> DataFrame:
-    return _shared_out(entries.where("NOT is_folder")).select(
+    # What a running Spark job has not committed yet would be processed twice.
+    files = entries.where("NOT is_folder AND NOT contains(object_key, '/_temporary/')")
+    return _shared_out(files).select(
         "object_key",
         F.lit(bucket).alias("bucket_name"),
         from_epoch_millis("modified_ms").alias("last_modified"),
@@ -98,7 +100,7 @@ def _look_up(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Record
         yield _entries(store.get_file_info(paths), base)
 
 
-def _entries(infos: list, base: str) -> pa.RecordBatch:
+def _entries(infos: list[FileInfo], base: str) -> pa.RecordBatch:
     found = [info for info in infos if info.type in (FileType.File, FileType.Directory)]
     return pa.record_batch(
         {

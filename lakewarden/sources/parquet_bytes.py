@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # About how many decoded rows a task holds at a time, whatever the size of an object.
 CHUNK_ROWS = 32_768
 TEXT_TYPES = (pa.string(), pa.large_string(), pa.string_view())
+_SPARK_TYPES = {pa.null(): "string", pa.float16(): "float"}
 
 
 def unpack_rows(
@@ -104,7 +106,7 @@ def _open(content: pa.Buffer) -> tuple[dict, Iterable[pa.RecordBatch]]:
         raise
     except (pa.ArrowException, OSError, ValueError) as error:
         return {"read_error": f"{type(error).__name__}: {error}"}, []
-    types = [str(column_type) for column_type in schema.types]
+    types = [_spark_type(column_type) for column_type in schema.types]
     profile = {"row_count": row_count, "columns": schema.names, "column_types": types}
     if row_count > CHUNK_ROWS:
         return profile, file.iter_batches(CHUNK_ROWS, use_threads=False)
@@ -145,6 +147,16 @@ def _chunks(
     yield from drain()
 
 
+def _spark_type(kind: pa.DataType) -> str:
+    """Spark's name for a type. Values of a type that Spark lacks stay text."""
+    if kind not in _SPARK_TYPES:
+        try:
+            _SPARK_TYPES[kind] = from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
+        except TypeError:
+            _SPARK_TYPES[kind] = "string"
+    return _SPARK_TYPES[kind]
+
+
 def _as_text(column: pa.ChunkedArray) -> pa.Array:
     """Text that casts back to the same value. Bytes become hex digits and nested values JSON."""
     kind = column.type

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -20,11 +23,12 @@ from lakewarden.plans.ingest import ingest_feed
 from lakewarden.plans.process import process_snapshot
 from lakewarden.schemas import CLAIMS, DRUGS, POLICIES, TABLES
 from lakewarden.sources import feeds
+from lakewarden.sources.folders import list_objects
 from lakewarden.sources.notifications import payload_for
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.tables import read_table, read_tables
-from tests.odd_tables import NOT_RECORD_LISTS, source_rows, write_tables
+from tests.odd_tables import NOT_RECORD_LISTS, arrow_table, source_rows, write_tables
 from tests.plain_zone import accepted_files, plain_mask, plain_rows, stored_files
 from tests.support import assert_rows, frame
 
@@ -264,6 +268,29 @@ def test_backfill_masks_keeps_extra_columns_and_a_rerun_replaces_its_rows(spark,
         assert row.processed_at == (table and (EVENING if file is again else MORNING).iso_time)
 
 
+def test_a_backfilled_file_equals_the_same_file_processed_on_its_own(spark, lake):
+    extras = {
+        "paid, net": pa.array([Decimal("1.005"), None]),
+        "doses": pa.array([[{"mg": 5, "on": date(2024, 1, 5)}], []]),
+        "photo": pa.array([b"\xff\x00", b""]),
+        "batch": pa.array([0.1, 1e300]),
+    }
+    content = arrow_table("claims", source_rows("claims", 2)).drop_columns("adjuster_id")
+    for name, values in extras.items():
+        content = content.add_column(1, name, values)
+    keys = {name: f"dev/insurance/{name}/a.parquet" for name in ("claims", "payments")}
+    for key in keys.values():
+        Path(lake.raw, key).parent.mkdir(parents=True)
+        pq.write_table(content, Path(lake.raw, key))
+
+    backfill.backfill(list_objects(spark, lake.raw, lake.env), lake, MORNING)
+    for name, key in keys.items():
+        alone = process_snapshot(spark, lake, MORNING, lake.raw, key, "insurance", name).rows
+        in_bulk = processed_files.read_file(spark, lake, key)
+        assert in_bulk.dtypes == alone.dtypes
+        assert_rows(in_bulk, alone.collect())
+
+
 def test_compaction_reports_the_files_it_skips(spark, odd_dir, lake, tmp_path):
     objects = read_table(spark, odd_dir, "raw_objects")
     current = consolidate.compact(objects, POLICIES, lake, Run(), str(tmp_path / "current"))

@@ -170,14 +170,21 @@ def test_models_answer_without_training_data(spark, tmp_path):
         assert [row[-1] for row in all_queries()[name](spark, data_dir).collect()] == expected
 
 
-def test_a_single_type_and_a_single_profile(spark, lake):
-    alike = {"adverse_event_type": "skin", "drug_name": "Alvoril"}
-    events = frame(
-        spark, "adverse_events", [row | alike for row in source_rows("adverse_events", 40)]
-    )
-    assert {
-        row.predicted_type for row in code_event_types(events, CUTOFF, lake, Run()).collect()
-    } == {"skin"}
-    assert [tuple(row) for row in cluster_drugs(events, lake, Run()).collect()] == [
-        ("alvoril", 40, 0)
+def test_a_single_training_type_is_always_predicted(spark, lake):
+    rows = [row | {"adverse_event_type": "skin"} for row in source_rows("adverse_events", 40)]
+    coded = code_event_types(frame(spark, "adverse_events", rows), CUTOFF, lake, Run())
+    assert {row.predicted_type for row in coded.collect()} == {"skin"}
+
+
+@pytest.mark.parametrize("mixes", [["x"], ["xy", "xz", "xyz"]])
+def test_fewer_profiles_than_clusters(spark, lake, mixes):
+    rows = [
+        {"drug_name": f"{mix}-{twin}", "adverse_event_type": kind}
+        for mix in mixes
+        for twin in "ab"
+        for kind in mix * 10
     ]
+    assigned = cluster_drugs(frame(spark, "adverse_events", rows), lake, Run()).collect()
+    pairs = {(row.drug[:-2], row.cluster_id) for row in assigned}
+    assert len(assigned) == 2 * len(mixes)
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == len(mixes)

@@ -176,13 +176,13 @@ def zone(tmp_path) -> tuple[str, dict[str, bytes]]:
         "prod/a.parquet": sound,
         "../outside.parquet": sound,
     }
-    for key, content in files.items():
+    for key, content in (files | {"dev/a/_temporary/0/part.parquet": sound}).items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(content)
     return str(root), files
 
 
-def test_a_listing_shows_empty_and_hidden_files_too(spark, zone):
+def test_a_listing_shows_empty_and_hidden_files_but_no_uncommitted_ones(spark, zone):
     root, files = zone
     listed = list_objects(spark, root, "dev").select("object_key", "size_bytes")
     assert_rows(listed, [(key, len(data)) for key, data in files.items() if key.startswith("dev/")])
