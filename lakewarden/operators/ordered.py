@@ -22,7 +22,7 @@ BLOCKS_PER_PARTITION = 8
 MOST_CUTS = 2**14
 # The session setting for the number of rows up to which a group is not worth cutting.
 BLOCK_ROWS_SETTING = "spark.lakewarden.minBlockRows"
-DEFAULT_BLOCK_ROWS = "50000"
+DEFAULT_BLOCK_ROWS = "10000"
 
 _COMBINE = {
     F.sum: lambda near, far: F.col(near) + F.zeroifnull(far),

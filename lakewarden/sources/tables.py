@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from lakewarden.lake import below
 from lakewarden.schemas import TABLES
+from lakewarden.sources.storage import exists
 
 DOCUMENTS = "file_id bigint, received_at timestamp_ntz, json_text string"
 
@@ -57,6 +58,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Table `name` as a stream of its files, oldest first."""
+    if not exists(spark, below(data_dir, f"{name}.parquet")):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -11,7 +11,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from lakewarden import Run
 from lakewarden.monitoring.runs import status_of_started_runs
@@ -84,6 +86,29 @@ def test_failed_extract_is_audited_and_a_new_run_completes(spark, odd_dir, lake)
     }
 
 
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """`rows`, computed by tasks whose first attempt dies after it has handed on all its rows."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
+def test_retried_tasks_neither_double_rows_nor_miscount_them(spark, odd_dir, lake):
+    claims, objects = read_tables(spark, odd_dir, "claims", "raw_objects")
+    unsteady = losing_first_attempts(claims.repartition(3))
+    [snapshot] = extract_tables(spark, lambda table: unsteady, lake, MORNING, [CLAIMS])
+    assert snapshot.records == 400
+    assert_rows(spark.read.parquet(snapshot.location), claims.collect())
+
+    backfill.backfill(losing_first_attempts(objects), lake, MORNING)
+    files = [file for file in stored_files(odd_dir) if file.is_routed and file.transforms]
+    assert processed_files.read_rows(spark, lake).count() == sum(len(file.rows) for file in files)
+
+
 def test_a_catalog_table_is_extracted(spark, odd_dir, lake):
     spark.sql("CREATE DATABASE pharma")
     read_table(spark, odd_dir, "drugs").write.saveAsTable("pharma.drugs")

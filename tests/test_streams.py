@@ -187,6 +187,11 @@ def test_a_stream_with_an_interval_keeps_running(spark, stream, inbox):
         query.stop()
 
 
+def test_a_mistyped_input_is_an_error_not_an_empty_stream(inbox):
+    with pytest.raises(FileNotFoundError):
+        inbox.stream("notifications")
+
+
 def test_a_running_table_carries_its_total_into_each_generation(spark, stream):
     table = RunningTable("key string, n bigint", {"n": "sum"}, batches_per_generation=2)
     assert table.read(spark, stream).isEmpty()
