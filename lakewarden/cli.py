@@ -52,6 +52,17 @@ STREAM = {
     "--interval": {"help": "keep running at this pace, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
 }
+BUCKET = {"--bucket": {"help": "the raw zone's name in notifications (default: its URI)"}}
+KNOWN_ONLY = {
+    "--known-tables-only": {"action": "store_true", "help": "hold back what cannot be masked"}
+}
+PROCESS = {
+    name: {"required": True} for name in ("--source-bucket", "--source-key", "--domain", "--table")
+}
+INGEST = {
+    "--table": {"required": True, "choices": list(FEEDS)},
+    "--input": {"required": True, "help": "folder of JSON files, each an array of records"},
+}
 
 
 def run_extract(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +140,9 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Validate, route and process files as notifications announce them."""
     notifications = _arriving(spark, args, "notifications")
-    process_arrivals(_stream(args), notifications, _fetch(args), _routes(args)).awaitTermination()
+    process_arrivals(
+        _stream(args), notifications, _fetch(args), _routes(args), not args.known_tables_only
+    ).awaitTermination()
 
 
 def stream_claims(spark: SparkSession, args: Namespace) -> None:
@@ -161,14 +174,6 @@ def stream_monitors(spark: SparkSession, args: Namespace) -> None:
         monitors = [monitor for monitor in monitors if not monitor.awaitTermination(1)]
 
 
-BUCKET = {"--bucket": {"help": "the raw zone's name in notifications (default: its URI)"}}
-PROCESS = {
-    name: {"required": True} for name in ("--source-bucket", "--source-key", "--domain", "--table")
-}
-INGEST = {
-    "--table": {"required": True, "choices": list(FEEDS)},
-    "--input": {"required": True, "help": "folder of JSON files, each an array of records"},
-}
 COMMANDS = {
     "load": (run_load, LAKE | DATA | STORE),
     "upsert": (run_upsert, LAKE | DATA | STORE),
@@ -181,7 +186,7 @@ COMMANDS = {
     "backfill": (run_backfill, LAKE | BUCKET),
     "rerun": (run_rerun, LAKE | DATA | BUCKET),
     "inventory": (run_inventory, {"--zone": {"required": True}, "--env": LAKE["--env"]}),
-    "stream-arrivals": (stream_arrivals, LAKE | DATA | BUCKET | ROUTING | STREAM),
+    "stream-arrivals": (stream_arrivals, LAKE | DATA | BUCKET | ROUTING | KNOWN_ONLY | STREAM),
     "stream-claims": (stream_claims, LAKE | DATA | STREAM),
     "stream-events": (stream_events, LAKE | DATA | STORE | STREAM),
     "stream-monitors": (stream_monitors, LAKE | DATA | STREAM),

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from lakewarden.operators.ranking import first_per_key, last_per_key
 
 
-def unstored_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Those `incoming` rows, one per key, whose key is not stored."""
-    return incoming.join(_narrowed(stored.select(key), incoming, key), key, "left_anti")
-
-
 def absent_rows(
     incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str] = ("load_seq",)
 ) -> DataFrame:

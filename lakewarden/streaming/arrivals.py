@@ -10,64 +10,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.lake import Lake, Run
 from lakewarden.operators.joins import lookup
-from lakewarden.operators.merge import unstored_rows
 from lakewarden.operators.routing import ROUTES, route_files
 from lakewarden.plans import arrivals, audit, processed_files
+from lakewarden.schemas import TABLES
 from lakewarden.session import cached, together
 from lakewarden.sources.objects import Fetch, file_profiles
-from lakewarden.sources.sinks import write_batch
+from lakewarden.streaming.ledgers import remember
 from lakewarden.streaming.runner import Stream
 
+UPLOAD = ["bucket_name", "object_key", "last_modified"]
+
 
 def process_arrivals(
-    stream: Stream, notifications: DataFrame, fetch: Fetch, routes: Mapping[str, str] = ROUTES
+    stream: Stream,
+    notifications: DataFrame,
+    fetch: Fetch,
+    routes: Mapping[str, str] = ROUTES,
+    copy_unknown: bool = True,
 ) -> StreamingQuery:
-    """Validate, gate, route, transform and audit announced files, each of them once.
+    """Validate, gate, route, transform and audit announced files.
+
+    A file is processed once however often it is announced, and again if it is uploaded anew. A
+    notification is a single row, so its gate never depends on how the stream is cut. Files of
+    unknown tables cannot be masked; without `copy_unknown` they are held back.
 
     `fetch` is called for every micro-batch and must see the files that have landed since the last.
     """
+    lake = stream.lake
+    is_allowed = F.col("job_name").isNotNull() & (F.col("table_name").isin(*TABLES) | copy_unknown)
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
-        process_notifications(arrived, fetch, stream.lake, stream.batch(batch_id), routes)
+        run, batch = Run(), stream.batch(batch_id)
+        # Files are decoded once, for validation and transform alike.
+        with (
+            cached(arrivals.arriving_files(arrived, lake.env)) as files,
+            cached(processed_files.decode_for_transform(fetch(files))) as decoded,
+        ):
+            accepted = _accepted_uploads(arrived, files, file_profiles(decoded), lake, run, batch)
+            routed = route_files(accepted, routes).where(is_allowed)
+            current, earlier = remember(stream, routed, batch_id, time="last_modified")
+            with cached(current.join(earlier, UPLOAD, "left_anti")) as starts:
+                _transform(starts, decoded, lake, run, batch)
 
     return stream.start(notifications, handle)
 
 
-def process_notifications(
-    notifications: DataFrame,
-    fetch: Fetch,
-    lake: Lake,
-    batch: str,
-    routes: Mapping[str, str] = ROUTES,
-) -> None:
-    """Handle one batch. All it writes is stored under `batch`, so it can safely be run again.
-
-    A notification is a single row, so its gate never depends on how the stream is cut. Files are
-    decoded once, for validation and transform alike.
-    """
-    spark, run = notifications.sparkSession, Run()
-    announced = arrivals.arriving_files(notifications, lake.env)
-    files = write_batch(announced, lake.control_path("announced"), batch)
-    with cached(processed_files.decode_for_transform(fetch(files))) as decoded:
-        profiles = file_profiles(decoded)
-        report = arrivals.report_on(files, profiles, lake, run, batch)
-        forwarded = arrivals.gate(notifications, report, lake, batch).where("forwarded")
-        accepted = files.join(forwarded.select("notification_id"), "notification_id", "left_semi")
-        routed = route_files(_not_yet_handled(accepted, profiles, lake, batch), routes)
-        starts = write_batch(routed.dropna(subset="job_name"), lake.control_path("routed"), batch)
-
-        entries = starts.withColumns(
-            {"run_id": processed_files.file_run_id(batch), "error_message": F.expr("string(NULL)")}
-        ).withColumns(audit.start_columns(run))
-        chosen = lookup(decoded, starts, ["object_key"], spread_by=["row_pos"], how="left_semi")
-        _, manifest = together(
-            spark,
-            lambda: audit.append_audit(entries, lake, f"{batch}-starts"),
-            lambda: processed_files.write_files(chosen, lake, run, batch),
-        )
-    audit.append_audit(manifest.withColumns(audit.outcome_columns(run)), lake, f"{batch}-files")
-
-
 def audited_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each audit entry on how a file's transform ended, with the file's rows found in the zone."""
     entries = audit.read_audit(spark, lake).where(
@@ -84,11 +71,27 @@ def audited_files(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-def _not_yet_handled(files: DataFrame, profiles: DataFrame, lake: Lake, batch: str) -> DataFrame:
-    """The distinct `files` that no other batch has handled. A new upload counts as a new file."""
-    upload = "struct(object_key, last_modified) AS upload"
-    manifest = processed_files.read_manifest(files.sparkSession, lake)
-    handled = manifest.where(F.col("batch") != batch).selectExpr(upload)
-    named = profiles.join(files.select("object_key").distinct(), "object_key", "left_semi")
-    candidates = named.selectExpr("bucket_name", "object_key", upload)
-    return unstored_rows(candidates, handled, "upload").drop("upload")
+def _accepted_uploads(
+    arrived: DataFrame, files: DataFrame, profiles: DataFrame, lake: Lake, run: Run, batch: str
+) -> DataFrame:
+    """Store the report and the gate's decisions; return the forwarded files, each once."""
+    report = arrivals.report_on(files, profiles, lake, run, batch)
+    forwarded = arrivals.gate(arrived, report, lake, batch).where("forwarded")
+    accepted = report.join(forwarded.select("notification_id"), "notification_id", "left_semi")
+    keys = accepted.select("object_key").distinct()
+    return profiles.select(*UPLOAD).join(keys, "object_key", "left_semi")
+
+
+def _transform(starts: DataFrame, decoded: DataFrame, lake: Lake, run: Run, batch: str) -> None:
+    """Write the files in `starts`, and audit the start and the outcome of each."""
+    entries = starts.withColumns(
+        {"run_id": processed_files.file_run_id(batch), "error_message": F.expr("string(NULL)")}
+    ).withColumns(audit.start_columns(run))
+    keys = starts.select("object_key")
+    chosen = lookup(decoded, keys, ["object_key"], spread_by=["row_pos"], how="left_semi")
+    _, manifest = together(
+        starts.sparkSession,
+        lambda: audit.append_audit(entries, lake, f"{batch}-starts"),
+        lambda: processed_files.write_files(chosen, lake, run, batch),
+    )
+    audit.append_audit(manifest.withColumns(audit.outcome_columns(run)), lake, f"{batch}-files")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +60,10 @@ def keep_register(stream: Stream, notifications: DataFrame) -> StreamingQuery:
 
 
 def match_runs(
-    stream: Stream, notifications: DataFrame, job_runs: DataFrame, patience: str = "10 minutes"
+    stream: Stream,
+    notifications: DataFrame,
+    job_runs: DataFrame,
+    patience: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
     """Keep, for every arrival, the earliest run of its file that started within `patience`.
 
@@ -94,7 +99,7 @@ def read_matches(spark: SparkSession, stream: Stream) -> DataFrame:
     )
 
 
-def _next_runs(events: DataFrame, patience: str) -> DataFrame:
+def _next_runs(events: DataFrame, patience: timedelta) -> DataFrame:
     """An as-of join. An arrival has no `run_id`, so it sorts before a run of the same instant."""
     timeline = OrderedGroups(["object_key"], ["at", "run_id", "notification_id"])
     return (
@@ -104,6 +109,6 @@ def _next_runs(events: DataFrame, patience: str) -> DataFrame:
             "notification_id",
             "object_key",
             "at AS sent_at",
-            f"if(run.at <= at + INTERVAL {patience}, run, NULL) AS run",
+            f"if(run.at <= at + INTERVAL {patience.total_seconds()} SECONDS, run, NULL) AS run",
         )
     )

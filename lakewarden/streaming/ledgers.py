@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import named
+from lakewarden.functions.times import timestamp
 from lakewarden.lake import below
 from lakewarden.sources import storage
 from lakewarden.sources.sinks import batch_folder, read_batches, write_batch
@@ -26,6 +29,7 @@ class RunningTable:
 
     schema: str
     merge: Mapping[str, str]
+    name: str = "result"
     batches_per_generation: int = 100
 
     def update(self, stream: Stream, changes: DataFrame, batch_id: int) -> None:
@@ -36,13 +40,13 @@ class RunningTable:
         write_batch(changes, self._folder(stream, generation), str(position))
 
     def read(self, spark: SparkSession, stream: Stream) -> DataFrame:
-        for generation in storage.numbered_folders(spark, stream.path("result"), "generation"):
+        for generation in storage.numbered_folders(spark, stream.path(self.name), "generation"):
             if storage.is_complete(spark, batch_folder(self._folder(stream, generation), "0")):
                 return self._merged(self._read(spark, stream, generation))
         return small_table(spark, [], self.schema)
 
     def _folder(self, stream: Stream, generation: int) -> str:
-        return below(stream.path("result"), f"generation={generation}")
+        return below(stream.path(self.name), f"generation={generation}")
 
     def _read(self, spark: SparkSession, stream: Stream, generation: int) -> DataFrame:
         return read_batches(spark, self._folder(stream, generation), self.schema).drop("batch")
@@ -53,24 +57,37 @@ class RunningTable:
         return changes.groupBy(*keys).agg(*named(**totals))
 
 
+# The index of a stream's history: the time span of the rows that each batch brought.
+SPANS = RunningTable(
+    "batch_id bigint, first timestamp_ntz, last timestamp_ntz",
+    {"first": "min", "last": "max"},
+    name="spans",
+)
+
+
 def remember(
-    stream: Stream, rows: DataFrame, batch_id: int, time: str, margin: str = "0 seconds"
+    stream: Stream, rows: DataFrame, batch_id: int, time: str, margin: timedelta = timedelta()
 ) -> tuple[DataFrame, DataFrame]:
     """Store a batch; return it, and the rows of earlier batches within `margin` of its time span.
 
-    The span is pushed into the scan, where Parquet statistics skip the rest of the history. An
-    old row that turns up late only makes its own batch read further back.
+    Only batches whose span overlaps are opened, so the cost doesn't grow with the stream's age. An
+    old row that turns up late makes just its own batch read further back.
     """
-    span = Observation()
-    observed = rows.observe(span, *named(first=f"string(min({time}))", last=f"string(max({time}))"))
-    path, batch = stream.path("seen"), stream.batch(batch_id)
-    stored = write_batch(observed, path, batch)
-    first, last = span.get["first"], span.get["last"]
-    if batch_id == 0 or first is None:
-        return stored, stored.where("false")
-    history = read_batches(rows.sparkSession, path, stored.schema.toDDL())
-    earlier = history.where(history["batch"] < batch).where(
-        f"""{time} BETWEEN TIMESTAMP_NTZ '{first}' - INTERVAL {margin}
-                       AND TIMESTAMP_NTZ '{last}' + INTERVAL {margin}"""
-    )
-    return stored, earlier.drop("batch")
+    spark, path = rows.sparkSession, stream.path("seen")
+    observation = Observation()
+    observed = rows.observe(observation, *named(first=f"min({time})", last=f"max({time})"))
+    stored = write_batch(observed, path, stream.batch(batch_id))
+    span = observation.get | {"batch_id": batch_id}
+
+    earlier = stored.where("false")
+    if batch_id > 0 and span["first"] is not None:
+        since, until = timestamp(span["first"] - margin), timestamp(span["last"] + margin)
+        overlapping = SPANS.read(spark, stream).where(
+            (F.col("batch_id") < batch_id) & (F.col("first") <= until) & (F.col("last") >= since)
+        )
+        folders = [batch_folder(path, stream.batch(row.batch_id)) for row in overlapping.collect()]
+        if folders:
+            history = spark.read.schema(stored.schema).parquet(*folders)
+            earlier = history.where(F.col(time).between(since, until))
+    SPANS.update(stream, small_table(spark, [span], SPANS.schema), batch_id)
+    return stored, earlier

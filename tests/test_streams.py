@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -21,12 +22,12 @@ from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.tables import read_table, stream_table
 from lakewarden.statements import statement
 from lakewarden.streaming import counts, deliveries, feeds
-from lakewarden.streaming.arrivals import audited_files, process_arrivals, process_notifications
-from lakewarden.streaming.ledgers import RunningTable
+from lakewarden.streaming.arrivals import audited_files, process_arrivals
+from lakewarden.streaming.ledgers import RunningTable, remember
 from lakewarden.streaming.runner import Stream
 from tests.odd_tables import arrow_table, source_rows
 from tests.plain_zone import accepted_files, plain_rows
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_rows, run_sql
 
 PARTS = 3
 
@@ -42,9 +43,12 @@ class Inbox:
         if not in_order:
             random.Random(name).shuffle(rows)
         share = rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS]
+        self.put(name, part, share)
+
+    def put(self, name: str, part: int, rows: list[dict]) -> None:
         folder = self.folder / f"{name}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(name, share), folder / f"part-{part}.parquet")
+        pq.write_table(arrow_table(name, rows), folder / f"part-{part}.parquet")
 
     def stream(self, name: str):
         return stream_table(self.spark, str(self.folder), name, files_per_batch=1)
@@ -161,21 +165,35 @@ def test_arrivals_survive_a_crash_between_write_and_audit(
     assert_rows(starts, [(f"s3://{file.bucket}/{file.key}",) for file in files])
 
 
-def test_a_file_is_processed_again_only_if_it_was_uploaded_again(spark, lake):
-    key = "dev/pharma/drugs/a.parquet"
-    file = Path(lake.raw, key)
-    file.parent.mkdir(parents=True)
-    announcement = {"notification_id": 1, "payload": payload_for("raw", key)}
-    notifications = frame(spark, "notifications", [announcement])
-    for batch, size in {"first": 3, "repeat": None, "second": 2}.items():
-        if size:
-            pq.write_table(arrow_table("drugs", source_rows("drugs", size)), file)
-        process_notifications(notifications, partial(find_objects, lake.raw, "raw"), lake, batch)
-    manifest = processed_files.read_manifest(spark, lake)
-    assert_rows(manifest.select("batch", "rows_written"), [("first", 3), ("second", 2)])
+def test_only_a_new_upload_is_processed_again_and_unknown_tables_can_be_held_back(
+    spark, lake, stream, inbox
+):
+    keys = [f"dev/pharma/{name}/a.parquet" for name in ("drugs", "unheard_of")]
+    fetch = partial(find_objects, lake.raw, "raw")
+    for part, size in enumerate([3, None, 2]):
+        for key in keys if size else ():
+            Path(lake.raw, key).parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table("drugs", source_rows("drugs", size)), Path(lake.raw, key))
+        sent = [
+            {"notification_id": number, "payload": payload_for("raw", key)}
+            for number, key in enumerate(keys, 10 * part)
+        ]
+        inbox.put("notifications", part, sent)
+        arriving = inbox.stream("notifications")
+        process_arrivals(stream, arriving, fetch, copy_unknown=False).awaitTermination()
+    manifest = processed_files.read_manifest(spark, lake).select("batch", "rows_written")
+    assert_rows(manifest, [(stream.batch(0), 3), (stream.batch(2), 2)])
     assert processed_files.read_rows(spark, lake).count() == 2
 
 
+def test_looking_back_opens_only_batches_that_overlap_in_time(spark, stream):
+    for batch_id, day in enumerate([1, 10, 20, 11]):
+        rows = spark.sql(f"SELECT TIMESTAMP_NTZ '2024-01-{day:02}' AS at")
+        _, earlier = remember(stream, rows, batch_id, "at", margin=timedelta(days=1))
+    assert_rows(earlier, [(datetime(2024, 1, 10),)])
+    assert all(stream.batch(1) in path for path in earlier.inputFiles())
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, stream, inbox):
     inbox.deliver("notifications", 0)
     paced = replace(stream, interval="1 second")
