@@ -24,7 +24,7 @@ SETTINGS = {
 }
 
 # Compressed input worth a task of its own: for parsing, for hashing, and by Spark's default.
-HEAVY_WORK_BYTES = 64 * 2**10
+HEAVY_WORK_BYTES = 192 * 2**10
 LIGHT_WORK_BYTES = 512 * 2**10
 SPLIT_BYTES = 128 * 2**20
 

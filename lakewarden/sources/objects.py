@@ -11,8 +11,7 @@ is better read by Spark itself; see `lakewarden.sources.snapshots`.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +53,16 @@ def fetch_objects(data_dir: str, wanted: DataFrame) -> DataFrame:
     Those ranges are pushed into the scan, which spares reading the rest of the zone.
     """
     ranges = (
-        wanted.groupBy(F.expr(f"pmod(hash(substring_index(object_key, '/', 3)), {KEY_RANGES})"))
-        .agg(F.min("object_key"), F.max("object_key"))
+        wanted.where("object_key IS NOT NULL")
+        .groupBy(F.expr(f"pmod(hash(substring_index(object_key, '/', 3)), {KEY_RANGES})"))
+        .agg(F.expr("hex(min(object_key))"), F.expr("hex(max(object_key))"))
         .collect()
     )
-    key = F.col("object_key")
-    in_range = reduce(or_, (key.between(first, last) for _, first, last in ranges), F.lit(False))
+    # Written as hex digits, a key needs no quoting whatever it holds.
+    spans = [
+        f"object_key BETWEEN string(X'{low}') AND string(X'{high}')" for _, low, high in ranges
+    ]
+    in_range = " OR ".join(spans) or "false"
     keys = [name for name in ("bucket_name", "object_key") if name in wanted.columns]
     objects = read_table(wanted.sparkSession, data_dir, "raw_objects")
     return spread(objects.where(in_range)).join(wanted.select(*keys).distinct(), keys, "left_semi")

@@ -15,6 +15,7 @@ from lakewarden.plans import arrivals, audit, processed_files
 from lakewarden.schemas import TABLES
 from lakewarden.session import cached, together
 from lakewarden.sources.objects import Fetch, file_profiles
+from lakewarden.sources.sinks import write_batch
 from lakewarden.streaming.ledgers import remember
 from lakewarden.streaming.runner import Stream
 
@@ -41,11 +42,10 @@ def process_arrivals(
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
         run, batch = Run(), stream.batch(batch_id)
+        announced = arrivals.arriving_files(arrived, lake.env)
+        files = write_batch(announced, lake.control_path("announced"), batch)
         # Files are decoded once, for validation and transform alike.
-        with (
-            cached(arrivals.arriving_files(arrived, lake.env)) as files,
-            cached(processed_files.decode_for_transform(fetch(files))) as decoded,
-        ):
+        with cached(processed_files.decode_for_transform(fetch(files))) as decoded:
             accepted = _accepted_uploads(arrived, files, file_profiles(decoded), lake, run, batch)
             routed = route_files(accepted, routes).where(is_allowed)
             current, earlier = remember(stream, routed, batch_id, time="last_modified")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden import Run
 from lakewarden.catalog import all_queries
 from lakewarden.operators.constraints import check_rows, valid_rows
 from lakewarden.operators.transforms import transform_table
 from lakewarden.schemas import CLAIMS, TABLES
+from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.tables import read_table
 from tests.support import plan_of, session_settings
 
@@ -41,6 +43,11 @@ def test_the_environment_is_pushed_into_the_scan(spark, sample_dir):
     assert "StringStartsWith(object_key,dev/)" in plan
 
 
+def test_announced_keys_are_pushed_into_the_scan(spark, sample_dir):
+    wanted = spark.range(1).select(F.lit("dev/it's ${a}").alias("object_key"))
+    assert "LessThanOrEqual(object_key,dev/it's ${a})" in plan_of(fetch_objects(sample_dir, wanted))
+
+
 @pytest.mark.parametrize("name", ["recent_runs", "log_tail", "top_high_value_claims"])
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, name):
     lines = plan_of(QUERIES[name](spark, sample_dir)).splitlines()
