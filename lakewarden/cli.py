@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.catalog import all_queries
 from lakewarden.governance import zones
 from lakewarden.lake import DEFAULT_ENV, Lake, Run, below
+from lakewarden.monitoring import lineage
+from lakewarden.monitoring import runs as history
 from lakewarden.operators.routing import ROUTES
 from lakewarden.plans import arrivals, backfill, extract, load
+from lakewarden.plans.audit import read_audit
 from lakewarden.plans.chain import run_chain
 from lakewarden.plans.ingest import ingest_feed
 from lakewarden.plans.process import process_snapshot
@@ -34,6 +37,14 @@ from lakewarden.streaming.runner import Stream
 PASSWORD_VARIABLE = "LAKEWARDEN_DB_PASSWORD"
 SHOWN_ROWS = 50
 
+STATUS_REPORTS = {
+    "recent": lambda job_runs, entries: history.newest_runs(job_runs),
+    "batches": lambda job_runs, entries: history.batch_progress(job_runs),
+    "retries": lambda job_runs, entries: history.retry_chains(job_runs),
+    "started": history.status_of_started_runs,
+    "extracts": lambda job_runs, entries: lineage.freshness(entries),
+}
+
 LAKE = {
     "--raw": {"required": True, "help": "root of the raw zone"},
     "--processed": {"required": True, "help": "root of the processed zone"},
@@ -122,11 +133,19 @@ def run_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def run_rerun(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Process again the files whose last run in job_runs ended badly."""
-    job_runs = read_table(spark, args.data, "job_runs")
+    """Process again the files whose last run ended badly."""
+    job_runs = backfill.read_job_runs(spark, _lake(args))
+    if args.data:
+        job_runs = job_runs.unionByName(read_table(spark, args.data, "job_runs"))
     return backfill.rerun_failed(job_runs, _fetch(args), _lake(args), Run())
 
 
+def run_status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on the lake's own runs and extracts."""
+    lake = _lake(args)
+    return STATUS_REPORTS[args.report](backfill.read_job_runs(spark, lake), read_audit(spark, lake))
+
+
 def run_inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the files of a zone with their sizes."""
     return zones.inventory(list_objects(spark, args.zone, args.env), args.env)
@@ -184,7 +203,8 @@ COMMANDS = {
     "chain": (run_whole_chain, LAKE | SOURCE),
     "ingest": (run_ingest, LAKE | INGEST),
     "backfill": (run_backfill, LAKE | BUCKET),
-    "rerun": (run_rerun, LAKE | DATA | BUCKET),
+    "rerun": (run_rerun, LAKE | BUCKET | {"--data": {"help": "folder with further job_runs"}}),
+    "status": (run_status, {"report": {"choices": list(STATUS_REPORTS)}} | LAKE),
     "inventory": (run_inventory, {"--zone": {"required": True}, "--env": LAKE["--env"]}),
     "stream-arrivals": (stream_arrivals, LAKE | DATA | BUCKET | ROUTING | KNOWN_ONLY | STREAM),
     "stream-claims": (stream_claims, LAKE | DATA | STREAM),

@@ -28,10 +28,10 @@ def exposed_names(objects: DataFrame, names: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     known = names.toDF("text").where("text <> ''").distinct().select(digest)
-    masked_columns = declared_names(lambda table: table.personal)
+    masked_names = declared_names(lambda table: table.name_columns)
     cells = (
         text_counts(spread(objects.where(is_parquet())))
-        .where(~F.array_contains(masked_columns, F.col("column_name")))
+        .where(~F.array_contains(masked_names, F.col("column_name")))
         .select("object_key", "column_name", "occurrences", "file_rows", digest)
     )
     if not fits_broadcast(known):

@@ -44,24 +44,15 @@ def run_requests(spark: SparkSession, fetch: Fetch, lake: Lake, run: Run) -> Dat
     outcomes = _transform_and_audit(fetch(wanted), lake, run).selectExpr(
         "bucket_name AS source_bucket", "object_key AS source_key", "outcome", "error_message"
     )
-    runs = lookup(pending, outcomes, ["source_bucket", "source_key"], spread_by=["run_id"]).select(
-        *named(
-            run_id="run_id",
-            batch_id="xxhash64(batch)",
-            job_name="job_name",
-            run_state=f"if(outcome <> 'failed', '{SUCCEEDED}', 'FAILED')",
-            started_on=timestamp(run.started_at),
-            completed_on=timestamp(max(run.started_at, utc_now())),
-            source_key="source_key",
-            previous_run_id="string(NULL)",
-            error_message=f"if(outcome IS NULL, '{NO_SUCH_OBJECT}', error_message)",
-        )
+    runs = lookup(pending, outcomes, ["source_bucket", "source_key"], spread_by=["run_id"])
+    launched = runs.selectExpr(
+        "*", "xxhash64(batch) AS batch_id", "string(NULL) AS previous_run_id"
     )
-    return write_batch(runs, lake.control_path("job_runs"), run.id)
+    return _record_runs(launched, lake, run)
 
 
 def read_job_runs(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The history of requested runs, in the form that the monitoring reports and reruns take."""
+    """The lake's own history of requested runs and reruns, as the monitoring reports take it."""
     return read_batches(spark, lake.control_path("job_runs"), SCHEMAS["job_runs"]).drop("batch")
 
 
@@ -74,13 +65,16 @@ def failed_transforms(job_runs: DataFrame) -> DataFrame:
     return (
         job_runs.where("source_key IS NOT NULL")
         .groupBy("source_key")
-        .agg(*named(last=f"min(struct({age}, run_id, run_state))", earlier_runs="count(*)"))
+        .agg(
+            *named(last=f"min(struct({age}, run_id, run_state, job_name))", earlier_runs="count(*)")
+        )
         .where(F.col("last.run_state").isin(*BAD_ENDINGS))
         .selectExpr(
             "source_key",
             "last.run_id AS last_run_id",
             "last.run_state AS last_state",
             "earlier_runs",
+            "last.job_name",
         )
     )
 
@@ -88,19 +82,47 @@ def failed_transforms(job_runs: DataFrame) -> DataFrame:
 def rerun_failed(job_runs: DataFrame, fetch: Fetch, lake: Lake, run: Run) -> DataFrame:
     """Transform the `failed_transforms` again, in whichever environment their keys lie.
 
-    New output takes the place of a file's earlier output. Each file's `outcome` ('succeeded',
-    'failed', or 'missing' if it is gone) is stored in the table ``reruns`` and returned.
+    New output takes the place of a file's earlier output, and each new run joins the run history as
+    a retry of the last. Returns each file's `outcome`: 'succeeded', 'failed', or 'missing'.
     """
     failed = materialize(failed_transforms(job_runs))
     selected = fetch(failed.selectExpr("source_key AS object_key"))
     outcomes = _transform_and_audit(selected, lake, run).selectExpr(
-        "object_key AS source_key",
-        "if(outcome = 'failed', 'failed', 'succeeded') AS outcome",
-        "rows_written",
+        "object_key AS source_key", "outcome", "rows_written", "error_message"
     )
     reruns = failed.join(outcomes, "source_key", "left")
-    reruns = reruns.fillna({"outcome": "missing", "rows_written": 0})
-    return write_batch(reruns, lake.control_path("reruns"), run.id)
+    retries = {
+        "run_id": processed_files.file_run_id(run.id, "source_key"),
+        "batch_id": F.xxhash64(F.lit(run.id)),
+        "previous_run_id": F.col("last_run_id"),
+    }
+    _record_runs(reruns.withColumns(retries), lake, run)
+    return reruns.selectExpr(
+        "source_key",
+        "last_run_id",
+        "last_state",
+        "earlier_runs",
+        "if(outcome <> 'failed', 'succeeded', coalesce(outcome, 'missing')) AS outcome",
+        "coalesce(rows_written, 0) AS rows_written",
+    )
+
+
+def _record_runs(runs: DataFrame, lake: Lake, run: Run) -> DataFrame:
+    """Add `runs` to the run history. A null `outcome` means that the file was not there."""
+    finished = runs.select(
+        "run_id",
+        "batch_id",
+        "job_name",
+        *named(
+            run_state=f"if(outcome <> 'failed', '{SUCCEEDED}', 'FAILED')",
+            started_on=timestamp(run.started_at),
+            completed_on=timestamp(max(run.started_at, utc_now())),
+        ),
+        "source_key",
+        "previous_run_id",
+        *named(error_message=f"if(outcome IS NULL, '{NO_SUCH_OBJECT}', error_message)"),
+    )
+    return write_batch(finished, lake.control_path("job_runs"), run.id)
 
 
 def _transform_and_audit(objects: DataFrame, lake: Lake, run: Run) -> DataFrame:

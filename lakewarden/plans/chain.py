@@ -84,7 +84,7 @@ def _announce(
 
 
 def _inspect(table_name: str, output: ProcessedSnapshot) -> DataFrame:
-    name_column = next(iter(TABLES[table_name].personal), "string(NULL)")
+    name_column = next(iter(TABLES[table_name].name_columns), "string(NULL)")
     return output.rows.selectExpr(
         f"'{table_name}' AS table_name",
         "count(*) AS processed_rows",

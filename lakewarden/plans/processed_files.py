@@ -44,9 +44,9 @@ MANIFEST = (
 )
 
 
-def file_run_id(batch: str) -> Column:
+def file_run_id(batch: str, key: str = "object_key") -> Column:
     """The id of one file's transform in `batch`; the same when the batch is replayed."""
-    return F.concat_ws("-", F.lit(batch), F.md5("object_key"))
+    return F.concat_ws("-", F.lit(batch), F.md5(key))
 
 
 def decode_for_transform(objects: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ class Table:
     """A source table. Its first field is its unique key.
 
     An arriving file must have the ``required`` columns and ``min_rows`` rows to pass validation.
-    The transform reads the ``needed`` columns and masks the ``personal`` ones.
+    The transform reads the ``needed`` columns and masks the ``personal`` ones, of which the
+    ``name_columns`` hold people's names.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     required: tuple[str, ...]
     needed: tuple[str, ...]
     personal: tuple[str, ...] = ()
+    name_columns: tuple[str, ...] = ()
     min_rows: int = 1
 
     @property
@@ -94,6 +96,7 @@ CLAIMS = Table(
     ),
     needed=("claimant_name", "ssn_last4", "claim_date", "amount_claimed", "medical_expenses"),
     personal=("claimant_name", "ssn_last4"),
+    name_columns=("claimant_name",),
 )
 
 POLICIES = Table(
@@ -121,6 +124,7 @@ POLICIES = Table(
     ),
     needed=("policy_holder", "start_date", "end_date", "premium_amount", "coverage_limit"),
     personal=("policy_holder",),
+    name_columns=("policy_holder",),
 )
 
 ADVERSE_EVENTS = Table(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakewarden import cli
@@ -12,7 +13,7 @@ from lakewarden.plans import audit, processed_files
 from lakewarden.sources.notifications import payload_for
 from lakewarden.streaming import counts
 from lakewarden.streaming.runner import Stream
-from tests.odd_tables import write_tables
+from tests.odd_tables import arrow_table, source_rows, write_tables
 
 
 @pytest.fixture
@@ -38,6 +39,33 @@ def test_extracted_files_are_announced_and_processed(spark, odd_dir, lake, zones
     assert f"{part.parent.parent}/part-" in capsys.readouterr().out
 
 
+def test_a_failed_request_succeeds_on_a_rerun_after_the_file_is_mended(
+    spark, lake, zones, tmp_path
+):
+    key = "dev/insurance/claims/a.parquet"
+    file, claims = Path(lake.raw, key), arrow_table("claims", source_rows("claims", 2))
+    file.parent.mkdir(parents=True)
+    pq.write_table(claims.drop_columns("ssn_last4"), file)
+    announcement = {"notification_id": 1, "payload": payload_for("raw", key)}
+    data_dir = write_tables(tmp_path, notifications=[announcement])
+    cli.main(["dispatch", *zones, "--data", data_dir, "--bucket", "raw"])
+    cli.main(["run-requests", *zones, "--bucket", "raw"])
+
+    pq.write_table(claims, file)
+    for _ in range(2):
+        cli.main(["rerun", *zones])
+    cli.main(["--output", str(tmp_path / "retries"), "status", "retries", *zones])
+    retries = spark.read.parquet(str(tmp_path / "retries")).select("attempt", "chain_succeeded")
+    assert sorted(retries.collect()) == [(1, True), (2, True)]
+
+
+def test_rows_are_loaded_and_merged_into_a_store(spark, odd_dir, zones, tmp_path, capsys):
+    for job in ("load", "upsert"):
+        cli.main([job, *zones, "--data", odd_dir, "--store", str(tmp_path / "store")])
+    loaded, merged = capsys.readouterr().out.split("merge_action")
+    assert "|claims" in loaded and "|updated" in merged and "|inserted" not in merged
+
+
 def test_a_folder_of_json_files_is_ingested(spark, lake, zones, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

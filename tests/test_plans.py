@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakewarden import Run
 from lakewarden.catalog import all_queries
@@ -12,7 +11,7 @@ from lakewarden.operators.transforms import transform_table
 from lakewarden.schemas import CLAIMS, TABLES
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.tables import read_table
-from tests.support import plan_of, session_settings
+from tests.support import frame, plan_of, session_settings
 
 QUERIES = all_queries()
 
@@ -44,7 +43,7 @@ def test_the_environment_is_pushed_into_the_scan(spark, sample_dir):
 
 
 def test_announced_keys_are_pushed_into_the_scan(spark, sample_dir):
-    wanted = spark.range(1).select(F.lit("dev/it's ${a}").alias("object_key"))
+    wanted = frame(spark, "raw_objects", [{"object_key": "dev/it's ${a}", "bucket_name": "raw"}])
     assert "LessThanOrEqual(object_key,dev/it's ${a})" in plan_of(fetch_objects(sample_dir, wanted))
 
 
