@@ -35,6 +35,7 @@ from lakewarden.streaming.arrivals import process_arrivals
 from lakewarden.streaming.runner import Stream
 
 PASSWORD_VARIABLE = "LAKEWARDEN_DB_PASSWORD"
+SALT_VARIABLE = "LAKEWARDEN_MASK_SALT"
 SHOWN_ROWS = 50
 
 STATUS_REPORTS = {
@@ -50,6 +51,11 @@ LAKE = {
     "--processed": {"required": True, "help": "root of the processed zone"},
     "--control": {"required": True, "help": "root of audit entries, tags, reports and checkpoints"},
     "--env": {"default": DEFAULT_ENV, "help": "environment, the first part of every key"},
+    "--mask-length": {
+        "type": int,
+        "default": Lake.mask_length,
+        "help": f"hex digits of a mask; a salt is read from ${SALT_VARIABLE}",
+    },
 }
 SOURCE = {
     "--source": {"required": True, "help": "JDBC URL, 'catalog', or a folder of Parquet tables"},
@@ -238,7 +244,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _lake(args: Namespace) -> Lake:
-    return Lake(args.raw, args.processed, args.control, args.env)
+    salt = os.environ.get(SALT_VARIABLE, "")
+    return Lake(args.raw, args.processed, args.control, args.env, salt, args.mask_length)
 
 
 def _source(spark: SparkSession, args: Namespace) -> extract.Source:

@@ -26,14 +26,16 @@ def mask(value: Column | str, salt: str = "", length: int = MASK_LENGTH) -> Colu
     return F.substring(F.sha2(F.concat(F.lit(salt), text) if salt else text, 256), 1, length)
 
 
-def mask_json_fields(record: Column | str, fields: Sequence[str]) -> Column:
+def mask_json_fields(
+    record: Column | str, fields: Sequence[str], salt: str = "", length: int = MASK_LENGTH
+) -> Column:
     """A record (a map of variants) with `fields` masked and its other fields as they were.
 
     A field that is absent stays absent, whereas an explicit null is masked too.
     """
 
     def masked(name: Column, value: Column) -> Column:
-        text = F.coalesce(value.cast("string"), F.lit(NULL_TEXT))
-        return F.when(name.isin(*fields), mask(text).cast("variant")).otherwise(value)
+        digest = mask(F.coalesce(value.cast("string"), F.lit(NULL_TEXT)), salt, length)
+        return F.when(name.isin(*fields), digest.cast("variant")).otherwise(value)
 
     return F.transform_values(record, masked) if fields else column(record)

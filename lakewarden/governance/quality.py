@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.columns import named
 from lakewarden.functions.text import folded
 from lakewarden.schemas import Table
+from lakewarden.session import for_sketching
 
 DIGEST_DIGITS = 64
 
@@ -86,7 +87,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
         for name in columns
     )
     return (
-        rows.selectExpr(f"array({sketches}) AS sketches")
+        for_sketching(rows)
+        .selectExpr(f"array({sketches}) AS sketches")
         .selectExpr("inline(sketches)")
         .selectExpr("column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {0.75 * share}D * total_rows")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.columns import named
 from lakewarden.functions.masking import mask
 from lakewarden.functions.rules import is_high_value
+from lakewarden.session import for_sketching
 from lakewarden.sources.storage import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
@@ -20,7 +21,7 @@ QUANTILE_ACCURACY = 2_000
 
 def monthly_claimant_sketches(claims: DataFrame) -> DataFrame:
     """Per month, the number of claims and a HyperLogLog sketch of their claimants' hashes."""
-    return claims.groupBy(*named(month="left(string(claim_date), 7)")).agg(
+    return for_sketching(claims).groupBy(*named(month="left(string(claim_date), 7)")).agg(
         *named(
             claim_count="count(*)",
             sketch=f"hll_sketch_agg(xxhash64(claimant_name, ssn_last4), {SKETCH_BITS})",
@@ -47,7 +48,8 @@ def amount_quantiles(claims: DataFrame, percentiles: Sequence[int] = (50, 90, 99
     shares = [percentile / 100 for percentile in percentiles]
     amounts = F.percentile_approx("amount_claimed", shares, QUANTILE_ACCURACY)
     return (
-        claims.rollup("claim_type")
+        for_sketching(claims)
+        .rollup("claim_type")
         .agg(*named(claim_count="count(*)", amounts=amounts))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
         .selectExpr("claim_type", "percentile", "claim_count", "amounts[position] AS amount")

@@ -11,6 +11,7 @@ from lakewarden.insurance.policies import with_policy
 from lakewarden.operators.graphs import connected_components
 from lakewarden.operators.joins import lookup
 from lakewarden.operators.ordered import OrderedGroups, before
+from lakewarden.session import for_sketching
 from lakewarden.sources.storage import materialize
 
 CLAIMANT = ["claimant_name", "ssn_last4"]
@@ -105,7 +106,8 @@ def anomaly_scores(claims: DataFrame, policies: DataFrame) -> DataFrame:
         f"{n}_norm": f"percentile_approx({n}, array(.25, .5, .75), 1000)" for n in MEASURES
     }
     frequencies = {f"{name}_norm": f"avg(int({name}))" for name in FINDINGS}
-    norms = materialize(signals.groupBy("peers").agg(*named(**quartiles, **frequencies)))
+    peers = for_sketching(signals).groupBy("peers")
+    norms = materialize(peers.agg(*named(**quartiles, **frequencies)))
     deviations = {
         name: f"greatest({name} - {name}_norm[1], 0)"
         f" / greatest(({name}_norm[2] - {name}_norm[0]) / {NORMAL_IQR}, {LEAST_SPREAD})"

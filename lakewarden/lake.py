@@ -6,6 +6,8 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from lakewarden.functions.masking import MASK_LENGTH
+
 DEFAULT_ENV = "dev"
 STAMP_FORMAT = "%Y/%m/%d/%H%M%S"
 
@@ -49,15 +51,21 @@ class Lake:
 
     `raw` holds data as received, personal data included. `processed` holds what analysts may read.
     `control` holds audit entries, tags, reports and the progress of streams.
+
+    All jobs mask with the lake's `mask_salt` and `mask_length`. Masks match only while both stay
+    the same, so choose them before the first run.
     """
 
     raw: str
     processed: str
     control: str
     env: str = DEFAULT_ENV
+    mask_salt: str = field(default="", repr=False)
+    mask_length: int = MASK_LENGTH
 
     def __post_init__(self) -> None:
-        if missing := [name for name, value in vars(self).items() if not value]:
+        needed = ("raw", "processed", "control", "env")
+        if missing := [name for name in needed if not getattr(self, name)]:
             raise ValueError(f"Missing lake settings: {', '.join(missing)}")
         raw, processed = (root.rstrip("/") + "/" for root in (self.raw, self.processed))
         if raw.startswith(processed) or processed.startswith(raw):

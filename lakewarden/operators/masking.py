@@ -21,6 +21,8 @@ def mask_columns(
     return rows.withColumns({name: mask(rows[f"`{name}`"], salt, length) for name in columns})
 
 
-def mask_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+def mask_records(
+    records: DataFrame, fields: Sequence[str], salt: str = "", length: int = MASK_LENGTH
+) -> DataFrame:
     """Mask `fields` within each JSON `record`, wherever that record has them."""
-    return records.withColumn("record", mask_json_fields("record", fields))
+    return records.withColumn("record", mask_json_fields("record", fields, salt, length))

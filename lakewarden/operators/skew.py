@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from lakewarden.session import for_sketching
+
 MOST_HOT_KEYS = 1000
 
 
@@ -20,7 +22,7 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[int,
     work is spread, never what it gives.
     """
     sketch = f"approx_top_k({key_hash(keys)}, {MOST_HOT_KEYS}, {3 * MOST_HOT_KEYS})"
-    [[row_count, frequent]] = rows.selectExpr("count(*)", sketch).collect()
+    [[row_count, frequent]] = for_sketching(rows).selectExpr("count(*)", sketch).collect()
     return row_count, dict(frequent)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.functions.masking import MASK_LENGTH
 from lakewarden.functions.rules import is_high_value, is_ongoing, is_severe
 from lakewarden.functions.text import lower_case, upper_case
 from lakewarden.lake import Run
@@ -61,7 +62,9 @@ def stamp_lineage(rows: DataFrame, run: Run, pii_masked: bool) -> DataFrame:
     return rows.withColumns({"processed_at": F.lit(run.iso_time), "pii_masked": F.lit(pii_masked)})
 
 
-def transform_table(rows: DataFrame, table_name: str, run: Run) -> DataFrame:
+def transform_table(
+    rows: DataFrame, table_name: str, run: Run, salt: str = "", length: int = MASK_LENGTH
+) -> DataFrame:
     """Mask, derive and stamp the rows of a source table. Any other table passes unchanged."""
     table = TABLES.get(table_name)
     if table is None:
@@ -69,7 +72,7 @@ def transform_table(rows: DataFrame, table_name: str, run: Run) -> DataFrame:
     if missing := [name for name in table.needed if name not in rows.columns]:
         raise ValueError(f"Cannot transform {table_name} without columns {missing}")
     return (
-        rows.transform(mask_columns, table.personal)
+        rows.transform(mask_columns, table.personal, salt, length)
         .withColumns({name: F.col(name).cast("double") for name in float_amounts(table)})
         .transform(DERIVATIONS[table_name])
         .transform(stamp_lineage, run, pii_masked=bool(table.personal))

@@ -52,6 +52,7 @@ def ingest_feed(documents: DataFrame, feed: Feed, lake: Lake, run: Run) -> DataF
     raw, processed = landing_folders(lake, feed, leaf)
     with cached(feeds.parse_documents(spread(documents))) as parsed:
         records = feeds.readable_records(parsed)
+        masked = mask_records(records, feed.table.personal, lake.mask_salt, lake.mask_length)
         typed = feeds.with_typed_fields(records, feed)
         reports = [
             lambda name=name, report=report: write_batch(
@@ -63,7 +64,7 @@ def ingest_feed(documents: DataFrame, feed: Feed, lake: Lake, run: Run) -> DataF
         summary, *_ = together(
             spark,
             *reports,
-            lambda: feeds.write_records(mask_records(records, feed.table.personal), processed),
+            lambda: feeds.write_records(masked, processed),
             lambda: quarantine_unreadable(parsed, feed, lake, batch),
             lambda: audit.tag_datasets(spark, lake, run, landed_datasets(lake, feed, leaf), batch),
         )

@@ -42,7 +42,7 @@ def process_snapshot(
     """
     source = snapshot_location(source_bucket, source_key)
     raw = spread(read_snapshot(spark, source, table_name), LIGHT_WORK_BYTES)
-    rows = transform_table(raw, table_name, run)
+    rows = transform_table(raw, table_name, run, lake.mask_salt, lake.mask_length)
     in_key = STAMP_IN_KEY.search(source_key)
     stamp = in_key[0] if in_key else storage.modified_at(spark, source).strftime(STAMP_FORMAT)
     target = lake.processed_path(domain, table_name, stamp)

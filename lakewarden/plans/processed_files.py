@@ -158,7 +158,7 @@ def _write_dataset(decoded: DataFrame, name: str, lake: Lake, run: Run, batch: s
     else:
         others = decoded.where(f"row_pos IS NOT NULL AND {DATASET_OF_ROW} = '{name}'")
         raw = others.select("object_key", "row_pos", "extra_columns")
-    processed = transform_table(raw, name, run)
+    processed = transform_table(raw, name, run, lake.mask_salt, lake.mask_length)
     rows = (
         processed.withColumn("env", key_parts()["env"])
         .withColumnsRenamed({"object_key": "source_key", "row_pos": "source_row"})

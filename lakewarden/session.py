@@ -28,6 +28,8 @@ HEAVY_WORK_BYTES = 192 * 2**10
 LIGHT_WORK_BYTES = 512 * 2**10
 SPLIT_BYTES = 128 * 2**20
 
+MOST_SKETCHES = 10_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,6 +61,11 @@ def spread(scan: DataFrame, bytes_per_task: int = HEAVY_WORK_BYTES) -> DataFrame
     return scan.repartition(tasks)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """`rows` in a bounded number of tasks, since one task has to merge a sketch from each."""
+    return rows.coalesce(MOST_SKETCHES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several outputs are written from them. Lost blocks are recomputed."""

@@ -42,10 +42,11 @@ def ingest_claims(stream: Stream, documents: DataFrame) -> StreamingQuery:
             set_aside(spark, earlier_attempt)
         with cached(feeds.parse_documents(spread(arrived))) as parsed:
             records = feeds.readable_records(parsed)
+            masked = mask_records(records, personal, lake.mask_salt, lake.mask_length)
             feeds.write_records(records, raw)
             together(
                 spark,
-                lambda: feeds.write_records(mask_records(records, personal), processed),
+                lambda: feeds.write_records(masked, processed),
                 lambda: ingest.quarantine_unreadable(parsed, CLAIM_FEED, lake, batch),
                 lambda: audit.tag_datasets(spark, lake, Run(), landed, batch),
                 lambda: DAILY_CLAIMS.update(stream, _daily_totals(records), batch_id),
@@ -61,6 +62,7 @@ def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) ->
     replayed batch finds its events stored and adds nothing.
     """
     lake = stream.lake
+    quarantine = lake.quarantine_path(EVENT_FEED.name, "records")
     is_usable = " AND ".join(
         f"{field.name} IS NOT NULL" for field in ADVERSE_EVENTS.fields if not field.nullable
     )
@@ -77,9 +79,7 @@ def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) ->
             together(
                 arrived.sparkSession,
                 lambda: target.append(absent_rows(usable, target.read(), "event_id", origin)),
-                lambda: write_batch(
-                    unusable, lake.quarantine_path(EVENT_FEED.name, "records"), batch
-                ),
+                lambda: write_batch(unusable, quarantine, batch),
             )
 
     return stream.start(documents, handle)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 
 from lakewarden import cli
 from lakewarden.plans import audit, processed_files
+from lakewarden.sources.feeds import CLAIM_FEED, read_landed_records
 from lakewarden.sources.notifications import payload_for
 from lakewarden.streaming import counts
 from lakewarden.streaming.runner import Stream
@@ -83,6 +85,27 @@ def test_a_folder_of_json_files_is_ingested(spark, lake, zones, tmp_path):
     assert set_aside.file_path.endswith("cut.json")
 
 
+def test_a_salted_name_gets_the_same_mask_on_every_path(spark, lake, zones, tmp_path, monkeypatch):
+    # A made-up salt and name.
+    monkeypatch.setenv(cli.SALT_VARIABLE, "pepper")
+    claimant, key = {"claimant_name": "Ada Quill"}, "dev/insurance/claims/a.parquet"
+    Path(lake.raw, key).parent.mkdir(parents=True)
+    claims = arrow_table("claims", [row | claimant for row in source_rows("claims", 1)])
+    pq.write_table(claims, Path(lake.raw, key))
+    (tmp_path / "a.json").write_text(json.dumps([claimant]))
+
+    settings, table = [*zones, "--mask-length", "20"], ["--table", "claims"]
+    source = ["--source-bucket", lake.raw, "--source-key", key, "--domain", "insurance"]
+    cli.main(["process", *settings, *table, *source])
+    folder = lake.processed_path("insurance", "claims")
+    snapshot = spark.read.parquet(folder, recursiveFileLookup=True)
+    cli.main(["ingest", *settings, *table, "--input", str(tmp_path / "a.json")])
+    records = read_landed_records(spark, f"{folder}/processed", CLAIM_FEED)
+    cli.main(["backfill", *settings])
+    for rows in (snapshot, records, processed_files.read_file(spark, lake, key)):
+        assert rows.first().claimant_name == sha256(b"pepperAda Quill").hexdigest()[:20]
+
+
 def test_monitors_run_until_they_have_caught_up(spark, odd_dir, lake, zones):
     cli.main(["stream-monitors", *zones, "--data", odd_dir])
     assert not spark.streams.active
