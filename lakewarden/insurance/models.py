@@ -18,6 +18,7 @@ from lakewarden.insurance.policies import with_policy
 from lakewarden.lake import Lake, Run
 from lakewarden.operators import learning
 from lakewarden.sources.sinks import write_batch
+from lakewarden.sources.storage import materialize
 
 # Numbers are kept coarse, so that any number of claims falls into few distinct examples.
 FEATURES = {
@@ -48,8 +49,8 @@ def score_denials(
     training, later = _examples(claims, policies, cutoff, DENIED)
     path = lake.control_path("models", "claim_denial", run.id)
     regression = learning.logistic_regression(penalty=1e-4).setWeightCol("count")
-    counted = training.groupBy(*FEATURES, "label").count()
-    learning.fit_and_save([_hasher(), regression], counted, path)
+    counted = materialize(training.groupBy(*FEATURES, "label").count())
+    learning.fit_and_save(_hasher(), regression, counted, path)
     scored = learning.predict(path, later).select("claim_id", "prediction", "label")
     scored = write_batch(scored, lake.control_path("scores", "claim_denial"), run.id)
     quality = learning.area_under_roc(scored)
@@ -68,7 +69,8 @@ def estimate_payouts(
     )
     # Shares are bounded, since mistyped amounts would pull the fit far off.
     means = named(label="avg(least(greatest(label, 0D), 1D))", count="count(*)")
-    learning.fit_and_save([_hasher(), regression], training.groupBy(*FEATURES).agg(*means), path)
+    averaged = materialize(training.groupBy(*FEATURES).agg(*means))
+    learning.fit_and_save(_hasher(), regression, averaged, path)
     scored = learning.predict(path, later).selectExpr(
         "claim_id", "amount_claimed", "least(greatest(prediction, 0D), 1D) AS share", "label"
     )

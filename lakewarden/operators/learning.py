@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.columns import named
 from lakewarden.lake import Lake, Run
+from lakewarden.session import cached
 from lakewarden.sources.sinks import write_batch
-from lakewarden.sources.storage import materialize
 from lakewarden.sources.tables import small_table
 
 QUALITY = "model string, metric string, value double"
@@ -23,17 +20,19 @@ QUALITY = "model string, metric string, value double"
 MOST_PASSES = 25
 
 
-def fit_and_save(stages: Sequence[Estimator | Transformer], examples: DataFrame, path: str) -> None:
-    """Fit `stages` to a numeric `label` and save the model at `path`, which must be new.
+def fit_and_save(hasher: Transformer, estimator: Estimator, examples: DataFrame, path: str) -> None:
+    """Fit a model to `label`, weighted by `count` if there is one, and save it at the new `path`.
 
     If the label never varies there is nothing to fit, and the model predicts that label (or 0).
     """
-    labels = Observation()
-    stored = materialize(examples.observe(labels, *named(least="min(label)", most="max(label)")))
-    if labels.get["least"] == labels.get["most"]:
-        constant = f"SELECT *, {labels.get['least'] or 0}D AS prediction FROM __THIS__"
-        stages = [SQLTransformer(statement=constant)]
-    Pipeline(stages=list(stages)).fit(stored).save(path)
+    inputs = [name for name in examples.columns if name not in ("label", "count")]
+    with cached(hasher.transform(examples).drop(*inputs)) as vectors:
+        least, most = vectors.selectExpr("min(label)", "max(label)").first()
+        if least == most:
+            model = SQLTransformer(statement=f"SELECT *, {least or 0}D AS prediction FROM __THIS__")
+        else:
+            model = estimator.fit(vectors)
+    PipelineModel([hasher, model]).save(path)
 
 
 def logistic_regression(penalty: float) -> LogisticRegression:

@@ -36,8 +36,9 @@ def score_severity(events: DataFrame, cutoff: date, lake: Lake, run: Run) -> Dat
     columns = named(terms=terms, label=is_severe().cast("double"))
     is_earlier = F.col("report_date") < cutoff
     path = lake.control_path("models", "severity_triage", run.id)
-    stages = [_term_hasher(), learning.logistic_regression(penalty=1e-3)]
-    learning.fit_and_save(stages, events.where(is_earlier).select(*columns), path)
+    training = events.where(is_earlier).select(*columns)
+    regression = learning.logistic_regression(penalty=1e-3)
+    learning.fit_and_save(_term_hasher(), regression, training, path)
 
     later = events.where(~is_earlier).select("event_id", *columns)
     scored = learning.predict(path, later).select("event_id", "prediction", "label")
