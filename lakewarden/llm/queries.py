@@ -5,11 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.llm import licenses, packing, sharding, simhash
+from lakewarden.llm import (
+    decontamination,
+    embeddings,
+    licenses,
+    packing,
+    pii,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+)
 from lakewarden.llm.rows import whole_text
 from lakewarden.llm.tables import read_corpus_table
 
 SHARDS = 40
+# The fifth of the documents whose labels are kept from the toxicity classifier, to judge it by.
+IS_HELD_OUT = "(crc32(string(doc_id)) % 5 = 0) IS TRUE"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. `predicted` cuts at 0.5, and `rejected` at its language's threshold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
+    return toxicity.judge_toxicity(docs, labels, columns=["doc_id"]).selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "threshold",
+        "rejected",
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +43,56 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.packing_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, which ones, and how much of the closest."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "size(leaks) AS n_items",
+        "zeroifnull(array_max(leaks.overlap)) AS overlap",
+        "array_join(transform(leaks, leak -> string(leak.item_id)), ',') AS items",
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    return embeddings.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers: counts and a digest of the plain ones, and the spans of all."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    plain = "filter(spans, span -> NOT span.is_disguised)"
+    return pii.find_personal_data(docs).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({plain}, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in pii.KINDS),
+        f"sha2({listed(plain)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated 200-byte strings go, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return (
+        repeats.remove_repeats(docs)
+        .withColumn("n_bytes", F.octet_length(whole_text()).cast("bigint"))
+        .selectExpr(
+            "doc_id",
+            "n_bytes",
+            "n_bytes - octet_length(kept) AS n_removed",
+            "bigint(size(removed)) AS n_spans",
+            "sha2(kept, 256) AS kept_sha256",
+        )
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of near-equal bytes. Equal texts share a shard."""
     docs = read_corpus_table(spark, data_dir, "documents").select(
