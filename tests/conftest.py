@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakewarden import Lake, build_session
+from lakewarden.session import session_settings
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import session_settings
 
 # No table is small enough to broadcast, no group to be left whole, and the clock is not UTC.
 AS_ON_A_CLUSTER = {
@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

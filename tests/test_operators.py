@@ -16,8 +16,9 @@ from lakewarden.operators.joins import lookup
 from lakewarden.operators.ordered import OrderedGroups, after, before
 from lakewarden.operators.spelling import nearest_names
 from lakewarden.pharma.queries import resolve_drug_names
+from lakewarden.session import session_settings
 from tests.plain_zone import plain_rows
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows
 
 
 @pytest.fixture

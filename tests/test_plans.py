@@ -9,9 +9,10 @@ from lakewarden.catalog import all_queries
 from lakewarden.operators.constraints import check_rows, valid_rows
 from lakewarden.operators.transforms import transform_table
 from lakewarden.schemas import CLAIMS, TABLES
+from lakewarden.session import session_settings
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.tables import read_table
-from tests.support import frame, plan_of, session_settings
+from tests.support import frame, plan_of
 
 QUERIES = all_queries()
 
