@@ -28,6 +28,8 @@ DIGIT_WORDS = (
 )
 AT_WORDS = "at|ät|arobase|arroba"
 DOT_WORDS = "dot|punkt|point|punto"
+# Common top-level domains that are no everyday words.
+DOMAIN_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|au|br|ca|ch|cn|de|es|fr|jp|mx|nl|pl|ru|uk"
 
 DIGITS = {word: str(digit) for words in DIGIT_WORDS for digit, word in enumerate(words.split())}
 NOT_LATIN = "[^\\x00-\\x7fÀ-ɏ]"
@@ -96,6 +98,8 @@ def normalise(text: str, transducers: Sequence[Transducer]) -> Normalised:
 def standard_transducers() -> list[Transducer]:
     """Invisible characters, homoglyphs, "at" and "dot", spelled digits, and run-together numbers."""
     plain = _homoglyphs()
+    # A bare "at" is an ordinary word unless this follows.
+    disguised_domain = rf"(?:[a-z0-9.-]{{1,63}}{_DOT}){{1,8}}(?:{DOMAIN_ENDINGS})\b"
     spelled_digits = (
         # One digit word alone is a number only inside an address, after a plus or among digits.
         rf"\b(?={_DIGIT}\b)(?:\w+(?:[ ,-]{{1,3}}{_DIGIT}\b)+"
@@ -104,8 +108,7 @@ def standard_transducers() -> list[Transducer]:
     rules = (
         (f"[{INVISIBLE}]+", lambda _: ""),
         (f"(?-i:{NOT_LATIN})+", lambda characters: characters.translate(plain)),
-        # A bare "at" is an ordinary word unless a disguised dot follows in the same name.
-        (rf" ?{_BRACKETED_AT} ?| @ | (?:{AT_WORDS}) (?=[a-z0-9.-]{{1,253}}{_DOT}[a-z])", lambda _: "@"),
+        (f" ?{_BRACKETED_AT} ?| @ | (?:{AT_WORDS}) (?={disguised_domain})", lambda _: "@"),
         (_DOT, lambda _: "."),
         (rf"plus (?<!\wplus )(?=[0-9]|{_DIGIT}[ ,-]{{1,3}}(?:[0-9]|{_DIGIT}\b))", lambda _: "+"),
         (spelled_digits, _as_digits),

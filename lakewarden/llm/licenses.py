@@ -19,7 +19,7 @@ from lakewarden.session import LIGHT_WORK_BYTES, spread
 
 RESULT_COLUMNS = ("licenses", "license_category", "license_sentences")
 # A line break alone ends no sentence, because notices are wrapped. Nor does the dot of "v. 2.0".
-SENTENCE_END = r"[.!?;](?<!\bv\.)\s|\n[ \t#*/\r]*\n"
+SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t#*/\r]*\n"
 IS_LEGAL = "(?i)" + "|".join(known.LEGAL_STEMS)
 # Stands between notices that more than a few other sentences keep apart.
 GAP = "Gap"
