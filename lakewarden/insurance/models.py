@@ -43,40 +43,54 @@ APPROVED_SHARE = "if(status = 'approved' AND claimed > 0, amount_approved / clai
 
 
 def score_denials(
-    claims: DataFrame, policies: DataFrame, cutoff: date, lake: Lake, run: Run
+    claims: DataFrame,
+    policies: DataFrame,
+    cutoff: date,
+    lake: Lake,
+    run: Run,
+    most_passes: int = learning.MOST_PASSES,
 ) -> DataFrame:
     """The `denial_probability` of each later claim, by logistic regression."""
     training, later = _examples(claims, policies, cutoff, DENIED)
     path = lake.control_path("models", "claim_denial", run.id)
-    regression = learning.logistic_regression(penalty=1e-4).setWeightCol("count")
+    regression = learning.logistic_regression(1e-4, most_passes).setWeightCol("count")
     counted = materialize(training.groupBy(*FEATURES, "label").count())
-    learning.fit_and_save(_hasher(), regression, counted, path)
+    fit = learning.fit_and_save(_hasher(), regression, counted, path)
     scored = learning.predict(path, later).select("claim_id", "prediction", "label")
     scored = write_batch(scored, lake.control_path("scores", "claim_denial"), run.id)
     quality = learning.area_under_roc(scored)
-    learning.report_quality(claims.sparkSession, lake, run, "claim_denial", area_under_roc=quality)
+    learning.report_quality(
+        claims.sparkSession, lake, run, "claim_denial", fit, area_under_roc=quality
+    )
     return scored.selectExpr("claim_id", "prediction AS denial_probability")
 
 
 def estimate_payouts(
-    claims: DataFrame, policies: DataFrame, cutoff: date, lake: Lake, run: Run
+    claims: DataFrame,
+    policies: DataFrame,
+    cutoff: date,
+    lake: Lake,
+    run: Run,
+    most_passes: int = learning.MOST_PASSES,
 ) -> DataFrame:
     """What each later claim would be paid if approved, by regression on the approved share."""
     training, later = _examples(claims, policies, cutoff, APPROVED_SHARE)
     path = lake.control_path("models", "approved_amount", run.id)
     regression = LinearRegression(
-        regParam=1e-4, solver="l-bfgs", maxIter=learning.MOST_PASSES, tol=1e-4, weightCol="count"
-    )
+        regParam=1e-4, solver="l-bfgs", maxIter=most_passes, tol=learning.TOLERANCE
+    ).setWeightCol("count")
     # Shares are bounded, since mistyped amounts would pull the fit far off.
     means = named(label="avg(least(greatest(label, 0D), 1D))", count="count(*)")
     averaged = materialize(training.groupBy(*FEATURES).agg(*means))
-    learning.fit_and_save(_hasher(), regression, averaged, path)
+    fit = learning.fit_and_save(_hasher(), regression, averaged, path)
     scored = learning.predict(path, later).selectExpr(
         "claim_id", "amount_claimed", "least(greatest(prediction, 0D), 1D) AS share", "label"
     )
     scored = write_batch(scored, lake.control_path("scores", "approved_amount"), run.id)
     error = scored.selectExpr("avg(abs(share - label))").first()[0]
-    learning.report_quality(claims.sparkSession, lake, run, "approved_amount", mean_error=error)
+    learning.report_quality(
+        claims.sparkSession, lake, run, "approved_amount", fit, mean_error=error
+    )
     return scored.selectExpr(
         "claim_id", "amount_claimed", "share * greatest(amount_claimed, 0) AS expected_approved"
     )

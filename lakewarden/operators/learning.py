@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import asdict, dataclass
+
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,12 +18,23 @@ from lakewarden.session import cached
 from lakewarden.sources.sinks import write_batch
 from lakewarden.sources.tables import small_table
 
-QUALITY = "model string, metric string, value double"
-# Held-out quality stops improving after about twenty passes over the training data.
-MOST_PASSES = 25
+log = logging.getLogger(__name__)
+
+QUALITY = "model string, metric string, value double, passes int, converged boolean"
+# A fit ends when a pass improves it by less than this share, and is given up after so many passes.
+TOLERANCE = 1e-4
+MOST_PASSES = 500
+
+
+@dataclass(frozen=True)
+class Fit:
+    """How many passes over the data a model took, and whether they were enough."""
+
+    passes: int
+    converged: bool = True
 
 
-def fit_and_save(hasher: Transformer, estimator: Estimator, examples: DataFrame, path: str) -> None:
+def fit_and_save(hasher: Transformer, estimator: Estimator, examples: DataFrame, path: str) -> Fit:
     """Fit a model to `label`, weighted by `count` if there is one, and save it at the new `path`.
 
     If the label never varies there is nothing to fit, and the model predicts that label (or 0).
@@ -30,15 +44,18 @@ def fit_and_save(hasher: Transformer, estimator: Estimator, examples: DataFrame,
         least, most = vectors.selectExpr("min(label)", "max(label)").first()
         if least == most:
             model = SQLTransformer(statement=f"SELECT *, {least or 0}D AS prediction FROM __THIS__")
+            passes = 0
         else:
             model = estimator.fit(vectors)
+            passes = model.summary.totalIterations
     PipelineModel([hasher, model]).save(path)
+    return Fit(passes, converged=passes < estimator.getMaxIter())
 
 
-def logistic_regression(penalty: float) -> LogisticRegression:
+def logistic_regression(penalty: float, most_passes: int) -> LogisticRegression:
     """Features are not rescaled, so the penalty holds back rare categories and words the most."""
     return LogisticRegression(
-        regParam=penalty, standardization=False, maxIter=MOST_PASSES, tol=1e-4
+        regParam=penalty, standardization=False, maxIter=most_passes, tol=TOLERANCE
     )
 
 
@@ -59,9 +76,11 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def report_quality(
-    spark: SparkSession, lake: Lake, run: Run, model: str, **metrics: float | None
+    spark: SparkSession, lake: Lake, run: Run, model: str, fit: Fit, **metrics: float | None
 ) -> None:
-    """Add a model's `metrics` to the table ``model_quality``."""
+    """Add a model's `metrics`, and how its `fit` went, to the table ``model_quality``."""
+    if not fit.converged:
+        log.warning("The model %s had not converged after %d passes", model, fit.passes)
     rows = [{"model": model, "metric": name, "value": value} for name, value in metrics.items()]
-    quality = small_table(spark, rows, QUALITY)
+    quality = small_table(spark, [row | asdict(fit) for row in rows], QUALITY)
     write_batch(quality, lake.control_path("model_quality"), f"{run.id}-{model}")

@@ -4,29 +4,35 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lakewarden.functions.columns import named
 from lakewarden.functions.rules import is_severe
 from lakewarden.functions.text import words
-from lakewarden.lake import Lake, Run
+from lakewarden.lake import Lake, Run, below
 from lakewarden.operators import learning
+from lakewarden.operators.joins import lookup
+from lakewarden.operators.ordered import OrderedGroups, before
 from lakewarden.pharma.signals import reaction_counts
-from lakewarden.session import cached
+from lakewarden.session import cached, spread
 from lakewarden.sources.sinks import write_batch
+from lakewarden.sources.storage import materialize, new_scratch_folder, store
 
 # What is known of a case besides its narrative. Severity and outcome are never inputs.
 CASE_DETAILS = ("drug_name", "patient_age_group", "adverse_event_type", "reporter_type")
 TERM_SLOTS = 2**15
+# What naive Bayes adds to the count of every pair of reaction type and word.
+SMOOTHING = 0.01
 
 
-def score_severity(events: DataFrame, cutoff: date, lake: Lake, run: Run) -> DataFrame:
+def score_severity(
+    events: DataFrame, cutoff: date, lake: Lake, run: Run, most_passes: int = learning.MOST_PASSES
+) -> DataFrame:
     """The `severe_probability` of each report from `cutoff` on, learnt from the earlier ones.
 
     It is a logistic regression on the words of the whole narrative and on the `CASE_DETAILS`.
@@ -37,15 +43,16 @@ def score_severity(events: DataFrame, cutoff: date, lake: Lake, run: Run) -> Dat
     is_earlier = F.col("report_date") < cutoff
     path = lake.control_path("models", "severity_triage", run.id)
     training = events.where(is_earlier).select(*columns)
-    regression = learning.logistic_regression(penalty=1e-3)
-    learning.fit_and_save(_term_hasher(), regression, training, path)
+    regression = learning.logistic_regression(1e-3, most_passes)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS, binary=True)
+    fit = learning.fit_and_save(hasher, regression, training, path)
 
     later = events.where(~is_earlier).select("event_id", *columns)
     scored = learning.predict(path, later).select("event_id", "prediction", "label")
     scored = write_batch(scored, lake.control_path("scores", "severity_triage"), run.id)
     quality = learning.area_under_roc(scored)
     learning.report_quality(
-        events.sparkSession, lake, run, "severity_triage", area_under_roc=quality
+        events.sparkSession, lake, run, "severity_triage", fit, area_under_roc=quality
     )
     return scored.selectExpr("event_id", "prediction AS severe_probability")
 
@@ -53,63 +60,64 @@ def score_severity(events: DataFrame, cutoff: date, lake: Lake, run: Run) -> Dat
 def code_event_types(events: DataFrame, cutoff: date, lake: Lake, run: Run) -> DataFrame:
     """The `predicted_type` of each report that is untyped or dated from `cutoff` on.
 
-    Naive Bayes on the words of the narrative needs one pass, however many types there are.
+    The model is naive Bayes on the words of the narrative, kept as two tables and applied by joins,
+    so there may be any number of types. The types that share a word with a narrative compete for
+    it, and if there is none it gets the commonest.
     """
     is_training = (F.col("report_date") < cutoff) & F.col("adverse_event_type").isNotNull()
-    columns = named(
-        event_id="event_id", recorded_type="adverse_event_type", terms=words("narrative")
-    )
+    terms = F.array_distinct(words("narrative"))
+    columns = named(event_id="event_id", recorded_type="adverse_event_type", terms=terms)
+    events = spread(events)
     training, others = (events.where(part).select(*columns) for part in (is_training, ~is_training))
-    types = StringIndexer(inputCol="recorded_type", outputCol="label").fit(training)
-    if not types.labels:
-        return others.selectExpr("event_id", "recorded_type", "string(NULL) AS predicted_type")
+    pairs, types = _fit_bayes(training, lake.control_path("models", "event_type_coding", run.id))
 
-    path = lake.control_path("models", "event_type_coding", run.id)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    stages = [_term_hasher(), NaiveBayes(smoothing=0.01), naming]
-    Pipeline(stages=stages).fit(types.transform(training)).save(path)
-
-    coded = PipelineModel.load(path).transform(others)
-    coded = coded.select("event_id", "recorded_type", "predicted_type")
+    evidence = (
+        others.selectExpr("event_id", "size(terms) AS length", "explode_outer(terms) AS term")
+        .join(pairs, "term")
+        .groupBy("event_id", "length", "type")
+        .agg(*named(evidence=f"sum(log1p(reports / {SMOOTHING}D))"))
+    )
+    best = (
+        lookup(evidence, types, ["type"], spread_by=["event_id"], keys_from=pairs)
+        .groupBy("event_id")
+        .agg(*named(best="max((prior + length * per_unseen_term + evidence, type)).type"))
+    )
+    commonest = types.selectExpr("max((prior, type)).type").scalar()
+    coded = others.join(best, "event_id", "left").select(
+        "event_id", "recorded_type", F.coalesce("best", commonest).alias("predicted_type")
+    )
     coded = write_batch(coded, lake.control_path("scores", "event_type_coding"), run.id)
     accuracy = coded.selectExpr("avg(int(predicted_type = recorded_type))").first()[0]
-    learning.report_quality(events.sparkSession, lake, run, "event_type_coding", accuracy=accuracy)
+    learning.report_quality(
+        events.sparkSession, lake, run, "event_type_coding", learning.Fit(1), accuracy=accuracy
+    )
     return coded
 
 
 def cluster_drugs(
-    events: DataFrame, lake: Lake, run: Run, clusters: int = 8, min_reports: int = 10
+    events: DataFrame,
+    lake: Lake,
+    run: Run,
+    clusters: int = 8,
+    min_reports: int = 10,
+    most_passes: int = learning.MOST_PASSES,
 ) -> DataFrame:
     """Group drugs by their shares of reaction types with k-means.
 
     The centres are stored in ``cluster_centres``, as the mean share per cluster and type.
     """
     counts = reaction_counts(events)
-    types = StringIndexer(
-        inputCol="adverse_event_type", outputCol="slot", stringOrderType="alphabetAsc"
-    ).fit(counts)
-    shares = f"transform(sequence(0, {len(types.labels) - 1}), i -> coalesce(mix[i], 0) / reports)"
-    profiles = (
-        types.transform(counts)
-        .groupBy("drug")
-        .agg(
-            *named(
-                reports="sum(reports)",
-                mix="map_from_entries(collect_list(struct(int(slot), reports)))",
-            )
-        )
-        .where(F.col("reports") >= min_reports)
-        .select("drug", "reports", array_to_vector(F.expr(shares)).alias("features"))
-    )
-    with cached(profiles):
+    with cached(_reaction_profiles(counts, min_reports)) as profiles:
         if profiles.isEmpty():
             return profiles.selectExpr("drug", "reports", "0 AS cluster_id")
         # The block solver fails if there are fewer distinct profiles than clusters.
-        k_means = KMeans(
-            k=clusters, predictionCol="cluster_id", solver="row", maxIter=100, tol=1e-3, seed=1
-        )
-        assigned = k_means.fit(profiles).transform(profiles).drop("features")
+        k_means = KMeans(k=clusters, predictionCol="cluster_id", solver="row", seed=1)
+        model = k_means.setMaxIter(most_passes).setTol(1e-3).fit(profiles)
+        assigned = model.transform(profiles).drop("features")
         assigned = write_batch(assigned, lake.control_path("drug_clusters"), run.id)
+    passes, cost = model.summary.numIter, model.summary.trainingCost
+    fit = learning.Fit(passes, converged=passes < most_passes)
+    learning.report_quality(events.sparkSession, lake, run, "drug_clusters", fit, cost=cost)
 
     sizes = assigned.groupBy("cluster_id").agg(*named(drugs="count(*)"))
     centres = (
@@ -123,5 +131,49 @@ def cluster_drugs(
     return assigned
 
 
-def _term_hasher() -> HashingTF:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS, binary=True)
+def _fit_bayes(training: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store and return the `reports` per `type` and `term`, and the logarithms for each `type`."""
+    # Every report also counts under the empty term, which no narrative has.
+    pairs = store(
+        training.selectExpr("recorded_type AS type", "explode(array_append(terms, '')) AS term")
+        .groupBy("type", "term")
+        .agg(*named(reports="count(*)")),
+        below(path, "terms"),
+    )
+    vocabulary = pairs.selectExpr("count(DISTINCT term)").scalar()
+    types = (
+        pairs.groupBy("type")
+        .agg(*named(cases="sum(if(term = '', reports, 0))", terms="sum(if(term = '', 0, reports))"))
+        .select(
+            "type",
+            F.log("cases").alias("prior"),
+            (-F.log(F.col("terms") / SMOOTHING + vocabulary)).alias("per_unseen_term"),
+        )
+    )
+    return pairs, store(types, below(path, "types"))
+
+
+def _reaction_profiles(counts: DataFrame, min_reports: int) -> DataFrame:
+    """Each drug's `reports`, and its shares of the types as the sparse vector `features`."""
+    types = materialize(counts.select("adverse_event_type", F.lit(0).alias("list")).distinct())
+    slots = OrderedGroups(["list"], ["adverse_event_type"]).scan(types, slot=before(F.sum, "1"))
+    slots = materialize(slots.select("adverse_event_type", "slot"))
+    # Parquet holds a sparse vector as this struct.
+    vector = f"""named_struct('type', 0Y, 'size', {slots.count()}, 'indices', mix.slot,
+                              'values', transform(mix.reports, part -> part / reports))"""
+    profiles = (
+        lookup(counts, slots, ["adverse_event_type"], spread_by=["drug"])
+        .groupBy("drug")
+        .agg(
+            *named(
+                reports="sum(reports)",
+                mix="sort_array(collect_list(struct(int(slot) AS slot, reports)))",
+            )
+        )
+        .where(F.col("reports") >= min_reports)
+        .selectExpr("drug", "reports", f"{vector} AS features")
+    )
+    path = below(new_scratch_folder(counts.sparkSession), "profiles")
+    profiles.write.parquet(path)
+    schema = StructType([*profiles.schema[:2], StructField("features", VectorUDT())])
+    return counts.sparkSession.read.schema(schema).parquet(path)

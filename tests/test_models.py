@@ -35,6 +35,7 @@ def with_truth(scored, data_dir: str, name: str) -> pd.DataFrame:
 
 def reported_quality(spark, lake) -> float:
     [row] = spark.read.parquet(lake.control_path("model_quality")).collect()
+    assert row.converged
     return row.value
 
 
@@ -107,6 +108,27 @@ def test_clusters_are_tight_and_their_centres_stored(spark, sample_dir, lake):
         assert row.share == pytest.approx(centres.loc[row.cluster_id, row.adverse_event_type])
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(spark, sample_dir, lake):
+    events = read_table(spark, sample_dir, "adverse_events")
+    score_severity(events, CUTOFF, lake, Run(), most_passes=2)
+    [row] = spark.read.parquet(lake.control_path("model_quality")).collect()
+    assert (row.passes, row.converged) == (2, False)
+
+
+def test_fifty_thousand_types_are_all_coded_and_clustered(spark, lake):
+    events = spark.range(100_000).selectExpr(
+        "string(id) AS event_id",
+        "date(if(id < 50000, '2024-01-01', '2026-01-01')) AS report_date",
+        "'drug' || id % 100 AS drug_name",
+        "'type' || id % 50000 AS adverse_event_type",
+        "'sign' || id % 50000 || ' site' || id % 10000 AS narrative",
+    )
+    coded = code_event_types(events, CUTOFF, lake, Run())
+    assert coded.where("predicted_type = recorded_type").count() == 50_000
+    assert cluster_drugs(events, lake, Run()).count() == 100
+    assert spark.read.parquet(lake.control_path("cluster_centres")).count() == 50_000
+
+
 def test_planted_anomalies_rank_first_with_their_reason(spark):
     rng = random.Random(2)
     ordinary = [
