@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import named
 from lakewarden.functions.rules import is_error_message
 from lakewarden.functions.text import stripped
 from lakewarden.functions.times import from_epoch_millis
-from lakewarden.operators.ranking import last_per_key, top_per_group
+from lakewarden.operators.ranking import last_per_key
 
 STREAM = ["stage", "log_stream"]
 
@@ -22,12 +22,14 @@ def latest_activity(logs: DataFrame) -> DataFrame:
 
 def tails(logs: DataFrame, count: int = 50) -> DataFrame:
     """Of each stream's `count` newest events, those that are not blank, stripped for reading."""
-    events = logs.select(*STREAM, "seq", "ts_ms", "message").distinct()
+    # Copies share a dense rank, so each task can drop its older events before anything is shuffled.
+    newest_first = Window.partitionBy(*STREAM).orderBy(F.desc("ts_ms"), F.desc("seq"))
     return (
-        top_per_group(events, STREAM, [F.desc("ts_ms"), F.desc("seq")], count, rank="recency")
-        .withColumn("message", stripped("message"))
+        logs.withColumn("recency", F.dense_rank().over(newest_first))
+        .where(F.col("recency") <= count)
+        .select(*STREAM, "seq", "ts_ms", stripped("message").alias("message"))
         .where("message <> ''")
-        .drop("recency")
+        .distinct()
     )
 
 
