@@ -6,11 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import named
-from lakewarden.functions.times import timestamp
 from lakewarden.lake import below
 from lakewarden.sources import storage
 from lakewarden.sources.sinks import batch_folder, read_batches, write_batch
@@ -57,37 +56,64 @@ class RunningTable:
         return changes.groupBy(*keys).agg(*named(**totals))
 
 
-# The index of a stream's history: the time span of the rows that each batch brought.
-SPANS = RunningTable(
-    "batch_id bigint, first timestamp_ntz, last timestamp_ntz",
-    {"first": "min", "last": "max"},
-    name="spans",
+# History is indexed by slots of event time: which stored batch holds rows of which slot. A gathered
+# batch holds all that earlier batches had of its slots.
+SLOT = timedelta(minutes=15)
+MOST_BATCHES_PER_SLOT = 3
+HOLDERS = RunningTable(
+    "slot bigint, batch_id bigint, is_gathered boolean, rows bigint", {"rows": "max"}, name="slots"
 )
 
 
 def remember(
     stream: Stream, rows: DataFrame, batch_id: int, time: str, margin: timedelta = timedelta()
 ) -> tuple[DataFrame, DataFrame]:
-    """Store a batch; return it, and the rows of earlier batches within `margin` of its time span.
+    """Store a batch; return it, and at least the earlier rows within `margin` of any of its rows.
 
-    Only batches whose span overlaps are opened, so the cost doesn't grow with the stream's age. An
-    old row that turns up late makes just its own batch read further back.
+    Only stored batches with rows in the slots that this one touches are opened. Once a slot is
+    spread over `MOST_BATCHES_PER_SLOT` of them, its rows are gathered in one. The cost of a batch
+    therefore doesn't grow with the stream's age, however many late rows there are.
     """
     spark, path = rows.sparkSession, stream.path("seen")
-    observation = Observation()
-    observed = rows.observe(observation, *named(first=f"min({time})", last=f"max({time})"))
-    stored = write_batch(observed, path, stream.batch(batch_id))
-    span = observation.get | {"batch_id": batch_id}
+    seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', {time})"
+    slot = F.expr(f"coalesce({seconds} DIV {SLOT.seconds}, -1)")
 
+    def name(number: int, is_gathered: bool) -> str:
+        return stream.batch(number) + "-gathered" * is_gathered
+
+    def keep(slotted: DataFrame, is_gathered: bool) -> tuple[DataFrame, DataFrame]:
+        kept = write_batch(slotted.sortWithinPartitions("slot"), path, name(batch_id, is_gathered))
+        entry = named(batch_id=f"{batch_id}L", is_gathered=F.lit(is_gathered), rows="count(*)")
+        return kept, kept.groupBy("slot").agg(*entry)
+
+    stored, entries = keep(rows.withColumn("slot", slot), is_gathered=False)
     earlier = stored.where("false")
-    if batch_id > 0 and span["first"] is not None:
-        since, until = timestamp(span["first"] - margin), timestamp(span["last"] + margin)
-        overlapping = SPANS.read(spark, stream).where(
-            (F.col("batch_id") < batch_id) & (F.col("first") <= until) & (F.col("last") >= since)
-        )
-        folders = [batch_folder(path, stream.batch(row.batch_id)) for row in overlapping.collect()]
-        if folders:
+    if batch_id > 0:
+        holders = _holders(spark, stream, entries, batch_id, reach=-(-margin // SLOT))
+        spans = named(first="min(slot)", last="max(slot)", is_spread="bool_or(is_spread)")
+        if opened := holders.groupBy("batch_id", "is_gathered").agg(*spans).collect():
+            folders = (batch_folder(path, name(each.batch_id, each.is_gathered)) for each in opened)
+            in_spans = {f"slot BETWEEN {each.first} AND {each.last}" for each in opened}
             history = spark.read.schema(stored.schema).parquet(*folders)
-            earlier = history.where(F.col(time).between(since, until))
-    SPANS.update(stream, small_table(spark, [span], SPANS.schema), batch_id)
-    return stored, earlier
+            earlier = history.where(" OR ".join(sorted(in_spans))).distinct()
+        if any(each.is_spread for each in opened):
+            spread = earlier.join(holders.where("is_spread"), "slot", "left_semi")
+            entries = entries.union(keep(spread, is_gathered=True)[1])
+    HOLDERS.update(stream, entries, batch_id)
+    return stored.drop("slot"), earlier.drop("slot")
+
+
+def _holders(
+    spark: SparkSession, stream: Stream, slots: DataFrame, batch_id: int, reach: int
+) -> DataFrame:
+    """The earlier batches to open for each slot within `reach` of `slots`."""
+    touched = slots.selectExpr(f"explode(sequence(slot - {reach}, slot + {reach})) AS slot")
+    of_slot = Window.partitionBy("slot")
+    return (
+        HOLDERS.read(spark, stream)
+        .where(F.col("batch_id") < batch_id)
+        .join(touched, "slot", "left_semi")
+        .withColumn("since", F.expr("max(if(is_gathered, batch_id, 0))").over(of_slot))
+        .where("batch_id >= since")
+        .withColumn("is_spread", F.count("*").over(of_slot) >= MOST_BATCHES_PER_SLOT)
+    )
