@@ -20,15 +20,17 @@ from lakewarden.operators.routing import ROUTES
 from lakewarden.plans import arrivals, backfill, extract, load
 from lakewarden.plans.audit import read_audit
 from lakewarden.plans.chain import run_chain
+from lakewarden.plans.history import process_and_record, read_job_runs
 from lakewarden.plans.ingest import ingest_feed
-from lakewarden.plans.process import process_snapshot
 from lakewarden.schemas import TABLES
-from lakewarden.session import build_session
+from lakewarden.session import build_session, cached
 from lakewarden.sources.database import Database
 from lakewarden.sources.feeds import FEEDS, read_document_folder
 from lakewarden.sources.folders import find_objects, list_objects
+from lakewarden.sources.notifications import read_event_files, stream_event_files
 from lakewarden.sources.objects import Fetch
 from lakewarden.sources.sinks import StoredTable
+from lakewarden.sources.storage import materialize
 from lakewarden.sources.tables import read_table, stream_table
 from lakewarden.streaming import counts, deliveries, feeds
 from lakewarden.streaming.arrivals import process_arrivals
@@ -58,11 +60,15 @@ LAKE = {
     },
 }
 SOURCE = {
-    "--source": {"required": True, "help": "JDBC URL, 'catalog', or a folder of Parquet tables"},
+    "--source": {"required": True, "help": "JDBC URL, 'catalog', a --store or a --data folder"},
     "--user": {"help": f"database user; the password is read from ${PASSWORD_VARIABLE}"},
     "--connections": {"type": int, "default": Database.max_connections},
 }
 DATA = {"--data": {"required": True, "help": "folder of input tables, each NAME.parquet"}}
+NOTIFICATIONS = {
+    "--data": {"help": "folder with the table notifications.parquet"},
+    "--events": {"help": "folder of JSON files, each one notification"},
+}
 STORE = {"--store": {"required": True, "help": "folder of the stored source tables"}}
 ROUTING = {"--route": {"action": "append", "metavar": "DOMAIN=JOB", "help": "may be repeated"}}
 STREAM = {
@@ -70,9 +76,11 @@ STREAM = {
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
 }
 BUCKET = {"--bucket": {"help": "the raw zone's name in notifications (default: its URI)"}}
+SOME_TABLES = {"--table": {"action": "append", "choices": TABLES}}
 KNOWN_ONLY = {
     "--known-tables-only": {"action": "store_true", "help": "hold back what cannot be masked"}
 }
+ARRIVALS = LAKE | NOTIFICATIONS | BUCKET | ROUTING
 PROCESS = {
     name: {"required": True} for name in ("--source-bucket", "--source-key", "--domain", "--table")
 }
@@ -83,15 +91,17 @@ INGEST = {
 
 
 def run_extract(spark: SparkSession, args: Namespace) -> None:
-    """Snapshot source tables into the raw zone."""
+    """Snapshot source tables into the raw zone and announce the snapshots."""
     tables = [TABLES[name] for name in args.table or TABLES]
-    extract.extract_tables(spark, _source(spark, args), _lake(args), Run(), tables)
+    extract.extract_tables(spark, _source(spark, args), _lake(args), Run(), tables, args.bucket)
 
 
 def run_process(spark: SparkSession, args: Namespace) -> None:
     """Mask and enrich one raw snapshot."""
-    source = (args.source_bucket, args.source_key)
-    process_snapshot(spark, _lake(args), Run(), *source, args.domain, args.table)
+    run = Run()
+    request = {"run_id": run.id, "job_name": ROUTES.get(args.domain), "table_name": args.table}
+    source = {name: getattr(args, name) for name in ("source_bucket", "source_key", "domain")}
+    process_and_record(spark, _lake(args), run, [request | source])
 
 
 def run_whole_chain(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,7 +118,8 @@ def run_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the valid load_rows whose keys are not stored yet."""
     targets = [_stored(spark, args, name) for name in TABLES]
-    return load.load_tables(read_table(spark, args.data, "load_rows"), targets, _lake(args), Run())
+    submission = load.parse_submission(read_table(spark, args.data, "load_rows"))
+    return load.load_tables(submission, targets, _lake(args), Run())
 
 
 def run_upsert(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,9 +130,15 @@ def run_upsert(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def run_dispatch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Validate the files that notifications announce, and request jobs for those that may go on."""
-    notifications = read_table(spark, args.data, "notifications")
+    """Validate announced files, by default the lake's own extracts, and request their jobs."""
     lake, fetch = _lake(args), _fetch(args)
+    if args.events:
+        announced = read_event_files(spark, args.events)
+    elif args.data:
+        announced = read_table(spark, args.data, "notifications")
+    else:
+        announced = extract.read_announcements(spark, lake)
+    notifications = materialize(arrivals.not_yet_dispatched(announced, lake))
     starts = arrivals.admit_and_dispatch(notifications, fetch, lake, Run(), _routes(args))
     return starts.groupBy("job_name", "status").count()
 
@@ -140,7 +157,7 @@ def run_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_rerun(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process again the files whose last run ended badly."""
-    job_runs = backfill.read_job_runs(spark, _lake(args))
+    job_runs = read_job_runs(spark, _lake(args))
     if args.data:
         job_runs = job_runs.unionByName(read_table(spark, args.data, "job_runs"))
     return backfill.rerun_failed(job_runs, _fetch(args), _lake(args), Run())
@@ -149,12 +166,12 @@ def run_rerun(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report on the lake's own runs and extracts."""
     lake = _lake(args)
-    return STATUS_REPORTS[args.report](backfill.read_job_runs(spark, lake), read_audit(spark, lake))
+    return STATUS_REPORTS[args.report](read_job_runs(spark, lake), read_audit(spark, lake))
 
 
 def run_inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the files of a zone with their sizes."""
-    return zones.inventory(list_objects(spark, args.zone, args.env), args.env)
+    return zones.inventory(list_objects(spark, args.zone, args.env, snapshots=False), args.env)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -164,7 +181,12 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Validate, route and process files as notifications announce them."""
-    notifications = _arriving(spark, args, "notifications")
+    if args.events:
+        notifications = stream_event_files(spark, args.events, args.files_per_batch)
+    elif args.data:
+        notifications = _arriving(spark, args, "notifications")
+    else:
+        notifications = extract.stream_announcements(spark, _lake(args))
     process_arrivals(
         _stream(args), notifications, _fetch(args), _routes(args), not args.known_tables_only
     ).awaitTermination()
@@ -202,8 +224,8 @@ def stream_monitors(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = {
     "load": (run_load, LAKE | DATA | STORE),
     "upsert": (run_upsert, LAKE | DATA | STORE),
-    "extract": (run_extract, LAKE | SOURCE | {"--table": {"action": "append", "choices": TABLES}}),
-    "dispatch": (run_dispatch, LAKE | DATA | BUCKET | ROUTING),
+    "extract": (run_extract, LAKE | SOURCE | BUCKET | SOME_TABLES),
+    "dispatch": (run_dispatch, ARRIVALS),
     "run-requests": (run_requests, LAKE | BUCKET),
     "process": (run_process, LAKE | PROCESS),
     "chain": (run_whole_chain, LAKE | SOURCE),
@@ -212,7 +234,7 @@ COMMANDS = {
     "rerun": (run_rerun, LAKE | BUCKET | {"--data": {"help": "folder with further job_runs"}}),
     "status": (run_status, {"report": {"choices": list(STATUS_REPORTS)}} | LAKE),
     "inventory": (run_inventory, {"--zone": {"required": True}, "--env": LAKE["--env"]}),
-    "stream-arrivals": (stream_arrivals, LAKE | DATA | BUCKET | ROUTING | KNOWN_ONLY | STREAM),
+    "stream-arrivals": (stream_arrivals, ARRIVALS | KNOWN_ONLY | STREAM),
     "stream-claims": (stream_claims, LAKE | DATA | STREAM),
     "stream-events": (stream_events, LAKE | DATA | STORE | STREAM),
     "stream-monitors": (stream_monitors, LAKE | DATA | STREAM),
@@ -240,7 +262,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+        with cached(result):
+            total = result.count()
+            result.limit(SHOWN_ROWS).show(SHOWN_ROWS, truncate=False)
+        if total > SHOWN_ROWS:
+            print(f"{total - SHOWN_ROWS} of {total} rows are left out; --output writes them all.")
 
 
 def _lake(args: Namespace) -> Lake:

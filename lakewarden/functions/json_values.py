@@ -1,26 +1,116 @@
-"""Strict JSON parsing through variants, which remember each value's JSON type."""
+"""Strict JSON of any size, with every value kept as the text it was sent as.
+
+Spark's parsers refuse large documents, ignore what trails a value and respell numbers. So Python's
+scanner checks a text and cuts it into the texts of its members, which built-in expressions type.
+If an object repeats a name, the last value counts.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MEMBERS = pa.map_(pa.string(), pa.string())
+# Makes `from_json` take standard JSON only, and lifts its limits on single values.
+STRICT_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    f"'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"
+)
+
+_SPACE = r"[ \t\n\r]*"
+_SIGN = re.compile(rf"{_SPACE}([\[\]{{}},]|\Z){_SPACE}")
+_NAME = re.compile(rf'"([^"\\\x00-\x1f]*(?:\\.[^"\\\x00-\x1f]*)*)"{_SPACE}:{_SPACE}')
+_STRING_OR_SPACE = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*")|[ \t\n\r]+')
+
+Members = dict[str, str]
+
+
+class _Scanner:
+    """Reads one JSON text from left to right. Anything but standard JSON is a ValueError."""
 
-def parse_whole_json(text: str, as_type: str, path: str = "") -> Column:
-    """The value at `path` as `as_type`; null unless `text` is exactly one complete JSON value.
+    def __init__(self) -> None:
+        def refuse(constant: str) -> None:
+            raise ValueError(f"{constant} is not JSON")
 
-    Spark's parser stops at the end of the first value and ignores what follows. The text is
-    therefore parsed as ``[text, seal]``: the seal comes second only if nothing trails the value.
+        self._decoder = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=refuse)
+
+    def object_members(self, text: str) -> Members:
+        members, end = self._object(text, _sign(text, 0, "{").end())
+        _sign(text, end, "")
+        return members
+
+    def array_of_objects(self, text: str) -> list[tuple[str, Members]]:
+        objects, position = [], _sign(text, 0, "[").end()
+        if text.startswith("]", position):
+            _sign(text, position + 1, "")
+            return objects
+        while True:
+            members, end = self._object(text, _sign(text, position, "{").end())
+            objects.append((_on_one_line(text[position:end]), members))
+            after = _sign(text, end, ",", "]")
+            position = after.end()
+            if after[1] == "]":
+                _sign(text, position, "")
+                return objects
+
+    def _object(self, text: str, position: int) -> tuple[Members, int]:
+        """The members from `position`, just inside an object, and where that object ends."""
+        members: Members = {}
+        if text.startswith("}", position):
+            return members, position + 1
+        while named := _NAME.match(text, position):
+            try:
+                _, end = self._decoder.raw_decode(text, named.end())
+            except RecursionError:
+                break
+            name, value = named[1], text[named.end() : end]
+            name = _decoded(f'"{name}"') if "\\" in name else name
+            members[name] = _STRING_OR_SPACE.sub(r"\1", value) if value[0] in "[{" else value
+            after = _sign(text, end, ",", "}")
+            if after[1] == "}":
+                return members, after.end(1)
+            position = after.end()
+        raise ValueError(f"No member at character {position}")
+
+
+def split_arrays(documents: pa.Array) -> Iterator[list[tuple[str, Members]] | None]:
+    """For each document, given as bytes, the one-line text and the members of each of its objects.
+
+    It is None unless the document is exactly one complete array of objects in UTF-8.
     """
-    seal = f"xxhash64({text})"
-    return F.expr(
-        f"""transform(
-            array(try_parse_json(concat('[', {text}, ',', {seal}, ']'))),
-            sealed -> if(
-                try_variant_get(sealed, '$[1]', 'bigint') = {seal},
-                try_variant_get(sealed, '$[0]{path}', '{as_type}'),
-                NULL))[0]"""
-    )
+    scanner = _Scanner()
+    for document in documents:
+        try:
+            yield scanner.array_of_objects(str(document.as_buffer() or b"", "utf-8"))
+        except ValueError:
+            yield None
+
+
+def object_as_texts(text: str) -> Column:
+    """The members of a JSON object as a map of what `json_text` gives; null for any other text."""
+
+    @F.arrow_udf("map<string,string>")
+    def parse_objects(texts: pa.Array) -> pa.Array:
+        scanner, rows = _Scanner(), []
+        for data in texts.to_pylist():
+            try:
+                members = scanner.object_members(str(data or b"", "utf-8"))
+                rows.append([(name, _decoded(value)) for name, value in members.items()])
+            except ValueError:
+                rows.append(None)
+        return pa.array(rows, MEMBERS)
+
+    return once(parse_objects(F.col(text).cast("binary")))
 
 
 def once(value: Column) -> Column:
@@ -28,13 +118,47 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def from_strict_json(text: str, as_type: str) -> str:
+    """SQL that parses `text` with the `STRICT_OPTIONS`."""
+    return f"from_json({text}, '{as_type}', {STRICT_OPTIONS})"
+
+
+def json_text(value: str) -> str:
+    """SQL for a JSON `value` as text: a string decoded, null as null, and anything else as sent."""
+    decoded = from_strict_json(f"'[' || {value} || ']'", "array<string>")
+    return rf"""CASE WHEN NOT startswith({value}, '"') THEN nullif({value}, 'null')
+                     WHEN NOT contains({value}, '\\') THEN substr({value}, 2, length({value}) - 2)
+                     ELSE {decoded}[0] END"""
+
+
 def json_field(record: str, name: str, as_type: str) -> Column:
-    """A field of a record (a map of variants); null if it is absent, null or not of that type.
+    """A field of a record (a map of JSON texts); null if it is absent, null or not of that type.
 
     Any value reads as text, but only a JSON number reads as a double: ``"12"`` and ``true`` don't.
     """
-    field = f"{record}['{name}']"
-    value = f"try_cast({field} AS {as_type})"
+    value = f"{record}['{name}']"
+    if as_type == "string":
+        return F.expr(json_text(value))
     if as_type == "double":
-        value = f"if(schema_of_variant({field}) IN ('STRING', 'BOOLEAN'), NULL, {value})"
-    return F.expr(value)
+        return F.expr(f"try_cast({value} AS double)")
+    return F.expr(f"if(startswith({value}, '['), {from_strict_json(value, as_type)}, NULL)")
+
+
+def _sign(text: str, position: int, *expected: str) -> re.Match:
+    """The next punctuation with the white space around it; the empty one is the end of the text."""
+    found = _SIGN.match(text, position)
+    if not found or found[1] not in expected:
+        raise ValueError(f"Expected one of {expected} at character {position}")
+    return found
+
+
+def _on_one_line(value: str) -> str:
+    """JSON has line breaks only between its tokens, so they and the indents can go."""
+    return "".join(line.strip(" \t") for line in value.replace("\r", "").split("\n"))
+
+
+def _decoded(value: str) -> str | None:
+    if value[0] != '"':
+        return None if value == "null" else value
+    # Half of a surrogate pair is no text. It becomes '?', as it does in Spark.
+    return json.loads(value).encode(errors="replace").decode() if "\\" in value else value[1:-1]

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import column
+from lakewarden.functions.json_values import json_text
 
 MASK_LENGTH = 12
 # The text that is hashed in place of an explicit JSON null.
@@ -27,15 +28,18 @@ def mask(value: Column | str, salt: str = "", length: int = MASK_LENGTH) -> Colu
 
 
 def mask_json_fields(
-    record: Column | str, fields: Sequence[str], salt: str = "", length: int = MASK_LENGTH
+    record: str, fields: Sequence[str], salt: str = "", length: int = MASK_LENGTH
 ) -> Column:
-    """A record (a map of variants) with `fields` masked and its other fields as they were.
+    """A record (a map of JSON texts) with `fields` masked and its other fields as they were.
 
     A field that is absent stays absent, whereas an explicit null is masked too.
     """
 
     def masked(name: Column, value: Column) -> Column:
-        digest = mask(F.coalesce(value.cast("string"), F.lit(NULL_TEXT)), salt, length)
-        return F.when(name.isin(*fields), digest.cast("variant")).otherwise(value)
+        for field in fields:
+            given = json_text(f"{record}[string(X'{field.encode().hex()}')]")
+            digest = mask(f"coalesce({given}, '{NULL_TEXT}')", salt, length)
+            value = F.when(name == field, F.concat(F.lit('"'), digest, F.lit('"'))).otherwise(value)
+        return value
 
-    return F.transform_values(record, masked) if fields else column(record)
+    return F.transform_values(record, masked)

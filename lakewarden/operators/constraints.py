@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.json_values import once, parse_whole_json
+from lakewarden.functions.json_values import object_as_texts
 from lakewarden.functions.times import timestamp
 from lakewarden.operators.merge import absent_rows
 from lakewarden.schemas import NOW, TABLES, Field, Table
@@ -45,14 +45,18 @@ def as_submission(rows: DataFrame, table: Table, order: str, submitted_at: datet
     )
 
 
-def check_rows(load_rows: DataFrame, table: Table) -> DataFrame:
-    """The rows submitted for `table`, with its typed columns and their `violations`.
+def parse_rows(load_rows: DataFrame) -> DataFrame:
+    """Add `given`: the text of each value in `row_json`, or null if that is no JSON object."""
+    return load_rows.withColumn("given", object_as_texts("row_json"))
+
+
+def check_rows(parsed: DataFrame, table: Table) -> DataFrame:
+    """The `parse_rows` submitted for `table`, with its typed columns and their `violations`.
 
     An omitted column takes its default; an explicit null stays null. `violations` lists
     (`column_name`, `violation`) and is empty for a valid row; only the others keep their
     `row_json`. Keys are not compared here.
     """
-    texts = ", ".join(f"{name}: string" for name in table.columns)
     problems = {field.name: _problem(field) for field in table.fields}
     listed = ", ".join(_violation(name, problem) for name, problem in problems.items())
     unreadable = _violation("*", "'unreadable'")
@@ -61,11 +65,9 @@ def check_rows(load_rows: DataFrame, table: Table) -> DataFrame:
                           WHEN coalesce({", ".join(problems.values())}) IS NULL THEN array()
                           ELSE filter(array({listed}), found -> found.violation IS NOT NULL) END"""
     return (
-        load_rows.where(F.col("target_table") == table.name)
-        .withColumn("parsed", once(parse_whole_json("row_json", "variant")))
-        .withColumn("given", once(F.col("parsed").try_cast(f"struct<{texts}>")))
+        parsed.where(F.col("target_table") == table.name)
         .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in table.fields))
-        .selectExpr("* EXCEPT (parsed, given)", f"{violations} AS violations")
+        .selectExpr("* EXCEPT (given)", f"{violations} AS violations")
         .withColumn("row_json", F.expr("if(size(violations) > 0, row_json, NULL)"))
     )
 
@@ -90,10 +92,11 @@ def misdirected_rows(load_rows: DataFrame) -> DataFrame:
 
 def list_violations(load_rows: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """Every reason why a submitted row would not enter the `stored` tables, one row each."""
+    parsed = materialize(parse_rows(load_rows))
 
     def per_table(table: Table) -> DataFrame:
         kept = ["load_seq", "target_table", table.key, "violations"]
-        checked = materialize(check_rows(load_rows, table).select(*kept))
+        checked = materialize(check_rows(parsed, table).select(*kept))
         valid = checked.where("size(violations) = 0")
         accepted = absent_rows(valid.select(table.key, "load_seq"), stored[table.name], table.key)
         # Joining on the unique load_seq keeps a key that is sent very often out of one task.
@@ -103,7 +106,7 @@ def list_violations(load_rows: DataFrame, stored: Mapping[str, DataFrame]) -> Da
         return checked.unionByName(duplicates)
 
     checks = [partial(per_table, table) for table in TABLES.values()]
-    parts = [misdirected_rows(load_rows), *together(load_rows.sparkSession, *checks)]
+    parts = [misdirected_rows(parsed), *together(load_rows.sparkSession, *checks)]
     listed = (part.selectExpr("load_seq", "inline(violations)", "target_table") for part in parts)
     return reduce(DataFrame.unionByName, listed)
 
@@ -124,7 +127,7 @@ def _typed(field: Field) -> str:
     if field.default is None:
         return value
     default = "submitted_at" if field.default == NOW else f"'{field.default}'"
-    is_omitted = f"variant_get(parsed, '$.{field.name}') IS NULL"
+    is_omitted = f"NOT map_contains_key(given, '{field.name}')"
     return f"if({is_omitted}, CAST({default} AS {field.type}), {value})"
 
 

@@ -24,5 +24,8 @@ def mask_columns(
 def mask_records(
     records: DataFrame, fields: Sequence[str], salt: str = "", length: int = MASK_LENGTH
 ) -> DataFrame:
-    """Mask `fields` within each JSON `record`, wherever that record has them."""
-    return records.withColumn("record", mask_json_fields("record", fields, salt, length))
+    """Mask `fields` within each JSON `record` that has them, and drop its clear `record_text`."""
+    if not fields:
+        return records
+    masked = mask_json_fields("record", fields, salt, length)
+    return records.withColumn("record", masked).drop("record_text")

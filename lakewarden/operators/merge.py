@@ -40,9 +40,9 @@ def newer_rows(
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored table with `changes` in place; its other rows get `merge_action` 'kept'."""
+    """The stored rows with `changes` in place."""
     kept = stored.join(changes.select(key), key, "left_anti")
-    return kept.withColumn("merge_action", F.lit("kept")).unionByName(changes)
+    return kept.unionByName(changes.select(stored.columns))
 
 
 def _narrowed(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

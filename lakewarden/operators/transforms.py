@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, NumericType, StringType, StructType
 
 from lakewarden.functions.masking import MASK_LENGTH
 from lakewarden.functions.rules import is_high_value, is_ongoing, is_severe
@@ -16,15 +17,16 @@ from lakewarden.schemas import TABLES, Table
 def derive_claims(claims: DataFrame) -> DataFrame:
     return claims.withColumns(
         {
-            "claim_year": F.year("claim_date"),
-            "claim_month": F.month("claim_date"),
+            "claim_year": F.year(_day(claims, "claim_date")),
+            "claim_month": F.month(_day(claims, "claim_date")),
             "is_high_value": is_high_value(),
         }
     )
 
 
 def derive_policies(policies: DataFrame) -> DataFrame:
-    return policies.withColumn("policy_duration_days", F.datediff("end_date", "start_date"))
+    days = F.datediff(_day(policies, "end_date"), _day(policies, "start_date"))
+    return policies.withColumn("policy_duration_days", days)
 
 
 def derive_adverse_events(events: DataFrame) -> DataFrame:
@@ -32,8 +34,8 @@ def derive_adverse_events(events: DataFrame) -> DataFrame:
         {
             "is_severe": is_severe(),
             "is_ongoing": is_ongoing(),
-            "report_year": F.year("report_date"),
-            "report_month": F.month("report_date"),
+            "report_year": F.year(_day(events, "report_date")),
+            "report_month": F.month(_day(events, "report_date")),
         }
     )
 
@@ -57,6 +59,13 @@ def float_amounts(table: Table) -> list[str]:
     return [name for name in table.amounts if name in table.needed]
 
 
+def can_transform(columns: StructType, table: Table) -> bool:
+    """Whether the table's `columns` hold single values, and the needed amounts numbers or text."""
+    readable = dict.fromkeys(table.columns, AtomicType)
+    readable |= dict.fromkeys(float_amounts(table), (NumericType, StringType))
+    return all(isinstance(columns[name].dataType, kinds) for name, kinds in readable.items())
+
+
 def stamp_lineage(rows: DataFrame, run: Run, pii_masked: bool) -> DataFrame:
     """Append when the rows were processed and whether personal data was masked."""
     return rows.withColumns({"processed_at": F.lit(run.iso_time), "pii_masked": F.lit(pii_masked)})
@@ -77,3 +86,9 @@ def transform_table(
         .transform(DERIVATIONS[table_name])
         .transform(stamp_lineage, run, pii_masked=bool(table.personal))
     )
+
+
+def _day(rows: DataFrame, name: str) -> Column:
+    """A column as a date. If it is stored otherwise and is none, what derives from it is null."""
+    is_date = dict(rows.dtypes)[name] == "date"
+    return F.col(name) if is_date else F.col(name).cast("string").try_cast("date")

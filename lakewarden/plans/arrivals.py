@@ -65,6 +65,7 @@ def dispatch(
     run: Run,
     routes: Mapping[str, str] = ROUTES,
     deployed_jobs: Collection[str] | None = None,
+    own_env_only: bool = False,
 ) -> DataFrame:
     """Start a transform for each announced Parquet file; return its arguments and audit entry.
 
@@ -74,8 +75,8 @@ def dispatch(
     failed audit write is only logged, as the jobs have been started by then.
     """
     jobs = list(routes.values() if deployed_jobs is None else deployed_jobs)
-    files = announced_objects(forwarded).where(is_parquet()).distinct()
-    routed = materialize(route_files(files, routes))
+    is_wanted = is_arrival(lake.env) if own_env_only else is_parquet()
+    routed = route_files(announced_objects(forwarded).where(is_wanted).distinct(), routes)
     starts = routed.where("job_name IS NOT NULL").withColumns(
         {
             "run_id": F.concat_ws("-", F.lit(run.id), "notification_id", "record_pos"),
@@ -105,19 +106,28 @@ def dispatch(
 def admit_and_dispatch(
     notifications: DataFrame, fetch: Fetch, lake: Lake, run: Run, routes: Mapping[str, str] = ROUTES
 ) -> DataFrame:
-    """`validate`, `gate` and `dispatch` in one go."""
+    """`validate`, `gate` and `dispatch` in one go.
+
+    Files of other environments are not validated here, so no job is started for them either.
+    """
     decisions = gate(notifications, validate(notifications, fetch, lake, run), lake, run.id)
-    return dispatch(decisions.where("forwarded"), lake, run, routes)
+    return dispatch(decisions.where("forwarded"), lake, run, routes, own_env_only=True)
+
+
+def not_yet_dispatched(notifications: DataFrame, lake: Lake) -> DataFrame:
+    """The `notifications` for which no job has been requested. Blocked ones are among them."""
+    requested = read_requests(notifications.sparkSession, lake).select("notification_id")
+    return notifications.join(requested, "notification_id", "left_anti")
 
 
 def read_requests(spark: SparkSession, lake: Lake) -> DataFrame:
-    schema = ", ".join(f"{name} string" for name in REQUEST)
+    schema = ", ".join(["notification_id bigint", *(f"{name} string" for name in REQUEST)])
     return read_batches(spark, lake.control_path("job_requests"), schema)
 
 
 def _request_jobs(starts: DataFrame, lake: Lake, run: Run) -> DataFrame:
     """Store the requests; if that fails, give the reason as each start's `error_message`."""
-    requests = starts.where("error_message IS NULL").select(*REQUEST)
+    requests = starts.where("error_message IS NULL").select("notification_id", *REQUEST)
     try:
         write_batch(requests, lake.control_path("job_requests"), run.id)
     except (PySparkException, Py4JJavaError) as error:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import named
 from lakewarden.functions.keys import is_parquet, is_under
-from lakewarden.functions.rules import BAD_ENDINGS, SUCCEEDED
-from lakewarden.functions.times import timestamp
-from lakewarden.lake import Lake, Run, utc_now
+from lakewarden.functions.rules import BAD_ENDINGS
+from lakewarden.lake import Lake, Run
 from lakewarden.operators.joins import lookup
 from lakewarden.operators.routing import ROUTES
-from lakewarden.operators.validation import NO_SUCH_OBJECT
 from lakewarden.plans import arrivals, audit, processed_files
-from lakewarden.session import cached, spread
-from lakewarden.sources.objects import Fetch
-from lakewarden.sources.sinks import read_batches, write_batch
+from lakewarden.plans.history import read_job_runs, record_files, record_runs
+from lakewarden.session import spread, together
+from lakewarden.sources.objects import Fetch, profile_objects
 from lakewarden.sources.storage import materialize
-from lakewarden.sources.tables import SCHEMAS
 
 
 def backfill(
@@ -30,30 +27,28 @@ def backfill(
 ) -> DataFrame:
     """Transform every Parquet file of `domains`, without a gate, and return the manifest rows."""
     in_domains = reduce(or_, (is_under(lake.env, domain) for domain in domains))
-    return _transform_and_audit(spread(objects.where(in_domains & is_parquet())), lake, run)
+    files = objects.where(in_domains & is_parquet())
+    profiles = materialize(profile_objects(spread(files)))
+    manifest = processed_files.write_files(files, profiles, lake, run, run.id)
+    _audit_beside(manifest, lake, run, lambda: record_files(manifest, lake, run, run.id))
+    return manifest
 
 
 def run_requests(spark: SparkSession, fetch: Fetch, lake: Lake, run: Run) -> DataFrame:
     """Run the dispatched requests that are still open, and return their rows of the run history.
 
-    All of them run as one Spark job, and a file that was requested twice is transformed once.
+    All of them run together, and a file that was requested twice is transformed once.
     """
     requests = arrivals.read_requests(spark, lake)
     pending = materialize(requests.join(read_job_runs(spark, lake), "run_id", "left_anti"))
     wanted = pending.selectExpr("source_bucket AS bucket_name", "source_key AS object_key")
-    outcomes = _transform_and_audit(fetch(wanted), lake, run).selectExpr(
+    manifest = _transform(fetch(wanted), lake, run)
+    outcomes = manifest.selectExpr(
         "bucket_name AS source_bucket", "object_key AS source_key", "outcome", "error_message"
     )
     runs = lookup(pending, outcomes, ["source_bucket", "source_key"], spread_by=["run_id"])
-    launched = runs.selectExpr(
-        "*", "xxhash64(batch) AS batch_id", "string(NULL) AS previous_run_id"
-    )
-    return _record_runs(launched, lake, run)
-
-
-def read_job_runs(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The lake's own history of requested runs and reruns, as the monitoring reports take it."""
-    return read_batches(spark, lake.control_path("job_runs"), SCHEMAS["job_runs"]).drop("batch")
+    launched = runs.withColumn("batch_id", F.xxhash64("batch"))
+    return _audit_beside(manifest, lake, run, lambda: record_runs(launched, lake, run, run.id))
 
 
 def failed_transforms(job_runs: DataFrame) -> DataFrame:
@@ -86,17 +81,14 @@ def rerun_failed(job_runs: DataFrame, fetch: Fetch, lake: Lake, run: Run) -> Dat
     a retry of the last. Returns each file's `outcome`: 'succeeded', 'failed', or 'missing'.
     """
     failed = materialize(failed_transforms(job_runs))
-    selected = fetch(failed.selectExpr("source_key AS object_key"))
-    outcomes = _transform_and_audit(selected, lake, run).selectExpr(
+    manifest = _transform(fetch(failed.selectExpr("source_key AS object_key")), lake, run)
+    outcomes = manifest.selectExpr(
         "object_key AS source_key", "outcome", "rows_written", "error_message"
     )
     reruns = failed.join(outcomes, "source_key", "left")
-    retries = {
-        "run_id": processed_files.file_run_id(run.id, "source_key"),
-        "batch_id": F.xxhash64(F.lit(run.id)),
-        "previous_run_id": F.col("last_run_id"),
-    }
-    _record_runs(reruns.withColumns(retries), lake, run)
+    run_id = processed_files.file_run_id(run.id, "source_key")
+    retries = reruns.withColumns({"run_id": run_id, "previous_run_id": F.col("last_run_id")})
+    _audit_beside(manifest, lake, run, lambda: record_runs(retries, lake, run, run.id))
     return reruns.selectExpr(
         "source_key",
         "last_run_id",
@@ -107,26 +99,15 @@ def rerun_failed(job_runs: DataFrame, fetch: Fetch, lake: Lake, run: Run) -> Dat
     )
 
 
-def _record_runs(runs: DataFrame, lake: Lake, run: Run) -> DataFrame:
-    """Add `runs` to the run history. A null `outcome` means that the file was not there."""
-    finished = runs.select(
-        "run_id",
-        "batch_id",
-        "job_name",
-        *named(
-            run_state=f"if(outcome <> 'failed', '{SUCCEEDED}', 'FAILED')",
-            started_on=timestamp(run.started_at),
-            completed_on=timestamp(max(run.started_at, utc_now())),
-        ),
-        "source_key",
-        "previous_run_id",
-        *named(error_message=f"if(outcome IS NULL, '{NO_SUCH_OBJECT}', error_message)"),
-    )
-    return write_batch(finished, lake.control_path("job_runs"), run.id)
+def _transform(objects: DataFrame, lake: Lake, run: Run) -> DataFrame:
+    profiles = materialize(profile_objects(objects))
+    return processed_files.write_files(objects, profiles, lake, run, run.id)
 
 
-def _transform_and_audit(objects: DataFrame, lake: Lake, run: Run) -> DataFrame:
-    with cached(processed_files.decode_for_transform(objects)) as decoded:
-        manifest = processed_files.write_files(decoded, lake, run, run.id)
-    audit.append_audit(manifest.withColumns(audit.outcome_columns(run)), lake, f"{run.id}-files")
-    return manifest
+def _audit_beside(
+    manifest: DataFrame, lake: Lake, run: Run, record: Callable[[], DataFrame]
+) -> DataFrame:
+    """Audit how each file's transform ended while `record` adds to the run history."""
+    entries = manifest.withColumns(audit.outcome_columns(run))
+    write_entries = partial(audit.append_audit, entries, lake, f"{run.id}-files")
+    return together(manifest.sparkSession, record, write_entries)[0]

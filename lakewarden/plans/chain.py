@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.lake import Lake, Run, utc_now
+from lakewarden.lake import Lake, Run
 from lakewarden.plans import arrivals
-from lakewarden.plans.extract import Snapshot, Source, extract_tables
-from lakewarden.plans.process import ProcessedSnapshot, process_snapshot
+from lakewarden.plans.extract import Snapshot, Source, announcements, extract_tables
+from lakewarden.plans.history import process_and_record
+from lakewarden.plans.process import ProcessedSnapshot
 from lakewarden.schemas import TABLES
-from lakewarden.session import together
 from lakewarden.sources import objects, storage
-from lakewarden.sources.notifications import payload_for
-from lakewarden.sources.sinks import write_batch
-from lakewarden.sources.snapshots import profile_snapshot
-from lakewarden.sources.tables import SCHEMAS, small_table
+from lakewarden.sources.tables import small_table
 
 FLAGS = {"claims": "is_high_value", "adverse_events": "is_severe"}
 STARTED = "table_name string, extracted_rows bigint, passed boolean, job_name string"
@@ -29,14 +26,13 @@ def run_chain(spark: SparkSession, source: Source, lake: Lake, run: Run) -> Data
     Returns a row per table with what was extracted and what the processed zone holds: its rows,
     its high-value or severe rows, and its least name mask as a sign that masking took place. Each
     snapshot is announced on its own, so one that fails validation holds back no other.
+
+    A snapshot is validated by the rows and columns that its write committed. It is decoded only
+    once, by its transform, whose run fails if the snapshot is damaged.
     """
     snapshots = extract_tables(spark, source, lake, run)
-    bucket = storage.qualified(spark, lake.raw)
-    notifications, *profiles = together(
-        spark,
-        partial(_announce, spark, lake, run, bucket, snapshots),
-        *(partial(profile_snapshot, spark, bucket, snapshot.key) for snapshot in snapshots),
-    )
+    notifications = announcements(spark, snapshots)
+    profiles = [_profile(spark, snapshot) for snapshot in snapshots]
     report = arrivals.report_on(
         arrivals.arriving_files(notifications, lake.env),
         small_table(spark, profiles, f"{objects.ORIGIN}, {objects.PROFILE}"),
@@ -46,13 +42,10 @@ def run_chain(spark: SparkSession, source: Source, lake: Lake, run: Run) -> Data
     )
     forwarded = arrivals.gate(notifications, report, lake, run.id).where("forwarded")
     # At most one start per source table.
-    starts = arrivals.dispatch(forwarded, lake, run).collect()
+    starts = arrivals.dispatch(forwarded, lake, run).select(*arrivals.REQUEST).collect()
+    outputs = process_and_record(spark, lake, run, [start.asDict() for start in starts])
 
-    process = partial(process_snapshot, spark, lake, run)
-    jobs = (partial(process, s.source_bucket, s.source_key, s.domain, s.table_name) for s in starts)
-    found = [
-        _inspect(start.table_name, output) for start, output in zip(starts, together(spark, *jobs))
-    ]
+    found = [_inspect(start.table_name, output) for start, output in zip(starts, outputs)]
     job_names = {start.table_name: start.job_name for start in starts}
     started = [
         {
@@ -71,16 +64,14 @@ def run_chain(spark: SparkSession, source: Source, lake: Lake, run: Run) -> Data
     )
 
 
-def _announce(
-    spark: SparkSession, lake: Lake, run: Run, bucket: str, snapshots: list[Snapshot]
-) -> DataFrame:
-    first_id = int(f"{run.started_at:%Y%m%d%H%M%S}") * 1000
-    rows = [
-        {"notification_id": number, "sent_at": utc_now(), "payload": payload_for(bucket, each.key)}
-        for number, each in enumerate(snapshots, first_id)
-    ]
-    notifications = small_table(spark, rows, SCHEMAS["notifications"])
-    return write_batch(notifications, lake.control_path("notifications"), run.id)
+def _profile(spark: SparkSession, snapshot: Snapshot) -> dict:
+    return {
+        "bucket_name": snapshot.bucket,
+        "object_key": snapshot.key,
+        "size_bytes": storage.size_in_bytes(spark, snapshot.location),
+        "row_count": snapshot.records,
+        "columns": snapshot.columns,
+    }
 
 
 def _inspect(table_name: str, output: ProcessedSnapshot) -> DataFrame:

@@ -16,8 +16,8 @@ from lakewarden.lake import Lake, Run
 from lakewarden.operators.ordered import OrderedGroups, after, before
 from lakewarden.operators.ranking import last_per_key
 from lakewarden.schemas import Table
-from lakewarden.session import spread
-from lakewarden.sources.objects import decode_objects, file_profiles, typed_rows
+from lakewarden.session import spread, together
+from lakewarden.sources.objects import declared_rows, decode_as_text, file_profiles, unfit_values
 from lakewarden.sources.sinks import write_batch
 from lakewarden.sources.storage import materialize, store
 
@@ -32,19 +32,25 @@ def read_snapshots(
 ) -> DataFrame:
     """The rows of all the table's raw files, with its declared `columns` (by default, all).
 
-    Files that are unreadable or lack a `must_have` column are listed in ``skipped_files``.
+    Files that are unreadable or lack a `must_have` column are listed in ``skipped_files``, and
+    values that their declared type cannot hold, which are null here, in ``unfit_values``.
     """
     files = objects.where(is_under(lake.env, table.domain, table.name) & is_parquet())
-    wanted = {table.name: columns or table.columns}
-    decoded = materialize(decode_objects(spread(files), wanted, {table.name: must_have}))
+    decoded = materialize(decode_as_text(spread(files), columns or table.columns, must_have))
     lacking = F.array_except(F.lit(list(must_have)).cast("array<string>"), "columns")
     skipped = (
         file_profiles(decoded)
         .select("object_key", "read_error", lacking.alias("missing_columns"))
         .where("read_error IS NOT NULL OR size(missing_columns) > 0")
     )
-    write_batch(skipped, lake.control_path("skipped_files"), f"{run.id}-{table.name}")
-    return typed_rows(decoded, table)
+    unfit, batch = unfit_values(decoded, table), f"{run.id}-{table.name}"
+    skipped, _ = together(
+        objects.sparkSession,
+        lambda: write_batch(skipped, lake.control_path("skipped_files"), batch),
+        lambda: write_batch(unfit, lake.control_path("unfit_values"), batch),
+    )
+    # The sound parts of a damaged snapshot have given rows.
+    return declared_rows(decoded, table).join(skipped, "object_key", "left_anti")
 
 
 def compact(objects: DataFrame, table: Table, lake: Lake, run: Run, target: str) -> DataFrame:

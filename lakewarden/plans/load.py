@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import named
 from lakewarden.lake import Lake, Run
@@ -45,46 +46,44 @@ class LoadCounts:
 
 def admit_rows(load_rows: DataFrame, table: Table, lake: Lake, run: Run) -> Admitted:
     """Type the rows submitted for `table`, and quarantine those it rejects with their reasons."""
-    counts = Observation()
-    totals = named(submitted="count(*)", rejected="count_if(size(violations) > 0)")
-    checked = materialize(constraints.check_rows(spread(load_rows), table).observe(counts, *totals))
-    _quarantine(constraints.rejected_rows(checked), lake, f"{run.id}-{table.name}")
-    return Admitted(constraints.valid_rows(checked, table), **counts.get)
+    submitted = load_rows.where(F.col("target_table") == table.name)
+    return _admit(constraints.parse_rows(spread(submitted)), table, lake, run)
 
 
 def insert_if_absent(load_rows: DataFrame, target: StoredTable, lake: Lake, run: Run) -> LoadCounts:
     """Append each key's first valid row, with its `load_seq`, unless the key is stored already."""
-    stored = target.read()
-    admitted, rows_before = together(
-        target.spark, partial(admit_rows, load_rows, target.table, lake, run), stored.count
-    )
-    absent = merge.absent_rows(admitted.rows, stored, target.table.key)
-    inserted = target.append(absent.select(*target.table.columns, "load_seq"))
-    return LoadCounts(
-        table_name=target.table.name,
-        rows_before=rows_before,
-        submitted=admitted.submitted,
-        rejected=admitted.rejected,
-        skipped=admitted.submitted - admitted.rejected - inserted,
-        inserted=inserted,
-        rows_after=target.read().count(),
-    )
+    return _insert(admit_rows(load_rows, target.table, lake, run), target)
+
+
+def parse_submission(load_rows: DataFrame) -> DataFrame:
+    """A submission, read and parsed once for all the tables that `load_tables` fills from it."""
+    return materialize(constraints.parse_rows(spread(load_rows)))
 
 
 def load_tables(
-    load_rows: DataFrame, targets: Sequence[StoredTable], lake: Lake, run: Run
+    submission: DataFrame,
+    targets: Sequence[StoredTable],
+    lake: Lake,
+    run: Run,
+    rows_before: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Load a submission for several tables and return each table's `LoadCounts`.
+    """Load the result of `parse_submission` into several tables; return each one's `LoadCounts`.
 
-    Rows for a table that doesn't exist are quarantined and counted nowhere.
+    Rows for a table that doesn't exist are quarantined and counted nowhere. Tables whose
+    `rows_before` are known are not counted first.
     """
-    spark = load_rows.sparkSession
+
+    def load(target: StoredTable) -> LoadCounts:
+        admitted = _admit(submission, target.table, lake, run)
+        return _insert(admitted, target, (rows_before or {}).get(target.table.name))
+
+    spark = submission.sparkSession
     _, *loads = together(
         spark,
-        lambda: _quarantine(constraints.misdirected_rows(load_rows), lake, f"{run.id}-unknown"),
-        *(partial(insert_if_absent, load_rows, target, lake, run) for target in targets),
+        lambda: _quarantine(constraints.misdirected_rows(submission), lake, f"{run.id}-unknown"),
+        *(partial(load, target) for target in targets),
     )
-    return small_table(spark, [asdict(load) for load in loads], LOAD_COUNTS)
+    return small_table(spark, [asdict(counts) for counts in loads], LOAD_COUNTS)
 
 
 def upsert(
@@ -92,14 +91,38 @@ def upsert(
 ) -> DataFrame:
     """Keep each key's newest `version`, and return the table with what the merge did to each row.
 
-    The result is published as the table's next version, so an interrupted merge leaves the table
-    as it was.
+    Only the key ranges with a change are rewritten. They count once all are complete, so an
+    interrupted merge leaves the table as it was.
     """
-    stored, key = target.read(), target.table.key
-    incoming = admit_rows(load_rows, target.table, lake, run).rows
-    changes = materialize(merge.newer_rows(incoming, stored, key, version))
-    target.publish(merge.apply_changes(stored, changes, key))
-    return target.read("merge_action string")
+    key, incoming = target.table.key, admit_rows(load_rows, target.table, lake, run).rows
+    changes = materialize(merge.newer_rows(incoming, target.read(near=incoming), key, version))
+    target.rewrite(merge.apply_changes(target.read(near=changes), changes, key))
+    actions = changes.select(key, "merge_action")
+    return target.read().join(actions, key, "left").fillna({"merge_action": "kept"})
+
+
+def _admit(parsed: DataFrame, table: Table, lake: Lake, run: Run) -> Admitted:
+    counts = Observation()
+    totals = named(submitted="count(*)", rejected="count_if(size(violations) > 0)")
+    checked = materialize(constraints.check_rows(parsed, table).observe(counts, *totals))
+    _quarantine(constraints.rejected_rows(checked), lake, f"{run.id}-{table.name}")
+    return Admitted(constraints.valid_rows(checked, table), **counts.get)
+
+
+def _insert(admitted: Admitted, target: StoredTable, rows_before: int | None = None) -> LoadCounts:
+    if rows_before is None:
+        rows_before = target.read().count()
+    absent = merge.absent_rows(admitted.rows, target.read(near=admitted.rows), target.table.key)
+    inserted = target.append(absent.select(*target.table.columns, "load_seq"))
+    return LoadCounts(
+        table_name=target.table.name,
+        rows_before=rows_before,
+        submitted=admitted.submitted,
+        rejected=admitted.rejected,
+        skipped=admitted.submitted - admitted.rejected - inserted,
+        inserted=inserted,
+        rows_after=target.read().count(),
+    )
 
 
 def _quarantine(rejected: DataFrame, lake: Lake, batch: str) -> None:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.lake import STAMP_FORMAT, Lake, Run
+from lakewarden.functions.keys import PARQUET_SUFFIX
+from lakewarden.lake import STAMP_FORMAT, Lake, Run, below
 from lakewarden.operators.transforms import transform_table
 from lakewarden.session import LIGHT_WORK_BYTES, spread
 from lakewarden.sources import storage
@@ -38,15 +40,22 @@ def process_snapshot(
     """Mask and enrich a snapshot into ``{env}/{domain}/{table}/{stamp}/`` of the processed zone.
 
     The stamp is the snapshot's own: from its key, or else the time it was last modified. Processing
-    a snapshot again therefore replaces its earlier output instead of doubling it.
+    a snapshot again therefore replaces its earlier output, once the new one is complete. A source
+    not called ``{table}.parquet``, or whose stamp another has taken, gets ``{stamp}-{digest}``.
     """
     source = snapshot_location(source_bucket, source_key)
     raw = spread(read_snapshot(spark, source, table_name), LIGHT_WORK_BYTES)
     rows = transform_table(raw, table_name, run, lake.mask_salt, lake.mask_length)
     in_key = STAMP_IN_KEY.search(source_key)
     stamp = in_key[0] if in_key else storage.modified_at(spark, source).strftime(STAMP_FORMAT)
-    target = lake.processed_path(domain, table_name, stamp)
-    storage.set_aside(spark, target)
-    records = storage.write_parquet(rows, target)
+
+    digest = hashlib.sha256(storage.qualified(spark, source).encode()).hexdigest()[:16]
+    target, mark = lake.processed_path(domain, table_name, stamp), f"_SOURCE-{digest}"
+    is_taken = storage.exists(spark, target) and not storage.exists(spark, below(target, mark))
+    if is_taken or not source.endswith(f"/{table_name}{PARQUET_SUFFIX}"):
+        target = f"{target}-{digest}"
+    with storage.replacing(spark, target) as unfinished:
+        records = storage.write_parquet(rows, unfinished)
+        storage.touch(spark, below(unfinished, mark))
     log.info("Wrote %d rows to %s", records, target)
     return ProcessedSnapshot(target, records, spark.read.schema(rows.schema).parquet(target))

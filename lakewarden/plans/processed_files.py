@@ -1,47 +1,100 @@
-"""The part of the processed zone that is fed from many small raw files.
+"""The part of the processed zone that is fed from many raw files at a time.
 
 One output per input would copy the raw zone's small-file problem and take a job per file. Instead,
-the rows of a whole batch of files go into one dataset per table::
+the files of a batch whose column types agree share a layout, and are written as one dataset::
 
-    {processed}/files/{table}/batch={batch}/env={env}/
+    {processed}/files/{table}/layout={layout}/batch={batch}/
 
-Each row names its `source_key` and `source_row`. Columns that the table doesn't declare, and all
-columns of unknown tables, are kept in the map `extra_columns`. The manifest has a row per file and
-batch, with the file's own column names and types, from which `read_file` restores its shape. It is
-written last and decides what readers see: a file's rows count only in its newest batch.
+Each row names its `env`, `source_key` and `source_row`. Values keep the types they were stored in,
+and the columns that the table doesn't declare lie in the struct `extra_columns`. A file of an
+unknown table is copied byte for byte::
+
+    {processed}/files/other_tables/batch={batch}/layout={digest of the key}/
+
+The manifest has a row per file and batch, with its `location` and its own columns. It is written
+last and decides what readers see: a file's rows count only in its newest batch.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FractionalType, StructField, StructType
 
 from lakewarden.functions.columns import named
 from lakewarden.functions.keys import key_parts
 from lakewarden.lake import Lake, Run, below
 from lakewarden.operators.joins import lookup
 from lakewarden.operators.ranking import last_per_key
-from lakewarden.operators.transforms import float_amounts, transform_table
+from lakewarden.operators.transforms import can_transform, float_amounts, transform_table
 from lakewarden.operators.validation import missing_needed
-from lakewarden.schemas import TABLES
+from lakewarden.schemas import TABLES, Table
 from lakewarden.session import together
 from lakewarden.sources import storage
-from lakewarden.sources.objects import decode_objects, file_profiles, typed_rows
+from lakewarden.sources.objects import copy_objects, key_span, read_object_rows, select_objects
+from lakewarden.sources.parquet_bytes import ROWS_PER_PART
 from lakewarden.sources.sinks import batch_folder, read_batches, write_batch
 from lakewarden.sources.tables import small_table
 
 OTHER_TABLES = "other_tables"
 DATASETS = (*TABLES, OTHER_TABLES)
-DATASET_OF_ROW = f"if(table_name IN {tuple(TABLES)}, table_name, '{OTHER_TABLES}')"
+IS_COPY = f"table_name NOT IN {tuple(TABLES)}"
+# Files are not added to a layout beyond this many columns of their own types.
+MOST_OWN_TYPES = 100
+INCOMPLETE = "Only %s of %s rows could be kept: an amount is no number, or the file has changed"
 
 MANIFEST = (
     "run_id string, bucket_name string, object_key string, last_modified timestamp_ntz, "
     "domain string, table_name string, outcome string, error_message string, rows_written bigint, "
-    "output_columns array<string>, source_types map<string,string>, location string, "
+    "output_columns array<string>, layout string, declared_columns string, location string, "
     "processed_at string"
 )
+OUTPUTS = (
+    "dataset string, shape string, layout string, declared_columns string, folder string, "
+    "appended array<string>, refusal string"
+)
+
+
+@dataclass
+class _Layout:
+    """Groups of files (`shapes`) of one table, and the types they need beyond its declaration."""
+
+    table: Table
+    own_types: dict[str, DataType] = field(default_factory=dict)
+    shapes: list[Row] = field(default_factory=list)
+
+    def takes(self, table: Table, own_types: dict[str, DataType]) -> bool:
+        both = self.own_types | own_types
+        return (
+            table == self.table
+            and both == own_types | self.own_types
+            and len(both) == len(set(map(str.lower, both))) <= MOST_OWN_TYPES
+            and all(own_types.get(name) == self.own_types.get(name) for name in table.columns)
+        )
+
+    @property
+    def columns(self) -> StructType:
+        declared = StructType.fromDDL(self.table.ddl)
+        types = {each.name: each.dataType for each in declared}
+        types |= dict.fromkeys(float_amounts(self.table), DoubleType()) | self.own_types
+        columns = StructType([StructField(name, types.pop(name)) for name in declared.names])
+        extras = StructType([StructField(name, types[name]) for name in sorted(types)])
+        return columns.add("extra_columns", extras) if types else columns
+
+
+class _Written(NamedTuple):
+    """A row of `OUTPUTS` for each shape, and the `digest` of the key of each row in the zone."""
+
+    outputs: list[dict]
+    digests: DataFrame | None = None
 
 
 def file_run_id(batch: str, key: str = "object_key") -> Column:
@@ -49,56 +102,47 @@ def file_run_id(batch: str, key: str = "object_key") -> Column:
     return F.concat_ws("-", F.lit(batch), F.md5(key))
 
 
-def decode_for_transform(objects: DataFrame) -> DataFrame:
-    """Decode all columns of all files that have what their table's transform needs."""
-    return decode_objects(
-        objects,
-        wanted={name: table.columns for name, table in TABLES.items()},
-        must_have={name: table.needed for name, table in TABLES.items()},
-        keep_extra=True,
-    )
-
-
-def write_files(decoded: DataFrame, lake: Lake, run: Run, batch: str) -> DataFrame:
-    """Transform and write decoded files, which should be cached, and return their manifest rows.
+def write_files(
+    objects: DataFrame, profiles: DataFrame, lake: Lake, run: Run, batch: str
+) -> DataFrame:
+    """Transform and write the `objects` that have stored `profiles`; return their manifest rows.
 
     A file's `outcome` is 'transformed', 'copied' for an unknown table, or 'failed' if it cannot be
-    read or lacks a needed column. A failed file writes nothing and doesn't hold up the others.
+    read, lacks a needed column, or has not arrived in the zone with all its rows. Readers see no
+    row of a failed file, and it doesn't hold up the others.
     """
-    profiles = file_profiles(decoded).withColumn("dataset", F.expr(DATASET_OF_ROW))
-    present = profiles.agg(F.collect_set("dataset")).first()[0]
-    writes = (partial(_write_dataset, decoded, name, lake, run, batch) for name in present)
-    appended, location = F.expr("CAST(NULL AS array<string>)"), F.expr("string(NULL)")
-    for name, columns in zip(present, together(decoded.sparkSession, *writes)):
-        is_written = F.expr(f"dataset = '{name}' AND error_message IS NULL")
-        appended = F.when(is_written, F.lit(columns)).otherwise(appended)
-        location = F.when(is_written, batch_folder(_path(lake, name), batch)).otherwise(location)
-
-    lacking = "'Missing needed columns: ' || nullif(array_join(lacking, ', '), '')"
-    manifest = (
-        profiles.withColumn("lacking", missing_needed())
-        .withColumn("error_message", F.expr(f"coalesce(read_error, {lacking})"))
-        .select(
-            *named(
-                run_id=file_run_id(batch),
-                bucket_name="bucket_name",
-                object_key="object_key",
-                last_modified="last_modified",
-                domain=key_parts()["domain"],
-                table_name="table_name",
-                outcome=f"""CASE WHEN error_message IS NOT NULL THEN 'failed'
-                                 WHEN dataset = '{OTHER_TABLES}' THEN 'copied'
-                                 ELSE 'transformed' END""",
-                error_message="error_message",
-                rows_written="if(error_message IS NULL, row_count, 0)",
-                output_columns=F.concat("columns", appended),
-                source_types="map_from_arrays(columns, column_types)",
-                location=location,
-                processed_at=F.lit(run.iso_time),
-            )
-        )
+    spark = objects.sparkSession
+    lacking = F.nullif(F.array_join(missing_needed(), ", "), F.lit(""))
+    files = profiles.withColumns(
+        {
+            "dataset": F.expr(f"if({IS_COPY}, '{OTHER_TABLES}', table_name)"),
+            "shape": F.expr(f"if({IS_COPY}, '', undeclared_types)"),
+            "digest": F.md5("object_key"),
+            "fault": F.coalesce("read_error", F.concat(F.lit("Missing needed columns: "), lacking)),
+        }
     )
-    return write_batch(manifest, _path(lake, "manifest"), batch)
+    sound = files.where("fault IS NULL")
+    shapes = sorted(sound.groupBy("dataset", "shape").agg(*key_span()).collect())
+
+    def chosen(some: list[Row]) -> DataFrame:
+        is_chosen = F.col("shape").isin([each.shape for each in some])
+        keys = sound.where((F.col("dataset") == some[0].dataset) & is_chosen).select("object_key")
+        return select_objects(objects, keys, some)
+
+    layouts = _layouts(each for each in shapes if each.dataset in TABLES)
+    written = together(
+        spark,
+        *(partial(_write_layout, chosen(each.shapes), each, lake, run, batch) for each in layouts),
+        *(partial(_copy, chosen([each]), lake, batch) for each in shapes if not each.shape),
+    )
+    outputs = small_table(spark, [output for each in written for output in each.outputs], OUTPUTS)
+    digests = (each.digests for each in written if each.digests is not None)
+    in_zone = reduce(DataFrame.union, digests, small_table(spark, [], "digest string"))
+    manifest = _manifest(
+        files.join(outputs, ["dataset", "shape"], "left"), in_zone.groupBy("digest").count()
+    ).withColumns({"run_id": file_run_id(batch), "processed_at": F.lit(run.iso_time)})
+    columns = StructType.fromDDL(MANIFEST).names
+    return write_batch(manifest.select(columns), _path(lake, "manifest"), batch)
 
 
 def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -106,16 +150,31 @@ def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def read_rows(spark: SparkSession, lake: Lake, *datasets: str) -> DataFrame:
-    """The current rows of `datasets` (by default, of all), with the columns of any of them."""
-    parts = [_read_dataset(spark, lake, name) for name in datasets or DATASETS]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    """The current rows of `datasets` (by default, of all), with the declared and derived columns.
+
+    A column that the files hold in several types is a double if all are amounts, and else text.
+    """
+    tables = [name for name in datasets or DATASETS if name in TABLES]
     written = read_manifest(spark, lake).where("outcome <> 'failed'")
+    known = written.where(F.col("table_name").isin(tables))
+    layouts = known.groupBy("table_name", "declared_columns").agg(F.collect_set("layout")).collect()
+    present = {each.table_name for each in layouts}
+    layouts += [(name, TABLES[name].ddl, []) for name in tables if name not in present]
+    parts = [_read_layouts(spark, lake, *each) for each in sorted(layouts)]
+    if OTHER_TABLES in (datasets or DATASETS):
+        copies = written.where(IS_COPY).select("batch", "layout", "object_key")
+        parts.append(
+            lookup(_read_copies(spark, lake), copies, ["batch", "layout"], ["source_row"], "inner")
+            .withColumn("env", key_parts()["env"])
+            .withColumnRenamed("object_key", "source_key")
+        )
     current = last_per_key(
-        written.selectExpr("object_key AS source_key", "batch", "processed_at"),
+        written.selectExpr("object_key AS source_key", "batch", "layout", "processed_at"),
         ["source_key"],
         ["processed_at", "batch"],
     )
-    return lookup(rows, current, ["source_key", "batch"], ["source_row"], "left_semi").drop("batch")
+    place = ["source_key", "batch", "layout"]
+    return lookup(_united(parts), current, place, ["source_row"], "left_semi").drop(*place[1:])
 
 
 def read_file(spark: SparkSession, lake: Lake, source_key: str) -> DataFrame:
@@ -124,55 +183,131 @@ def read_file(spark: SparkSession, lake: Lake, source_key: str) -> DataFrame:
     entry = written.where(F.col("object_key") == source_key).orderBy(F.desc("processed_at")).first()
     if entry is None:
         raise KeyError(f"{source_key} is not in the processed zone")
-    name = entry.table_name if entry.table_name in TABLES else OTHER_TABLES
-    rows = _read_dataset(spark, lake, name).where(
-        (F.col("batch") == entry.batch) & (F.col("source_key") == source_key)
-    )
-    declared = TABLES[name].columns if name in TABLES else ()
-    own_count = len(entry.source_types)
-    own = [
-        column if column in declared else _restored(column, entry.source_types[column])
-        for column in entry.output_columns[:own_count]
+    rows = storage.read_any_parquet(spark, entry.location)
+    if entry.outcome == "copied":
+        return rows
+    top_level = set(rows.columns) - {"source_key", "source_row", "extra_columns", "env"}
+    columns = [
+        name if name in top_level else F.col("extra_columns")[name].alias(name)
+        for name in entry.output_columns
     ]
-    return rows.select(*own, *entry.output_columns[own_count:])
-
-
-def _restored(name: str, kind: str) -> Column:
-    text = F.col("extra_columns")[name]
-    if kind.startswith(("array", "struct")):
-        return F.from_json(text, kind).alias(name)
-    if kind == "binary":
-        return F.unhex(text).alias(name)
-    # A map stays the JSON text of its pairs.
-    return (text if kind.startswith("map") else text.try_cast(kind)).alias(name)
-
-
-def _path(lake: Lake, dataset: str) -> str:
-    return below(lake.processed, "files", dataset)
-
-
-def _write_dataset(decoded: DataFrame, name: str, lake: Lake, run: Run, batch: str) -> list[str]:
-    """Write one dataset's share of the rows, and return the columns its transform appended."""
-    if name in TABLES:
-        raw = typed_rows(decoded, TABLES[name], as_double=float_amounts(TABLES[name]))
-    else:
-        others = decoded.where(f"row_pos IS NOT NULL AND {DATASET_OF_ROW} = '{name}'")
-        raw = others.select("object_key", "row_pos", "extra_columns")
-    processed = transform_table(raw, name, run, lake.mask_salt, lake.mask_length)
-    rows = (
-        processed.withColumn("env", key_parts()["env"])
-        .withColumnsRenamed({"object_key": "source_key", "row_pos": "source_row"})
-        .drop("last_modified")
+    return rows.where(F.col("source_key") == source_key).select(columns)
+
+
+def _path(lake: Lake, dataset: str, *parts: str) -> str:
+    return below(lake.processed, "files", dataset, *parts)
+
+
+def _layouts(shapes: Iterable[Row]) -> list[_Layout]:
+    """Few layouts that hold all `shapes`. Only files whose types conflict are written apart."""
+    layouts: list[_Layout] = []
+    for shape in shapes:
+        table, own_types = TABLES[shape.dataset], {}
+        for name, spelled in json.loads(shape.shape).items():
+            kind = StructField.fromJson({"name": name, "type": spelled}).dataType
+            if not (name in float_amounts(table) and isinstance(kind, FractionalType)):
+                own_types[name] = kind
+        layout = next((each for each in layouts if each.takes(table, own_types)), None)
+        if layout is None:
+            layouts.append(layout := _Layout(table))
+        layout.own_types |= own_types
+        layout.shapes.append(shape)
+    return layouts
+
+
+def _write_layout(
+    objects: DataFrame, layout: _Layout, lake: Lake, run: Run, batch: str
+) -> _Written:
+    table, columns = layout.table, layout.columns
+
+    def outputs(**details: object) -> list[dict]:
+        return [{"dataset": table.name, "shape": each.shape} | details for each in layout.shapes]
+
+    if len(set(map(str.lower, layout.own_types))) < len(layout.own_types):
+        return _Written(outputs(refusal="Two columns differ only in the case of their names"))
+    if not can_transform(columns, table):
+        return _Written(outputs(refusal="A column has a type that the transform cannot read"))
+    raw = read_object_rows(objects, columns)
+    for amount in set(float_amounts(table)) & set(layout.own_types):
+        raw = raw.where(f"{amount} IS NULL OR try_cast({amount} AS double) IS NOT NULL")
+    processed = transform_table(raw, table.name, run, lake.mask_salt, lake.mask_length)
+    rows = processed.withColumn("env", key_parts()["env"]).withColumnsRenamed(
+        {"object_key": "source_key", "row_pos": "source_row"}
+    )
+    name = hashlib.sha256(columns.json().encode()).hexdigest()[:16]
+    path = _path(lake, table.name, f"layout={name}")
+    declared = (f"{each} {columns[each].dataType.simpleString()}" for each in table.columns)
+    return _Written(
+        outputs(
+            layout=name,
+            declared_columns=", ".join(declared),
+            folder=batch_folder(path, batch),
+            appended=processed.columns[len(raw.columns) :],
+        ),
+        write_batch(rows, path, batch).select(F.md5("source_key")),
+    )
+
+
+def _copy(objects: DataFrame, lake: Lake, batch: str) -> _Written:
+    spark, folder = objects.sparkSession, batch_folder(_path(lake, OTHER_TABLES), batch)
+    storage.set_aside(spark, folder)
+    copy_objects(objects, folder, F.concat(F.lit("layout="), F.md5("object_key")))
+    output = {"dataset": OTHER_TABLES, "shape": "", "folder": folder, "appended": []}
+    return _Written([output], read_batches(spark, folder, "layout string").select("layout"))
+
+
+def _manifest(files: DataFrame, rows_in_zone: DataFrame) -> DataFrame:
+    incomplete = f"if(count = row_count, NULL, format_string('{INCOMPLETE}', count, row_count))"
+    unless_failed = {
+        "outcome": f"if({IS_COPY}, 'copied', 'transformed')",
+        "rows_written": "row_count",
+        "output_columns": "array_union(columns, appended)",
+        "layout": f"if({IS_COPY}, digest, layout)",
+        "location": f"if({IS_COPY}, folder || '/layout=' || digest, folder)",
+    }
+    is_sound = F.isnull("error_message")
+    return (
+        files.join(rows_in_zone, "digest", "left")
+        .fillna({"count": 0})
+        .withColumn("error_message", F.expr(f"coalesce(fault, refusal, {incomplete})"))
+        .withColumns({name: F.when(is_sound, F.expr(sql)) for name, sql in unless_failed.items()})
+        .fillna({"outcome": "failed", "rows_written": 0})
+        .withColumn("domain", key_parts()["domain"])
     )
-    write_batch(rows, _path(lake, name), batch, partition_by=["env"])
-    return processed.columns[len(raw.columns) :]
 
 
-def _read_dataset(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    declared = [TABLES[name].ddl] if name in TABLES else []
-    fields = ["source_key string, source_row bigint", *declared, "extra_columns map<string,string>"]
-    shape = transform_table(small_table(spark, [], ", ".join(fields)), name, Run())
-    shape = shape.selectExpr("*", "'' AS batch", "'' AS env")
-    if not storage.exists(spark, _path(lake, name)):
+def _read_layouts(
+    spark: SparkSession, lake: Lake, table_name: str, declared_columns: str, layouts: list[str]
+) -> DataFrame:
+    raw = small_table(spark, [], f"source_key string, source_row bigint, {declared_columns}")
+    shape = transform_table(raw, table_name, Run())
+    shape = shape.selectExpr("*", "'' AS env", "'' AS layout", "'' AS batch")
+    if not layouts:
         return shape
-    return spark.read.schema(shape.schema).parquet(_path(lake, name))
+    reader = spark.read.schema(shape.schema).option("basePath", _path(lake, table_name))
+    return reader.parquet(*(_path(lake, table_name, f"layout={name}") for name in layouts))
+
+
+def _read_copies(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The `batch`, `layout` and `source_row` of each row of each copy."""
+    rows = read_batches(spark, _path(lake, OTHER_TABLES), "layout string")
+    if not storage.exists(spark, _path(lake, OTHER_TABLES)):
+        return rows.selectExpr("*", "0L AS source_row")
+    part = "bigint(regexp_extract(_metadata.file_name, '[0-9]+', 0))"
+    return rows.selectExpr("*", f"{part} * {ROWS_PER_PART} + _metadata.row_index AS source_row")
+
+
+def _united(parts: list[DataFrame]) -> DataFrame:
+    types = defaultdict(set)
+    for each in (each for part in parts for each in part.schema):
+        types[each.name].add(each.dataType)
+
+    def widened(name: str) -> Column:
+        are_amounts = all(isinstance(kind, FractionalType) for kind in types[name])
+        return F.col(name).cast("double" if are_amounts else "string")
+
+    alike = (
+        part.withColumns({name: widened(name) for name in part.columns if len(types[name]) > 1})
+        for part in parts
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), alike)

@@ -23,16 +23,20 @@ from lakewarden.sources.notifications import announced_objects
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.snapshots import snapshot_key
-from lakewarden.sources.storage import qualified, scratch_lake
+from lakewarden.sources.storage import materialize, qualified, scratch_lake
 from lakewarden.sources.tables import read_source_tables, read_table
 
 
 def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the submitted rows into copies of the four source tables; the counts per table."""
     lake = scratch_lake(spark)
-    copies = (partial(_stored_copy, spark, data_dir, lake, table) for table in TABLES.values())
-    targets = together(spark, *copies)
-    return load.load_tables(read_table(spark, data_dir, "load_rows"), targets, lake, Run())
+    targets = [_stored(spark, lake, table) for table in TABLES.values()]
+    submission, *copied = together(
+        spark,
+        lambda: load.parse_submission(read_table(spark, data_dir, "load_rows")),
+        *(partial(each.publish, read_table(spark, data_dir, each.table.name)) for each in targets),
+    )
+    return load.load_tables(submission, targets, lake, Run(), dict(zip(TABLES, copied)))
 
 
 def insert_policies_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +242,12 @@ def compact_policy_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate.compact(objects, POLICIES, lake, Run(), target)
 
 
+def _stored(spark: SparkSession, lake: Lake, table: Table) -> StoredTable:
+    return StoredTable(spark, below(lake.raw, "tables", table.name), table)
+
+
 def _stored_copy(spark: SparkSession, data_dir: str, lake: Lake, table: Table) -> StoredTable:
-    copy = StoredTable(spark, below(lake.raw, "tables", table.name), table)
+    copy = _stored(spark, lake, table)
     copy.publish(read_table(spark, data_dir, table.name))
     return copy
 
@@ -252,5 +260,7 @@ def _process(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def _read_feed(spark: SparkSession, data_dir: str, feed: Feed, lake: Lake) -> DataFrame:
     documents = spread(read_table(spark, data_dir, feed.name))
-    ingest.quarantine_unreadable(feeds.parse_documents(documents), feed, lake, Run().id)
-    return feeds.read_records(documents, feed).drop("received_at")
+    typed = feeds.with_typed_fields(feeds.parse_documents(documents), feed)
+    parsed = materialize(typed.drop("record_text", "record"))
+    ingest.quarantine_unreadable(parsed.drop(*feed.fields), feed, lake, Run().id)
+    return parsed.where("record_pos IS NOT NULL").select("file_id", "record_pos", *feed.fields)

@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a name keeps the last value instead of being quarantined.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Lets Spark open snapshots with nanosecond timestamps, as pandas writes them.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording a Python call site per column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,6 +26,7 @@ LIGHT_WORK_BYTES = 512 * 2**10
 SPLIT_BYTES = 128 * 2**20
 
 MOST_SKETCHES = 10_000
+MOST_ACTIONS_AT_ONCE = 16
 
 # Frees a write's shuffle files as soon as it has committed, not at some later garbage collection.
 FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -107,6 +104,6 @@ def shared(spark: SparkSession, value: Any) -> Broadcast:
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

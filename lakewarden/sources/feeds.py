@@ -6,17 +6,33 @@ records at all, since its sender will have to send it again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from lakewarden.functions.json_values import json_field, once, parse_whole_json
-from lakewarden.functions.times import from_epoch_millis
+from lakewarden.functions.json_values import MEMBERS, json_field, split_arrays
 from lakewarden.schemas import ADVERSE_EVENTS, CLAIMS, Table
+from lakewarden.sources.folders import read_files
 
-RECORD = "map<string,variant>"
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PARSED = {
+    "json_text": pa.binary(),
+    "record_pos": pa.int32(),
+    "record_text": pa.string(),
+    "record": MEMBERS,
+}
+CHARS_PER_BATCH = 2**22
+# Spark's text writer insists on ".txt". With these options its CSV writer leaves lines as they are.
+JSON_LINES = {"extension": "json", "quote": "", "sep": "\x01", "escapeQuotes": "false"}
 
 
 @dataclass(frozen=True)
@@ -70,39 +86,41 @@ FEEDS = {feed.table.name: feed for feed in (CLAIM_FEED, EVENT_FEED)}
 
 
 def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-empty file below `path` as one document; `file_id` is a hash of `file_path`."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        from_epoch_millis("unix_millis(_metadata.file_modification_time)").alias("received_at"),
-        F.col("value").alias("json_text"),
-        "_metadata.file_path",
+    """Every file below `path`, whatever its name, as a document; `file_id` hashes `file_path`.
+
+    A file that is empty or cannot be opened is a document without text, and so unreadable.
+    """
+    return read_files(spark, path).selectExpr(
+        "xxhash64(file_path) AS file_id",
+        "last_modified AS received_at",
+        "coalesce(string(content), '') AS json_text",
+        "file_path",
     )
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """One row per `record` and per unreadable document; only the latter keep their `json_text`.
 
-    A record is a map from field names to variants, so an absent field stays apart from a null.
+    A record is a map from field names to JSON texts, so an absent field stays apart from a null.
+    `record_text` is the whole record as it was sent, on one line.
     """
-    # An element that is no object becomes null.
-    elements = parse_whole_json("json_text", f"array<{RECORD}>")
+    others = documents.drop("json_text")
+    schema = StructType([*others.schema, *from_arrow_schema(pa.schema(PARSED))])
     return (
-        documents.withColumn("elements", once(elements))
-        .withColumn("records", F.expr("if(forall(elements, e -> e IS NOT NULL), elements, NULL)"))
-        .withColumn("json_text", F.expr("if(records IS NULL, json_text, NULL)"))
-        .select(*documents.columns, F.posexplode_outer("records").alias("record_pos", "record"))
+        documents.select(*others.columns, F.col("json_text").cast("binary"))
+        .mapInArrow(_split_documents, schema)
+        .withColumn("json_text", F.col("json_text").cast("string"))
     )
 
 
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
-    return parsed.where("json_text IS NOT NULL").drop("record_pos", "record")
+    return parsed.where("record_pos IS NULL").drop("record_pos", "record_text", "record")
 
 
 def readable_records(parsed: DataFrame) -> DataFrame:
-    """Each `record` with the `file_id`, `received_at` and `record_pos` it came from."""
-    records = parsed.where("record IS NOT NULL")
-    return records.select("file_id", "received_at", "record_pos", "record")
+    """Each `record` and `record_text` with the `file_id`, `received_at` and `record_pos` it has."""
+    records = parsed.where("record_pos IS NOT NULL")
+    return records.select("file_id", "received_at", "record_pos", "record_text", "record")
 
 
 def with_typed_fields(records: DataFrame, feed: Feed) -> DataFrame:
@@ -114,22 +132,59 @@ def with_typed_fields(records: DataFrame, feed: Feed) -> DataFrame:
 
 def read_records(documents: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of all readable documents, repeats included."""
-    return with_typed_fields(readable_records(parse_documents(documents)), feed).drop("record")
+    records = readable_records(parse_documents(documents))
+    return with_typed_fields(records, feed).drop("record_text", "record")
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write each whole `record` as a line of JSON, with unknown fields and explicit nulls."""
-    records.select(F.to_json("record")).write.text(path)
+    """Write each record as a line of JSON: as it was sent if that is known, or from its fields."""
+    line = F.col("record_text") if "record_text" in records.columns else _as_json(F.col("record"))
+    records.select(line).write.options(**JSON_LINES).csv(path)
 
 
 def read_landed_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The typed records of all JSON Lines files that were landed below `path`."""
     lines = spark.read.text(path, recursiveFileLookup=True)
-    records = lines.select(F.parse_json("value").cast(RECORD).alias("record"))
-    return with_typed_fields(records, feed).drop("record")
+    parsed = parse_documents(lines.selectExpr("'[' || value || ']' AS json_text"))
+    record = "coalesce(record, raise_error('A landed line is no JSON object')) AS record"
+    return with_typed_fields(parsed.selectExpr(record), feed).drop("record")
 
 
 def store_as_json(rows: DataFrame, path: str) -> DataFrame:
     """Write typed rows as a new JSON Lines table, nulls spelled out, and return that table."""
     rows.write.json(path, ignoreNullFields=False)
-    return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
+    reader = rows.sparkSession.read.option("maxStringLen", 2**31 - 1)
+    return reader.json(path, schema=rows.schema, mode="FAILFAST")
+
+
+def _as_json(record: Column) -> Column:
+    def member(entry: Column) -> Column:
+        quoted_name = F.btrim(F.to_json(F.array(entry["key"])), F.lit("[]"))
+        return F.concat(quoted_name, F.lit(":"), entry["value"])
+
+    members = F.array_join(F.transform(F.map_entries(record), member), ",")
+    return F.concat(F.lit("{"), members, F.lit("}"))
+
+
+def _split_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each `json_text` into rows of `PARSED`, after the document's other columns."""
+
+    def as_batch(documents: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        origins, *columns = zip(*rows)
+        others = documents.drop_columns(["json_text"])
+        arrays = {name: others[name].take(pa.array(origins)) for name in others.column_names}
+        parsed = {name: pa.array(values, PARSED[name]) for name, values in zip(PARSED, columns)}
+        return pa.record_batch(arrays | parsed)
+
+    for documents in batches:
+        rows, size = [], 0
+        for number, records in enumerate(split_arrays(documents["json_text"])):
+            if records is None:
+                rows.append((number, documents["json_text"][number].as_py(), None, None, None))
+            for position, (text, members) in enumerate(records or ()):
+                rows.append((number, None, position, text, members))
+                if (size := size + len(text)) >= CHARS_PER_BATCH:
+                    yield as_batch(documents, rows)
+                    rows, size = [], 0
+        if rows:
+            yield as_batch(documents, rows)

@@ -3,14 +3,17 @@
 Spark's file sources hold the whole listing in one process and hide empty files and names starting
 with '_'. Here tasks do the listing, through Arrow's file systems and their own credentials, and a
 file is read only by the task that decodes it.
+
+A folder called ``*.parquet`` that a Spark job has committed is one object, a snapshot in parts.
 """
 
 from __future__ import annotations
 
+import errno
 import re
 import sys
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -18,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.keys import PARQUET_SUFFIX
 from lakewarden.functions.times import from_epoch_millis
 from lakewarden.session import shuffle_partitions
 from lakewarden.sources import storage
@@ -26,26 +30,41 @@ from lakewarden.sources.tables import small_table
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Only objects have a size: files and snapshots, but no other folders.
 ENTRIES = "object_key string, is_folder boolean, size_bytes bigint, modified_ms bigint"
+PARTS = pa.list_(pa.struct({"part_key": pa.string(), "bytes": pa.int64()}))
+PIECE_BYTES = 64 * 2**20
 # Folders are shared out anew down to {env}/{domain}/{table}/{year}/{month}/{day}.
 SHARED_LEVELS = 5
 # Keys with an empty, '.' or '..' piece or a NUL character.
 NO_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
-
-
-def list_objects(spark: SparkSession, root: str, env: str, bucket: str | None = None) -> DataFrame:
-    """Every committed file of `env`. `bucket` is the zone's name, by default its URI."""
+# Errors that are the file's own. Any other may pass, so it fails the task, which is then retried.
+LASTING_ERRORS = {
+    errno.ENOENT,
+    errno.EACCES,
+    errno.ENOTDIR,
+    errno.EISDIR,
+    errno.ENAMETOOLONG,
+    errno.ELOOP,
+}
+
+
+def list_objects(
+    spark: SparkSession, root: str, env: str, bucket: str | None = None, snapshots: bool = True
+) -> DataFrame:
+    """Every committed object of `env`; without `snapshots`, every single file.
+
+    `bucket` is the zone's name, by default its URI.
+    """
     root = storage.qualified(spark, root)
     entries = small_table(spark, [{"object_key": env, "is_folder": True}], ENTRIES)
-    for level in range(SHARED_LEVELS + 1):
-        entries = _in_tasks(entries, partial(_open_folders, recursive=level == SHARED_LEVELS), root)
-    return _as_objects(entries, root, bucket or root)
+    return _as_objects(_listed(entries, root, SHARED_LEVELS, snapshots), root, bucket or root)
 
 
 def find_objects(root: str, bucket: str | None, wanted: DataFrame) -> DataFrame:
-    """The files that `wanted` names, each looked up by its key: the zone is not listed.
+    """The objects that `wanted` names, each looked up by its key: the zone is not listed.
 
-    A key of another bucket, or one that is no plain path within the zone, names no file.
+    A key of another bucket, or one that is no plain path within the zone, names no object.
     """
     root = storage.qualified(wanted.sparkSession, root)
     if "bucket_name" in wanted.columns:
@@ -54,8 +73,82 @@ def find_objects(root: str, bucket: str | None, wanted: DataFrame) -> DataFrame:
     return _as_objects(_in_tasks(keys.distinct(), _look_up, root), root, bucket or root)
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """(`file_path`, `last_modified`, `content`) of the file at `path`, or of every file below it.
+
+    The content of a file that has vanished or may not be read is null.
+    """
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(path)
+    root, name = storage.qualified(spark, path).rsplit("/", 1)
+    start = _in_tasks(small_table(spark, [{"object_key": name}], ENTRIES), _look_up, root)
+    files = _as_objects(_listed(start, root, shared_levels=1, snapshots=False), root, root)
+    return (
+        _shared_out(files.select("object_key", "last_modified"))
+        .mapInArrow(
+            partial(_with_contents, root=arrow_uri(root)),
+            "object_key string, last_modified timestamp_ntz, content binary",
+        )
+        .withColumn("file_path", F.concat(F.lit(f"{root}/"), "object_key"))
+        .select("file_path", "last_modified", "content")
+    )
+
+
+def in_pieces(objects: DataFrame) -> DataFrame:
+    """A row for each piece of each object, so that a large one is decoded by many tasks.
+
+    It stands for share number `piece`, out of `pieces`, of the row groups of the file at
+    `part_key`, which is number `part` of its object.
+    """
+
+    @F.arrow_udf("array<struct<part_key: string, bytes: bigint>>")
+    def parts(zones: pa.Array, keys: pa.Array, file_sizes: pa.Array) -> pa.Array:
+        connect, rows = cache(FileSystem.from_uri), []
+        for zone, key, size in zip(zones.to_pylist(), keys.to_pylist(), file_sizes.to_pylist()):
+            store, base = connect(zone)
+            files = size is None and _unless_lasting(_data_files, store, f"{base}/{key}")
+            found = [(f"{key}/{file.base_name}", file.size) for file in files or ()]
+            rows.append(found or [(key, size)])
+        return pa.array(rows, PARTS)
+
+    file_size = F.when(~F.col("has_parts"), F.col("size_bytes"))
+    each_part = F.posexplode(parts("zone_uri", "object_key", file_size)).alias("part", "file")
+    return (
+        objects.select("*", each_part)
+        .withColumn("pieces", F.expr(f"int(greatest(ceil(file.bytes / {PIECE_BYTES}), 1))"))
+        .selectExpr("* EXCEPT (file)", "file.part_key", "explode(sequence(0, pieces - 1)) AS piece")
+        .repartition(shuffle_partitions(objects.sparkSession), "part_key", "piece")
+    )
+
+
+def arrow_uri(root: str) -> str:
+    """A Hadoop URI the way Arrow spells it."""
+    return re.sub("^s3[an]:", "s3:", root.removeprefix("file:")) or "/"
+
+
+def is_lasting(error: OSError) -> bool:
+    """Whether trying again would not help."""
+    return error.errno in LASTING_ERRORS or "is a directory" in str(error)
+
+
+def _unless_lasting(action: Callable, *arguments):
+    try:
+        return action(*arguments)
+    except OSError as error:
+        if not is_lasting(error):
+            raise
+        return None
+
+
+def _listed(entries: DataFrame, root: str, shared_levels: int, snapshots: bool) -> DataFrame:
+    for level in range(shared_levels + 1):
+        work = partial(_open_folders, recursive=level == shared_levels, snapshots=snapshots)
+        entries = _in_tasks(entries, work, root)
+    return entries
+
+
 def _in_tasks(entries: DataFrame, work: Callable, root: str) -> DataFrame:
-    return _shared_out(entries).mapInArrow(partial(work, root=_arrow_uri(root)), ENTRIES)
+    return _shared_out(entries).mapInArrow(partial(work, root=arrow_uri(root)), ENTRIES)
 
 
 def _shared_out(entries: DataFrame) -> DataFrame:
@@ -64,40 +157,73 @@ def _shared_out(entries: DataFrame) -> DataFrame:
 
 
 def _as_objects(entries: DataFrame, root: str, bucket: str) -> DataFrame:
+    """The objects among `entries`, stored, so that every later step sees the same ones."""
     # What a running Spark job has not committed yet would be processed twice.
-    files = entries.where("NOT is_folder AND NOT contains(object_key, '/_temporary/')")
-    return _shared_out(files).select(
+    found = entries.where("size_bytes IS NOT NULL AND NOT contains(object_key, '/_temporary/')")
+    return storage.materialize(found).select(
         "object_key",
         F.lit(bucket).alias("bucket_name"),
         from_epoch_millis("modified_ms").alias("last_modified"),
         "size_bytes",
-        F.lit(_arrow_uri(root)).alias("zone_uri"),
+        F.col("is_folder").alias("has_parts"),
+        F.lit(arrow_uri(root)).alias("zone_uri"),
     )
 
 
-def _arrow_uri(root: str) -> str:
-    """A Hadoop URI the way Arrow spells it."""
-    return re.sub("^s3[an]:", "s3:", root.removeprefix("file:"))
-
-
 def _open_folders(
-    batches: Iterator[pa.RecordBatch], root: str, recursive: bool
+    batches: Iterator[pa.RecordBatch], root: str, recursive: bool, snapshots: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by what it holds."""
+    """Pass objects on, and replace each other folder by what it holds."""
     store, base = FileSystem.from_uri(root)
     for entries in batches:
-        is_folder = entries["is_folder"].to_numpy(zero_copy_only=False)
-        yield entries.filter(~is_folder)
-        for key in entries["object_key"].filter(is_folder).to_pylist():
+        yield entries.filter(entries["size_bytes"].is_valid())
+        for key in entries["object_key"].filter(entries["size_bytes"].is_null()).to_pylist():
             folder = FileSelector(f"{base}/{key}", allow_not_found=True, recursive=recursive)
-            yield _entries(store.get_file_info(folder), base)
+            infos = store.get_file_info(folder)
+            if snapshots:
+                infos = [_as_snapshot(store, info) for info in infos]
+                whole = {info.path for info in infos if not info.is_file and info.size is not None}
+                infos = [info for info in infos if info.path.rpartition("/")[0] not in whole]
+            yield _entries(infos, base)
 
 
 def _look_up(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     store, base = FileSystem.from_uri(root)
+
+    def look_up(key: str) -> FileInfo:
+        return _as_snapshot(store, store.get_file_info(f"{base}/{key}"))
+
     for wanted in batches:
-        paths = [f"{base}/{key}" for key in wanted["object_key"].to_pylist()]
-        yield _entries(store.get_file_info(paths), base)
+        infos = (_unless_lasting(look_up, key) for key in wanted["object_key"].to_pylist())
+        yield _entries([info for info in infos if info is not None], base)
+
+
+def _with_contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    store, base = FileSystem.from_uri(root)
+
+    def read(key: str) -> bytes:
+        with store.open_input_file(f"{base}/{key}") as file:
+            return file.read()
+
+    for files in batches:
+        for number, key in enumerate(files["object_key"].to_pylist()):
+            content = pa.array([_unless_lasting(read, key)], pa.binary())
+            yield files.slice(number, 1).append_column("content", content)
+
+
+def _as_snapshot(store: FileSystem, info: FileInfo) -> FileInfo:
+    """A committed snapshot folder with the size of its parts and the time of its commit."""
+    if info.type == FileType.Directory and info.path.endswith(PARQUET_SUFFIX):
+        if (commit := store.get_file_info(f"{info.path}/_SUCCESS")).is_file:
+            size = sum(part.size for part in _data_files(store, info.path))
+            return FileInfo(info.path, info.type, mtime_ns=commit.mtime_ns, size=size or None)
+    return info
+
+
+def _data_files(store: FileSystem, folder: str) -> list[FileInfo]:
+    infos = store.get_file_info(FileSelector(folder))
+    visible = (info for info in infos if info.is_file and info.base_name[0] not in "._")
+    return sorted(visible, key=lambda info: info.path)
 
 
 def _entries(infos: list[FileInfo], base: str) -> pa.RecordBatch:

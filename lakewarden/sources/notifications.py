@@ -4,13 +4,33 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.json_values import parse_whole_json
+from lakewarden.functions.json_values import from_strict_json, once
+from lakewarden.functions.times import from_epoch_millis
+from lakewarden.sources.folders import read_files
 
-# The part of a payload's `Records` list that names the objects.
-RECORDS = "array<struct<s3:struct<bucket:struct<name:string>,object:struct<key:string>>>>"
+# The part of an element of a payload's `Records` list that names the object.
+RECORD = "struct<s3:struct<bucket:struct<name:string>,object:struct<key:string>>>"
+
+
+def read_event_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file below `path` as a notification, whose id is a hash of its path and payload."""
+    files = read_files(spark, path)
+    return _as_notifications(files.selectExpr("file_path", "last_modified", "string(content)"))
+
+
+def stream_event_files(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like `read_event_files`, as they appear. Names that start with '.' or '_' are skipped."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    modified = from_epoch_millis("unix_millis(_metadata.file_modification_time)")
+    return _as_notifications(files.select("_metadata.file_path", modified, "value"))
 
 
 def payload_for(bucket: str, key: str) -> str:
@@ -19,8 +39,15 @@ def payload_for(bucket: str, key: str) -> str:
 
 
 def payload_records() -> Column:
-    """The payload's list of records; null if it has none or is not complete JSON."""
-    return parse_whole_json("payload", RECORDS, path=".Records")
+    """The JSON texts of the payload's records; null if it has none or is not complete JSON.
+
+    Spark's parser stops at the end of the first value and ignores what follows. The payload is
+    therefore parsed as ``[payload, seal]``: the seal comes second only if nothing trails it.
+    """
+    seal = "string(xxhash64(payload))"
+    parts = from_strict_json(f"'[' || payload || ',' || {seal} || ']'", "array<string>")
+    fields = from_strict_json("payload", "struct<Records:array<string>>")
+    return F.expr(f"if(get({parts}, 1) = {seal}, {fields}.Records, NULL)")
 
 
 def announced_objects(notifications: DataFrame) -> DataFrame:
@@ -28,12 +55,21 @@ def announced_objects(notifications: DataFrame) -> DataFrame:
 
     Keys are left exactly as sent, and a redelivered notification gives its rows again.
     """
-    return notifications.select(
-        "notification_id", "sent_at", F.posexplode(payload_records()).alias("record_pos", "record")
-    ).selectExpr(
-        "notification_id",
-        "sent_at",
-        "record_pos",
-        "record.s3.bucket.name AS bucket_name",
-        "record.s3.object.key AS object_key",
+    records = F.posexplode(payload_records()).alias("record_pos", "record")
+    return (
+        notifications.select("notification_id", "sent_at", records)
+        .withColumn("record", once(F.expr(from_strict_json("record", RECORD))))
+        .selectExpr(
+            "notification_id",
+            "sent_at",
+            "record_pos",
+            "record.s3.bucket.name AS bucket_name",
+            "record.s3.object.key AS object_key",
+        )
+    )
+
+
+def _as_notifications(files: DataFrame) -> DataFrame:
+    return files.toDF("file_path", "sent_at", "payload").selectExpr(
+        "xxhash64(file_path, payload) AS notification_id", "sent_at", "payload"
     )

@@ -3,37 +3,44 @@
 An object has a `bucket_name`, an `object_key`, a `last_modified` time, and either its content in
 `file_bytes` or the `zone_uri` to read it from (see `lakewarden.sources.folders`).
 
-This is the way to handle millions of small files whose schemas drift and some of which are broken:
-one Spark job decodes them all, and a bad file becomes a row with a `read_error`. A large snapshot
-is better read by Spark itself; see `lakewarden.sources.snapshots`.
+This is the way to handle millions of files whose schemas drift and some of which are broken: one
+Spark job decodes them all, and a bad file becomes a row with a `read_error`. A large object of a
+zone is shared among tasks by its parts and row groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakewarden.functions.columns import named
 from lakewarden.functions.keys import key_parts
-from lakewarden.schemas import Table
+from lakewarden.schemas import TABLES, Table
 from lakewarden.session import spread
-from lakewarden.sources import parquet_bytes
+from lakewarden.sources import folders, parquet_bytes, storage
 from lakewarden.sources.tables import read_table
 
 ORIGIN = "bucket_name string, object_key string, last_modified timestamp_ntz, table_name string"
+# `undeclared_types` is JSON: Spark's type for each column that its table does not declare so.
 PROFILE = (
     "size_bytes bigint, row_count bigint, columns array<string>, column_types array<string>, "
-    "read_error string"
+    "undeclared_types string, read_error string"
 )
 TEXT_COUNTS = (
     "object_key string, table_name string, column_name string, text string, occurrences bigint, "
     "file_rows bigint"
 )
+DECLARED_TYPES = {
+    name: {field.name: field.type for field in table.fields} for name, table in TABLES.items()
+}
 KEY_RANGES = 32
+# Keys of up to this size in all, half a million or so, are sent to the contents they select.
+MOST_BROADCAST_KEY_BYTES = 64 * 2**20
 
 # Gives the objects that a table of keys names, such as `partial(fetch_objects, data_dir)`.
 Fetch = Callable[[DataFrame], DataFrame]
@@ -46,89 +53,145 @@ def with_size(objects: DataFrame) -> DataFrame:
     return objects.withColumn("size_bytes", F.expr("bigint(length(file_bytes))"))
 
 
+def key_span() -> list[Column]:
+    """Aggregates for `select_objects`: the least and greatest key, in hex, and the size of all."""
+    return named(
+        low="hex(min(object_key))",
+        high="hex(max(object_key))",
+        key_bytes="sum(octet_length(object_key) + 64)",
+    )
+
+
+def select_objects(objects: DataFrame, keys: DataFrame, spans: Sequence[Row]) -> DataFrame:
+    """The `objects` that have one of the `keys`, which `spans` (rows of `key_span`) cover.
+
+    The spans are pushed into the scan. Contents are shuffled only if the keys are too many to send.
+    """
+    # Written as hex digits, a key needs no quoting whatever it holds.
+    ranges = (f"object_key BETWEEN string(X'{s.low}') AND string(X'{s.high}')" for s in spans)
+    is_small = sum(span.key_bytes for span in spans) <= MOST_BROADCAST_KEY_BYTES
+    in_range = objects.where(" OR ".join(ranges) or "false")
+    return in_range.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+
+
 def fetch_objects(data_dir: str, wanted: DataFrame) -> DataFrame:
     """The rows of table ``raw_objects`` with a `wanted` key, and bucket if that is given too.
 
-    Keys within a table's folder rise with time, so recent arrivals span a few narrow key ranges.
-    Those ranges are pushed into the scan, which spares reading the rest of the zone.
+    Keys within a table's folder rise with time, so recent arrivals span a few narrow key ranges,
+    and the rest of the zone stays unread.
     """
-    ranges = (
-        wanted.where("object_key IS NOT NULL")
-        .groupBy(F.expr(f"pmod(hash(substring_index(object_key, '/', 3)), {KEY_RANGES})"))
-        .agg(F.expr("hex(min(object_key))"), F.expr("hex(max(object_key))"))
-        .collect()
-    )
-    # Written as hex digits, a key needs no quoting whatever it holds.
-    spans = [
-        f"object_key BETWEEN string(X'{low}') AND string(X'{high}')" for _, low, high in ranges
-    ]
-    in_range = " OR ".join(spans) or "false"
-    keys = [name for name in ("bucket_name", "object_key") if name in wanted.columns]
-    objects = read_table(wanted.sparkSession, data_dir, "raw_objects")
-    return spread(objects.where(in_range)).join(wanted.select(*keys).distinct(), keys, "left_semi")
-
-
-def decode_objects(
-    objects: DataFrame,
-    wanted: Mapping[str, Sequence[str]],
-    must_have: Mapping[str, Sequence[str]] | None = None,
-    keep_extra: bool = False,
+    names = [name for name in ("bucket_name", "object_key") if name in wanted.columns]
+    keys = wanted.select(names).dropna()
+    folder = F.expr(f"pmod(hash(substring_index(object_key, '/', 3)), {KEY_RANGES})")
+    objects = spread(read_table(wanted.sparkSession, data_dir, "raw_objects"))
+    return select_objects(objects, keys, keys.groupBy(folder).agg(*key_span()).collect())
+
+
+def profile_objects(objects: DataFrame) -> DataFrame:
+    """One row per object: its size and either its rows, columns and types or its `read_error`.
+
+    Every page is decoded, since a sound footer can hide damage.
+    """
+    profiles = _unpacked(objects, parquet_bytes.profile, StructType.fromDDL(f"{ORIGIN}, {PROFILE}"))
+    return profiles if "file_bytes" in objects.columns else _per_object(profiles)
+
+
+def read_object_rows(objects: DataFrame, columns: StructType) -> DataFrame:
+    """(`object_key`, `row_pos`, `columns`) of one table's objects, whose values these types hold.
+
+    A column that a file lacks is null. A field `extra_columns` takes the undeclared ones.
+    """
+    origin = StructType.fromDDL("object_key string, row_pos bigint")
+    return _unpacked(objects, parquet_bytes.unpack_typed, StructType([*origin, *columns]))
+
+
+def copy_objects(objects: DataFrame, target: str, folder: Column) -> None:
+    """Copy each object, byte for byte, into its `folder` below `target`."""
+    uri = folders.arrow_uri(storage.qualified(objects.sparkSession, target))
+    parts = _pieces(objects).where("piece = 0").withColumn("folder", folder)
+    copied = parts.mapInArrow(partial(parquet_bytes.copy, target=uri), "object_key string")
+    copied.write.save(format="noop", mode="append")
+
+
+def decode_as_text(
+    objects: DataFrame, columns: Sequence[str], must_have: Sequence[str] = ()
 ) -> DataFrame:
-    """Decode each object once; take the result apart with `file_profiles` and `typed_rows`.
+    """Decode `columns` for casting; take the result apart with `file_profiles` and `declared_rows`.
 
-    `wanted` names the columns to take for each table, by exact name. A file that lacks one of its
-    table's `must_have` columns gives only its profile. With `keep_extra`, all other columns, and
-    the rows of all other tables, are kept as text in the map `extra_columns`.
+    Columns are taken by exact name. A file that lacks a `must_have` column gives only its profile.
     """
-    names = dict.fromkeys(name for columns in wanted.values() for name in columns)
-    fields = [ORIGIN, PROFILE, "row_pos bigint", *(f"text_{name} string" for name in names)]
-    if keep_extra:
-        fields.append("extra_columns map<string,string>")
-    unpack = partial(
-        parquet_bytes.unpack_rows, wanted=wanted, must_have=must_have or {}, keep_extra=keep_extra
-    )
-    return _unpacked(objects, unpack, ", ".join(fields))
+    fields = [ORIGIN, PROFILE, "row_pos bigint", *(f"text_{name} string" for name in columns)]
+    unpack = partial(parquet_bytes.unpack_texts, must_have=must_have)
+    return _unpacked(objects, unpack, StructType.fromDDL(", ".join(fields)))
 
 
 def file_profiles(decoded: DataFrame) -> DataFrame:
-    """One row per object: its size and either its rows, columns and types or its `read_error`."""
-    names = [field.split()[0] for field in f"{ORIGIN}, {PROFILE}".split(", ")]
-    return decoded.where("row_pos IS NULL").select(*names)
+    """What `profile_objects` would give for the decoded objects."""
+    return _per_object(decoded.where("row_pos IS NULL"))
 
 
-def profile_objects(objects: DataFrame) -> DataFrame:
-    """The `file_profiles` alone. Every page is decoded, since a sound footer can hide damage."""
-    return file_profiles(decode_objects(objects, wanted={}))
+def declared_rows(decoded: DataFrame, table: Table) -> DataFrame:
+    """The decoded rows in the declared types of `table`, after their origin and `row_pos`.
 
+    A column that the file lacks is null. So is a value that doesn't fit; see `unfit_values`.
+    """
+    columns = (f"{cast} AS {name}" for name, cast in _casts(decoded, table).items())
+    rows = decoded.where("row_pos IS NOT NULL")
+    return rows.selectExpr("object_key", "last_modified", "row_pos", *columns)
 
-def typed_rows(decoded: DataFrame, table: Table, as_double: Sequence[str] = ()) -> DataFrame:
-    """The decoded rows of `table` in its declared types, after their origin and `row_pos`.
 
-    A column that the file lacks is null, and so is a value that doesn't fit the declared type.
-    """
-    available = decoded.columns
-    columns = [
-        f"try_cast(text_{field.name} AS {'double' if field.name in as_double else field.type})"
-        f" AS {field.name}"
-        for field in table.fields
-        if f"text_{field.name}" in available
-    ]
-    extra = [name for name in available if name == "extra_columns"]
-    return decoded.where(f"row_pos IS NOT NULL AND table_name = '{table.name}'").selectExpr(
-        "object_key", "last_modified", "row_pos", *columns, *extra
+def unfit_values(decoded: DataFrame, table: Table) -> DataFrame:
+    """(`object_key`, `row_pos`, `column_name`, `text`) of each value that `declared_rows` loses."""
+    lost = (
+        f"'{name}', if({cast} IS NULL, text_{name}, NULL)"
+        for name, cast in _casts(decoded, table).items()
     )
+    values = f"explode(map({', '.join(lost)})) AS (column_name, text)"
+    return decoded.selectExpr("object_key", "row_pos", values).where("text IS NOT NULL")
 
 
 def text_counts(objects: DataFrame) -> DataFrame:
     """The `occurrences` of each `text` per readable object and text column, to be summed."""
-    return _unpacked(objects, parquet_bytes.count_texts, TEXT_COUNTS)
+    counts = _unpacked(objects, parquet_bytes.count_texts, StructType.fromDDL(TEXT_COUNTS))
+    if "file_bytes" in objects.columns:
+        return counts
+    # A piece knows neither the rows of its whole object nor whether the other pieces are sound.
+    whole = profile_objects(objects).selectExpr("object_key", "row_count AS file_rows").dropna()
+    return counts.drop("file_rows").join(whole, "object_key")
+
+
+def _casts(decoded: DataFrame, table: Table) -> dict[str, str]:
+    fields = (field for field in table.fields if f"text_{field.name}" in decoded.columns)
+    return {field.name: f"try_cast(text_{field.name} AS {field.type})" for field in fields}
+
+
+def _per_object(pieces: DataFrame) -> DataFrame:
+    """Add up the profiles of pieces. An object is readable if all are, with the same columns."""
+    origin = [*StructType.fromDDL(ORIGIN).names, "size_bytes"]
+    shape = "struct(columns, column_types, undeclared_types)"
+    differ = f"if(min({shape}) <> max({shape}), 'The parts differ in their columns', NULL)"
+    totals = named(
+        rows="sum(row_count)", shape=f"min({shape})", error=f"coalesce(min(read_error), {differ})"
+    )
+    if_readable = {name: F.expr(f"if(error IS NULL, {name}, NULL)") for name in ("rows", "shape")}
+    return (
+        pieces.groupBy(*origin)
+        .agg(*totals)
+        .withColumns(if_readable)
+        .selectExpr(*origin, "rows AS row_count", "shape.*", "error AS read_error")
+    )
 
 
-def _unpacked(objects: DataFrame, unpack: Callable, ddl: str) -> DataFrame:
-    schema = StructType.fromDDL(ddl)
-    table_name = key_parts()["table_name"].alias("table_name")
-    content = "file_bytes" if "file_bytes" in objects.columns else "zone_uri"
-    contents = with_size(objects).select(
-        "bucket_name", "object_key", "last_modified", table_name, "size_bytes", content
-    )
-    return contents.mapInArrow(partial(unpack, schema=to_arrow_schema(schema)), schema)
+def _pieces(objects: DataFrame) -> DataFrame:
+    origin = ["bucket_name", "object_key", "last_modified", "size_bytes"]
+    if "file_bytes" in objects.columns:
+        whole = "0 AS part", "0 AS piece", "1 AS pieces"
+        pieces = with_size(objects).selectExpr(*origin, "file_bytes", *whole)
+    else:
+        pieces = folders.in_pieces(objects.select(*origin, "has_parts", "zone_uri"))
+    return pieces.withColumn("table_name", key_parts()["table_name"])
+
+
+def _unpacked(objects: DataFrame, unpack: Callable, schema: StructType) -> DataFrame:
+    work = partial(unpack, schema=to_arrow_schema(schema), declared=DECLARED_TYPES)
+    return _pieces(objects).mapInArrow(work, schema)

@@ -1,16 +1,17 @@
 """Opening Parquet objects inside tasks, for `lakewarden.sources.objects`.
 
 Spark's own reader needs one schema for all files and fails the job on a damaged one. These
-functions only unpack each object's bytes; typing, masking and all other work is left to Spark.
+functions only unpack each object's bytes; masking and all other work is left to Spark.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,46 +20,66 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql.pandas.types import from_arrow_type
 
+from lakewarden.sources.folders import is_lasting
+
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About how many decoded rows a task holds at a time, whatever the size of an object.
+# About how many decoded rows, and how many bytes of a stored file, a task holds at a time.
 CHUNK_ROWS = 32_768
+BUFFER_BYTES = 2**22
+# The rows of a snapshot's part n have the positions from n times this.
+ROWS_PER_PART = 2**40
 TEXT_TYPES = (pa.string(), pa.large_string(), pa.string_view())
-_SPARK_TYPES = {pa.null(): "string", pa.float16(): "float"}
-
-
-def unpack_rows(
-    batches: Iterator[pa.RecordBatch],
-    schema: pa.Schema,
-    wanted: Mapping[str, Sequence[str]],
-    must_have: Mapping[str, Sequence[str]],
-    keep_extra: bool,
-) -> Iterator[pa.RecordBatch]:
-    """A profile per object, and the `wanted` columns of its rows as text, by its table's name."""
-    for objects in batches:
+
+# For each table, Spark's name for the type of each declared column.
+Declared = Mapping[str, Mapping[str, str]]
+Batches = Iterator[pa.RecordBatch]
+
+
+def profile(batches: Batches, schema: pa.Schema, declared: Declared) -> Batches:
+    """The profile of each piece of an object, all of whose rows are decoded for it."""
+    for pieces in batches:
+        profiles = [reader.check() for reader in _readers(pieces, declared)]
+        yield _with_profiles(schema, pieces, profiles)
+
+
+def unpack_typed(batches: Batches, schema: pa.Schema, declared: Declared) -> Batches:
+    """The rows of each piece, up to the first that cannot be decoded, in the types of `schema`.
+
+    Columns that their table does not declare go into the struct `extra_columns`.
+    """
+    for pieces in batches:
+        for table_name, origin, row_pos, rows in _chunks(enumerate(_readers(pieces, declared))):
+            values = {name: _column(rows, schema.field(name)) for name in declared[table_name]}
+            if "extra_columns" in schema.names:
+                extras = list(schema.field("extra_columns").type)
+                columns = [_column(rows, field) for field in extras]
+                values["extra_columns"] = pa.StructArray.from_arrays(columns, fields=extras)
+            origins = _origins(schema, pieces).take(origin)
+            yield _filled(schema, origins, values | {"row_pos": row_pos})
+
+
+def unpack_texts(
+    batches: Batches, schema: pa.Schema, declared: Declared, must_have: Sequence[str]
+) -> Batches:
+    """A profile per piece, and the text of each ``text_{column}`` of `schema` in its rows."""
+    for pieces in batches:
         profiles: list[dict] = []
-        origins = objects.select([name for name in objects.column_names if name in schema.names])
-        for table_name, origin, row_pos, rows in _chunks(objects, profiles):
-            names = rows.column_names
-            is_asked_for = keep_extra or table_name in wanted
-            if not is_asked_for or not set(must_have.get(table_name, ())) <= set(names):
-                continue
-            declared = [name for name in names if name in wanted.get(table_name, ())]
-            values = {f"text_{name}": _as_text(rows[name]) for name in declared}
-            if keep_extra and len(declared) < len(names):
-                values["extra_columns"] = _as_map(rows.drop_columns(declared))
-            yield _filled(schema, origins.take(origin), {"row_pos": row_pos, **values})
-        fields = {name for profile in profiles for name in profile}
-        yield _filled(schema, origins, {f: [each.get(f) for each in profiles] for f in fields})
-
-
-def count_texts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """How often each value occurs in each text column of each readable object, per chunk."""
-    for objects in batches:
+        for _, origin, row_pos, rows in _chunks(_readable(pieces, declared, profiles)):
+            if set(must_have) <= set(rows.column_names):
+                names = (name for name in rows.column_names if f"text_{name}" in schema.names)
+                values = {f"text_{name}": _as_text(rows[name]) for name in names}
+                origins = _origins(schema, pieces).take(origin)
+                yield _filled(schema, origins, values | {"row_pos": row_pos})
+        yield _with_profiles(schema, pieces, profiles)
+
+
+def count_texts(batches: Batches, schema: pa.Schema, declared: Declared) -> Batches:
+    """How often each value occurs in each text column of each readable piece, per chunk."""
+    for pieces in batches:
         profiles: list[dict] = []
-        origins = objects.select([name for name in objects.column_names if name in schema.names])
-        for _, origin, _, rows in _chunks(objects, profiles):
+        for _, origin, _, rows in _chunks(_readable(pieces, declared, profiles)):
             file_rows = pa.array([each.get("row_count") for each in profiles], pa.int64())
             for field in rows.schema:
                 is_encoded = pa.types.is_dictionary(field.type)
@@ -73,50 +94,181 @@ def count_texts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
                         "occurrences": counts["count_all"],
                         "file_rows": file_rows.take(counts["origin"]),
                     }
-                    yield _filled(schema, origins.take(counts["origin"]), values)
+                    yield _filled(schema, _origins(schema, pieces).take(counts["origin"]), values)
+
+
+def copy(batches: Batches, target: str) -> Batches:
+    """Write each part that is still there to ``{target}/{folder}/part-N.parquet``, unchanged."""
+    store, base = FileSystem.from_uri(target)
+    for parts in batches:
+        places = zip(parts["folder"].to_pylist(), parts["part"].to_pylist())
+        for (folder, part), reader in zip(places, _readers(parts, {})):
+            try:
+                source = reader.open()
+            except OSError:
+                continue
+            store.create_dir(f"{base}/{folder}")
+            # Readers skip a hidden file, so they never see half of a copy.
+            unfinished = f"{base}/{folder}/.{uuid.uuid4().hex}"
+            with source, store.open_output_stream(unfinished) as sink:
+                while data := source.read(BUFFER_BYTES):
+                    sink.write(data)
+            store.move(unfinished, f"{base}/{folder}/part-{part}.parquet")
+        yield parts.select(["object_key"])
+
+
+def plain_type(kind: pa.DataType, declared: str | None = None) -> pa.DataType:
+    """The type in which Spark reads such a Parquet column, or else the nearest that loses nothing.
+
+    A column takes its `declared` type only if that merely restores what a writer has dropped.
+    """
+    types = pa.types
+    if isinstance(kind, pa.BaseExtensionType):
+        return plain_type(kind.storage_type, declared)
+    if types.is_dictionary(kind):
+        return plain_type(kind.value_type, declared)
+    if types.is_struct(kind):
+        return pa.struct([(field.name, plain_type(field.type)) for field in kind])
+    if types.is_map(kind):
+        return pa.map_(plain_type(kind.key_type), plain_type(kind.item_type))
+    if types.is_nested(kind):
+        return pa.list_(plain_type(kind.value_type))
+    is_bytes = "binary" in str(kind)
+    if declared == "string" and (is_bytes or types.is_integer(kind)):
+        return pa.string()
+    if types.is_timestamp(kind) and (declared == "timestamp_ntz" or kind.unit != "ns"):
+        return pa.timestamp("us", "UTC" if kind.tz and declared != "timestamp_ntz" else None)
+    if types.is_timestamp(kind) and declared == "date":
+        return pa.timestamp("us")
+    if types.is_temporal(kind):
+        return pa.date32() if types.is_date(kind) else pa.type_for_alias(f"int{kind.bit_width}")
+    if types.is_unsigned_integer(kind):
+        bits = 2 * kind.bit_width
+        return pa.type_for_alias(f"int{bits}") if bits <= 64 else pa.decimal128(20)
+    if types.is_decimal(kind):
+        return pa.decimal128(kind.precision, kind.scale) if kind.precision <= 38 else pa.string()
+    if kind in (*TEXT_TYPES, pa.null()):
+        return pa.string()
+    return pa.binary() if is_bytes else pa.float32() if kind == pa.float16() else kind
+
+
+class _StoredFile:
+    """A file of a store, whose failures cannot be mistaken for damage of the file."""
+
+    closed = False
 
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.seek, self.tell, self.size, self.close = file.seek, file.tell, file.size, file.close
+        self.read = partial(_from_store, file.read)
 
-def _contents(objects: pa.RecordBatch) -> Iterator[pa.Buffer]:
-    """Each object's bytes. A store that fails to deliver them fails the task, which is retried."""
-    if "file_bytes" in objects.column_names:
-        yield from (content.as_buffer() for content in objects["file_bytes"])
-        return
-    connect = cache(FileSystem.from_uri)
-    for zone, key in zip(objects["zone_uri"].to_pylist(), objects["object_key"].to_pylist()):
-        store, base = connect(zone)
-        with store.open_input_file(f"{base}/{key}") as file:
-            yield file.read_buffer()
 
+class _Reader:
+    """One piece of an object: all of it, or some row groups of one of its parts."""
 
-def _open(content: pa.Buffer) -> tuple[dict, Iterable[pa.RecordBatch]]:
-    """An object's profile and rows. No row is given out before all have been decoded."""
+    def __init__(self, open_file: Callable[[], pa.NativeFile], piece: dict, shape_of: Callable):
+        self.open, self.table_name = open_file, piece["table_name"]
+        self._piece, self._shape_of = piece, shape_of
+        self._profile: dict = {}
+        self._kept: list | None = None
+
+    def check(self) -> dict:
+        """The piece's profile, once all its rows are decoded. The rows of a small one are kept."""
+        kept, row_count = [], 0
+        for position, rows in self.rows():
+            row_count += len(rows)
+            kept = [*kept, (position, rows)] if row_count <= CHUNK_ROWS else None
+        self._kept = kept
+        return self._profile | {"row_count": None if "read_error" in self._profile else row_count}
+
+    def rows(self) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """Batches with the position of their first row. They end early if the piece is damaged."""
+        try:
+            yield from self._decoded() if self._kept is None else self._kept
+        except MemoryError:
+            # Not the file's fault: let Spark retry the task.
+            raise
+        except (pa.ArrowException, OSError, ValueError) as error:
+            self._profile = {"read_error": f"{type(error).__name__}: {error}"}
+
+    def _decoded(self) -> Iterator[tuple[int, pa.RecordBatch]]:
+        with self.open() as source:
+            buffer_size = 0 if isinstance(source, pa.BufferReader) else BUFFER_BYTES // 4
+            file = pq.ParquetFile(source, buffer_size=buffer_size, coerce_int96_timestamp_unit="us")
+            schema = file.schema_arrow.remove_metadata()
+            self._profile, as_text = self._shape_of(self.table_name, schema)
+            number, count = self._piece["piece"], self._piece["pieces"]
+            first, end = (file.num_row_groups * n // count for n in (number, number + 1))
+            position = self._piece["part"] * ROWS_PER_PART
+            position += sum(file.metadata.row_group(group).num_rows for group in range(first))
+            for group in range(first, end):
+                for rows in file.iter_batches(CHUNK_ROWS, [group], use_threads=False):
+                    rows.validate(full=True)
+                    yield position, rows.cast(as_text) if as_text else rows
+                    position += len(rows)
+
+
+def _readers(pieces: pa.RecordBatch, declared: Declared) -> Iterator[_Reader]:
+    connect, shape_of = cache(FileSystem.from_uri), cache(partial(_shape, declared))
+
+    def opened(number: int) -> pa.NativeFile:
+        if "file_bytes" in pieces.column_names:
+            return pa.BufferReader(pieces["file_bytes"][number].as_buffer() or b"")
+        store, base = connect(pieces["zone_uri"][number].as_py())
+        path = f"{base}/{pieces['part_key'][number].as_py()}"
+        file = _StoredFile(_from_store(store.open_input_file, path))
+        is_small = file.size() <= BUFFER_BYTES
+        return pa.BufferReader(file.read()) if is_small else pa.PythonFile(file, "r")
+
+    details = pieces.select(["table_name", "part", "piece", "pieces"]).to_pylist()
+    for number, piece in enumerate(details):
+        yield _Reader(partial(opened, number), piece, shape_of)
+
+
+def _from_store(action: Callable, *arguments):
+    """A store that fails to deliver fails the task, which is retried."""
     try:
-        file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
-        schema = file.schema_arrow
-        if len(set(schema.names)) < len(schema):
-            raise ValueError("The file has several columns of the same name")
-        row_count, pieces = 0, []
-        for piece in file.iter_batches(CHUNK_ROWS, use_threads=False):
-            piece.validate(full=True)
-            row_count += len(piece)
-            if row_count <= CHUNK_ROWS:
-                pieces.append(piece)
-    except MemoryError:
-        # Not the file's fault: let Spark retry the task.
-        raise
-    except (pa.ArrowException, OSError, ValueError) as error:
-        return {"read_error": f"{type(error).__name__}: {error}"}, []
-    types = [_spark_type(column_type) for column_type in schema.types]
-    profile = {"row_count": row_count, "columns": schema.names, "column_types": types}
-    if row_count > CHUNK_ROWS:
-        return profile, file.iter_batches(CHUNK_ROWS, use_threads=False)
-    return profile, pieces
+        return action(*arguments)
+    except OSError as error:
+        if is_lasting(error):
+            raise
+        raise RuntimeError(f"The store failed: {error}") from error
+
+
+def _shape(declared: Declared, table_name: str, schema: pa.Schema) -> tuple[dict, pa.Schema | None]:
+    """What a profile says of `schema`; and if it holds text as bytes, the schema without that."""
+    if len(set(schema.names)) < len(schema):
+        raise ValueError("The file has several columns of the same name")
+    types, undeclared, as_text = [], {}, schema
+    for place, field in enumerate(schema):
+        wanted = declared.get(table_name, {}).get(field.name)
+        kind = from_arrow_type(plain_type(field.type, wanted), prefer_timestamp_ntz=True)
+        types.append(wanted if wanted and field.type == pa.null() else kind.simpleString())
+        if types[-1] != wanted:
+            undeclared[field.name] = kind.jsonValue()
+        elif wanted == "string" and "binary" in str(field.type):
+            as_text = as_text.set(place, field.with_type(pa.string()))
+    shape = {
+        "columns": schema.names,
+        "column_types": types,
+        "undeclared_types": json.dumps(undeclared, sort_keys=True),
+    }
+    return shape, None if as_text is schema else as_text
+
+
+def _readable(
+    pieces: pa.RecordBatch, declared: Declared, profiles: list[dict]
+) -> Iterator[tuple[int, _Reader]]:
+    """The pieces, with their numbers, all of whose rows can be decoded; also fills `profiles`."""
+    for number, reader in enumerate(_readers(pieces, declared)):
+        profiles.append(reader.check())
+        if "read_error" not in profiles[-1]:
+            yield number, reader
 
 
 def _chunks(
-    objects: pa.RecordBatch, profiles: list[dict]
+    readers: Iterator[tuple[int, _Reader]],
 ) -> Iterator[tuple[str, np.ndarray, np.ndarray, pa.Table]]:
-    """(table name, each row's object, its position there, rows); also fills `profiles`.
+    """(table name, each row's piece, its position in the object, rows).
 
     Small files of the same shape are joined, so that each column is converted once for all of them.
     """
@@ -126,66 +278,49 @@ def _chunks(
     def drain():
         while pending:
             (table_name, *_), parts = pending.popitem()
-            indexes, positions, pieces = zip(*parts)
-            origin = np.repeat(indexes, [len(piece) for piece in pieces])
-            yield table_name, origin, np.concatenate(positions), pa.Table.from_batches(pieces)
-
-    table_names = objects["table_name"].to_pylist()
-    for index, content in enumerate(_contents(objects)):
-        profile, pieces = _open(content)
-        profiles.append(profile)
-        start = 0
-        for piece in pieces:
-            positions = np.arange(start, start + len(piece))
-            shape = table_names[index], piece.schema.remove_metadata()
-            pending[shape].append((index, positions, piece))
-            start += len(piece)
-            pending_rows += len(piece)
+            numbers, positions, batches = zip(*parts)
+            origin = np.repeat(numbers, [len(rows) for rows in batches])
+            yield table_name, origin, np.concatenate(positions), pa.Table.from_batches(batches)
+
+    for number, reader in readers:
+        for position, rows in reader.rows():
+            shape = reader.table_name, rows.schema.remove_metadata()
+            pending[shape].append((number, position + np.arange(len(rows)), rows))
+            pending_rows += len(rows)
             if pending_rows >= CHUNK_ROWS:
                 yield from drain()
                 pending_rows = 0
     yield from drain()
 
 
-def _spark_type(kind: pa.DataType) -> str:
-    """Spark's name for a type. Values of a type that Spark lacks stay text."""
-    if kind not in _SPARK_TYPES:
-        try:
-            _SPARK_TYPES[kind] = from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
-        except TypeError:
-            _SPARK_TYPES[kind] = "string"
-    return _SPARK_TYPES[kind]
+def _column(rows: pa.Table, field: pa.Field) -> pa.Array:
+    if field.name not in rows.column_names:
+        return pa.nulls(len(rows), field.type)
+    column = rows[field.name].combine_chunks()
+    if pa.types.is_decimal(column.type) and pa.types.is_floating(field.type):
+        # Only by way of its digits does a decimal become the nearest double.
+        column = column.cast(pa.string())
+    return column.cast(field.type, safe=not pa.types.is_timestamp(field.type))
 
 
 def _as_text(column: pa.ChunkedArray) -> pa.Array:
-    """Text that casts back to the same value. Bytes become hex digits and nested values JSON."""
-    kind = column.type
-    if pa.types.is_timestamp(kind):
-        column = column.cast(pa.timestamp(kind.unit))
-    if "binary" not in str(kind) and not isinstance(kind, pa.BaseExtensionType):
-        try:
-            return column.cast(pa.string()).combine_chunks()
-        except pa.ArrowNotImplementedError:
-            pass
-    return pa.array([_spelled(value) for value in column.to_pylist()], pa.string())
-
-
-def _spelled(value: object) -> str | None:
-    if isinstance(value, bytes):
-        return value.hex()
-    if isinstance(value, (list, dict)):
-        return json.dumps(value, default=_spelled, ensure_ascii=False)
-    return None if value is None else str(value)
-
-
-def _as_map(rows: pa.Table) -> pa.MapArray:
-    """Each row as a map from column name to text."""
-    height, width = rows.shape
-    cells = pa.concat_arrays([_as_text(column) for column in rows.columns])
-    row_by_row = np.arange(height * width).reshape(width, height).T.ravel()
-    names = pa.array(rows.column_names).take(np.tile(np.arange(width), height))
-    offsets = np.arange(height + 1, dtype=np.int32) * width
-    return pa.MapArray.from_arrays(offsets, names, cells.take(row_by_row))
+    """Text that casts back to the same value, or else shows it."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp(column.type.unit))
+    try:
+        return column.cast(pa.string()).combine_chunks()
+    except (pa.ArrowNotImplementedError, pa.ArrowInvalid):
+        return pa.array([str(value) if value.is_valid else None for value in column], pa.string())
+
+
+def _origins(schema: pa.Schema, pieces: pa.RecordBatch) -> pa.RecordBatch:
+    return pieces.select([name for name in pieces.column_names if name in schema.names])
+
+
+def _with_profiles(schema: pa.Schema, pieces: pa.RecordBatch, profiles: list) -> pa.RecordBatch:
+    fields = {name for each in profiles for name in each}
+    values = {name: [each.get(name) for each in profiles] for name in fields}
+    return _filled(schema, _origins(schema, pieces), values)
 
 
 def _filled(schema: pa.Schema, origins: pa.RecordBatch, values: Mapping) -> pa.RecordBatch:

@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewarden.lake import below
 from lakewarden.schemas import Table
+from lakewarden.session import estimated_bytes
 from lakewarden.sources import storage
 from lakewarden.sources.tables import small_table
 
+RANGE_BYTES = 2**30
+MOST_RANGES = 4096
+SAMPLED_KEYS_PER_RANGE = 50
+# A key range is named by this and its least key in hex, so names sort as keys do.
+FIRST_RANGE = "x"
+
 
 def batch_folder(path: str, batch: str) -> str:
     return below(path, f"batch={batch}")
 
 
-def write_batch(
-    rows: DataFrame, path: str, batch: str, partition_by: Sequence[str] | None = None
-) -> DataFrame:
+def write_batch(rows: DataFrame, path: str, batch: str) -> DataFrame:
     """Add `rows` to the table at `path` as partition `batch`, and return them as stored.
 
     Other batches are never touched. Writing the same batch again takes the place of the earlier
     attempt, so a replayed micro-batch adds nothing, and jobs can add batches at the same time.
     """
-    folder = batch_folder(path, batch)
-    storage.set_aside(rows.sparkSession, folder)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark, folder = rows.sparkSession, batch_folder(path, batch)
+    is_replay = storage.exists(spark, folder)
+    with storage.replacing(spark, folder) if is_replay else nullcontext(folder) as target:
+        rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -41,43 +49,95 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A source table kept as Parquet, for one writer at a time.
+    """A source table kept as Parquet in ranges of its key, for one writer at a time.
 
-    New rows are appended to the current ``version=N`` folder. A change to stored rows writes the
-    next version, which counts only once it is complete; older ones are left to a retention rule.
+    ``version=N`` holds the whole table, with a ``key_range`` folder for about each `range_bytes`.
+    ``merged=N`` holds the ranges that a later merge has rewritten, and ``added=N`` the rows
+    appended since N. A version or merge counts only once it is complete, and what it replaces is
+    left to a retention rule. Publishing the table again evens out its ranges.
     """
 
     spark: SparkSession
     path: str
     table: Table
+    range_bytes: int = RANGE_BYTES
 
     def exists(self) -> bool:
-        return self._current() is not None
-
-    def read(self, *lineage: str) -> DataFrame:
-        """The current rows, plus `lineage` fields (``"name type"``) where a load stored them."""
-        schema = ", ".join((self.table.ddl, *lineage))
-        if current := self._current():
-            return self.spark.read.schema(schema).parquet(current)
+        return bool(self._numbers("version"))
+
+    def read(self, *lineage: str, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, plus `lineage` fields (``"name type"``) where a load stored them.
+
+        With `near`, only the key ranges in which its keys lie are read.
+        """
+        schema, ranges = ", ".join((self.table.ddl, *lineage)), self._ranges()
+        if near is not None and len(ranges) > 1:
+            touched = near.select(self._range_of(ranges)).distinct().collect()
+            ranges = {name: ranges[name] for [name] in touched}
+        if folders := [folder for some in ranges.values() for folder in some]:
+            return self.spark.read.schema(schema).parquet(*folders)
         return small_table(self.spark, [], schema)
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number."""
-        if current := self._current():
-            return storage.write_parquet(rows, current, mode="append")
-        return self.publish(rows)
+        if not (numbers := self._numbers("version", "merged")):
+            return self.publish(rows)
+        return self._write(rows, f"added={max(numbers)}", self._ranges(), mode="append")
+
+    def rewrite(self, rows: DataFrame) -> int:
+        """Let `rows` replace the key ranges in which they lie, and return their number."""
+        if not self.exists():
+            return self.publish(rows)
+        return self._write(rows, f"merged={self._next_number()}", self._ranges())
 
     def publish(self, rows: DataFrame) -> int:
         """Make `rows` the whole table and return their number."""
-        version = max(self._versions(), default=0) + 1
-        return storage.write_parquet(rows, self._folder(version))
-
-    def _versions(self) -> list[int]:
-        return storage.numbered_folders(self.spark, self.path, "version")
-
-    def _folder(self, version: int) -> str:
-        return below(self.path, f"version={version}")
-
-    def _current(self) -> str | None:
-        folders = map(self._folder, self._versions())
-        return next((folder for folder in folders if storage.is_complete(self.spark, folder)), None)
+        return self._write(rows, f"version={self._next_number()}", self._even_ranges(rows))
+
+    def _write(self, rows: DataFrame, folder: str, ranges: Collection, mode: str = "error") -> int:
+        placed = rows.withColumn("key_range", self._range_of(ranges))
+        placed = placed.hint("rebalance", "key_range") if len(ranges) > 1 else placed
+        return storage.write_parquet(placed, below(self.path, folder), mode, "key_range")
+
+    def _ranges(self) -> dict[str, list[str]]:
+        """The folders with the current rows of each range."""
+        version = max(self._numbers("version"), default=None)
+        if version is None:
+            return {}
+        merges = sorted(number for number in self._numbers("merged") if number > version)
+        ranges: dict[str, list[str]] = {FIRST_RANGE: []}
+        for number in (version, *merges):
+            for kind in "version" if number == version else "merged", "added":
+                folder = below(self.path, f"{kind}={number}")
+                for name in storage.folder_values(self.spark, folder, "key_range"):
+                    earlier = ranges[name] if kind == "added" else []
+                    ranges[name] = [*earlier, below(folder, f"key_range={name}")]
+        return ranges
+
+    def _even_ranges(self, rows: DataFrame) -> set[str]:
+        """Ranges of about equal size, from a bounded sample of the keys."""
+        if estimated_bytes(rows) <= self.range_bytes:
+            return {FIRST_RANGE}
+        # The estimate for a join is far too high, so the size is measured.
+        [[size]] = rows.selectExpr("zeroifnull(sum(octet_length(string(struct(*)))))").collect()
+        wanted = min(-(-size // self.range_bytes), MOST_RANGES) * SAMPLED_KEYS_PER_RANGE
+        names = rows.selectExpr(f"'{FIRST_RANGE}' || hex(coalesce({self.table.key}, '')) AS name")
+        sample = sorted(name for [name] in names.orderBy(F.xxhash64("name")).take(wanted))
+        return {FIRST_RANGE, *sample[SAMPLED_KEYS_PER_RANGE::SAMPLED_KEYS_PER_RANGE]}
+
+    def _range_of(self, ranges: Collection[str]) -> Column:
+        def search(names: list[str]) -> str:
+            if len(names) == 1:
+                return f"'{names[0]}'"
+            lower, upper = names[: len(names) // 2], names[len(names) // 2 :]
+            border = f"string(X'{upper[0].removeprefix(FIRST_RANGE)}')"
+            return f"if({self.table.key} >= {border}, {search(upper)}, {search(lower)})"
+
+        return F.expr(search(sorted(ranges)))
+
+    def _numbers(self, *kinds: str, complete: bool = True) -> list[int]:
+        values = (storage.folder_values(self.spark, self.path, kind, complete) for kind in kinds)
+        return [int(value) for some in values for value in some]
+
+    def _next_number(self) -> int:
+        return max(self._numbers("version", "merged", complete=False), default=0) + 1

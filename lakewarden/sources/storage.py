@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,11 +44,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def folder_values(spark: SparkSession, path: str, name: str, complete: bool = False) -> list[str]:
+    """The values of the ``{name}={value}`` folders in `path`, or only of the `complete` ones."""
+    file_system, pattern = _locate(spark, below(path, f"{name}=*" + "/_SUCCESS" * complete))
+    found = (entry.getPath() for entry in file_system.globStatus(pattern) or [])
+    return [(each.getParent() if complete else each).getName().split("=")[1] for each in found]
+
+
 def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers of the ``{name}={number}`` folders in `path`, highest first."""
-    file_system, pattern = _locate(spark, below(path, f"{name}=*"))
-    found = file_system.globStatus(pattern) or []
-    return sorted((int(entry.getPath().getName().split("=")[1]) for entry in found), reverse=True)
+    return sorted(map(int, folder_values(spark, path, name)), reverse=True)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -67,6 +74,39 @@ def set_aside(spark: SparkSession, folder: str) -> None:
             raise OSError(f"Cannot set {folder} aside")
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A hidden path to write to, which takes the place of `folder` once the block has succeeded.
+
+    Until then readers see the earlier output. If the block fails, only the hidden path is removed.
+    """
+    parent, name = folder.rsplit("/", 1)
+    unfinished = below(parent, f".{name}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, unfinished)
+    try:
+        yield unfinished
+    except Exception:
+        file_system.delete(location, True)
+        raise
+    set_aside(spark, folder)
+    if not file_system.rename(location, _locate(spark, folder)[1]):
+        raise OSError(f"Cannot move {unfinished} to {folder}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def read_any_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet of any writer. Nanosecond timestamps, which Spark would refuse, come as numbers.
+
+    The setting for that is read when the rows are, so it stays on in the session.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return spark.read.parquet(path)
+
+
 def new_scratch_folder(spark: SparkSession) -> str:
     """Make a folder that all executors share and that lasts until the application ends.
 
@@ -89,11 +129,13 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake.under(new_scratch_folder(spark))
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> int:
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None
+) -> int:
     """Write Snappy Parquet and return the number of rows, counted during the write."""
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
-    counted.write.parquet(path, mode=mode, compression="snappy")
+    counted.write.parquet(path, mode=mode, partitionBy=partition_by, compression="snappy")
     return written.get["rows"]
 
 

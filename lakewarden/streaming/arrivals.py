@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.lake import Lake, Run
-from lakewarden.operators.joins import lookup
 from lakewarden.operators.routing import ROUTES, route_files
-from lakewarden.plans import arrivals, audit, processed_files
+from lakewarden.plans import arrivals, audit, history, processed_files
 from lakewarden.schemas import TABLES
-from lakewarden.session import cached, together
-from lakewarden.sources.objects import Fetch, file_profiles
+from lakewarden.session import together
+from lakewarden.sources.objects import Fetch, profile_objects
 from lakewarden.sources.sinks import write_batch
 from lakewarden.streaming.ledgers import remember
 from lakewarden.streaming.runner import Stream
@@ -44,13 +43,12 @@ def process_arrivals(
         run, batch = Run(), stream.batch(batch_id)
         announced = arrivals.arriving_files(arrived, lake.env)
         files = write_batch(announced, lake.control_path("announced"), batch)
-        # Files are decoded once, for validation and transform alike.
-        with cached(processed_files.decode_for_transform(fetch(files))) as decoded:
-            accepted = _accepted_uploads(arrived, files, file_profiles(decoded), lake, run, batch)
-            routed = route_files(accepted, routes).where(is_allowed)
-            current, earlier = remember(stream, routed, batch_id, time="last_modified")
-            with cached(current.join(earlier, UPLOAD, "left_anti")) as starts:
-                _transform(starts, decoded, lake, run, batch)
+        objects = fetch(files)
+        profiles = write_batch(profile_objects(objects), stream.path("profiles"), batch)
+        accepted = _accepted_uploads(arrived, files, profiles, lake, run, batch)
+        routed = route_files(accepted, routes).where(is_allowed)
+        current, earlier = remember(stream, routed, batch_id, time="last_modified")
+        _transform(objects, current.join(earlier, UPLOAD, "left_anti"), lake, run, batch, routes)
 
     return stream.start(notifications, handle)
 
@@ -74,24 +72,29 @@ def audited_files(spark: SparkSession, lake: Lake) -> DataFrame:
 def _accepted_uploads(
     arrived: DataFrame, files: DataFrame, profiles: DataFrame, lake: Lake, run: Run, batch: str
 ) -> DataFrame:
-    """Store the report and the gate's decisions; return the forwarded files, each once."""
+    """Store the report and the gate's decisions; return the forwarded files' profiles."""
     report = arrivals.report_on(files, profiles, lake, run, batch)
     forwarded = arrivals.gate(arrived, report, lake, batch).where("forwarded")
     accepted = report.join(forwarded.select("notification_id"), "notification_id", "left_semi")
     keys = accepted.select("object_key").distinct()
-    return profiles.select(*UPLOAD).join(keys, "object_key", "left_semi")
+    return profiles.join(keys, "object_key", "left_semi")
 
 
-def _transform(starts: DataFrame, decoded: DataFrame, lake: Lake, run: Run, batch: str) -> None:
-    """Write the files in `starts`, and audit the start and the outcome of each."""
+def _transform(
+    objects: DataFrame, starts: DataFrame, lake: Lake, run: Run, batch: str, routes: Mapping
+) -> None:
+    """Write the files in `starts`, audit the start and the outcome of each, and record its run."""
     entries = starts.withColumns(
         {"run_id": processed_files.file_run_id(batch), "error_message": F.expr("string(NULL)")}
     ).withColumns(audit.start_columns(run))
-    keys = starts.select("object_key")
-    chosen = lookup(decoded, keys, ["object_key"], spread_by=["row_pos"], how="left_semi")
     _, manifest = together(
         starts.sparkSession,
         lambda: audit.append_audit(entries, lake, f"{batch}-starts"),
-        lambda: processed_files.write_files(chosen, lake, run, batch),
+        lambda: processed_files.write_files(objects, starts, lake, run, batch),
+    )
+    outcomes = manifest.withColumns(audit.outcome_columns(run))
+    together(
+        starts.sparkSession,
+        lambda: audit.append_audit(outcomes, lake, f"{batch}-files"),
+        lambda: history.record_files(manifest, lake, run, batch, routes),
     )
-    audit.append_audit(manifest.withColumns(audit.outcome_columns(run)), lake, f"{batch}-files")

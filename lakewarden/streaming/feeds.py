@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,11 +20,13 @@ from lakewarden.schemas import ADVERSE_EVENTS, NOW
 from lakewarden.session import cached, spread, together
 from lakewarden.sources import feeds
 from lakewarden.sources.feeds import CLAIM_FEED, EVENT_FEED
-from lakewarden.sources.sinks import StoredTable, write_batch
+from lakewarden.sources.sinks import StoredTable, batch_folder, read_batches, write_batch
 from lakewarden.sources.storage import set_aside
 from lakewarden.streaming.ledgers import RunningTable
 from lakewarden.streaming.runner import Stream
 
+log = logging.getLogger(__name__)
+
 DAILY_CLAIMS = RunningTable(
     "received_date date, status string, records bigint, exposure double, high_value_records bigint",
     {"records": "sum", "exposure": "sum", "high_value_records": "sum"},
@@ -58,8 +62,9 @@ def ingest_claims(stream: Stream, documents: DataFrame) -> StreamingQuery:
 def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) -> StreamingQuery:
     """Append each event that is not stored yet, with the `file_id` and `record_pos` it came from.
 
-    Of an event's usable records the first wins, given that documents arrive in `file_id` order. A
-    replayed batch finds its events stored and adds nothing.
+    Of an event's usable records the first wins, given that documents arrive in `file_id` order.
+    Documents that come after a later one are inserted too, and listed in the stream's
+    ``out_of_order``. A replayed batch finds its events stored and adds nothing.
     """
     lake = stream.lake
     quarantine = lake.quarantine_path(EVENT_FEED.name, "records")
@@ -73,18 +78,31 @@ def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) ->
             ingest.quarantine_unreadable(parsed, EVENT_FEED, lake, batch)
             events = _as_events(feeds.readable_records(parsed))
             usable = events.where(is_usable).select(*ADVERSE_EVENTS.columns, *origin)
-            unusable = events.where(f"NOT ({is_usable})").select(
-                *origin, F.to_json("record").alias("record")
-            )
+            unusable = events.where(f"NOT ({is_usable})").selectExpr(*origin, "record_text record")
+            stored = target.read(near=usable)
             together(
                 arrived.sparkSession,
-                lambda: target.append(absent_rows(usable, target.read(), "event_id", origin)),
+                lambda: target.append(absent_rows(usable, stored, "event_id", origin)),
                 lambda: write_batch(unusable, quarantine, batch),
+                lambda: _check_order(stream, parsed.select("file_id").distinct(), batch_id),
             )
 
     return stream.start(documents, handle)
 
 
+def _check_order(stream: Stream, file_ids: DataFrame, batch_id: int) -> None:
+    """Report the documents that a later one has overtaken, and note the latest so far."""
+    batch = stream.batch(batch_id)
+    if batch_id > 0:
+        before = batch_folder(stream.path("latest"), stream.batch(batch_id - 1))
+        latest = read_batches(file_ids.sparkSession, before, "file_id bigint").select("file_id")
+        overtaken = file_ids.withColumn("came_after", latest.scalar()).where("file_id < came_after")
+        if count := write_batch(overtaken, stream.path("out_of_order"), batch).count():
+            log.warning("%d documents of %s came after a later one", count, batch)
+        file_ids = file_ids.union(latest)
+    write_batch(file_ids.selectExpr("max(file_id) AS file_id"), stream.path("latest"), batch)
+
+
 def _daily_totals(records: DataFrame) -> DataFrame:
     return (
         feeds.with_typed_fields(records, CLAIM_FEED)

@@ -11,11 +11,13 @@ import pytest
 
 from lakewarden import cli
 from lakewarden.plans import audit, processed_files
+from lakewarden.plans.history import read_job_runs
 from lakewarden.sources.feeds import CLAIM_FEED, read_landed_records
 from lakewarden.sources.notifications import payload_for
 from lakewarden.streaming import counts
 from lakewarden.streaming.runner import Stream
 from tests.odd_tables import arrow_table, source_rows, write_tables
+from tests.plain_zone import plain_rows
 
 
 @pytest.fixture
@@ -23,34 +25,55 @@ def zones(spark, lake) -> list[str]:
     return ["--raw", lake.raw, "--processed", lake.processed, "--control", lake.control]
 
 
-def test_extracted_files_are_announced_and_processed(spark, odd_dir, lake, zones, tmp_path, capsys):
-    cli.main(["extract", *zones, "--source", odd_dir, "--table", "drugs"])
-    [part] = (path.relative_to(lake.raw) for path in Path(lake.raw).rglob("part-*"))
-    announcement = {"notification_id": 1, "payload": payload_for("raw", str(part))}
-    arrived = ["--data", write_tables(tmp_path, notifications=[announcement]), "--bucket", "raw"]
+def run_states(spark, zones: list[str], folder: Path) -> list[str]:
+    cli.main(["--output", str(folder), "status", "started", *zones])
+    return [row.run_state for row in spark.read.parquet(str(folder)).collect()]
 
-    cli.main(["dispatch", *zones, *arrived, "--route", "pharma=catalogue"])
-    assert "|catalogue|triggered|1" in capsys.readouterr().out
 
-    cli.main(["stream-arrivals", *zones, *arrived])
+def test_loaded_rows_reach_the_processed_zone_job_by_job(spark, odd_dir, lake, zones, tmp_path):
+    store, load_rows = str(tmp_path / "store"), plain_rows(odd_dir, "load_rows")
+    for some_rows in (load_rows[:100], load_rows[100:]):
+        data_dir = write_tables(tmp_path, load_rows=some_rows)
+        cli.main(["load", *zones, "--data", data_dir, "--store", store])
+    cli.main(["extract", *zones, "--source", store])
+    assert len(list(Path(lake.raw).glob("dev/**/claims.parquet/part-*"))) > 1
+    for job in ("dispatch", "dispatch", "run-requests"):
+        cli.main([job, *zones])
+    assert run_states(spark, zones, tmp_path / "status") == ["SUCCEEDED"] * 4
+    stored = spark.read.parquet(store, recursiveFileLookup=True)
+    assert processed_files.read_rows(spark, lake).count() == stored.count()
+
+
+def test_the_chain_leaves_nothing_open(spark, odd_dir, zones, tmp_path):
+    cli.main(["chain", *zones, "--source", odd_dir])
+    for job in ("dispatch", "run-requests"):
+        cli.main([job, *zones])
+    assert run_states(spark, zones, tmp_path / "status") == ["SUCCEEDED"] * 4
+
+
+def test_extracts_are_streamed_processed_and_listed(spark, odd_dir, lake, zones, capsys):
+    cli.main(["extract", *zones, "--source", odd_dir, "--table", "drugs", "--bucket", "raw"])
+    cli.main(["stream-arrivals", *zones, "--bucket", "raw", "--route", "pharma=catalogue"])
     assert processed_files.read_rows(spark, lake, "drugs").count() == 6
 
-    source = ["--source-bucket", lake.raw, "--source-key", str(part.parent)]
+    [key] = (path.relative_to(lake.raw) for path in Path(lake.raw).rglob("drugs.parquet"))
+    source = ["--source-bucket", lake.raw, "--source-key", str(key)]
     cli.main(["process", *zones, *source, "--domain", "pharma", "--table", "drugs"])
     cli.main(["inventory", "--zone", lake.processed])
-    assert f"{part.parent.parent}/part-" in capsys.readouterr().out
+    assert f"{key.parent}/part-" in capsys.readouterr().out
+    runs = read_job_runs(spark, lake).select("job_name", "run_state")
+    assert sorted(runs.collect()) == [("catalogue", "SUCCEEDED"), ("pharma-transform", "SUCCEEDED")]
 
 
-def test_a_failed_request_succeeds_on_a_rerun_after_the_file_is_mended(
-    spark, lake, zones, tmp_path
-):
+@pytest.mark.parametrize("job", ["dispatch", "stream-arrivals"])
+def test_a_failed_file_succeeds_on_a_rerun_once_it_is_mended(spark, lake, zones, tmp_path, job):
     key = "dev/insurance/claims/a.parquet"
     file, claims = Path(lake.raw, key), arrow_table("claims", source_rows("claims", 2))
     file.parent.mkdir(parents=True)
     pq.write_table(claims.drop_columns("ssn_last4"), file)
-    announcement = {"notification_id": 1, "payload": payload_for("raw", key)}
-    data_dir = write_tables(tmp_path, notifications=[announcement])
-    cli.main(["dispatch", *zones, "--data", data_dir, "--bucket", "raw"])
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "a.json").write_text(payload_for("raw", key))
+    cli.main([job, *zones, "--events", str(tmp_path / "events"), "--bucket", "raw"])
     cli.main(["run-requests", *zones, "--bucket", "raw"])
 
     pq.write_table(claims, file)
@@ -72,17 +95,18 @@ def test_a_folder_of_json_files_is_ingested(spark, lake, zones, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     records = [{"status": "open", "claim_type": "fire", "amount_claimed": a} for a in (0.1, 0.2)]
-    (inbox / "whole.json").write_text(json.dumps(records, indent=2))
+    (inbox / "_whole.json").write_text(json.dumps(records, indent=2))
     # A made-up upload that broke off.
     (inbox / "cut.json").write_text(json.dumps(records)[:-9])
+    (inbox / "empty.json").touch()
     output = str(tmp_path / "summary")
     cli.main(["--output", output, "ingest", *zones, "--table", "claims", "--input", str(inbox)])
     labels = [("all", None), ("status", "open"), ("claim_type", "fire")]
     assert sorted(spark.read.parquet(output).collect()) == sorted(
         (*each, 2, 0.3) for each in labels
     )
-    [set_aside] = spark.read.parquet(lake.quarantine_path("claim_feed", "documents")).collect()
-    assert set_aside.file_path.endswith("cut.json")
+    set_aside = spark.read.parquet(lake.quarantine_path("claim_feed", "documents")).collect()
+    assert sorted(Path(row.file_path).name for row in set_aside) == ["cut.json", "empty.json"]
 
 
 def test_a_salted_name_gets_the_same_mask_on_every_path(spark, lake, zones, tmp_path, monkeypatch):
@@ -115,6 +139,8 @@ def test_monitors_run_until_they_have_caught_up(spark, odd_dir, lake, zones):
 def test_a_query_is_run_by_name(spark, odd_dir, capsys):
     cli.main(["query", "table_row_counts", "--data", odd_dir])
     assert "|831" in capsys.readouterr().out
+    cli.main(["query", "process_claims", "--data", odd_dir])
+    assert "350 of 400 rows are left out" in capsys.readouterr().out
 
 
 def test_a_missing_password_stops_the_extract_before_it_starts(spark, lake, zones, monkeypatch):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -12,27 +12,29 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 
 from lakewarden import Run
 from lakewarden.monitoring.runs import status_of_started_runs
 from lakewarden.operators.constraints import as_submission
-from lakewarden.plans import arrivals, audit, backfill, consolidate, load, processed_files
+from lakewarden.plans import arrivals, audit, backfill, consolidate, load, processed_files, queries
 from lakewarden.plans.chain import run_chain
 from lakewarden.plans.extract import catalog_source, extract_tables, folder_source
+from lakewarden.plans.history import read_job_runs
 from lakewarden.plans.ingest import ingest_feed
 from lakewarden.plans.process import process_snapshot
 from lakewarden.schemas import CLAIMS, DRUGS, POLICIES, TABLES
 from lakewarden.sources import feeds
-from lakewarden.sources.folders import list_objects
+from lakewarden.sources.folders import find_objects, list_objects
 from lakewarden.sources.notifications import payload_for
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.tables import read_table, read_tables
+from lakewarden.statements import statement
 from tests.odd_tables import NOT_RECORD_LISTS, arrow_table, source_rows, write_tables
 from tests.plain_zone import accepted_files, plain_mask, plain_rows, stored_files
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 
 MORNING, EVENING = Run(datetime(2026, 1, 15, 6, 7, 8)), Run(datetime(2026, 1, 15, 20, 0))
 
@@ -249,19 +251,19 @@ def test_requests_that_cannot_be_stored_are_audited_as_failed(spark, lake, three
 
 
 def test_each_dispatched_request_is_run_once(spark, odd_dir, lake):
-    notifications, fetch = read_table(spark, odd_dir, "notifications"), partial(
-        fetch_objects, odd_dir
-    )
+    notifications = read_table(spark, odd_dir, "notifications")
+    fetch = partial(fetch_objects, odd_dir)
     starts = arrivals.admit_and_dispatch(notifications, fetch, lake, Run())
     runs = backfill.run_requests(spark, fetch, lake, Run())
-    states = runs.where("source_key LIKE 'dev/%'").select("source_key", "run_state").distinct()
+    states = runs.select("source_key", "run_state").distinct()
     files = accepted_files(odd_dir)
-    assert_rows(
-        states, [(file.key, "SUCCEEDED" if file.transforms else "FAILED") for file in files]
-    )
+    expected = [(file.key, "SUCCEEDED" if file.transforms else "FAILED") for file in files]
+    assert_rows(states, expected)
+    as_query = queries.run_dispatched_transforms(spark, odd_dir)
+    assert_rows(as_query.select(states.columns), runs.select(states.columns).collect())
 
     assert backfill.run_requests(spark, fetch, lake, Run()).isEmpty()
-    history = backfill.read_job_runs(spark, lake), audit.read_audit(spark, lake)
+    history = read_job_runs(spark, lake), audit.read_audit(spark, lake)
     assert_rows(
         status_of_started_runs(*history).select("run_id"), starts.select("run_id").collect()
     )
@@ -284,13 +286,22 @@ def test_backfill_masks_keeps_extra_columns_and_a_rerun_replaces_its_rows(spark,
     for row in rows:
         file, original = originals[row.source_key, row.source_row]
         table = TABLES.get(file.table)
-        declared = table.columns if table else []
-        assert set(row.extra_columns or {}) == set(file.columns) - set(declared)
-        for column, text in (row.extra_columns or {}).items():
-            assert text is original[column] is None or text.startswith(str(original[column]))
         for column in table.personal if table else ():
             assert row[column] == plain_mask(original[column])
         assert row.processed_at == (table and (EVENING if file is again else MORNING).iso_time)
+    payees = processed_files.read_file(spark, lake, again.key).select("`payee, in full`")
+    assert_rows(payees, [(row["payee, in full"],) for row in again.rows])
+
+
+def put_files(lake, contents: dict[str, pa.Table]) -> None:
+    for key, content in contents.items():
+        Path(lake.raw, key).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(content, Path(lake.raw, key))
+
+
+def claims_with(columns: dict[str, pa.Array]) -> pa.Table:
+    claims = arrow_table("claims", source_rows("claims", 2)).drop_columns("adjuster_id")
+    return pa.table(dict(zip(claims.column_names, claims.columns)) | columns)
 
 
 def test_a_backfilled_file_equals_the_same_file_processed_on_its_own(spark, lake):
@@ -299,22 +310,114 @@ def test_a_backfilled_file_equals_the_same_file_processed_on_its_own(spark, lake
         "doses": pa.array([[{"mg": 5, "on": date(2024, 1, 5)}], []]),
         "photo": pa.array([b"\xff\x00", b""]),
         "batch": pa.array([0.1, 1e300]),
+        "took": pa.array([timedelta(seconds=3), None]),
+        "notes": pa.array([[("a", 1)], None], pa.map_(pa.string(), pa.int32())),
+        "grade": pa.array([255, 0], pa.uint8()),
+        "serial": pa.array([2**64 - 1, 0], pa.uint64()),
+        "seen": pa.array([1, None], pa.timestamp("ns")),
     }
-    content = arrow_table("claims", source_rows("claims", 2)).drop_columns("adjuster_id")
-    for name, values in extras.items():
-        content = content.add_column(1, name, values)
-    keys = {name: f"dev/insurance/{name}/a.parquet" for name in ("claims", "payments")}
-    for key in keys.values():
-        Path(lake.raw, key).parent.mkdir(parents=True)
-        pq.write_table(content, Path(lake.raw, key))
-
-    backfill.backfill(list_objects(spark, lake.raw, lake.env), lake, MORNING)
-    for name, key in keys.items():
-        alone = process_snapshot(spark, lake, MORNING, lake.raw, key, "insurance", name).rows
+    drifted = {
+        "claim_id": pa.array([b"C0", b"C1"]),
+        "claimant_name": pa.array(["Żak".encode(), None]),
+        "claim_date": pa.array([datetime(2024, 1, 5), None], pa.timestamp("ns")),
+        "amount_approved": pa.array([12.345, 2e10]),
+        "medical_expenses": pa.array([7, None]),
+        "created_at": pa.array(["2024-01-05 10:00:00", "soon"]),
+        "updated_at": pa.nulls(2),
+    }
+    contents = {
+        "dev/insurance/claims/extras.parquet": claims_with(extras),
+        "dev/insurance/claims/conflicting.parquet": claims_with({"batch": pa.array(["a", "b"])}),
+        "dev/insurance/claims/drifted.parquet": claims_with(drifted),
+        "dev/insurance/payments/a.parquet": claims_with(extras | drifted),
+    }
+    put_files(lake, contents)
+    manifest = backfill.backfill(list_objects(spark, lake.raw, lake.env), lake, MORNING)
+    for key in contents:
+        alone = process_snapshot(spark, lake, MORNING, lake.raw, key, *key.split("/")[1:3]).rows
         in_bulk = processed_files.read_file(spark, lake, key)
         assert in_bulk.dtypes == alone.dtypes
         assert_rows(in_bulk, alone.collect())
 
+    [copy] = Path(manifest.where("outcome = 'copied'").first().location).iterdir()
+    assert copy.read_bytes() == Path(lake.raw, "dev/insurance/payments/a.parquet").read_bytes()
+    united = processed_files.read_rows(spark, lake).where("source_key LIKE '%drifted%'")
+    kept = [("C0", 12.345, "2024-01-05 10:00:00", 2024), ("C1", 2e10, "soon", None)]
+    assert_rows(united.select("claim_id", "amount_approved", "created_at", "claim_year"), kept)
+
+
+def test_a_file_with_a_value_that_cannot_be_kept_fails_whole(spark, lake):
+    amounts = {"sound": ["1.5", None], "wordy": ["1.5", "n/a"], "nested": [[1.5], None]}
+    keys = {name: f"dev/insurance/claims/{name}.parquet" for name in amounts}
+    put_files(lake, {keys[n]: claims_with({"amount_claimed": pa.array(amounts[n])}) for n in keys})
+    backfill.backfill(list_objects(spark, lake.raw, lake.env), lake, MORNING)
+    assert_rows(
+        read_job_runs(spark, lake).select("source_key", "run_state"),
+        zip(keys.values(), ["SUCCEEDED", "FAILED", "FAILED"]),
+    )
+    in_zone = processed_files.read_rows(spark, lake).select("source_key", "amount_claimed")
+    assert_rows(in_zone, [(keys["sound"], 1.5), (keys["sound"], None)])
+
+
+def test_sources_with_one_stamp_and_failed_reruns_displace_nothing(spark, lake):
+    folder = "insurance/claims/2024/01/02/030405"
+    sizes = {
+        f"dev/{folder}/parts/a.parquet": 5,
+        f"dev/{folder}/parts/b.parquet": 3,
+        f"dev/{folder}/claims.parquet": 20,
+        f"tst/{folder}/claims.parquet": 100,
+    }
+    put_files(lake, {k: arrow_table("claims", source_rows("claims", n)) for k, n in sizes.items()})
+    for key in [*sizes, *sizes]:
+        process_snapshot(spark, lake, Run(), lake.raw, key, "insurance", "claims")
+    put_files(lake, {key: claims_with({"amount_claimed": pa.array(["1", "n/a"])})})
+    with pytest.raises(PySparkException):
+        process_snapshot(spark, lake, Run(), lake.raw, key, "insurance", "claims")
+    assert spark.read.parquet(lake.processed, recursiveFileLookup=True).count() == 128
+
+
+def test_a_file_of_another_environment_does_not_ride_along_unvalidated(spark, lake):
+    keys = [f"{env}/insurance/claims/a.parquet" for env in ("dev", "prod")]
+    put_files(lake, dict(zip(keys, [claims_with({}), claims_with({}).drop_columns("claim_id")])))
+    records = [json.loads(payload_for("raw", key))["Records"][0] for key in keys]
+    sent = {"notification_id": 1, "payload": json.dumps({"Records": records})}
+    fetch = partial(find_objects, lake.raw, "raw")
+    starts = arrivals.admit_and_dispatch(frame(spark, "notifications", [sent]), fetch, lake, Run())
+    assert_rows(starts.select("source_key"), [(keys[0],)])
+
+
+def test_a_change_reads_and_rewrites_only_its_own_key_range(spark, odd_dir, lake, tmp_path):
+    claims = read_table(spark, odd_dir, "claims")
+    stored = StoredTable(spark, str(tmp_path / "claims"), CLAIMS, range_bytes=4000)
+    stored.publish(claims.where("claim_id NOT LIKE '%7'"))
+    stored.append(claims.where("claim_id LIKE '%7'"))
+    for key in ("C17", "C350"):
+        one = claims.where(f"claim_id = '{key}'")
+        assert stored.read(near=one).count() < 100
+        changed = one.selectExpr("* EXCEPT (status, updated_at)", "'changed' AS status", "1 AS n")
+        submission = as_submission(changed, CLAIMS, "n", MORNING.started_at)
+        merged = load.upsert(submission, stored, lake, Run())
+        assert_rows(merged.groupBy("merge_action").count(), [("updated", 1), ("kept", 399)])
+    assert len(list(tmp_path.glob("claims/merged=*/key_range=*"))) == 2
+    untouched = "claim_id NOT IN ('C17', 'C350')"
+    assert_rows(stored.read().where("status <> 'changed'"), claims.where(untouched).collect())
+
+
+def test_the_extract_query_audits_each_table(spark, odd_dir):
+    entries = queries.extract_raw_snapshots(spark, odd_dir)
+    assert_rows(
+        entries.select("source_table", "records_extracted", "status"),
+        [(t.qualified_name, len(plain_rows(odd_dir, t.name)), "success") for t in TABLES.values()],
+    )
+    for entry in entries.collect():
+        assert spark.read.parquet(entry.target_location).count() == entry.records_extracted
+
+
+def test_ingest_stores_the_severe_events(spark, odd_dir, lake):
+    ingest_feed(read_table(spark, odd_dir, "event_feed"), feeds.EVENT_FEED, lake, MORNING)
+    stored = spark.read.parquet(lake.control_path("event_feed", "severe_events")).drop("batch")
+    assert_matches_sql(stored, statement("plans/severe_event_ids"), odd_dir)
+
 
 def test_compaction_reports_the_files_it_skips(spark, odd_dir, lake, tmp_path):
     objects = read_table(spark, odd_dir, "raw_objects")

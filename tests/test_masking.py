@@ -4,12 +4,11 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakewarden import Run
 from lakewarden.operators.masking import mask_columns, mask_records
 from lakewarden.operators.transforms import transform_table
-from lakewarden.sources.feeds import RECORD
+from lakewarden.sources.feeds import parse_documents
 from tests.plain_zone import plain_mask
 from tests.support import assert_rows
 
@@ -35,10 +34,9 @@ def test_unusable_masking_is_refused(spark, columns, length):
 
 def test_records_tell_absent_from_null_and_keep_other_fields(spark):
     def masked(record: dict, fields: list[str]) -> dict:
-        records = spark.range(1).select(
-            F.parse_json(F.lit(json.dumps(record))).cast(RECORD).alias("record")
-        )
-        return json.loads(mask_records(records, fields).select(F.to_json("record")).first()[0])
+        document = spark.createDataFrame([(json.dumps([record]),)], "json_text string")
+        members = mask_records(parse_documents(document), fields).first().record
+        return {name: json.loads(value) for name, value in members.items()}
 
     record = {"a": None, "b": 42, "more": {"x": [1]}}
     assert masked(record, ["a", "b", "absent"]) == record | {

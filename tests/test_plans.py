@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lakewarden import Run
 from lakewarden.catalog import all_queries
-from lakewarden.operators.constraints import check_rows, valid_rows
+from lakewarden.operators.constraints import check_rows, parse_rows, valid_rows
 from lakewarden.operators.transforms import transform_table
 from lakewarden.schemas import CLAIMS, TABLES
 from lakewarden.session import session_settings
-from lakewarden.sources.objects import fetch_objects
+from lakewarden.sources.objects import fetch_objects, profile_objects
 from lakewarden.sources.tables import read_table
 from tests.support import frame, plan_of
 
@@ -51,17 +53,36 @@ def test_announced_keys_are_pushed_into_the_scan(spark, sample_dir):
 @pytest.mark.parametrize("name", ["recent_runs", "log_tail", "top_high_value_claims"])
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, name):
     lines = plan_of(QUERIES[name](spark, sample_dir)).splitlines()
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+    [limit] = (n for n, line in enumerate(lines) if re.search("WindowGroupLimit.*Partial", line))
+    assert not any("Exchange" in line for line in lines[limit:])
+
+
+def test_contents_are_not_shuffled_to_meet_their_keys(spark, odd_dir, as_on_a_cluster):
+    wanted = read_table(spark, odd_dir, "raw_objects").select("bucket_name", "object_key")
+    assert not re.search(r"\bExchange", plan_of(profile_objects(fetch_objects(odd_dir, wanted))))
+
 
+def test_too_many_keys_are_not_broadcast(spark, odd_dir, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("lakewarden.sources.objects.MOST_BROADCAST_KEY_BYTES", 1000)
+    wanted = read_table(spark, odd_dir, "raw_objects").select("object_key")
+    found = fetch_objects(odd_dir, wanted)
+    assert "Broadcast" not in plan_of(found) and found.count() == wanted.count()
 
-@pytest.mark.parametrize("name", ["severe_event_ids", "mask_feed_records", "explode_notifications"])
+
+@pytest.mark.parametrize("name", ["severe_event_ids", "mask_feed_records"])
 def test_documents_are_parsed_once(spark, sample_dir, name):
-    assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
+    assert plan_of(QUERIES[name](spark, sample_dir)).count("_split_documents") == 1
+
+
+def test_filters_on_keys_do_not_parse_notifications_again(spark, sample_dir):
+    announced = QUERIES["explode_notifications"](spark, sample_dir)
+    chosen = announced.where("object_key LIKE 'dev/%' AND bucket_name <> ''")
+    assert plan_of(chosen).count("from_json") == plan_of(announced).count("from_json") == 3
 
 
 def test_submitted_rows_are_parsed_once(spark, sample_dir):
-    checked = check_rows(read_table(spark, sample_dir, "load_rows"), CLAIMS)
-    assert plan_of(valid_rows(checked, CLAIMS)).count("parseJson") == 1
+    checked = check_rows(parse_rows(read_table(spark, sample_dir, "load_rows")), CLAIMS)
+    assert plan_of(valid_rows(checked, CLAIMS)).count("parse_objects") == 1
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import io
 import uuid
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -12,9 +13,10 @@ import pytest
 from lakewarden import Lake
 from lakewarden.schemas import DRUGS
 from lakewarden.sources import objects, storage
+from lakewarden.sources import parquet_bytes as opening
 from lakewarden.sources.database import Database
-from lakewarden.sources.folders import find_objects, list_objects
-from lakewarden.sources.snapshots import profile_snapshot, read_snapshot
+from lakewarden.sources.folders import find_objects, in_pieces, list_objects
+from lakewarden.sources.snapshots import read_snapshot
 from tests.odd_tables import parquet_bytes
 from tests.support import assert_rows, frame
 
@@ -52,6 +54,9 @@ def test_a_split_database_read_takes_each_row_once(spark, embedded_database, con
     assert rows.columns == ["code", "price", "seen"]
     assert_rows(rows, [(code, Decimal("0.10"), datetime(2024, 1, 2, 3, 4, 5, 6)) for code in codes])
     assert rows.rdd.getNumPartitions() == max(min(connections, keys - 1), 1)
+    split = Database(url, "tester", "made-up").read(spark, "shop", "things", "code", ["B", "a"])
+    assert split.rdd.getNumPartitions() == 3
+    assert_rows(split, rows.collect())
 
 
 def test_database_times_do_not_shift_with_the_time_zone(spark, embedded_database, as_on_a_cluster):
@@ -115,20 +120,70 @@ def test_a_snapshot_written_through_pandas_gets_its_types_back(spark, tmp_path,
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     content = {"approval_date": pa.nulls(1), "created_at": pa.array([moment], pa.timestamp("ns"))}
     pq.write_table(pa.table(content), tmp_path / "drugs.parquet")
+    spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
     rows = read_snapshot(spark, str(tmp_path / "drugs.parquet"), "drugs")
     assert rows.dtypes == [("approval_date", "date"), ("created_at", "timestamp_ntz")]
     assert_rows(rows, [(None, moment)])
 
 
-def test_a_damaged_or_missing_snapshot_is_profiled_as_unreadable(spark, tmp_path):
+def test_a_file_that_cannot_be_had_fails_only_itself(spark, tmp_path):
     sound = parquet_bytes(pa.table({"a": list(range(50))}))
     # Made-up damage behind a sound footer.
-    (tmp_path / "damaged.parquet").write_bytes(sound[:4] + b"\xff" * 40 + sound[44:])
-    for key in ("damaged.parquet", "missing.parquet"):
-        assert profile_snapshot(spark, str(tmp_path), key)["read_error"]
+    contents = {"sound": sound, "damaged": sound[:4] + b"\xff" * 40 + sound[44:], "vanished": sound}
+    for key, content in contents.items():
+        (tmp_path / key).write_bytes(content)
+    keys = [*contents, "missing", "x" * 300, "sound/below"]
+    found = find_objects(str(tmp_path), None, spark.createDataFrame(zip(keys), ["object_key"]))
+    (tmp_path / "vanished").unlink()
+    assert_rows(
+        objects.profile_objects(found).selectExpr("object_key", "row_count", "read_error <> ''"),
+        [("sound", 50, None), ("damaged", None, True), ("vanished", None, True)],
+    )
+
+
+def test_a_failing_store_is_not_mistaken_for_a_damaged_file():
+    class Flaky(io.BytesIO):
+        size = None
+
+        def read(self, size=None):
+            raise OSError("made-up loss of the connection")
+
+    file = opening._StoredFile(Flaky(parquet_bytes(pa.table({"a": [1]}))))
+    reader = opening._Reader(lambda: pa.PythonFile(file, "r"), {"table_name": "a"}, None)
+    with pytest.raises(RuntimeError, match="made-up"):
+        reader.check()
+
+
+def test_a_snapshot_is_one_object_that_is_decoded_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakewarden.sources.folders.PIECE_BYTES", 2000)
+    monkeypatch.setattr(opening, "BUFFER_BYTES", 512)
+    codes = pa.table({"ndc_code": list(map(str, range(1000)))})
+    snapshots = {
+        "sound": [codes, codes.slice(0, 0), codes.slice(0, 5)],
+        "mixed": [codes, codes.rename_columns(["code"])],
+        "uncommitted": [codes],
+    }
+    keys = {name: f"dev/pharma/drugs/{name}.parquet" for name in snapshots}
+    for name, parts in snapshots.items():
+        (tmp_path / keys[name]).mkdir(parents=True)
+        for number, part in enumerate(parts):
+            pq.write_table(part, tmp_path / keys[name] / f"part-{number}", row_group_size=70)
+        if name != "uncommitted":
+            (tmp_path / keys[name] / "_SUCCESS").touch()
+    listed = list_objects(spark, str(tmp_path), "dev")
+    assert_rows(
+        objects.profile_objects(listed).select("object_key", "row_count"),
+        [(keys["sound"], 1005), (keys["mixed"], None), (keys["uncommitted"] + "/part-0", 1000)],
+    )
+    sound = listed.where(f"object_key = '{keys['sound']}'")
+    assert in_pieces(sound).count() > 5
+    rows = objects.declared_rows(objects.decode_as_text(sound, ["ndc_code"]), DRUGS)
+    in_order = [row.ndc_code for row in rows.orderBy("row_pos").collect()]
+    assert in_order == list(map(str, [*range(1000), *range(5)]))
+    assert_rows(objects.text_counts(sound).groupBy("file_rows").sum("occurrences"), [(1005, 1005)])
 
 
-def test_drifted_types_are_converted_and_undeclared_columns_kept(spark):
+def test_drifted_types_are_converted_and_unfit_values_reported(spark):
     noon = datetime(2024, 1, 5, 13, tzinfo=timezone(timedelta(hours=1)))
     content = {
         "ndc_code": pa.array([7, None]),
@@ -136,23 +191,24 @@ def test_drifted_types_are_converted_and_undeclared_columns_kept(spark):
         "manufacturer": pa.nulls(2),
         "approval_date": pa.array(["2024-01-05", "soon"], pa.large_string()),
         "created_at": pa.array([noon, None], pa.timestamp("ns", "+01:00")),
-        "doses": pa.array([[{"mg": 5}], None]),
+        "status": pa.array([b"active", None]),
         "photo": pa.array([b"\xff\x00", None]),
     }
-    stored = as_objects(spark, pa.table(content))
-    decoded = objects.decode_objects(stored, {"drugs": DRUGS.columns}, keep_extra=True)
-    first, second = objects.typed_rows(decoded, DRUGS).orderBy("row_pos").collect()
-    assert first[3:-1] == ("7", "Cy", None, None, date(2024, 1, 5), None, datetime(2024, 1, 5, 12))
-    assert first.extra_columns == {"doses": '[{"mg": 5}]', "photo": "ff00"}
-    assert second[3:] == (None, "Cy", *[None] * 5, {"doses": None, "photo": None})
+    decoded = objects.decode_as_text(as_objects(spark, pa.table(content)), DRUGS.columns)
+    first, second = objects.declared_rows(decoded, DRUGS).orderBy("row_pos").collect()
+    day, moment = date(2024, 1, 5), datetime(2024, 1, 5, 12)
+    assert first[3:] == ("7", "Cy", None, None, day, "active", moment)
+    assert second[3:] == (None, "Cy", *[None] * 5)
+    unfit = objects.unfit_values(decoded, DRUGS).drop("object_key")
+    assert_rows(unfit, [(1, "approval_date", "soon")])
 
 
 def test_a_file_larger_than_a_chunk_keeps_all_rows_in_order(spark, monkeypatch):
     monkeypatch.setattr("lakewarden.sources.parquet_bytes.CHUNK_ROWS", 7)
     stored = as_objects(spark, *(pa.table({"ndc_code": list(map(str, range(n)))}) for n in (3, 30)))
-    decoded = objects.decode_objects(stored, {"drugs": ["ndc_code"]})
+    decoded = objects.decode_as_text(stored, ["ndc_code"])
     expected = [(place, str(place)) for size in (3, 30) for place in range(size)]
-    assert_rows(objects.typed_rows(decoded, DRUGS).select("row_pos", "ndc_code"), expected)
+    assert_rows(objects.declared_rows(decoded, DRUGS).select("row_pos", "ndc_code"), expected)
     counted = objects.text_counts(stored).groupBy("file_rows").sum("occurrences")
     assert_rows(counted, [(3, 3), (30, 30)])
 

@@ -19,7 +19,7 @@ from lakewarden.sources.folders import find_objects
 from lakewarden.sources.notifications import payload_for
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
-from lakewarden.sources.tables import read_table, stream_table
+from lakewarden.sources.tables import read_table, small_table, stream_table
 from lakewarden.statements import statement
 from lakewarden.streaming import counts, deliveries, feeds
 from lakewarden.streaming.arrivals import audited_files, process_arrivals
@@ -194,6 +194,26 @@ def test_looking_back_opens_only_batches_that_overlap_in_time(spark, stream):
     assert all(stream.batch(1) in path for path in earlier.inputFiles())
 
 
+def test_the_history_opened_stays_flat_although_every_batch_has_a_late_row(spark, stream):
+    start, opened = datetime(2024, 1, 1), []
+    # Two batches are replayed, as after a crash.
+    for batch_id in sorted([*range(20), 9, 10]):
+        moments = [start + timedelta(days=batch_id + 1), start + timedelta(seconds=batch_id)]
+        rows = small_table(spark, [{"at": moment} for moment in moments], "at timestamp_ntz")
+        _, earlier = remember(stream, rows, batch_id, "at")
+        opened.append(len({Path(path).parent for path in earlier.inputFiles()}))
+    assert max(opened) == 3
+    assert_rows(earlier, [(start + timedelta(seconds=number),) for number in range(19)])
+
+
+def test_documents_out_of_order_are_reported(spark, tmp_path, stream, inbox):
+    stored = StoredTable(spark, str(tmp_path / "stored"), ADVERSE_EVENTS)
+    for part, file_ids in enumerate([[1, 5], [3, 6]]):
+        inbox.put("event_feed", part, [{"file_id": n, "json_text": "[{}]"} for n in file_ids])
+        feeds.insert_events(stream, inbox.stream("event_feed"), stored).awaitTermination()
+    assert_rows(spark.read.parquet(stream.path("out_of_order")).drop("batch"), [(3, 5)])
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, stream, inbox):
     inbox.deliver("notifications", 0)
     paced = replace(stream, interval="1 second")
