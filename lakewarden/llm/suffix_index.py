@@ -85,7 +85,8 @@ class SuffixIndex:
     def add(self, docs: DataFrame) -> None:
         """Index the batch `docs` (`doc_id`, `text`) and record its matches with all indexed text.
 
-        The levels hold one suffix for each distinct prefix, so no prefix is hot in them.
+        The levels hold one suffix for each distinct prefix, so no prefix is hot in them. Those of
+        equal size that the last batch has left are merged first, now that they are needed.
         """
         texts = spread(docs).select(
             document_key().alias("document"), whole_text().cast("binary").alias("text")
@@ -121,7 +122,6 @@ class SuffixIndex:
         )
         self._write(batch, self._path(self.batches, 1))
         self.batches += 1
-        self._level(*self.levels[-1])
 
     def matches(self) -> DataFrame:
         """Each suffix that shares its prefix with another, at least once, in the columns `SUFFIX`."""
