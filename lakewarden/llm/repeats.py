@@ -29,7 +29,7 @@ from lakewarden.sources.storage import materialize, new_scratch_folder
 
 BATCHES = 4
 # More contexts than this never meet in a task. They are cut into this many narrower slices instead.
-MOST_PER_GROUP = 4096
+MOST_PER_GROUP = 2048
 SLICES_PER_CUT = 6
 CONTEXTS_PER_BATCH = 2**15
 # So many `windows` from byte `start` of a document, the first at `place` in the frame.
@@ -70,9 +70,9 @@ def cut_repeats(
         document_key().alias("document"), carried(docs, replaced=["removed", "kept"])
     )
     text = F.coalesce("row.text", F.lit("")).cast("binary").alias("text")
-    matched = index.matches().groupBy("document").agg(
-        F.expr("collect_set(struct(start, windows, lead)) AS suffixes")
-    )
+    suffixes = F.expr("collect_set(struct(start, windows, lead)) AS suffixes")
+    # Stored, this side lets Spark split the join if one document is repeated very often.
+    matched = materialize(index.matches().groupBy("document").agg(suffixes))
     contexts = (
         texts.select("document", text)
         .join(matched, "document")
