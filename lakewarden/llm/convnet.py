@@ -3,9 +3,9 @@
 Kim, "Convolutional neural networks for sentence classification", 2014: filters of several widths
 slide over word embeddings, the peak of each is pooled, and a logistic layer weighs the peaks.
 
-A word is hashed three times: twice whole, so that one collision cannot pass it off as another word,
-and once by its stem, which inflected forms share. Its embedding is the sum of three learned vectors,
-next to a fixed channel for each hash that says how surely it marks the positive class (as Wang and
+A word is hashed several times: twice whole, so that one collision cannot pass it off as another
+word, and by its stems, which inflected forms share. Its embedding is the sum of a learned vector
+for each hash, next to fixed channels that say how surely each marks the positive class (as Wang and
 Manning, 2012, weigh words). Max pooling trains only the winning window of a text, so without those
 channels the filters would memorise rare words long before they came upon the telling ones.
 """
@@ -22,8 +22,6 @@ from lakewarden.llm.arrays import mix
 from lakewarden.llm.words import LOW_BYTES, word_chunks
 
 HASH_BITS = 21
-HASHES_PER_WORD = 3
-STEM_BYTES = 5
 # The hash that stands before and after a text. Its embedding is zero.
 PADDING = 0
 WINDOWS_PER_STEP = 2**14
@@ -34,6 +32,7 @@ class Training:
     """The shape of a network and how it is fitted."""
 
     widths: tuple[int, ...] = (1, 2, 3)
+    stem_bytes: tuple[int, ...] = (4, 6, 8)
     filters_per_width: int = 8
     embedding_rows: int = 2**17
     embedding_size: int = 8
@@ -47,6 +46,7 @@ class Training:
 
 @dataclass
 class ConvNet:
+    plan: Training
     embeddings: np.ndarray
     evidence: np.ndarray
     # By filter, place in the window and channel. A narrow filter is zero in its last places.
@@ -58,16 +58,16 @@ class ConvNet:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole, non-null text."""
         peaks = np.zeros((len(texts), len(self.filters)), np.float32)
-        for number, hashes in enumerate(hashed_texts(texts, self.filters.shape[1])):
+        for number, hashes in enumerate(hashed_texts(texts, self.plan)):
             peaks[number] = self.peaks(hashes)[0]
         return _sigmoid(np.maximum(peaks + self.filter_biases, 0) @ self.weights + self.bias)
 
     def embed(self, hashes: np.ndarray) -> np.ndarray:
         """The vectors of words whose hashes lie along the first axis."""
         learned = self.embeddings.take(hashes % len(self.embeddings), axis=0).sum(axis=0)
-        first, second, stem = self.evidence.take(hashes)[..., None]
+        first, second, *stems = self.evidence.take(hashes)[..., None]
         return np.concatenate(
-            [learned, np.minimum(first, second), np.maximum(first, second), stem], axis=-1
+            [learned, np.minimum(first, second), np.maximum(first, second), *stems], axis=-1
         )
 
     def peaks(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +85,12 @@ class ConvNet:
         return best, places
 
 
-def hashed_texts(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """For each text, an array of its words' three hashes, with `width` paddings at either end."""
-    padding = np.full((HASHES_PER_WORD, width), PADDING, np.int32)
+def hashed_texts(texts: pa.Array, plan: Training) -> Iterator[np.ndarray]:
+    """For each text, a column of hashes per word, with a window of padding at either end."""
+    padding = np.full((2 + len(plan.stem_bytes), max(plan.widths)), PADDING, np.int32)
     for _, words in word_chunks(texts):
-        stems = mix(~(words.heads & LOW_BYTES[STEM_BYTES]))
-        bits = np.stack([words.hashes, words.hashes << np.uint64(HASH_BITS), stems])
+        stems = (mix(~(words.heads & LOW_BYTES[size]) * (2 * size + 1)) for size in plan.stem_bytes)
+        bits = np.stack([words.hashes, words.hashes << np.uint64(HASH_BITS), *stems])
         hashes = np.maximum((bits >> np.uint64(64 - HASH_BITS)).astype(np.int32), PADDING + 1)
         for number in range(len(words.borders) - 1):
             yield np.concatenate([padding, hashes[:, words.of_text(number)], padding], axis=1)
@@ -102,7 +102,7 @@ def train(texts: pa.Array, labels: np.ndarray, plan: Training = Training()) -> C
     Without both labels there is nothing to learn, and every text gets the smoothed share of ones.
     """
     random = np.random.default_rng(plan.seed)
-    examples = list(hashed_texts(texts, max(plan.widths)))
+    examples = list(hashed_texts(texts, plan))
     counts = np.zeros((2, 2**HASH_BITS), np.float32)
     for hashes, label in zip(examples, labels):
         # An index that repeats is raised once, so these count texts, not occurrences.
@@ -169,10 +169,11 @@ def _untrained(
 ) -> ConvNet:
     widths = np.repeat(plan.widths, plan.filters_per_width)
     in_use = np.arange(widths.max()) < widths[:, None]
-    filters = random.normal(0, 0.3, (*in_use.shape, plan.embedding_size + HASHES_PER_WORD))
+    filters = random.normal(0, 0.3, (*in_use.shape, plan.embedding_size + 2 + len(plan.stem_bytes)))
     # Every filter starts out by looking for evidence.
     filters[..., plan.embedding_size :] = np.abs(filters[..., plan.embedding_size :])
     return ConvNet(
+        plan=plan,
         embeddings=np.zeros((plan.embedding_rows, plan.embedding_size), np.float32),
         evidence=evidence,
         filters=(filters * in_use[..., None] / widths[:, None, None]).astype(np.float32),

@@ -40,7 +40,7 @@ def test_gradients_agree_with_finite_differences(labelled):
     texts, labels = pa.array([row[1] for row in labelled]), np.array([row[3] for row in labelled])
     network = convnet.train(texts, labels, replace(QUICK, steps=5))
     network.filters = network.filters.astype(np.float64)
-    examples = list(convnet.hashed_texts(texts[:20], 3))
+    examples = list(convnet.hashed_texts(texts[:20], QUICK))
     *_, of_dense = convnet.gradients([network] * 20, examples, labels[:20])
 
     def loss() -> float:
