@@ -9,6 +9,7 @@ of the distinct vectors, spread evenly over tasks of bounded size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,9 +24,10 @@ from lakewarden.session import shuffle_partitions
 from lakewarden.sources.storage import materialize
 
 THRESHOLD = 0.95
-# A tile has about this many vectors, and fewer if they would exceed this many components.
+# A tile has about this many vectors at most, and fewer if they would exceed this many components.
 TILE_ROWS = 8192
 TILE_COMPONENTS = 2**22
+LEAST_TILE_ROWS = 256
 STRIP_ROWS = 64
 COMPONENTS_PER_STEP = 2**18
 LARGEST_CODE = 127
@@ -135,7 +137,10 @@ def _tiles(classes: DataFrame, tile_rows: int) -> DataFrame:
         return pa.table(keys | {name: [values.tobytes()] for name, values in parts.items()})
 
     per_tile = f"least({tile_rows}, ceil({TILE_COMPONENTS} / dims))"
-    counts = classes.groupBy("dims").agg(F.expr(f"int(ceil(count(*) / {per_tile})) AS tiles"))
+    # A small table is cut finer, so that there is a pair of tiles for each partition.
+    wanted = math.isqrt(2 * shuffle_partitions(classes.sparkSession))
+    tiles = f"greatest(count(*) / {per_tile}, least(count(*) / {LEAST_TILE_ROWS}, {wanted}))"
+    counts = classes.groupBy("dims").agg(F.expr(f"int(ceil({tiles})) AS tiles"))
     return (
         lookup(classes, materialize(counts), ["dims"], spread_by=["node"], how="inner")
         .selectExpr("dims", "tiles", "int(pmod(digest.first, tiles)) AS tile", "node", "embedding")
