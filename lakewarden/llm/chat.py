@@ -8,6 +8,7 @@ speak in another role or slip under the loss mask, and a harmless text is never
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,12 +18,14 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewarden.llm.rows import whole_text
+from lakewarden.operators.joins import lookup
+from lakewarden.sources.storage import materialize
 
 FORMATTED = (
     "conv_id bigint, part bigint, piece int, n_turns bigint, n_escaped bigint, text string, "
@@ -118,41 +121,62 @@ def format_conversations(
     turns_per_part: int = TURNS_PER_PART,
     chars_per_row: int = CHARS_PER_ROW,
 ) -> DataFrame:
-    """Format `turns` (`conv_id`, `turn`, `role`, `text`); the result has the columns of `FORMATTED`.
+    """Format `turns` (`conv_id`, `turn`, `role`, `text`) into `FORMATTED` and `is_whole`.
 
-    A conversation is normally one row. So that a huge one is shared among tasks, each range of
-    `turns_per_part` turn numbers is a `part`, and a part goes on in a new `piece` once it has
-    `chars_per_row` characters. Rows end between turns, and joined by part (null last) and piece they
-    give the whole. `loss_spans` are the code points of `text` that hold the texts of `loss_roles`.
+    A conversation of up to `turns_per_part` turns and `chars_per_row` bytes is one whole row. A
+    larger one is shared among tasks: each range of that many turn numbers is a `part`, which goes
+    on in a new `piece` once it has that many characters. Rows end between turns, and joined by part
+    (null last) and piece they give the whole. `loss_spans` are the code points of `text` that hold
+    the texts of `loss_roles`.
 
-    A null role or text is empty, rows without `conv_id` form one conversation, and a null turn comes
-    last. Rows with the same turn are all kept, ordered by role and text. Other columns are ignored.
+    A null role or text is empty, rows without `conv_id` form one conversation, and a null turn
+    comes last. Rows with the same turn are all kept, ordered by role and text. Other columns are
+    ignored, and no turns give no rows.
     """
-    placed = turns.select(
+    turns = turns.select(
+        F.xxhash64("conv_id").alias("conversation"),
         F.col("conv_id").cast("bigint"),
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    render = partial(_render_parts, template, frozenset(loss_roles), chars_per_row)
-    ordered = placed.repartition("conv_id", "part").sortWithinPartitions(*placed.columns)
-    return _map_rows(ordered.drop("turn"), render, FORMATTED)
+    is_large = f"count(*) > {turns_per_part} OR sum(octet_length(text)) > {chars_per_row}"
+    large = turns.groupBy("conversation").agg(F.expr(is_large).alias("is_large")).where("is_large")
+    among_large = partial(lookup, turns, materialize(large), ["conversation"], ["turn"])
+
+    def rendered(rows: DataFrame, part: Column, most_chars: float) -> DataFrame:
+        ordered = (
+            rows.withColumn("part", part)
+            .repartition("conv_id", "part")
+            .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
+        )
+        render = partial(_render_parts, template, frozenset(loss_roles), most_chars)
+        return _map_rows(ordered.select("conv_id", "part", "role", "text"), render, FORMATTED)
+
+    part = F.floor(F.col("turn") / turns_per_part)
+    whole = rendered(among_large("left_anti"), F.lit(0), math.inf)
+    parts = rendered(among_large("left_semi"), part, chars_per_row)
+    return whole.selectExpr("*", "true AS is_whole").union(parts.selectExpr("*", "false"))
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """What formatted text alone says of each conversation, in the columns of `DIGESTS`.
 
     `turns_sha256` covers role, line feed, text and line feed of each parsed turn. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the loss spans. A hash cannot be split, so the rows
-    of a conversation stream through one task, one at a time.
+    `loss_sha256` cover the unescaped text under the loss spans. Whole conversations are read where
+    they are. A hash cannot be split, so the rows of a larger one stream through one task.
     """
-    ordered = (
-        formatted.repartition("conv_id")
+    parts = (
+        formatted.where("NOT is_whole")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
-        .select("conv_id", "text", "loss_spans")
     )
-    return _map_rows(ordered, partial(_digest_conversations, template), DIGESTS)
+    digest = partial(_digest_conversations, template)
+    of_whole, of_parts = (
+        _map_rows(rows.select("conv_id", "text", "loss_spans"), digest, DIGESTS)
+        for rows in (formatted.where("is_whole"), parts)
+    )
+    return of_whole.union(of_parts)
 
 
 def _spellings(content: str, markers: Sequence[str]) -> Iterator[str]:
