@@ -9,7 +9,7 @@ import pyarrow as pa
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null strings or binaries, end to end, and the n + 1 borders of the values."""
+    """The bytes of non-null strings or binaries, end to end, and their n + 1 borders."""
     is_large = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
     borders = np.frombuffer(offsets, np.int64 if is_large else np.int32)
@@ -53,7 +53,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by numeric `keys` so that no group spans two of them."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:

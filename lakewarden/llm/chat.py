@@ -1,8 +1,8 @@
 """Conversations as training text, checked by reading that text back.
 
-A turn is rendered, parsed again and compared with its source. If the two differ, more of its content
-is escaped, until they are identical. A text that imitates the template therefore cannot end its turn,
-speak in another role or slip under the loss mask, and a harmless text is never touched.
+A turn is rendered, parsed again and compared with its source. If the two differ, more of its
+content is escaped, until they are identical. A text that imitates the template therefore cannot end
+its turn, speak in another role or slip under the loss mask, and a harmless text is never touched.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ ESCAPE_CHARACTERS = "&#0123456789;"
 
 
 class Turn(NamedTuple):
-    """A parsed turn. Its content, still escaped, lies from `start` up to `end` of what was parsed."""
+    """A parsed turn. Its content, still escaped, lies from `start` up to `end` of the input."""
 
     role: str
     text: str
@@ -92,7 +92,7 @@ class Template:
         return turns
 
     def render(self, role: str, text: str) -> tuple[str, Turn, bool]:
-        """The least escaped form that parses back to the turn, its parse, and whether it is escaped."""
+        """The least escaped form that parses back, its parse, and whether it is escaped at all."""
         for attempt, (shown_role, shown_text) in enumerate(
             zip(
                 _spellings(role, (self.role_end, *self.control_strings)),

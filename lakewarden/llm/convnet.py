@@ -133,8 +133,7 @@ def train(texts: pa.Array, labels: np.ndarray, plan: Training = Training()) -> C
             values -= pace * plan.learning_rate * mean / (1 - 0.9**step) / scale
         change = (pace * plan.embedding_rate * of_vectors[..., : plan.embedding_size]).astype("f4")
         for hashes in windows:
-            is_word = hashes != PADDING
-            np.subtract.at(network.embeddings, hashes[is_word] % plan.embedding_rows, change[is_word])
+            np.subtract.at(network.embeddings, hashes % plan.embedding_rows, change)
         network.embeddings[PADDING] = 0
     return network
 
@@ -184,10 +183,11 @@ def _untrained(
 
 
 def _evidence(negative: np.ndarray, positive: np.ndarray, share: float) -> np.ndarray:
-    """How far Wilson's lower bound (z = 2) on a hash's positive share exceeds the overall `share`."""
+    """How far Wilson's lower bound (z = 2) on a hash's positive share exceeds the usual `share`."""
     negative, positive = np.maximum(negative, 0), np.maximum(positive, 0)
     total = negative + positive
-    bound = (positive + 2 - 2 * np.sqrt(positive * negative / np.maximum(total, 1) + 1)) / (total + 4)
+    doubt = 2 * np.sqrt(positive * negative / np.maximum(total, 1) + 1)
+    bound = (positive + 2 - doubt) / (total + 4)
     bound[PADDING] = 0
     return np.maximum((bound - np.float32(share)) / np.float32(1 - share), 0)
 

@@ -2,8 +2,8 @@
 
 Documents and items are cut into TF-IDF passages. A randomised SVD of all of them gives a latent
 space, in which every passage of the corpus is compared with the items by cosine. A candidate counts
-if enough of the item's words come in their order nearby (the longest common subsequence), or somewhat
-fewer together with the item's answer. The corpus is read three times and never shuffled.
+if enough of the item's words come in their order nearby (the longest common subsequence), or
+somewhat fewer together with the item's answer. The corpus is read three times and never shuffled.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ class _Index:
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, _Target]]:
         vectors, norms = passages.tf_idf(self.idf, self.column_of_term)
         cosines = vectors.times(self.basis) @ self.directions
-        # A quotation's cosine is the length of the item's vector over that of the passage around it.
+        # A quotation's cosine is the length of the item's vector over that of the whole passage.
         is_near = cosines >= np.outer(self.search.least_cosine_share / norms, self.norms)
         for place in np.flatnonzero(is_near).tolist():
             row, number = divmod(place, len(self.targets))
@@ -115,8 +115,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     Each leak has the `item_id`, its best `overlap` from 0 to 1, and `has_answer`. The answer is the
     benchmark's `answer` column, or else the item's closing words. One passage of a long item is a
-    leak too. Case and punctuation are ignored. Null and empty texts and items match nothing, and items
-    that share an id count as one. Every row of `docs` is kept, and a column `leaks` is replaced.
+    leak too. Case and punctuation are ignored. Null and empty texts and items match nothing, and
+    items that share an id count as one. Every row of `docs` is kept, and a column `leaks` is
+    replaced.
     """
     spark, texts = docs.sparkSession, spread(docs).select(whole_text().alias("text"))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -143,7 +144,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     return rows.select("row.*", _best_per_item(F.col("leaks")).alias("leaks"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds nothing."""
     wrapped = docs.select("text", carried(docs).alias("source_row"))
     return find_leaks(wrapped, benchmark, search).where("size(leaks) = 0").select("source_row.*")

@@ -1,4 +1,4 @@
-"""Transducers that undo the usual disguises of identifiers and remember where each character was."""
+"""Transducers that undo the disguises of identifiers and remember where each character was."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ _BRACKETED_AT = f"{_OPEN}(?:{AT_WORDS}|@){_CLOSE}"
 # A bare "point" is too common a word to count.
 _DOT = rf"(?: ?{_OPEN}(?:{DOT_WORDS}|\.){_CLOSE} ?| (?:dot|punkt|punto|\.) )"
 
-# Every text in which an identifier can be found, disguised or not, matches this. It is valid in RE2.
+# Every text with an identifier, disguised or not, matches this. It is valid in RE2.
 CLUE = (
     rf"[0-9@]|{NOT_LATIN}"
     rf"|(?i:{_BRACKETED_AT}|{_DOT}|{_DIGIT}[ ,.-]{{1,3}}{_DIGIT})"
@@ -56,7 +56,7 @@ class Edit(NamedTuple):
 
 
 class Transducer(NamedTuple):
-    """Rewrites each match of a pattern. A rewrite of the same length maps character by character."""
+    """Rewrites each match of a pattern. A rewrite of equal length maps character by character."""
 
     pattern: re.Pattern
     rewrite: Callable[[str], str]
@@ -96,7 +96,7 @@ def normalise(text: str, transducers: Sequence[Transducer]) -> Normalised:
 
 
 def standard_transducers() -> list[Transducer]:
-    """Invisible characters, homoglyphs, "at" and "dot", spelled digits, and run-together numbers."""
+    """Invisible characters, homoglyphs, "at" and "dot", spelled digits and run-on numbers."""
     plain = _homoglyphs()
     # A bare "at" is an ordinary word unless this follows.
     disguised_domain = rf"(?:[a-z0-9.-]{{1,63}}{_DOT}){{1,8}}(?:{DOMAIN_ENDINGS})\b"
@@ -122,7 +122,7 @@ def standard_transducers() -> list[Transducer]:
 
 
 def _homoglyphs() -> dict[int, str]:
-    """Characters that stand for one ASCII character: by Unicode's own account, or by their looks."""
+    """Characters that stand for one ASCII character: according to Unicode, or by their looks."""
     table = {}
     for point in range(0x80, 0x20000):
         character = chr(point)

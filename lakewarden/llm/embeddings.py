@@ -1,10 +1,10 @@
 """Near-duplicate embeddings, found exactly through 8-bit tile products.
 
-Distinct vectors are dealt into tiles and quantised to one byte per component. Every pair of tiles is
-multiplied in that form, and each vector's quantisation error bounds how much higher a true cosine can
-be. Only the vectors of pairs that might reach the threshold are fetched in full, and only those pairs
-are computed again in double precision. No link is missed; the price is work that grows with the square
-of the distinct vectors, spread evenly over tasks of bounded size.
+Distinct vectors are dealt into tiles and quantised to one byte per component. Every pair of tiles
+is multiplied in that form, and each vector's quantisation error bounds how much higher a true
+cosine can be. Only the vectors of pairs that might reach the threshold are fetched in full, and
+only those pairs are computed again in double precision. No link is missed; the price is work that
+grows with the square of the distinct vectors, spread evenly over tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -81,13 +81,13 @@ def possible_pairs(
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """(`vec_id`, `n_links`, `component_id`, `kept`) for each row of `vectors` (`vec_id`, `embedding`).
+    """(`vec_id`, `n_links`, `component_id`, `kept`) for each row (`vec_id`, `embedding`).
 
     Rows are linked if their cosine is at least `threshold`. `component_id` is the smallest `vec_id`
-    that links reach, and `kept` says that it is the row's own. A vector that is null, empty, zero or
-    has a null or non-finite component links with nothing, nor do vectors of different lengths.
-    Repeated rows link with each other. A row without an id links too but is never kept. Other columns
-    are ignored.
+    that links reach, and `kept` says that it is the row's own. A vector that is null, empty, zero
+    or has a null or non-finite component links with nothing, nor do vectors of different lengths.
+    Repeated rows link with each other. A row without an id links too but is never kept. Other
+    columns are ignored.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -147,7 +147,8 @@ def _tiles(classes: DataFrame, tile_rows: int) -> DataFrame:
         .groupBy("dims", "tile")
         .applyInArrow(
             packed,
-            "dims int, tiles int, tile int, nodes binary, codes binary, scales binary, margins binary",
+            "dims int, tiles int, tile int, "
+            "nodes binary, codes binary, scales binary, margins binary",
         )
     )
 
@@ -184,7 +185,7 @@ def _screen(tiles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _confirm(suspects: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """For each pair of tiles, the rows that a `node` links with there, and the `root` of its tree."""
+    """For each pair of tiles, how many rows a `node` links with, and the `root` of its tree."""
 
     def confirmed(pair: pa.Table) -> pa.Table:
         pair = pair.sort_by("tile")

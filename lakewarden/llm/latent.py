@@ -35,7 +35,7 @@ class Sparse(NamedTuple):
     values: np.ndarray
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        """The product, built from the first entries of all rows, then the second ones, and so on."""
+        """The product, built from the first entries of all rows, then the second, and so on."""
         counts = np.bincount(self.rows, minlength=self.height)
         fullest = np.argsort(-counts)
         firsts = borders_of(counts)[fullest]
@@ -64,7 +64,7 @@ class Passages(NamedTuple):
     counts: Sparse
 
     def tf_idf(self, idf: np.ndarray, column_of_term: np.ndarray) -> tuple[Sparse, np.ndarray]:
-        """Unit vectors, less the terms whose column is -1, and the lengths they were scaled from."""
+        """Unit vectors, less the terms whose column is -1, and their lengths before scaling."""
         height, rows, terms, counts = self.counts
         weights = SUBLINEAR_TF[counts] * idf[terms]
         firsts = np.searchsorted(rows, np.arange(height))
@@ -131,7 +131,8 @@ def sum_over_passages(
             for _, words in word_chunks(batch["text"]):
                 for passages in passages_of(words):
                     add(passages, total)
-        slices = {at: total.ravel()[at : at + SLICE_SIZE] for at in range(0, total.size, SLICE_SIZE)}
+        starts = range(0, total.size, SLICE_SIZE)
+        slices = {start: total.ravel()[start : start + SLICE_SIZE] for start in starts}
         yield as_batch({start: values for start, values in slices.items() if values.any()})
 
     def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +163,8 @@ def randomised_svd(
 
     `gram_times(X)` gives ``A.T @ A @ X``, which is one pass over A. The Nyström form needs a single
     pass, and one more per power iteration (Halko, Martinsson and Tropp, "Finding structure with
-    randomness", 2011; Tropp et al., "Fixed-rank approximation of a positive-semidefinite matrix from
-    streaming data", 2017). Fewer than `rank` are returned if A has no more.
+    randomness", 2011; Tropp et al., "Fixed-rank approximation of a positive-semidefinite matrix
+    from streaming data", 2017). Fewer than `rank` are returned if A has no more.
     """
     width = min(rank + oversampling, columns)
     sketch = np.random.default_rng(0).standard_normal((columns, width))

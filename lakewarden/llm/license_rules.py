@@ -32,7 +32,10 @@ LEGAL_STEMS = (
     "under\\W+(?:the\\W+)?(?:cc|mit|apache|bsd|mpl|isc)",
 )
 
-_VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = (
+    "(?: license)?(?: as published by the free software foundation)?"
+    "(?: either)? ?(?:version |v ?)?"
+)
 _LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
 _COMMONS = "(?:cc|creative commons)"
 
@@ -54,8 +57,8 @@ _COMMONS_TERMS = {
     "ND": "(?:nd|no ?deriv(?:ative)?s)",
 }
 _COMMONS_FAMILIES = tuple(
-    (f"CC-{terms}", " ".join([_COMMONS, *map(_COMMONS_TERMS.get, terms.split("-"))]), ("4.0", "3.0"))
-    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+    (f"CC-{kind}", " ".join([_COMMONS, *map(_COMMONS_TERMS.get, kind.split("-"))]), ("4.0", "3.0"))
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 )
 
 
@@ -88,7 +91,10 @@ NAMES = (
 )
 
 # A sentence that denies a licence has no other identifier.
-DENIAL = "(?:not|never|no longer|isn t|aren t)(?: be| been)? (?:licensed|released|distributed|published|available|in the public domain)"
+DENIAL = (
+    "(?:not|never|no longer|isn t|aren t)(?: be| been)? "
+    "(?:licensed|released|distributed|published|available|in the public domain)"
+)
 # A sentence with these words has the identifier ``Under-{licence}`` for each of the `NAMES` in it.
 GRANT = (
     "(?:licensed|released|distributed|published|available|provided|modify it) under"
@@ -103,7 +109,7 @@ SENTENCES = {
     "MitNotice": "this permission notice shall be included in all copies or substantial portions",
     "MitWarranty": "is provided as is without warranty of any kind",
     "MitLiability": "in no event shall the authors or copyright holders be liable",
-    "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any",
     "IscWarranty": "the authors? disclaims? all warranties with regard to this software",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
@@ -125,7 +131,7 @@ _FOLLOWING = {"Apache": "ApacheUse? ApacheCopy? ApacheWarranty?"} | {
     stem: "GnuWarranty?" for stem, _, _ in _GNU_FAMILIES
 }
 
-# Most specific first. A rule uses up the sentences that it matches, so a later rule cannot see them:
+# Most specific first. A rule uses up the sentences that it matches, so later rules cannot see them:
 # the three-clause BSD licence is not also the two-clause one, nor its first line a reservation.
 RULES = (
     Rule("BSD-3-Clause", f"{_HOLDER} BsdGrant BsdSource BsdBinary BsdEndorsement BsdWarranty?"),

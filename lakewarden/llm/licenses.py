@@ -30,9 +30,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = known.RULES) -> DataF
     """`docs` with the licences that each whole `text` states. Nothing is shuffled.
 
     `license_sentences` are the identifiers of its known sentences in order. `licenses` are those of
-    the `rules` that match them, in the order of the rules. `license_category` is the most restrictive
-    of their `CATEGORIES`, or 'none'. Null and empty texts have no licences. Every row is kept, also a
-    repeated one, and columns with the names of the results are replaced.
+    the `rules` that match them, in the order of the rules. `license_category` is the most
+    restrictive of their `CATEGORIES`, or 'none'. Null and empty texts have no licences. Every row
+    is kept, also a repeated one, and columns with the names of the results are replaced.
     """
     text = whole_text()
     sentences = F.when(text.rlike(IS_LEGAL), F.split(text, SENTENCE_END)).otherwise(F.array())
@@ -68,7 +68,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = known.RULES) -> DataF
 
 def normalise(sentence: Column) -> Column:
     """The normal form of a sentence, with a space at either end."""
-    spelled = F.regexp_replace(F.regexp_replace(F.lower(sentence), "licenc", "licens"), "©", " copyright ")
+    spelled = F.regexp_replace(F.lower(sentence), "licenc", "licens")
+    spelled = F.regexp_replace(spelled, "©", " copyright ")
     separators = r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))++"
     return F.regexp_replace(F.concat(F.lit(" "), spelled, F.lit(" ")), separators, " ")
 
@@ -83,7 +84,7 @@ def _identifiers(sentence: Column) -> Column:
         return sentence.rlike(f" (?:{words}) ")
 
     def those_held(patterns: dict[str, str], prefix: str = "") -> Column:
-        """In the order in which they stand, since a missing full stop can run sentences together."""
+        """Each with its place, since a missing full stop can run sentences together."""
         found = F.array(
             *(
                 F.struct(
@@ -111,8 +112,8 @@ def _with_gaps(sentences: Column) -> Column:
     def spaced(all_sentences: Column) -> Column:
         def ids(sentence: Column, index: Column) -> Column:
             between = sentence["n"] - F.get(all_sentences, index - 1)["n"] - 1
-            is_apart = between > MOST_SENTENCES_BETWEEN
-            return F.when(is_apart, F.array_prepend(sentence["ids"], GAP)).otherwise(sentence["ids"])
+            gap = F.when(between > MOST_SENTENCES_BETWEEN, F.lit([GAP])).otherwise(F.array())
+            return F.concat(gap, sentence["ids"])
 
         return F.flatten(F.transform(all_sentences, ids))
 
@@ -132,9 +133,8 @@ def _matching_rules(ids: Column, rules: Sequence[Rule]) -> Column:
         )
         # Looking for a sentence that the rule needs spares compiling its pattern.
         is_possible = before["left"].contains(rule["needed"])
-        return F.when(is_possible & F.regexp_like(before["left"], rule["pattern"]), after).otherwise(
-            before
-        )
+        matches = is_possible & F.regexp_like(before["left"], rule["pattern"])
+        return F.when(matches, after).otherwise(before)
 
     spelled = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
     start = state(spelled, F.array().cast("array<string>"))
@@ -142,11 +142,10 @@ def _matching_rules(ids: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _compiled(rule: Rule) -> Column:
-    steps = rule.sentences.split()
-    pattern = "".join(
-        f"(?:<(?:{'|'.join(map(re.escape, step.rstrip('?').split('|')))})>)" + "?" * step.endswith("?")
-        for step in steps
-    )
+    steps, pattern = rule.sentences.split(), ""
+    for step in steps:
+        choices = "|".join(map(re.escape, step.rstrip("?").split("|")))
+        pattern += f"(?:<(?:{choices})>)" + "?" * step.endswith("?")
     needed = next((f"<{step}>" for step in steps if not set(step) & set("?|")), "")
     return F.struct(
         F.lit(rule.license).alias("license"),

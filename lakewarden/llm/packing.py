@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakewarden.llm.arrays import text_bytes
 from lakewarden.llm.rows import carried, rank_within, whole_text
@@ -59,10 +60,10 @@ def cut_into_pieces(
 ) -> DataFrame:
     """(`doc_id`, `piece`, `start`, `length`, `ids`): each text's tokens, followed by `end_id`.
 
-    Only a document longer than a sequence is cut. Its first piece takes the remainder and all others
-    are full. `start` counts the document's tokens before the piece, and `ids` holds little-endian
-    unsigned 32-bit numbers. A null or empty text is the one token `end_id`. Every row gives pieces,
-    also if it is repeated or has no id. Other columns are ignored.
+    Only a document longer than a sequence is cut. Its first piece takes the remainder and all
+    others are full. `start` counts the document's tokens before the piece, and `ids` holds
+    little-endian unsigned 32-bit numbers. A null or empty text is the one token `end_id`. Every row
+    gives pieces, also if it is repeated or has no id. Other columns are ignored.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     end = np.array([end_id], np.uint32)
@@ -84,7 +85,7 @@ def cut_into_pieces(
             yield pa.record_batch(list(zip(*pieces)), schema=PIECE_COLUMNS)
 
     texts = spread(docs).select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, from_arrow_schema(PIECE_COLUMNS))
 
 
 def plan_slots(counts: Mapping[int, int], sequence_length: int) -> list[Slots]:
@@ -114,9 +115,9 @@ def plan_slots(counts: Mapping[int, int], sequence_length: int) -> list[Slots]:
 def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """`pieces` (`doc_id`, `piece`, `length`, ...) with their `sequence_id` and `offset` in it.
 
-    Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their slots in
-    a fixed pseudo-random order, and repeated rows each take their own. Other columns are kept, and
-    columns with the two result names replaced. A length that is null or outside 1 to
+    Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their slots
+    in a fixed pseudo-random order, and repeated rows each take their own. Other columns are kept,
+    and columns with the two result names replaced. A length that is null or outside 1 to
     `sequence_length` is an error; no pieces give no rows.
     """
     stored = materialize(
@@ -172,7 +173,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))
         .select(
             "sequence_id",
-            unpacked(F.expr("reduce(pieces.ids, X'', (head, ids) -> head || ids)")).alias("input_ids"),
+            unpacked(F.expr("reduce(pieces.ids, X'', (a, b) -> a || b)")).alias("input_ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -41,7 +41,8 @@ class Detector:
     def __init__(self, head: str, rest: str, is_valid: Callable[[str], bool] = bool) -> None:
         self._anywhere = re.compile(head + rest)
         # Trying only the start of a run of `head` characters keeps long runs linear.
-        self._at_run_start = re.compile(f"(?<!{head}){head}{rest}" if rest[0] == "+" else head + rest)
+        run_start = f"(?<!{head})" if rest.startswith("+") else ""
+        self._at_run_start = re.compile(run_start + head + rest)
         self._is_valid = is_valid
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:

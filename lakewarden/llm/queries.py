@@ -25,7 +25,7 @@ IS_HELD_OUT = "(crc32(string(doc_id)) % 5 = 0) IS TRUE"
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. `predicted` cuts at 0.5, and `rejected` at its language's threshold."""
+    """Each document's toxicity. `predicted` cuts at 0.5, `rejected` where its language does."""
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
     return toxicity.judge_toxicity(docs, labels, columns=["doc_id"]).selectExpr(
@@ -44,7 +44,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds items of the benchmark, which ones, and how much of the closest."""
+    """Whether each document holds benchmark items, which ones, and how much of the closest."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
@@ -57,7 +57,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
     return embeddings.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
@@ -71,7 +71,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = "filter(spans, span -> NOT span.is_disguised)"
     return pii.find_personal_data(docs).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter({plain}, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in pii.KINDS),
+        *(f"bigint(size(filter({plain}, s -> s.kind = '{k}'))) AS n_{k}" for k in pii.KINDS),
         f"sha2({listed(plain)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
@@ -104,7 +104,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(
         docs, SHARDS, group=F.col("text_hash"), size=F.col("size"), order=F.col("doc_id")
     ).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *docs.columns[:3], "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

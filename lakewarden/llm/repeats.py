@@ -1,8 +1,8 @@
 """Exact removal of long strings that occur more than once in a corpus.
 
 Lee et al., "Deduplicating training data makes language models better", 2022. The `SuffixIndex` says
-which sampled suffixes begin alike. Here those matches are extended to both sides, byte for byte, into
-the windows that truly repeat. No hash decides whether two windows are equal.
+which sampled suffixes begin alike. Here those matches are extended to both sides, byte for byte,
+into the windows that truly repeat. No hash decides whether two windows are equal.
 
 The text around a suffix is its context. Contexts are laid in a frame that has the suffix at a fixed
 column, so equal windows lie at the same column, and only contexts that agree in the bytes that all
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.llm.arrays import text_bytes, whole_groups
-from lakewarden.llm.rows import carried, document_key, whole_text
+from lakewarden.llm.rows import carried, document_key
 from lakewarden.llm.suffix_index import Sampling, SuffixIndex
 from lakewarden.operators.joins import lookup
 from lakewarden.session import FREEING_SHUFFLES, session_settings, shuffle_partitions
@@ -60,11 +60,11 @@ def cut_repeats(
 ) -> DataFrame:
     """`docs`, which are all the rows added to `index`, with `removed` and `kept`.
 
-    Texts are UTF-8 bytes, and null is empty. A byte is removed if a window of `min_length` bytes covers
-    it that starts anywhere else too, in any row or the same one; no occurrence stays. `removed` lists
-    the maximal runs (`start`, `end`), and `kept` holds the other bytes, which may part a character.
-    Repeated rows are occurrences like any other. Every row is kept, also one without an id, and
-    columns with the names of the results are replaced.
+    Texts are UTF-8 bytes, and null is empty. A byte is removed if a window of `min_length` bytes
+    covers it that starts anywhere else too, in any row or the same one; no occurrence stays.
+    `removed` lists the maximal runs (`start`, `end`), and `kept` holds the other bytes, which may
+    part a character. Repeated rows are occurrences like any other. Every row is kept, also one
+    without an id, and columns with the names of the results are replaced.
     """
     texts = docs.select(
         document_key().alias("document"), carried(docs, replaced=["removed", "kept"])
@@ -127,7 +127,7 @@ def _repeated_spans(contexts: DataFrame, sampling: Sampling, most_per_group: int
 
 
 def _sliced(contexts: DataFrame, sampling: Sampling, width: int) -> DataFrame:
-    """Cut contexts at every `width` places. `group` names the bytes that a slice's windows share."""
+    """Cut contexts at every `width` places. `group` names the bytes a slice's windows share."""
     length = sampling.min_length
     return (
         contexts.selectExpr(
@@ -180,7 +180,7 @@ def _contexts(sampling: Sampling, batches: Iterable[pa.RecordBatch]) -> Iterator
             starts, windows, leads = (values.to_numpy() for values in suffixes.flatten())
             begins = borders[texts] + starts
             ends = begins + windows + sampling.min_length - 1
-            contexts = [view[begin:end].tobytes() for begin, end in zip(begins.tolist(), ends.tolist())]
+            contexts = [bytes(view[slice(*span)]) for span in zip(begins.tolist(), ends.tolist())]
             yield pa.record_batch(
                 {
                     "document": batch["document"].take(texts),
@@ -208,8 +208,8 @@ def _compare_contexts(
 ) -> Iterator[pa.RecordBatch]:
     """The runs of windows that two contexts share.
 
-    Contexts are sorted by their suffix, and again by the reversed text before it. Two windows at one
-    place are equal if their contexts agree for long enough in both orders.
+    Contexts are sorted by their suffix, and again by the reversed text before it. Two windows at
+    one place are equal if their contexts agree for long enough in both orders.
     """
     length, suffix_place = sampling.min_length, sampling.choices - 1
     for batch in whole_groups(batches, ["group"]):
@@ -228,7 +228,8 @@ def _compare_contexts(
             before = suffix_place - place
             left = np.cumsum(left_common < before)[left_ranks[rows]]
             right = np.cumsum(right_common < length - before)[right_ranks[rows]]
-            _, kinds, counts = np.unique(left << 32 | right, return_inverse=True, return_counts=True)
+            both = left << 32 | right
+            _, kinds, counts = np.unique(both, return_inverse=True, return_counts=True)
             is_repeated[rows, place + 1] = counts[kinds] > 1
         rows, edges = np.nonzero(np.diff(is_repeated, axis=1))
         positions = starts[rows] - places[rows] + edges

@@ -2,7 +2,8 @@
 
 Longest-processing-time scheduling (Graham, "Bounds on multiprocessing timing anomalies", 1969):
 groups go, largest first, to the least-loaded shard. Groups of one size are interchangeable, so the
-heap runs over a histogram of sizes, and each group then finds its shard by its rank within its size.
+heap runs over a histogram of sizes, and each group then finds its shard by its rank within its
+size.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ ROW_OVERHEAD_BYTES = 16
 
 
 class Turns(NamedTuple):
-    """How the groups of a size class are dealt: ``shards[i]`` takes ranks up to ``end_ranks[i]``."""
+    """How a size class is dealt: ``shards[i]`` takes ranks up to ``end_ranks[i]``."""
 
     size_class: int
     shards: list[int]
@@ -90,7 +91,7 @@ def assign_shards(
     groups = materialize(
         stored.groupBy("group_id")
         .agg(F.expr("greatest(sum(size), 1) AS load"))
-        .selectExpr("*", f"shiftleft(shiftright(load, {dropped_bits}), {dropped_bits}) AS size_class")
+        .selectExpr("*", f"load & shiftleft(-1L, {dropped_bits}) AS size_class")
     )
     classes = groups.groupBy("size_class").agg(F.count("*"), F.sum("load")).collect()
     plan = small_table(

@@ -168,7 +168,9 @@ def _masks_literal(masks: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{(mask + 2**63) % 2**64 - 2**63}L' for mask in masks)})")
 
 
-def _verify_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _verify_buckets(
+    batches: Iterator[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """Compare the fingerprints within each bucket, and link each to the least that it reaches."""
     for rows in whole_groups(batches, ["mask", "bits"]):
         values = rows["fingerprint"].to_numpy()

@@ -1,14 +1,16 @@
 """A logarithmic family of sparse suffix arrays over a corpus that grows in batches.
 
 Each batch gets its own suffix array, is merge-scanned against the existing levels, and becomes a
-level itself. Two levels of equally many batches are merged into one (Bentley and Saxe, "Decomposable
-searching problems", 1980), so there are at most log2(batches) levels and a suffix is rewritten as
-often. Levels are Parquet tables, bucketed and sorted alike: only the new batch is ever shuffled.
-
-A full suffix array is many times larger than its text, so suffixes are sampled by content (Grabowski
-and Raniszewski, "Sampled suffix array with minimizers", 2017). Each window of `min_length` bytes
-chooses the suffix in it whose first `depth` bytes have the lowest hash. Equal windows choose alike, so
-every repeated window shows up as two indexed suffixes with the same `prefix`.
+level itself. Two levels of equally many batches are merged into one (Bentley and Saxe,
+"Decomposable searching problems", 1980), so there are at most log2(batches) levels and a suffix is
+rewritten as often. Levels are Parquet tables, bucketed and sorted alike: only the new batch is ever
+shuffled.
+
+A full suffix array is many times larger than its text, so suffixes are sampled by content
+(Grabowski and Raniszewski, "Sampled suffix array with minimizers", 2017). Each window of
+`min_length` bytes chooses the suffix in it whose first `depth` bytes have the lowest hash. Equal
+windows choose alike, so every repeated window shows up as two indexed suffixes with the same
+`prefix`.
 """
 
 from __future__ import annotations
@@ -95,7 +97,7 @@ class SuffixIndex:
             partial(_sorted_suffixes, self.sampling),
             f"prefix binary, {SUFFIX}, is_copy boolean, has_copy boolean",
         )
-        # A task has matched its own copies of a prefix already. A salt keeps them out of one bucket.
+        # Tasks have matched their own copies of a prefix. A salt keeps them out of one bucket.
         salted = "if(is_copy, prefix || unhex(hex(hash(document, start))), prefix) AS prefix"
         scanned = suffixes.selectExpr(
             salted, "struct(document, start, windows, lead) AS suffix", "is_copy", "has_copy"
@@ -110,8 +112,8 @@ class SuffixIndex:
         )
         for level in self.levels:
             indexed = self._level(*level).toDF("prefix", "indexed").hint("merge")
-            scanned = scanned.join(indexed, "prefix", "left")
-            scanned = scanned.withColumn("earlier", F.coalesce("earlier", "indexed")).drop("indexed")
+            joined = scanned.join(indexed, "prefix", "left")
+            scanned = joined.withColumn("earlier", F.coalesce("earlier", "indexed")).drop("indexed")
         is_new = "(is_first AND earlier IS NULL)"
         batch = scanned.selectExpr(
             "prefix",
@@ -124,15 +126,15 @@ class SuffixIndex:
         self.batches += 1
 
     def matches(self) -> DataFrame:
-        """Each suffix that shares its prefix with another, at least once, in the columns `SUFFIX`."""
+        """Each `SUFFIX` that shares its prefix with another, at least once."""
         if not self.batches:
             return small_table(self._spark, [], SUFFIX)
         paths = (self._path(number, 1) for number in range(self.batches))
-        batches = self._spark.read.schema(BATCH).parquet(*paths)
-        return batches.where("is_matched").selectExpr("inline(array_compact(array(suffix, earlier)))")
+        matched = self._spark.read.schema(BATCH).parquet(*paths).where("is_matched")
+        return matched.selectExpr("inline(array_compact(array(suffix, earlier)))")
 
     def _level(self, first: int, size: int) -> DataFrame:
-        """The level of `size` batches from `first`, merged from its halves if it is not there yet."""
+        """The level of `size` batches from `first`, merged from its halves if need be."""
         path = self._path(first, size)
         if size == 1:
             return self._read(path, BATCH).where("is_new").select("prefix", "suffix")
@@ -163,7 +165,7 @@ class SuffixIndex:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only by its catalog. Dropping an external table keeps its files."""
         name = f"suffixes_{uuid.uuid4().hex}"
         try:
             yield name
@@ -171,8 +173,10 @@ class SuffixIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _sorted_suffixes(sampling: Sampling, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The suffix array of a task's texts, in parts. Of equal prefixes all but the first are copies."""
+def _sorted_suffixes(
+    sampling: Sampling, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The suffix array of a task's texts, in parts. A prefix that comes again is a copy."""
     for batch in batches:
         data, borders = text_bytes(batch["text"])
         for starts, windows, positions in _chosen_suffixes(sampling, data, borders):
@@ -198,7 +202,9 @@ def _sorted_suffixes(sampling: Sampling, batches: Iterable[pa.RecordBatch]) -> I
             )
 
 
-def _chosen_suffixes(sampling: Sampling, data: np.ndarray, borders: np.ndarray) -> Iterator[np.ndarray]:
+def _chosen_suffixes(
+    sampling: Sampling, data: np.ndarray, borders: np.ndarray
+) -> Iterator[np.ndarray]:
     """For each run of windows that choose one suffix: its start, its length and the suffix."""
     length, pending = sampling.min_length, []
     all_windows = len(data) - length + 1
@@ -212,7 +218,8 @@ def _chosen_suffixes(sampling: Sampling, data: np.ndarray, borders: np.ndarray)
         crossing = np.maximum(inner - length + 1, 0)
         chosen[ranges(crossing, np.minimum(inner, len(chosen)) - crossing)] = -1
         starts = run_starts(chosen)
-        runs = np.stack([first + starts, np.diff(starts, append=len(chosen)), first + chosen[starts]])
+        windows = np.diff(starts, append=len(chosen))
+        runs = np.stack([first + starts, windows, first + chosen[starts]])
         pending.append(runs[:, chosen[starts] >= 0])
         waiting = sum(part.shape[1] for part in pending)
         if waiting >= SUFFIXES_PER_SORT or (waiting and first + WINDOWS_PER_STEP >= all_windows):

@@ -1,4 +1,4 @@
-"""Toxicity scores from a convolutional classifier, with a threshold calibrated for each language."""
+"""Toxicity scores from a convolutional classifier, with thresholds calibrated by language."""
 
 from __future__ import annotations
 
@@ -113,9 +113,9 @@ def judge_toxicity(
     """The `columns` of `docs` with `score`, their language's `threshold`, and `rejected`.
 
     The score depends on the text alone; null reads as empty. Thresholds are calibrated by `lang` on
-    all labelled texts that the classifier has not seen, and null is a language like any other. Without
-    labels nothing is rejected. Every row is kept, also a repeated one, and columns with the names of
-    the results are replaced.
+    all labelled texts that the classifier has not seen, and null is a language like any other.
+    Without labels nothing is rejected. Every row is kept, also a repeated one, and columns with the
+    names of the results are replaced.
     """
     classifier = classifier or fit_classifier(docs, labels)
     scored = materialize(
@@ -136,7 +136,9 @@ def judge_toxicity(
     )
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, classifier: Classifier | None = None) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, classifier: Classifier | None = None
+) -> DataFrame:
     """The rows of `docs`, unchanged, that `judge_toxicity` does not reject."""
     wrapped = docs.select("doc_id", "text", "lang", carried(docs).alias("source_row"))
     judged = judge_toxicity(wrapped, labels, classifier, columns=["source_row"])

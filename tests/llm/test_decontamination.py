@@ -59,14 +59,14 @@ def test_randomised_svd_finds_the_leading_singular_vectors(power_iterations, noi
 @pytest.mark.parametrize("estimated_size", [0, 10**14])
 def test_frequencies_count_every_passage_of_every_task(spark, monkeypatch, estimated_size):
     monkeypatch.setattr(latent, "estimated_bytes", lambda texts: estimated_size)
-    rng = random.Random(14)
-    texts, expected, total = [prose(rng, size) for size in (0, 1, 32, 33, 64, 65, 500)], Counter(), 0
+    rng, expected, total = random.Random(14), Counter(), 0
+    texts = [prose(rng, size) for size in (0, 1, 32, 33, 64, 65, 500)]
     for text in texts:
         terms = latent.terms_of(split_words(pa.array([text])).hashes).tolist()
         for start in range(0, max(len(terms) - 32, bool(terms)), 32):
             expected.update(set(terms[start : start + 64]))
             total += 1
-    count, frequencies = latent.passage_frequencies(documents(spark, enumerate(texts)).select("text"))
+    count, frequencies = latent.passage_frequencies(documents(spark, enumerate(texts))[["text"]])
     assert count == total
     assert {term: frequencies[term] for term in np.flatnonzero(frequencies)} == expected
 
@@ -112,10 +112,13 @@ def test_the_query_finds_what_a_search_for_each_item_finds(spark, sample_dir):
         for held in [shingles(row["text"])]
     ]
     assert any(is_leak for _, is_leak in expected)
-    assert_rows(queries.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated"), expected)
+    found = queries.benchmark_leaks(spark, sample_dir)
+    assert_rows(found.select("doc_id", "contaminated"), expected)
 
 
-@pytest.mark.parametrize("rows, items", [([], [(1, "a b")]), ([(1, "a b")], []), ([(1, "a")], [(1, "?")])])
+@pytest.mark.parametrize(
+    "rows, items", [([], [(1, "a b")]), ([(1, "a b")], []), ([(1, "a")], [(1, "?")])]
+)
 def test_an_empty_side_drops_nothing(spark, rows, items):
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, spark.createDataFrame(items, SCHEMAS["benchmark"]))

@@ -29,7 +29,8 @@ def test_the_screen_keeps_every_true_pair_and_few_others(dims):
     units = chains(dims, 200)
     tile, cosines = quantise(units), np.triu(units @ units.T, 1)
     possible = {pair for strip in possible_pairs(tile, tile, 0.95) for pair in zip(*strip)}
-    assert set(zip(*np.nonzero(cosines >= 0.95))) <= possible <= set(zip(*np.nonzero(cosines > 0.75)))
+    true, near = (set(zip(*np.nonzero(cosines >= least))) for least in (0.95, 0.75))
+    assert true <= possible <= near
 
 
 def test_links_and_groups_equal_those_of_all_pairs(spark, as_on_a_cluster):

@@ -12,6 +12,7 @@ from tests.support import assert_rows, plan_of
 
 RESERVED, UNKNOWN = "LicenseRef-All-Rights-Reserved", "LicenseRef-Unknown"
 HOLDER = "Copyright (c) 2020 Ada Quill. All rights reserved.\n"
+ASIDE = "Other words. " * 5
 BSD = [
     " * Redistribution and use in source and binary forms, with or without\n * modification, are"
     " permitted provided that the following conditions are met:\n",
@@ -30,11 +31,11 @@ NOTICES = {
     HOLDER + "".join(BSD): (["BSD-3-Clause"], "permissive"),
     HOLDER + "".join(BSD[:3]): (["BSD-2-Clause"], "permissive"),
     "".join(BSD[::-1]): ([UNKNOWN], "unknown"),
-    BSD[0] + BSD[1] + "Other words. " * 5 + BSD[2]: ([UNKNOWN], "unknown"),
+    BSD[0] + BSD[1] + ASIDE + BSD[2]: ([UNKNOWN], "unknown"),
     HOLDER + "".join(MIT): (["MIT"], "permissive"),
     MIT[0] + MIT[2]: (["MIT-0"], "permissive"),
     HOLDER: ([RESERVED], "proprietary"),
-    HOLDER + "Other words. " * 5 + "Released under the MIT licence": (["MIT", RESERVED], "proprietary"),
+    HOLDER + ASIDE + "Released under the MIT licence": (["MIT", RESERVED], "proprietary"),
     "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
     "License as published by the Free Software Foundation; either version 2.1 of the License, or\n"
     "(at your option) any later version.": (["LGPL-2.1-or-later"], "copyleft"),

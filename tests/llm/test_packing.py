@@ -69,10 +69,12 @@ def test_the_plan_fills_sequences_as_best_fit_decreasing_does(lengths):
     for slots in packing.plan_slots(Counter(lengths), 20):
         for rank in range(slots.first_rank, slots.end_rank):
             sequence, place = divmod(rank - slots.first_rank, slots.per_sequence)
-            assert loads[slots.first_sequence + sequence] == slots.first_offset + place * slots.length
-            loads[slots.first_sequence + sequence] += slots.length
+            sequence += slots.first_sequence
+            assert loads[sequence] == slots.first_offset + place * slots.length
+            loads[sequence] += slots.length
             placed.append((slots.length, rank))
-    assert sorted(placed) == sorted((n, rank) for n, c in Counter(lengths).items() for rank in range(c))
+    ranks = [(length, rank) for length, count in Counter(lengths).items() for rank in range(count)]
+    assert sorted(placed) == sorted(ranks)
     assert sorted(loads.values()) == best_fit_loads(lengths, 20)
 
 

@@ -30,7 +30,8 @@ def plain_repeats(rows: list[tuple], length: int) -> list[tuple]:
 
 
 def found_repeats(result) -> list[tuple]:
-    return [(row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in result.collect()]
+    rows = result.collect()
+    return [(row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in rows]
 
 
 def test_repeats_of_200_bytes_go_and_shorter_ones_stay(spark, tmp_path, as_on_a_cluster):

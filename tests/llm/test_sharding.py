@@ -23,7 +23,8 @@ def one_by_one_loads(sizes: list[int], shards: int) -> list[int]:
 
 
 def by_text(docs, shards: int):
-    return sharding.assign_shards(docs, shards, F.col("text"), sharding.document_size(), F.col("doc_id"))
+    size = sharding.document_size()
+    return sharding.assign_shards(docs, shards, F.col("text"), size, F.col("doc_id"))
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -45,13 +46,14 @@ def test_a_class_of_a_trillion_groups_is_dealt_at_once():
 def test_loads_are_those_of_the_plain_algorithm_and_files_are_in_order(spark, tmp_path):
     rng = random.Random(3)
     texts = [prose(rng, rng.randrange(1, 12)) for _ in range(300)]
-    sharded = by_text(documents(spark, enumerate(texts + texts[:50])), 5)
-    sizes = [count * (len(text.encode()) + 16) for text, count in Counter(texts + texts[:50]).items()]
+    texts += texts[:50]
+    sharded = by_text(documents(spark, enumerate(texts)), 5)
+    sizes = [count * (len(text.encode()) + 16) for text, count in Counter(texts).items()]
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     loads = []
     for folder in (tmp_path / "shards").glob("shard=*"):
-        rows = [row for part in sorted(folder.glob("part-*")) for row in pq.read_table(part).to_pylist()]
-        assert [(row["slot"], row["size"]) for row in rows] == [(n, "extra") for n in range(len(rows))]
+        rows = pq.read_table(sorted(folder.glob("part-*"))).to_pylist()
+        assert all((row["slot"], row["size"]) == (n, "extra") for n, row in enumerate(rows))
         loads.append(sum(len(row["text"].encode()) + 16 for row in rows))
     assert sorted(loads) == one_by_one_loads(sizes, 5)
 

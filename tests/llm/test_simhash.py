@@ -37,7 +37,7 @@ def test_groups_equal_those_of_all_pairs(spark, tmp_path, corpus, as_on_a_cluste
     rows, prints, groups = corpus
     ids = [doc_id for doc_id, _ in rows]
     assert any(len({prints[member] for member in group}) > 3 for group in groups)
-    expected = zip(ids, map("{:016x}".format, prints), (smallest_id(ids, group) for group in groups))
+    expected = zip(ids, map("{:016x}".format, prints), (smallest_id(ids, each) for each in groups))
     folder = write_corpus(spark, tmp_path, documents=documents(spark, rows))
     assert_rows(queries.simhash_groups(spark, folder), expected)
 
@@ -58,7 +58,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, distance, most_p
     flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))) for _ in range(700))
     values = list({(centre ^ flip) - 2**63 for flip in flips})
     table = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
-    links = set(map(frozenset, simhash.close_fingerprints(table, distance, most_per_bucket).collect()))
+    pairs = simhash.close_fingerprints(table, distance, most_per_bucket).collect()
+    links = set(map(frozenset, pairs))
 
     def is_close(a: int, b: int) -> bool:
         return ((values[a] ^ values[b]) % 2**64).bit_count() <= distance

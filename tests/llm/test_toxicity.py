@@ -28,7 +28,8 @@ def labelled() -> list[tuple[int, str, str, int]]:
     languages, rows = rng.choices(list(insults), k=600), []
     for doc_id, lang in enumerate(languages):
         is_toxic = rng.random() < 0.2
-        rows.append((doc_id, with_phrase(rng, insults[lang] if is_toxic else "a"), lang, int(is_toxic)))
+        text = with_phrase(rng, insults[lang] if is_toxic else "a")
+        rows.append((doc_id, text, lang, int(is_toxic)))
     return rows
 
 
@@ -98,7 +99,8 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)] * 10
     rows += [("rare", 0.2, 1), ("rare", 0.1, 0)]
     scored = spark.createDataFrame(rows, "language string, score double, toxic int")
-    assert_rows(toxicity.calibrate_thresholds(scored), [("shy", 0.3), ("loud", 0.8), ("plain", 0.5)])
+    thresholds = toxicity.calibrate_thresholds(scored)
+    assert_rows(thresholds, [("shy", 0.3), ("loud", 0.8), ("plain", 0.5)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a"), (2, None)]])
