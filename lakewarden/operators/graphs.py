@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakewarden.operators.joins import lookup
-from lakewarden.sources.storage import materialize
+from lakewarden.sources.storage import distil, materialize
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +31,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected with, and edges within one name vanish. The graph shrinks by a constant factor per
     pass, however long its paths. The component's label is an arbitrary one of its nodes.
     """
+    return distil(partial(_contracted, edges))
+
+
+def trace_roots(links: DataFrame) -> DataFrame:
+    """(`node`, `root`, `depth`) for `links` (`node`, `parent`) with one row per node.
+
+    A node whose parent is null or unknown is a root, of depth 0. Nodes on or below a loop have no
+    root and are left out. Each pass doubles how far an unfinished node sees (pointer jumping).
+    """
+    return distil(partial(_jumped, links))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     renamings: list[DataFrame] = []
     edges = _simplified(edges)
     while not edges.isEmpty():
@@ -51,12 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final.selectExpr("node", "leader AS component")
 
 
-def trace_roots(links: DataFrame) -> DataFrame:
-    """(`node`, `root`, `depth`) for `links` (`node`, `parent`) with one row per node.
-
-    A node whose parent is null or unknown is a root, of depth 0. Nodes on or below a loop have no
-    root and are left out. Each pass doubles how far an unfinished node sees (pointer jumping).
-    """
+def _jumped(links: DataFrame) -> DataFrame:
     known = links.selectExpr("node AS parent", "true AS has_parent")
     step = lookup(links, known, ["parent"], spread_by=["node"]).selectExpr(
         "node",

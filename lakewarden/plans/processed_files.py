@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FractionalType, StructField, StructType
 
-from lakewarden.functions.columns import named
 from lakewarden.functions.keys import key_parts
 from lakewarden.lake import Lake, Run, below
 from lakewarden.operators.joins import lookup

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +17,9 @@ from lakewarden.lake import Lake, below
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders that the innermost running `distil` has made so far.
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -121,6 +125,7 @@ def new_scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _working_folders.get([]).append(folder)
     return folder
 
 
@@ -139,9 +144,9 @@ def write_parquet(
     return written.get["rows"]
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -151,4 +156,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives later joins the
     true size to plan with.
     """
-    return store(rows, below(new_scratch_folder(rows.sparkSession), "rows"))
+    return store(rows, below(new_scratch_folder(rows.sparkSession), "rows"), compression="zstd")
+
+
+def distil(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and free the scratch tables that it made on the way."""
+    folders: list[str] = []
+    outer = _working_folders.set(folders)
+    try:
+        rows = build()
+    finally:
+        _working_folders.reset(outer)
+    result = materialize(rows)
+    for folder in folders:
+        file_system, location = _locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+    return result

@@ -116,6 +116,17 @@ def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(
         storage.new_scratch_folder(spark)
 
 
+def test_working_tables_are_freed_once_their_result_is_stored(spark):
+    given, made = storage.materialize(spark.range(3)), []
+
+    def build():
+        made.append(storage.distil(lambda: given.where("id > 0")))
+        return made[0].where("id < 2")
+
+    assert_rows(storage.distil(build), [(1,)])
+    assert [storage.exists(spark, each.inputFiles()[0]) for each in (given, *made)] == [True, False]
+
+
 def test_a_snapshot_written_through_pandas_gets_its_types_back(spark, tmp_path, as_on_a_cluster):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     content = {"approval_date": pa.nulls(1), "created_at": pa.array([moment], pa.timestamp("ns"))}
