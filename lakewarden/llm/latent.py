@@ -144,7 +144,7 @@ def sum_over_passages(
 
     sums = texts.mapInArrow(partial_sums, "start bigint, values binary")
     if lanes := min(estimated_bytes(texts) // (SPLIT_BYTES * FAN_IN), FAN_IN):
-        by_lane = sums.repartition("start", F.pmod(F.xxhash64("values"), F.lit(lanes + 1)))
+        by_lane = sums.repartition("start", F.spark_partition_id() % (lanes + 1))
         sums = by_lane.mapInArrow(merged, sums.schema)
     total = np.zeros(shape)
     for start, values in sums.repartition("start").mapInArrow(merged, sums.schema).collect():

@@ -93,7 +93,8 @@ class SuffixIndex:
         texts = spread(docs).select(
             document_key().alias("document"), whole_text().cast("binary").alias("text")
         )
-        suffixes = texts.mapInArrow(
+        # In a fixed order, a task that is run again takes the same suffixes for the copies.
+        suffixes = texts.sortWithinPartitions("document").mapInArrow(
             partial(_sorted_suffixes, self.sampling),
             f"prefix binary, {SUFFIX}, is_copy boolean, has_copy boolean",
         )
