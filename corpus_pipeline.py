@@ -1,22 +1,28 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 
 Each stage takes the documents that the one before has kept. All but the last return the columns of
 their input, extra ones included. Null and empty texts are neither toxic nor contaminated, count as
-copies of each other, and pack as one end token. Of repeated rows one stays. No documents give no rows.
+copies of each other, and pack as one end token. Of repeated rows one stays. No documents give no
+rows.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewarden.llm.decontamination import drop_contaminated
-from lakewarden.llm.packing import packing_manifest
+from lakewarden.llm.packing import assemble_sequences, cut_into_pieces, pack
 from lakewarden.llm.pii import redact_personal_data
 from lakewarden.llm.queries import IS_HELD_OUT
 from lakewarden.llm.simhash import drop_near_duplicates
 from lakewarden.llm.tables import read_corpus_table
 from lakewarden.llm.toxicity import drop_toxic
-from lakewarden.sources.storage import materialize
+from lakewarden.session import build_session
+from lakewarden.sources.storage import distil
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +46,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return redact_personal_data(docs)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of all documents in sequences of 2048 tokens."""
-    return packing_manifest(docs)
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place the pieces of all documents, with their token `ids`, in sequences of 2048 tokens."""
+    return pack(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -50,7 +56,7 @@ STAGES = [
     ("simhash_near_dedup", deduplicate),
     ("benchmark_decontamination", decontaminate),
     ("pii", redact),
-    ("best_fit_packing", pack),
+    ("best_fit_packing", pack_sequences),
 ]
 
 
@@ -58,5 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the `documents` in `sf_dir`. Each result is written and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = distil(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
