@@ -149,14 +149,6 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
     )
 
 
-def packing_manifest(
-    docs: DataFrame, vocabulary_path: str | None = None, sequence_length: int = SEQUENCE_LENGTH
-) -> DataFrame:
-    """The packed pieces of `docs`, with the checksum `ids_crc32` in place of their tokens."""
-    pieces = cut_into_pieces(docs, vocabulary_path, sequence_length)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), sequence_length)
-
-
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """(`sequence_id`, `input_ids`, `doc_ids`, `offsets`): the sequences that packed pieces form.
 

@@ -39,8 +39,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing.packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
+    pieces = packing.cut_into_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

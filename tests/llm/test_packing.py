@@ -2,17 +2,19 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakewarden.llm import packing
+from lakewarden.llm import packing, queries
 from lakewarden.llm.tokens import Encoder, read_vocabulary
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, write_corpus
 from tests.plain_zone import plain_rows
 from tests.support import assert_rows
 
@@ -108,6 +110,13 @@ def test_sequences_hold_every_token_of_every_document(spark, plain_ids, as_on_a_
     assert loads == best_fit_loads([piece.length for piece in pieces], capacity)
 
 
+def test_the_query_gives_each_pieces_checksum(spark, tmp_path, plain_ids):
+    folder = write_corpus(spark, tmp_path, documents=documents(spark, [(7, " a" * 2050)]))
+    ids = np.array([*plain_ids(" a" * 2050), 0], "<u4")
+    expected = [(7, 0, 0, 3, zlib.crc32(ids[:3]), 1, 0), (7, 1, 3, 2048, zlib.crc32(ids[3:]), 0, 0)]
+    assert_rows(queries.packed_sequences(spark, folder), expected)
+
+
 def test_other_columns_are_kept_and_impossible_lengths_refused(spark):
     pieces = spark.sql("SELECT 1 AS doc_id, 0 AS piece, 3 AS length, 'x' AS rank, 'y' AS offset")
     assert_rows(packing.pack(pieces, 3), [(1, 0, 3, "x", 0, 0)])
@@ -116,4 +125,4 @@ def test_other_columns_are_kept_and_impossible_lengths_refused(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert packing.packing_manifest(documents(spark, [])).collect() == []
+    assert packing.pack(packing.cut_into_pieces(documents(spark, []))).collect() == []

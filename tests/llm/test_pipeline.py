@@ -42,4 +42,5 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
+    corpus_pipeline.main([write_corpus(spark, tmp_path), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).select("input_ids").collect() == []
