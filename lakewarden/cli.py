@@ -118,8 +118,8 @@ def run_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the valid load_rows whose keys are not stored yet."""
     targets = [_stored(spark, args, name) for name in TABLES]
-    submission = load.parse_submission(read_table(spark, args.data, "load_rows"))
-    return load.load_tables(submission, targets, _lake(args), Run())
+    load_rows = read_table(spark, args.data, "load_rows")
+    return load.load_tables(load.admit_submission(load_rows, _lake(args), Run()), targets)
 
 
 def run_upsert(spark: SparkSession, args: Namespace) -> DataFrame:

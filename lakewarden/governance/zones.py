@@ -11,7 +11,6 @@ from lakewarden.operators.tags import WRITE_TAGS, classify_datasets
 from lakewarden.operators.validation import check_profiles
 from lakewarden.plans.audit import EXTRACT_PREFIX
 from lakewarden.schemas import TABLES
-from lakewarden.session import spread
 from lakewarden.sources.objects import profile_objects, with_size
 
 FLOAT_TYPES = ("float", "double")
@@ -26,7 +25,7 @@ def inventory(objects: DataFrame, env: str) -> DataFrame:
 
 def health(objects: DataFrame) -> DataFrame:
     """Validate every Parquet object, announced or not; volume and damage per table folder."""
-    checked = check_profiles(profile_objects(spread(objects.where(is_parquet()))))
+    checked = check_profiles(profile_objects(objects.where(is_parquet())))
     return checked.groupBy("env", "domain", "table_name").agg(
         *named(
             files="count(*)",
@@ -52,7 +51,7 @@ def schema_drift(objects: DataFrame) -> DataFrame:
     }
     by_drift = F.map_from_arrays(F.lit(list(drifts)), F.array(*drifts.values()))
     return (
-        profile_objects(spread(objects.where(of_known_table)))
+        profile_objects(objects.where(of_known_table))
         .select("table_name", "last_modified", F.explode(by_drift).alias("drift", "names"))
         .withColumn("column_name", F.explode("names"))
         .groupBy("table_name", "column_name", "drift")
@@ -72,7 +71,7 @@ def reconcile_extracts(audit_runs: DataFrame, objects: DataFrame) -> DataFrame:
         .groupBy(*named(file_uri="target_location"))
         .agg(*named(audit_run_id="max(run_id)", audited_rows="max_by(records_extracted, run_id)"))
     )
-    stored = profile_objects(spread(objects.where(is_parquet()))).select(
+    stored = profile_objects(objects.where(is_parquet())).select(
         *named(file_uri=object_uri(), actual_rows="row_count"), "object_key"
     )
     finding = """CASE WHEN object_key IS NULL THEN 'file_missing'

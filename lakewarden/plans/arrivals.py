@@ -74,7 +74,7 @@ def dispatch(
     request cannot be stored. Files of unmapped domains are listed in the table ``unrouted``. A
     failed audit write is only logged, as the jobs have been started by then.
     """
-    jobs = list(routes.values() if deployed_jobs is None else deployed_jobs)
+    absent = [] if deployed_jobs is None else sorted(set(routes.values()) - set(deployed_jobs))
     is_wanted = is_arrival(lake.env) if own_env_only else is_parquet()
     routed = route_files(announced_objects(forwarded).where(is_wanted).distinct(), routes)
     starts = routed.where("job_name IS NOT NULL").withColumns(
@@ -84,7 +84,8 @@ def dispatch(
             "source_key": F.col("object_key"),
             "env": F.lit(lake.env),
             "error_message": F.when(
-                ~F.col("job_name").isin(jobs), F.format_string("Job %s is not deployed", "job_name")
+                F.col("job_name").isin(absent),
+                F.format_string("Job %s is not deployed", "job_name"),
             ),
         }
     )
@@ -127,11 +128,11 @@ def read_requests(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _request_jobs(starts: DataFrame, lake: Lake, run: Run) -> DataFrame:
     """Store the requests; if that fails, give the reason as each start's `error_message`."""
-    requests = starts.where("error_message IS NULL").select("notification_id", *REQUEST)
+    requests = starts.where("error_message IS NULL")
     try:
-        write_batch(requests, lake.control_path("job_requests"), run.id)
+        stored = write_batch(requests, lake.control_path("job_requests"), run.id)
     except (PySparkException, Py4JJavaError) as error:
         log.error("Job requests could not be stored: %s", error)
         reason = error.java_exception if isinstance(error, Py4JJavaError) else error
         return starts.fillna(f"The request could not be stored: {reason}", "error_message")
-    return starts
+    return stored.union(starts.where("error_message IS NOT NULL"))

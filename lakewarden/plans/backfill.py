@@ -17,7 +17,7 @@ from lakewarden.operators.joins import lookup
 from lakewarden.operators.routing import ROUTES
 from lakewarden.plans import arrivals, audit, processed_files
 from lakewarden.plans.history import read_job_runs, record_files, record_runs
-from lakewarden.session import spread, together
+from lakewarden.session import together
 from lakewarden.sources.objects import Fetch, profile_objects
 from lakewarden.sources.storage import materialize
 
@@ -27,9 +27,7 @@ def backfill(
 ) -> DataFrame:
     """Transform every Parquet file of `domains`, without a gate, and return the manifest rows."""
     in_domains = reduce(or_, (is_under(lake.env, domain) for domain in domains))
-    files = objects.where(in_domains & is_parquet())
-    profiles = materialize(profile_objects(spread(files)))
-    manifest = processed_files.write_files(files, profiles, lake, run, run.id)
+    manifest = _transform(objects.where(in_domains & is_parquet()), lake, run)
     _audit_beside(manifest, lake, run, lambda: record_files(manifest, lake, run, run.id))
     return manifest
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewarden.functions.columns import named
 from lakewarden.lake import Lake, Run
 from lakewarden.plans import arrivals
 from lakewarden.plans.extract import Snapshot, Source, announcements, extract_tables
@@ -16,8 +17,11 @@ from lakewarden.sources import objects, storage
 from lakewarden.sources.tables import small_table
 
 FLAGS = {"claims": "is_high_value", "adverse_events": "is_severe"}
-STARTED = "table_name string, extracted_rows bigint, passed boolean, job_name string"
-FOUND = "table_name string, processed_rows bigint, flagged_rows bigint, least_mask string"
+# What is known of a table's start, and of each of its processed rows.
+FACTS = (
+    "table_name string, extracted_rows bigint, passed boolean, job_name string, "
+    "is_flagged boolean, mask string"
+)
 
 
 def run_chain(spark: SparkSession, source: Source, lake: Lake, run: Run) -> DataFrame:
@@ -56,12 +60,15 @@ def run_chain(spark: SparkSession, source: Source, lake: Lake, run: Run) -> Data
         }
         for snapshot in snapshots
     ]
-    in_zone = reduce(DataFrame.unionByName, found, small_table(spark, [], FOUND))
-    return (
-        small_table(spark, started, STARTED)
-        .join(in_zone, "table_name", "left")
-        .fillna(0, ["processed_rows", "flagged_rows"])
+    totals = named(
+        **{name: f"max({name})" for name in ("extracted_rows", "passed", "job_name")},
+        processed_rows="count(is_flagged)",
+        flagged_rows="count_if(is_flagged)",
+        least_mask="min(mask)",
     )
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    facts = reduce(unite, found, small_table(spark, started, FACTS))
+    return facts.groupBy("table_name").agg(*totals)
 
 
 def _profile(spark: SparkSession, snapshot: Snapshot) -> dict:
@@ -78,7 +85,6 @@ def _inspect(table_name: str, output: ProcessedSnapshot) -> DataFrame:
     name_column = next(iter(TABLES[table_name].name_columns), "string(NULL)")
     return output.rows.selectExpr(
         f"'{table_name}' AS table_name",
-        "count(*) AS processed_rows",
-        f"count_if({FLAGS.get(table_name, 'false')}) AS flagged_rows",
-        f"min({name_column}) AS least_mask",
+        f"{FLAGS.get(table_name, 'false')} AS is_flagged",
+        f"{name_column} AS mask",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.columns import named
 from lakewarden.lake import Lake, Run
 from lakewarden.operators import constraints, merge
-from lakewarden.schemas import Table
+from lakewarden.schemas import TABLES, Table
 from lakewarden.session import spread, together
 from lakewarden.sources.sinks import StoredTable, write_batch
 from lakewarden.sources.storage import materialize
@@ -55,35 +55,37 @@ def insert_if_absent(load_rows: DataFrame, target: StoredTable, lake: Lake, run:
     return _insert(admit_rows(load_rows, target.table, lake, run), target)
 
 
-def parse_submission(load_rows: DataFrame) -> DataFrame:
-    """A submission, read and parsed once for all the tables that `load_tables` fills from it."""
-    return materialize(constraints.parse_rows(spread(load_rows)))
+def admit_submission(load_rows: DataFrame, lake: Lake, run: Run) -> dict[str, Admitted]:
+    """`admit_rows` for every source table, reading and parsing the submission only once.
+
+    Rows for a table that doesn't exist are quarantined and counted nowhere.
+    """
+    parsed = materialize(constraints.parse_rows(spread(load_rows)))
+    _, *admitted = together(
+        load_rows.sparkSession,
+        lambda: _quarantine(constraints.misdirected_rows(parsed), lake, f"{run.id}-unknown"),
+        *(partial(_admit, parsed, table, lake, run) for table in TABLES.values()),
+    )
+    return dict(zip(TABLES, admitted))
 
 
 def load_tables(
-    submission: DataFrame,
+    admitted: Mapping[str, Admitted],
     targets: Sequence[StoredTable],
-    lake: Lake,
-    run: Run,
     rows_before: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Load the result of `parse_submission` into several tables; return each one's `LoadCounts`.
+    """Insert the result of `admit_submission` into `targets`; return each table's `LoadCounts`.
 
-    Rows for a table that doesn't exist are quarantined and counted nowhere. Tables whose
-    `rows_before` are known are not counted first.
+    Tables whose `rows_before` are known are not counted first.
     """
 
-    def load(target: StoredTable) -> LoadCounts:
-        admitted = _admit(submission, target.table, lake, run)
-        return _insert(admitted, target, (rows_before or {}).get(target.table.name))
+    def load(target: StoredTable) -> dict:
+        name = target.table.name
+        return asdict(_insert(admitted[name], target, (rows_before or {}).get(name)))
 
-    spark = submission.sparkSession
-    _, *loads = together(
-        spark,
-        lambda: _quarantine(constraints.misdirected_rows(submission), lake, f"{run.id}-unknown"),
-        *(partial(load, target) for target in targets),
-    )
-    return small_table(spark, [asdict(counts) for counts in loads], LOAD_COUNTS)
+    spark = targets[0].spark
+    loads = together(spark, *(partial(load, target) for target in targets))
+    return small_table(spark, loads, LOAD_COUNTS)
 
 
 def upsert(

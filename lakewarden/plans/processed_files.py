@@ -161,19 +161,15 @@ def read_rows(spark: SparkSession, lake: Lake, *datasets: str) -> DataFrame:
     layouts += [(name, TABLES[name].ddl, []) for name in tables if name not in present]
     parts = [_read_layouts(spark, lake, *each) for each in sorted(layouts)]
     if OTHER_TABLES in (datasets or DATASETS):
-        copies = written.where(IS_COPY).select("batch", "layout", "object_key")
-        parts.append(
-            lookup(_read_copies(spark, lake), copies, ["batch", "layout"], ["source_row"], "inner")
-            .withColumn("env", key_parts()["env"])
-            .withColumnRenamed("object_key", "source_key")
-        )
+        parts.append(_read_copies(spark, lake))
     current = last_per_key(
-        written.selectExpr("object_key AS source_key", "batch", "layout", "processed_at"),
-        ["source_key"],
+        written.select("object_key", "batch", "layout", "processed_at"),
+        ["object_key"],
         ["processed_at", "batch"],
-    )
-    place = ["source_key", "batch", "layout"]
-    return lookup(_united(parts), current, place, ["source_row"], "left_semi").drop(*place[1:])
+    ).selectExpr("object_key AS source_key", "md5(object_key) AS digest", "batch", "layout")
+    place = ["digest", "batch", "layout"]
+    rows = lookup(_united(parts), current, place, ["source_row"], "inner").drop(*place)
+    return rows.withColumn("env", key_parts("source_key")["env"])
 
 
 def read_file(spark: SparkSession, lake: Lake, source_key: str) -> DataFrame:
@@ -279,21 +275,21 @@ def _read_layouts(
     spark: SparkSession, lake: Lake, table_name: str, declared_columns: str, layouts: list[str]
 ) -> DataFrame:
     raw = small_table(spark, [], f"source_key string, source_row bigint, {declared_columns}")
-    shape = transform_table(raw, table_name, Run())
-    shape = shape.selectExpr("*", "'' AS env", "'' AS layout", "'' AS batch")
-    if not layouts:
-        return shape
-    reader = spark.read.schema(shape.schema).option("basePath", _path(lake, table_name))
-    return reader.parquet(*(_path(lake, table_name, f"layout={name}") for name in layouts))
+    rows = transform_table(raw, table_name, Run()).selectExpr("*", "'' AS layout", "'' AS batch")
+    if layouts:
+        reader = spark.read.schema(rows.schema).option("basePath", _path(lake, table_name))
+        rows = reader.parquet(*(_path(lake, table_name, f"layout={name}") for name in layouts))
+    return rows.selectExpr("* EXCEPT (source_key)", "md5(source_key) AS digest")
 
 
 def _read_copies(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The `batch`, `layout` and `source_row` of each row of each copy."""
-    rows = read_batches(spark, _path(lake, OTHER_TABLES), "layout string")
-    if not storage.exists(spark, _path(lake, OTHER_TABLES)):
-        return rows.selectExpr("*", "0L AS source_row")
-    part = "bigint(regexp_extract(_metadata.file_name, '[0-9]+', 0))"
-    return rows.selectExpr("*", f"{part} * {ROWS_PER_PART} + _metadata.row_index AS source_row")
+    """The place and the `source_row` of each row of each copy."""
+    path, position = _path(lake, OTHER_TABLES), "0L"
+    if storage.exists(spark, path):
+        part = "bigint(regexp_extract(_metadata.file_name, '[0-9]+', 0))"
+        position = f"{part} * {ROWS_PER_PART} + _metadata.row_index"
+    rows = read_batches(spark, path, "layout string")
+    return rows.selectExpr("*", "layout AS digest", f"{position} AS source_row")
 
 
 def _united(parts: list[DataFrame]) -> DataFrame:

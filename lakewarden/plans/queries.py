@@ -31,12 +31,12 @@ def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the submitted rows into copies of the four source tables; the counts per table."""
     lake = scratch_lake(spark)
     targets = [_stored(spark, lake, table) for table in TABLES.values()]
-    submission, *copied = together(
+    admitted, *copied = together(
         spark,
-        lambda: load.parse_submission(read_table(spark, data_dir, "load_rows")),
+        lambda: load.admit_submission(read_table(spark, data_dir, "load_rows"), lake, Run()),
         *(partial(each.publish, read_table(spark, data_dir, each.table.name)) for each in targets),
     )
-    return load.load_tables(submission, targets, lake, Run(), dict(zip(TABLES, copied)))
+    return load.load_tables(admitted, targets, dict(zip(TABLES, copied)))
 
 
 def insert_policies_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

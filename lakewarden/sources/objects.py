@@ -83,7 +83,7 @@ def fetch_objects(data_dir: str, wanted: DataFrame) -> DataFrame:
     names = [name for name in ("bucket_name", "object_key") if name in wanted.columns]
     keys = wanted.select(names).dropna()
     folder = F.expr(f"pmod(hash(substring_index(object_key, '/', 3)), {KEY_RANGES})")
-    objects = spread(read_table(wanted.sparkSession, data_dir, "raw_objects"))
+    objects = read_table(wanted.sparkSession, data_dir, "raw_objects")
     return select_objects(objects, keys, keys.groupBy(folder).agg(*key_span()).collect())
 
 
@@ -92,8 +92,10 @@ def profile_objects(objects: DataFrame) -> DataFrame:
 
     Every page is decoded, since a sound footer can hide damage.
     """
-    profiles = _unpacked(objects, parquet_bytes.profile, StructType.fromDDL(f"{ORIGIN}, {PROFILE}"))
-    return profiles if "file_bytes" in objects.columns else _per_object(profiles)
+    schema = StructType.fromDDL(f"{ORIGIN}, {PROFILE}")
+    if "file_bytes" in objects.columns:
+        return _unpacked(spread(objects), parquet_bytes.profile, schema)
+    return _per_object(_unpacked(objects, parquet_bytes.profile, schema))
 
 
 def read_object_rows(objects: DataFrame, columns: StructType) -> DataFrame:

@@ -194,8 +194,7 @@ class _Reader:
         with self.open() as source:
             buffer_size = 0 if isinstance(source, pa.BufferReader) else BUFFER_BYTES // 4
             file = pq.ParquetFile(source, buffer_size=buffer_size, coerce_int96_timestamp_unit="us")
-            schema = file.schema_arrow.remove_metadata()
-            self._profile, as_text = self._shape_of(self.table_name, schema)
+            self._profile, as_text = self._shape_of(self.table_name, _spelled(file.schema_arrow))
             number, count = self._piece["piece"], self._piece["pieces"]
             first, end = (file.num_row_groups * n // count for n in (number, number + 1))
             position = self._piece["part"] * ROWS_PER_PART
@@ -234,8 +233,14 @@ def _from_store(action: Callable, *arguments):
         raise RuntimeError(f"The store failed: {error}") from error
 
 
-def _shape(declared: Declared, table_name: str, schema: pa.Schema) -> tuple[dict, pa.Schema | None]:
-    """What a profile says of `schema`; and if it holds text as bytes, the schema without that."""
+def _spelled(schema: pa.Schema) -> bytes:
+    """A schema as a key. These bytes hash much faster than the schema itself."""
+    return schema.remove_metadata().serialize().to_pybytes()
+
+
+def _shape(declared: Declared, table_name: str, spelled: bytes) -> tuple[dict, pa.Schema | None]:
+    """What a profile says of a schema; and if it holds text as bytes, the schema without that."""
+    schema = pa.ipc.read_schema(pa.py_buffer(spelled))
     if len(set(schema.names)) < len(schema):
         raise ValueError("The file has several columns of the same name")
     types, undeclared, as_text = [], {}, schema
@@ -284,7 +289,7 @@ def _chunks(
 
     for number, reader in readers:
         for position, rows in reader.rows():
-            shape = reader.table_name, rows.schema.remove_metadata()
+            shape = reader.table_name, _spelled(rows.schema)
             pending[shape].append((number, position + np.arange(len(rows)), rows))
             pending_rows += len(rows)
             if pending_rows >= CHUNK_ROWS:

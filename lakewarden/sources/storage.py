@@ -6,8 +6,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,8 +17,8 @@ from lakewarden.lake import Lake, below
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The scratch folders that the innermost running `distil` has made so far.
-_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+# What the innermost running `freeing_scratch` is to do when it ends.
+_clean_up: ContextVar[ExitStack] = ContextVar("clean_up")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -112,7 +112,7 @@ def read_any_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """Make a folder that all executors share and that lasts until the application ends.
+    """Make a folder that all executors share, until the application or `freeing_scratch` ends.
 
     It lies in ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
@@ -125,7 +125,9 @@ def new_scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    _working_folders.get([]).append(folder)
+    if clean_up := _clean_up.get(None):
+        clean_up.callback(file_system.cancelDeleteOnExit, location)
+        clean_up.callback(file_system.delete, location, True)
     return folder
 
 
@@ -159,16 +161,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, below(new_scratch_folder(rows.sparkSession), "rows"), compression="zstd")
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, once it ends."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def distil(build: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `build` returns, and free the scratch tables that it made on the way."""
-    folders: list[str] = []
-    outer = _working_folders.set(folders)
-    try:
-        rows = build()
-    finally:
-        _working_folders.reset(outer)
-    result = materialize(rows)
-    for folder in folders:
-        file_system, location = _locate(rows.sparkSession, folder)
-        file_system.delete(location, True)
-    return result
+    outside = copy_context()
+    with freeing_scratch():
+        return outside.run(materialize, build())

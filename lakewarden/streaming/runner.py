@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.lake import Lake
+from lakewarden.sources.storage import freeing_scratch
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Stream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(mode)
-            .foreachBatch(handle)
+            .foreachBatch(freeing_scratch()(handle))
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**trigger)
             .start()
