@@ -9,13 +9,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakewarden.llm.arrays import borders_of, ranges, text_bytes, text_chunks
+from lakewarden.llm.arrays import borders_of, ranges, run_starts, text_bytes, text_chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # The more text is encoded together, the more of its words are repeats that cost nothing.
 CHUNK_BYTES = 32 * 2**20
+BYTES_PER_STEP = 2**18
 WORDS_PER_CALL = 256
 SPACE = 0x20
 
@@ -59,22 +61,21 @@ class Encoder:
                 used = numbers[first:end]
                 yield ids[ranges(borders[used], counts[used])]
 
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+        )
         return np.array(encoding.ids, np.uint32)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `words`, each encoded on its own, and the borders between the words."""
-        parts = [np.empty(0, np.uint32)]
+        parts, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for first in range(0, len(words), WORDS_PER_CALL):
-            [encoding] = self._tokenizer.encode_batch_fast(
-                [words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            parts.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(parts)
-        return ids, np.searchsorted(borders_of(self._token_bytes[ids]), text_bytes(words)[1])
+            some = words.slice(first, WORDS_PER_CALL)
+            parts.append(self._ids(some.to_numpy(zero_copy_only=False).tolist()))
+            byte_borders = borders_of(self._token_bytes[parts[-1]])
+            counts.append(np.diff(np.searchsorted(byte_borders, text_bytes(some)[1])))
+        return np.concatenate(parts), borders_of(np.concatenate(counts))
 
 
 def _keeps_words_apart(config: dict) -> bool:
@@ -99,12 +100,17 @@ def _keeps_words_apart(config: dict) -> bool:
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
     """All words of `texts`, with the space before each, and the n + 1 borders of the texts."""
     data, borders = text_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    # What ends a word: visible ASCII or a two-byte character from U+00C0. None is white space.
-    np.less(data - np.uint8(SPACE + 1), 0x7F - SPACE, out=is_cut[1:])
-    is_cut[2:] |= data[:-1] >= 0xC3
-    is_cut[:-1] &= data == SPACE
-    is_cut[borders] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words.dictionary_encode(), np.searchsorted(cuts, borders).tolist()
+    parts = []
+    for first in range(0, len(data) + 1, BYTES_PER_STEP):
+        spaces = first + np.flatnonzero(data[first : first + BYTES_PER_STEP] == SPACE)
+        last, before_last = (data[np.maximum(spaces - back, 0)] for back in (1, 2))
+        # What ends a word: visible ASCII or a two-byte character from U+00C0. None is white space.
+        ends_word = (SPACE < last) & (last < 0x7F) | (before_last >= 0xC3)
+        text_starts = borders[slice(*np.searchsorted(borders, [first, first + BYTES_PER_STEP]))]
+        places = np.sort(np.concatenate([spaces[ends_word], text_starts]).astype(np.int32))
+        parts.append(places[run_starts(places)])
+    cuts = np.concatenate(parts)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    # The system's allocator hands the hash table back at once; Arrow's own would keep it.
+    encoded = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
+    return encoded, np.searchsorted(cuts, borders.astype(np.int32)).tolist()
