@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators.graphs import connected_components
 from lakewarden.operators.joins import lookup
+from lakewarden.session import estimated_bytes
 from lakewarden.sources.storage import materialize
 
-# Fixed, so that ranks are the same on every cluster.
+# A key is dealt into this many blocks, or more if one could otherwise exceed this size.
 RANK_BLOCKS = 512
+RANK_BLOCK_BYTES = 32 * 2**20
 
 
 def whole_text() -> Column:
@@ -44,9 +46,10 @@ def rank_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> D
 
     The rows of a key are dealt into blocks by the hash of `order` and numbered within their block.
     The sizes of the earlier blocks are added, so no task sees more than a small share of a key.
-    `rows` is read twice.
+    `rows` should be a stored table, since its size counts and it is read twice.
     """
-    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(RANK_BLOCKS)))
+    blocks = max(RANK_BLOCKS, estimated_bytes(rows) // RANK_BLOCK_BYTES)
+    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         dealt.groupBy(key, "_block")
