@@ -96,7 +96,7 @@ def cut_repeats(
 def _repeated_spans(contexts: DataFrame, sampling: Sampling, most_per_group: int) -> DataFrame:
     """Spans, possibly overlapping, that cover exactly the repeated windows of `contexts`."""
     whole = ["document", "start", f"start + windows + {sampling.min_length - 1} AS end"]
-    spans, width = [], sampling.choices
+    spans, to_compare, width = [], [], sampling.choices
     while True:
         sliced = _sliced(contexts, sampling, width)
         stored = materialize(
@@ -107,12 +107,7 @@ def _repeated_spans(contexts: DataFrame, sampling: Sampling, most_per_group: int
         sizes = distinct.groupBy("group").count()
         crowded = materialize(sizes.where(F.col("count") > most_per_group).select("group"))
         among_crowded = partial(lookup, distinct, crowded, ["group"], ["document", "start"])
-        spans.append(
-            among_crowded("left_anti")
-            .repartition("group")
-            .sortWithinPartitions("group")
-            .mapInArrow(partial(_compare_contexts, sampling), SPAN)
-        )
+        to_compare.append(among_crowded("left_anti"))
         if crowded.isEmpty():
             break
         contexts = among_crowded("left_semi")
@@ -123,7 +118,13 @@ def _repeated_spans(contexts: DataFrame, sampling: Sampling, most_per_group: int
             spans.append(repeated.selectExpr(*whole))
             break
         width = -(-width // SLICES_PER_CUT)
-    return reduce(DataFrame.union, spans)
+    compared = (
+        reduce(DataFrame.union, to_compare)
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(partial(_compare_contexts, sampling), SPAN)
+    )
+    return reduce(DataFrame.union, spans, compared)
 
 
 def _sliced(contexts: DataFrame, sampling: Sampling, width: int) -> DataFrame:
