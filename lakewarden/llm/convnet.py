@@ -102,9 +102,8 @@ def train(texts: pa.Array, labels: np.ndarray, plan: Training = Training()) -> C
     Without both labels there is nothing to learn, and every text gets the smoothed share of ones.
     """
     random = np.random.default_rng(plan.seed)
-    examples = list(hashed_texts(texts, plan))
     counts = np.zeros((2, 2**HASH_BITS), np.float32)
-    for hashes, label in zip(examples, labels):
+    for hashes, label in zip(hashed_texts(texts, plan), labels):
         # An index that repeats is raised once, so these count texts, not occurrences.
         counts[label, hashes] += 1
     share = (labels.sum() + 0.5) / (len(labels) + 2)
@@ -120,9 +119,10 @@ def train(texts: pa.Array, labels: np.ndarray, plan: Training = Training()) -> C
     dense = [network.filters, network.filter_biases, network.weights, network.bias]
     means, squares = ([np.zeros_like(values) for values in dense] for _ in range(2))
     for step in range(1, plan.steps + 1):
-        batch = random.integers(len(examples), size=plan.batch_size)
+        batch = random.integers(len(texts), size=plan.batch_size)
+        examples = list(hashed_texts(texts.take(batch), plan))
         windows, of_vectors, of_dense = gradients(
-            [views[label] for label in labels[batch]], [examples[n] for n in batch], labels[batch]
+            [views[label] for label in labels[batch]], examples, labels[batch]
         )
         pace = 1 - (step - 1) / plan.steps
         for values, gradient, mean, square in zip(dense, of_dense, means, squares):
@@ -184,12 +184,13 @@ def _untrained(
 
 def _evidence(negative: np.ndarray, positive: np.ndarray, share: float) -> np.ndarray:
     """How far Wilson's lower bound (z = 2) on a hash's positive share exceeds the usual `share`."""
-    negative, positive = np.maximum(negative, 0), np.maximum(positive, 0)
+    evidence, seen = np.zeros(len(positive), np.float32), np.flatnonzero(positive > 0)
+    negative, positive = np.maximum(negative[seen], 0), positive[seen]
     total = negative + positive
-    doubt = 2 * np.sqrt(positive * negative / np.maximum(total, 1) + 1)
-    bound = (positive + 2 - doubt) / (total + 4)
-    bound[PADDING] = 0
-    return np.maximum((bound - np.float32(share)) / np.float32(1 - share), 0)
+    bound = (positive + 2 - 2 * np.sqrt(positive * negative / total + 1)) / (total + 4)
+    evidence[seen] = np.maximum((bound - np.float32(share)) / np.float32(1 - share), 0)
+    evidence[PADDING] = 0
+    return evidence
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

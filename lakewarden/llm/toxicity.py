@@ -72,10 +72,12 @@ def fit_classifier(
         texts.join(F.broadcast(spark.createDataFrame(chosen.drop_columns("bytes"))), "draw")
         .select("draw", "toxic", "text")
         .distinct()
+        .orderBy("draw")
         .toArrow()
-        .sort_by("draw")
     )
-    network = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    examples, toxic = sample["text"].combine_chunks(), np.array(sample["toxic"])
+    del sample
+    network = train(examples, toxic, training)
     return Classifier(network, max(chosen["draw"].to_pylist(), default=-(2**63)) + 1)
 
 
