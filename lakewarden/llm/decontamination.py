@@ -3,11 +3,13 @@
 Documents and items are cut into TF-IDF passages. A randomised SVD of all of them gives a latent
 space, in which every passage of the corpus is compared with the items by cosine. A candidate counts
 if enough of the item's words come in their order nearby (the longest common subsequence), or
-somewhat fewer together with the item's answer. The corpus is read three times and never shuffled.
+somewhat fewer together with the item's answer. Phrases that have changed places count as in order,
+and one long quotation is enough by itself. The corpus is read three times and never shuffled.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -30,8 +32,13 @@ ARROW_LEAKS = pa.list_(
 )
 # The latent space is over the items' telling terms: the heaviest, up to this share of each passage.
 TELLING_SHARE = 0.9
+# Added to every term's passages, or an item's leaked words would weigh far less than its others.
+IDF_PRIOR = 10
 # An item without an answer is taken to end in it.
 CLOSING_WORDS = 4
+PHRASE_WORDS = 4
+# A phrase that more items of a block share is part of their template and gives none of them away.
+MOST_ITEMS_PER_PHRASE = 5
 
 
 @dataclass(frozen=True)
@@ -41,12 +48,14 @@ class Search:
     rank: int = 128
     power_iterations: int = 0
     # A candidate has this share of the cosine that it would have if it quoted the item exactly.
-    least_cosine_share: float = 0.33
+    least_cosine_share: float = 0.1
     # Overlap is the share of an item passage's words, and of its telling ones, found in order.
     least_overlap: float = 0.6
     least_overlap_with_answer: float = 0.4
     # Fewer words in common cannot be told from chance.
     least_words: int = 6
+    # This many words of an item in a row are a leak whatever the overlap (Brown et al., 2020).
+    quotation_words: int = 13
     # The benchmark is broadcast in blocks of about this much text.
     block_bytes: int = 2**20
 
@@ -57,9 +66,16 @@ class _Target(NamedTuple):
     item_id: int | None
     words: list[int]
     telling_words: list[int]
+    # Places among `words` are bits of a number: of the telling words, and where each phrase starts.
+    telling_places: int
+    phrase_places: dict[tuple[int, ...], int]
     answer: bytes
     words_to_answer_end: int
 
+    def phrases_in(self, text: Sequence[int]) -> int:
+        """The places at which the phrases start that `text` has too."""
+        return sum(map(self.phrase_places.get, self.phrase_places.keys() & _phrases(text)))
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -98,15 +114,22 @@ class _Index:
         text = words.of_text(passages.texts[row])
         start, end = max(passages.starts[row] - STRIDE, text.start), passages.ends[row] + STRIDE
         nearby = words.hashes[start : min(end, text.stop)].tolist()
-        common = common_subsequence(target.words, nearby)
-        overlap = min(
-            common / len(target.words),
-            common_subsequence(target.telling_words, nearby) / len(target.telling_words),
-        )
+        phrase_starts = target.phrases_in(nearby)
+        in_phrases = _in_runs(phrase_starts, PHRASE_WORDS)
+        is_quoted = _in_runs(phrase_starts, self.search.quotation_words) & target.telling_places
+        telling = max(
+            common_subsequence(target.telling_words, nearby),
+            (in_phrases & target.telling_places).bit_count(),
+        ) / len(target.telling_words)
+        least = min(self.search.least_overlap, self.search.least_overlap_with_answer)
+        if not is_quoted and telling < least:
+            return None
+        common = max(common_subsequence(target.words, nearby), in_phrases.bit_count())
+        overlap = min(common / len(target.words), telling)
         after = words.hashes[start : min(end + target.words_to_answer_end + STRIDE, text.stop)]
         has_answer = target.answer in after.tobytes()
         needed = self.search.least_overlap_with_answer if has_answer else self.search.least_overlap
-        is_leak = common >= self.search.least_words and overlap >= needed
+        is_leak = is_quoted or (common >= self.search.least_words and overlap >= needed)
         return (overlap, has_answer) if is_leak else None
 
 
@@ -115,9 +138,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     Each leak has the `item_id`, its best `overlap` from 0 to 1, and `has_answer`. The answer is the
     benchmark's `answer` column, or else the item's closing words. One passage of a long item is a
-    leak too. Case and punctuation are ignored. Null and empty texts and items match nothing, and
-    items that share an id count as one. Every row of `docs` is kept, and a column `leaks` is
-    replaced.
+    leak too, as is a quotation from it, unless many items share those words. Case and punctuation
+    are ignored. Null and empty texts and items match nothing, and items that share an id count as
+    one. Every row of `docs` is kept, and a column `leaks` is replaced.
     """
     spark, texts = docs.sparkSession, spread(docs).select(whole_text().alias("text"))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -164,6 +187,22 @@ def common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
+def _phrases(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[shift:] for shift in range(PHRASE_WORDS)))
+
+
+def _in_runs(phrase_starts: int, length: int) -> int:
+    """The places within runs of `length` words, all of whose phrases are among `phrase_starts`."""
+    if not phrase_starts:
+        return 0
+    run_starts, places = phrase_starts, 0
+    for shift in range(length - PHRASE_WORDS + 1):
+        run_starts &= phrase_starts >> shift
+    for shift in range(length):
+        places |= run_starts << shift
+    return places
+
+
 def _search(spark: SparkSession, index: _Index, text: Column) -> Column:
     sent = shared(spark, index)
 
@@ -191,7 +230,7 @@ def _build_index(
     if not (len(words.hashes) and passage_count):
         return None
     [passages] = passages_of(words, per_step=len(words.hashes))
-    idf = np.log((passage_count + 2) / (frequencies + 1)).astype(np.float32)
+    idf = np.log((passage_count + 2 * IDF_PRIOR) / (frequencies + IDF_PRIOR)).astype(np.float32)
     telling = _telling_terms(passages, idf)
     column_of_term = np.full(TERMS, -1, np.int32)
     column_of_term[telling] = np.arange(len(telling))
@@ -231,13 +270,22 @@ def _telling_terms(passages: Passages, idf: np.ndarray) -> np.ndarray:
 def _targets(
     item_ids: list, words: Words, answers: Words, passages: Passages, column_of_term: np.ndarray
 ) -> Iterator[_Target]:
+    distinct = {tuple(words.hashes[words.of_text(item)].tolist()) for item in range(len(item_ids))}
+    holders = Counter(phrase for item_words in distinct for phrase in set(_phrases(item_words)))
     for item, start, end in zip(passages.texts, passages.starts, passages.ends):
         whole, own = words.of_text(item), words.hashes[start:end]
         answer = answers.hashes[answers.of_text(item)]
+        telling = np.flatnonzero(column_of_term[terms_of(own)] >= 0)
+        phrase_places: dict[tuple[int, ...], int] = {}
+        for place, phrase in enumerate(_phrases(own.tolist())):
+            if holders[phrase] <= MOST_ITEMS_PER_PHRASE:
+                phrase_places[phrase] = phrase_places.get(phrase, 0) | 1 << place
         yield _Target(
             item_ids[item],
             own.tolist(),
-            own[column_of_term[terms_of(own)] >= 0].tolist(),
+            own[telling].tolist(),
+            sum(1 << place for place in telling.tolist()),
+            phrase_places,
             (answer if len(answer) else words.hashes[whole][-CLOSING_WORDS:]).tobytes(),
             whole.stop - end + len(answer),
         )

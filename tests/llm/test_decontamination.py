@@ -20,6 +20,7 @@ from tests.plain_zone import plain_rows
 from tests.support import assert_rows
 
 WITH_ANSWERS = f"{SCHEMAS['benchmark']}, answer string"
+EVERY_PAIR = Search(least_cosine_share=-np.inf)
 
 
 def reworded(text: str, every: int) -> str:
@@ -98,6 +99,39 @@ def test_quoted_and_reworded_items_are_found_and_nothing_else(spark, search):
     )
 
 
+def leaked_pairs(docs, items: list[str], search: Search = Search()) -> set[tuple[int, int]]:
+    benchmark = docs.sparkSession.createDataFrame(list(enumerate(items)), SCHEMAS["benchmark"])
+    found = find_leaks(docs, benchmark, search).selectExpr("doc_id", "explode(leaks.item_id)")
+    return set(map(tuple, found.collect()))
+
+
+def test_moved_clauses_and_quotations_are_leaks_but_a_shared_template_is_not(spark):
+    rng = random.Random(16)
+    own = [prose(rng, 60).split() for _ in range(4)]
+    template = prose(rng, 16)
+    items = [*map(" ".join, own), *(f"{template} {prose(rng, 45)}" for _ in range(10))]
+    planted = [
+        own[0][40:] + own[0][20:40] + own[0][:20],
+        own[1][20:33],
+        own[2][20:32],
+        own[3][:8] + ["aside"] + own[3][8:16],
+        template.split(),
+    ]
+    texts = [f"{prose(rng, 90)} quote {' '.join(part)} end {prose(rng, 90)}" for part in planted]
+    assert leaked_pairs(documents(spark, enumerate(texts)), items) == {(0, 0), (1, 1)}
+
+
+def test_the_latent_search_recalls_what_checking_every_pair_finds(spark):
+    rng = random.Random(17)
+    items = [prose(rng, rng.randrange(20, 60)) for _ in range(300)]
+    forms = (str, lambda item: reworded(item, 4), lambda item: " ".join(item.split()[3:18]))
+    texts = [f"{prose(rng, 40)} {forms[n % 3](items[n])} {prose(rng, 40)}" for n in range(90)]
+    docs = documents(spark, enumerate(texts))
+    found, exact = (leaked_pairs(docs, items, search) for search in (Search(), EVERY_PAIR))
+    assert len(exact) >= 85 and all(doc_id == item_id for doc_id, item_id in exact)
+    assert found <= exact and len(found) >= 0.9 * len(exact)
+
+
 def test_the_query_finds_what_a_search_for_each_item_finds(spark, sample_dir):
     items, texts = (plain_rows(sample_dir, name) for name in ("benchmark", "documents"))
 
