@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = {
@@ -17,6 +19,8 @@ LOOK_ALIKES = {
 }
 # Other signs that stand in for a full stop or a minus.
 LOOK_ALIKE_SIGNS = {"·•。｡−": "....-"}
+# Letters that pass for digits inside a number.
+LOOK_ALIKE_DIGITS = str.maketrans("OolI", "0011")
 # The soft hyphen, zero-width characters, direction marks and variation selectors.
 INVISIBLE = r"\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe00-\ufe0f\ufeff"
 # The digits 0 to 9 in English, German, French and Spanish.
@@ -26,22 +30,28 @@ DIGIT_WORDS = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# How often a digit is meant after these words, when a number is read out.
+REPEAT_WORDS = {"double": 2, "triple": 3}
 AT_WORDS = "at|ät|arobase|arroba"
 DOT_WORDS = "dot|punkt|point|punto"
 # Common top-level domains that are no everyday words.
 DOMAIN_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|au|br|ca|ch|cn|de|es|fr|jp|mx|nl|pl|ru|uk"
 
 DIGITS = {word: str(digit) for words in DIGIT_WORDS for digit, word in enumerate(words.split())}
+DIGITS["oh"] = "0"
 NOT_LATIN = "[^\\x00-\\x7fÀ-ɏ]"
 _DIGIT = f"(?:{'|'.join(DIGITS)})"
 _OPEN, _CLOSE = r"[\[({<_] ?", r" ?[\])}>_]"
-_BRACKETED_AT = f"{_OPEN}(?:{AT_WORDS}|@){_CLOSE}"
+_GAP, _ANY_GAP = r"[ \t\r\n]{1,3}", r"[ \t\r\n]{0,3}"
+# Dashes count as brackets only between spaces, or "stay-at-home.org" would be an address.
+_BRACKETED_AT = f"(?:{_OPEN}(?:{AT_WORDS}|@){_CLOSE}| [-*](?:{AT_WORDS})[-*] )"
+_BRACKETED_DOT = rf"(?:{_OPEN}(?:{DOT_WORDS}|\.){_CLOSE}| [-*](?:{DOT_WORDS})[-*] )"
 # A bare "point" is too common a word to count.
-_DOT = rf"(?: ?{_OPEN}(?:{DOT_WORDS}|\.){_CLOSE} ?| (?:dot|punkt|punto|\.) )"
+_DOT = rf"(?:{_ANY_GAP}{_BRACKETED_DOT}{_ANY_GAP}|{_GAP}(?:dot|punkt|punto){_GAP}| \. )"
 
 # Every text with an identifier, disguised or not, matches this. It is valid in RE2.
 CLUE = (
-    rf"[0-9@]|{NOT_LATIN}"
+    rf"[0-9@]|&commat;|{NOT_LATIN}"
     rf"|(?i:{_BRACKETED_AT}|{_DOT}|{_DIGIT}[ ,.-]{{1,3}}{_DIGIT})"
 )
 
@@ -96,7 +106,7 @@ def normalise(text: str, transducers: Sequence[Transducer]) -> Normalised:
 
 
 def standard_transducers() -> list[Transducer]:
-    """Invisible characters, homoglyphs, "at" and "dot", spelled digits and run-on numbers."""
+    """Escapes, invisible characters, homoglyphs, spacing, "at" and "dot", and spelled digits."""
     plain = _homoglyphs()
     # A bare "at" is an ordinary word unless this follows.
     disguised_domain = rf"(?:[a-z0-9.-]{{1,63}}{_DOT}){{1,8}}(?:{DOMAIN_ENDINGS})\b"
@@ -105,13 +115,24 @@ def standard_transducers() -> list[Transducer]:
         rf"\b(?={_DIGIT}\b)(?:\w+(?:[ ,-]{{1,3}}{_DIGIT}\b)+"
         rf"|(?<=[.+])\w+|\w+(?=\.\w)|(?<=[0-9][ -])\w+(?=[ -][0-9]))"
     )
+    bare_at = f"{_GAP}(?:{AT_WORDS}){_GAP}(?={disguised_domain})"
     rules = (
+        ("&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);", html.unescape),
+        ("%(?:40|2b|2e)", unquote),
         (f"[{INVISIBLE}]+", lambda _: ""),
         (f"(?-i:{NOT_LATIN})+", lambda characters: characters.translate(plain)),
-        (f" ?{_BRACKETED_AT} ?| @ | (?:{AT_WORDS}) (?={disguised_domain})", lambda _: "@"),
+        (r" (?<=\S )(?<!\S\S )\S(?: \S(?!\w)){5,}", _unspaced),
+        (f"{_ANY_GAP}{_BRACKETED_AT}{_ANY_GAP}| @ |{bare_at}", lambda _: "@"),
         (_DOT, lambda _: "."),
+        (rf"\b(?a:{'|'.join(REPEAT_WORDS)})[ -](?:[0-9]|{_DIGIT})\b", _repeated),
         (rf"plus (?<!\wplus )(?=[0-9]|{_DIGIT}[ ,-]{{1,3}}(?:[0-9]|{_DIGIT}\b))", lambda _: "+"),
         (spelled_digits, _as_digits),
+        (r"(?-i:\b[OolI]*+[0-9][0-9OolI]*+\b)", lambda number: number.translate(LOOK_ALIKE_DIGITS)),
+        # Four groups of four digits with an unusual separator. A list of years starts lower.
+        (
+            r"[3-6](?<!\w.)[0-9]{3}([./_*]| [-/ ] ?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b",
+            lambda number: re.sub("[^0-9]", "", number),
+        ),
         # A card number or an address must not be read as the end or start of its neighbour.
         (
             r"[0-9](?<!\S.)(?:[0-9]{12,18}|[0-9]{0,2}(?:\.[0-9]{1,3}){3})(?=[.,;]?(?:\s|$))",
@@ -136,6 +157,15 @@ def _homoglyphs() -> dict[int, str]:
     return table
 
 
+def _unspaced(characters: str) -> str:
+    return characters.replace(" ", "") if "@" in characters else characters
+
+
+def _repeated(words: str) -> str:
+    times, digit = re.split("[ -]", words)
+    return " ".join([digit] * REPEAT_WORDS[times.lower()])
+
+
 def _as_digits(words: str) -> str:
     return "".join(DIGITS.get(word, word) for word in re.findall(r"\w+", words.casefold()))
 

@@ -22,6 +22,7 @@ FRAGMENTS = st.lists(
     st.sampled_from(
         [*"@.-_+() a1\n", "255", "256", "1.2.3", "a.b", "4111111111111111", "555 010 0199"]
         + [" at ", " dot ", "[at]", "(dot)", "one", "TWO ", "plus ", "＠", "٣", "\N{SOFT HYPHEN}"]
+        + ["&#64;", "&commat;", "&#1;", "%40", " -at- ", "double ", "oh ", "l", "a b c ", "4111/"]
     )
 ).map("".join)
 
@@ -70,11 +71,24 @@ def test_plain_spans_are_those_of_the_plain_patterns_and_all_have_a_clue(text):
         ("email", "ａｄａ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "\N{CYRILLIC SMALL LETTER A}da@ex\N{CYRILLIC SMALL LETTER A}mple.org"),
         ("email", "ada\N{ZERO WIDTH SPACE}@\N{SOFT HYPHEN}example.org"),
+        ("email", "&#97;da&#x40;example&period;org"),
+        ("email", "ada&commat;example.org"),
+        ("email", "ada%40example%2Eorg"),
+        ("email", "a d a @ e x a m p l e . o r g"),
+        ("email", "ada -at- example *dot* org"),
+        ("email", "ada  [at]  example\n[dot]  org"),
+        ("email", "ada at\nexample dot\r\norg"),
+        ("ip", "l92.0.2.1O"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "١٩٢.٠.٢.١"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("card", "𝟒𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏"),
+        ("card", "4lll 1111 1111 111I"),
+        ("card", "4111/1111/1111/1111"),
+        ("card", "4111 - 1111 - 1111 - 1111"),
+        ("phone", "+44 double seven double-oh nine Double 0 one two three"),
+        ("phone", "plus one triple five oh one oh oh one nine nine"),
         ("phone", "plus one five five five, zero one zero, zero one nine nine"),
         ("phone", "+49 fünf fünf fünf 010 null 199"),
     ],
@@ -91,6 +105,8 @@ def test_a_disguised_identifier_is_redacted_in_the_source(kind, disguised):
     [
         "Look at example.org, or meet me at the dot on the map.",
         "One, two, three, four: version 1.2.3 has 300.1.1.1 and 4111111111111112.",
+        "See stay-at-home.org for 20%40 off, a b c d e f g. Oh, oh, a double one, a trİple one!",
+        "Volumes 2001/2002/2003/2006 hold 10l of oil.",
         "The temperature was plus one at noon. Someone atones.",
     ],
 )
@@ -103,7 +119,7 @@ def test_numbers_that_run_together_are_told_apart():
     assert pii.redacted(text, pii.spans_in(text, TRANSDUCERS)) == "<PHONE> <CARD> <IP>."
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1.", "+1 ", "one ", " ", "a at ", "a@"])
+@pytest.mark.parametrize("unit", ["a", "7", "1.", "+1 ", "one ", " ", "a at ", "a@", "l", "a "])
 def test_a_very_long_run_takes_linear_time(unit):
     assert all(span.kind == "ip" for span in pii.spans_in(unit * 100_000, TRANSDUCERS))
 
