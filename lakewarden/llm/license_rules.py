@@ -16,20 +16,33 @@ class Rule(NamedTuple):
     sentences: str
 
 
+# Spellings and signs, and the words that the normal form has for them.
+SPELLINGS = {
+    "licenc": "licens",
+    "©": " copyright ",
+    r"(?<=[0-9])\+": " or later ",
+    r'(?m)^\W{0,12}license"? ?[:=]': " licensed under ",
+}
 # Word stems, of which every sentence of a notice has one.
 LEGAL_STEMS = (
     "licen",
     "copyright",
     "©",
     "rights",
+    "rechte",
+    "droits",
+    "derechos",
     "warrant",
     "liable",
     "permission",
     "redistribut",
+    "advertising",
+    "misrepresent",
     "domain",
     "commons",
     "gpl",
-    "under\\W+(?:the\\W+)?(?:cc|mit|apache|bsd|mpl|isc)",
+    "cc\\Wby",
+    "under\\W+(?:the\\W+)?(?:cc|mit|apache|bsd|mpl|epl|isc|gfdl|zlib)",
 )
 
 _VERSION = (
@@ -37,13 +50,15 @@ _VERSION = (
     "(?: either)? ?(?:version |v ?)?"
 )
 _LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
-_COMMONS = "(?:cc|creative commons)"
+_COMMONS = "(?:cc|creative commons|creativecommons org licenses)"
+_NO_VERSION = "(?![^0-9]{0,100}[0-9])"
 
 # Families with versions: SPDX stem, how a notice names it, and its versions.
 _GNU_FAMILIES = (
     ("AGPL", "(?:gnu )?(?:affero general public license|agpl)", ("3.0",)),
     ("LGPL", "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", ("3.0", "2.1", "2.0")),
-    ("GPL", "(?:gnu )?(?:general public license|gpl)", ("3.0", "2.0")),
+    ("GPL", "(?<!affero |lesser |library )(?:general public license|gpl)", ("3.0", "2.0")),
+    ("GFDL", "(?:free documentation license|gfdl)", ("1.3", "1.2")),
 )
 _OTHER_FAMILIES = (
     ("Apache", "apache(?: software)?", ("2.0", "1.1")),
@@ -56,8 +71,13 @@ _COMMONS_TERMS = {
     "SA": "(?:sa|share ?alike)",
     "ND": "(?:nd|no ?deriv(?:ative)?s)",
 }
+_NO_MORE_TERMS = f"(?! (?:{'|'.join(_COMMONS_TERMS.values())}) )"
 _COMMONS_FAMILIES = tuple(
-    (f"CC-{kind}", " ".join([_COMMONS, *map(_COMMONS_TERMS.get, kind.split("-"))]), ("4.0", "3.0"))
+    (
+        f"CC-{kind}",
+        " ".join([_COMMONS, *map(_COMMONS_TERMS.get, kind.split("-"))]) + _NO_MORE_TERMS,
+        ("4.0", "3.0", "2.5", "2.0"),
+    )
     for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 )
 
@@ -80,6 +100,10 @@ NAMES = (
         for stem, name, versions in _OTHER_FAMILIES + _COMMONS_FAMILIES
         for version in versions
     }
+    | {
+        f"LicenseRef-{stem}-Unversioned": name + _NO_VERSION
+        for stem, name, _ in _GNU_FAMILIES + _COMMONS_FAMILIES
+    }
     | {
         "MIT": "mit",
         "ISC": "isc",
@@ -87,6 +111,8 @@ NAMES = (
         "BSD-2-Clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
         "CC0-1.0": f"(?:cc0|{_COMMONS} (?:zero|cc0))",
         "Unlicense": "unlicense",
+        "Zlib": "zlib",
+        "BSL-1.0": r"(?:boost software license|bsl 1\.0)",
     }
 )
 
@@ -99,12 +125,16 @@ DENIAL = (
 GRANT = (
     "(?:licensed|released|distributed|published|available|provided|modify it) under"
     "|subject to the terms of|governed by|spdx license identifier"
+    r"|creativecommons org licenses|cc by(?: nc)?(?: sa| nd)? [2-4]\.[05]"
 )
 
 # The other known sentences, by identifier.
 SENTENCES = {
     "Copyright": "(?:copyright|copyright c) [0-9]{4}",
-    "AllRightsReserved": "all rights reserved",
+    "AllRightsReserved": (
+        "all rights reserved|alle rechte vorbehalten|tous droits réservés"
+        "|todos los derechos reservados"
+    ),
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "this permission notice shall be included in all copies or substantial portions",
     "MitWarranty": "is provided as is without warranty of any kind",
@@ -114,11 +144,22 @@ SENTENCES = {
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
+    "BsdAdvertising": "all advertising materials mentioning features or use of this software",
     "BsdEndorsement": "used to endorse or promote products derived from this software without",
     "BsdWarranty": "as is and any express or implied warranties including but not limited to",
+    "ZlibGrant": "permission is granted to anyone to use this software for any purpose",
+    "ZlibOrigin": "the origin of this software must not be misrepresented",
+    "ZlibAltered": "altered source versions must be plainly marked as such",
+    "ApacheTitle": r"apache license version 2\.0 january 2004",
     "ApacheUse": "you may not use this file except in compliance with the license",
     "ApacheCopy": "you may obtain a copy of the license at",
     "ApacheWarranty": "distributed on an as is basis without warranties or conditions of any kind",
+    "Agpl3Title": "gnu affero general public license version 3 19 november 2007",
+    "Lgpl3Title": "gnu lesser general public license version 3 29 june 2007",
+    "Lgpl2Title": r"gnu lesser general public license version 2\.1 february 1999",
+    "Gpl3Title": "gnu general public license version 3 29 june 2007",
+    "Gpl2Title": "gnu general public license version 2 june 1991",
+    "GnuVerbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
     "GnuWarranty": "in the hope that it will be useful but without any warranty",
     "UnlicenseGrant": "this is free and unencumbered software",
     "PublicDomain": "(?:released into|dedicated to|placed in|(?:is|are) in) the public domain",
@@ -127,6 +168,7 @@ SENTENCES = {
 UNKNOWN = "UnknownGrant"
 
 _HOLDER = "Copyright? AllRightsReserved?"
+_BSD_START = f"{_HOLDER} BsdGrant BsdSource BsdBinary"
 _FOLLOWING = {"Apache": "ApacheUse? ApacheCopy? ApacheWarranty?"} | {
     stem: "GnuWarranty?" for stem, _, _ in _GNU_FAMILIES
 }
@@ -134,12 +176,20 @@ _FOLLOWING = {"Apache": "ApacheUse? ApacheCopy? ApacheWarranty?"} | {
 # Most specific first. A rule uses up the sentences that it matches, so later rules cannot see them:
 # the three-clause BSD licence is not also the two-clause one, nor its first line a reservation.
 RULES = (
-    Rule("BSD-3-Clause", f"{_HOLDER} BsdGrant BsdSource BsdBinary BsdEndorsement BsdWarranty?"),
-    Rule("BSD-2-Clause", f"{_HOLDER} BsdGrant BsdSource BsdBinary BsdWarranty?"),
+    Rule("BSD-4-Clause", f"{_BSD_START} BsdAdvertising BsdEndorsement? BsdWarranty?"),
+    Rule("BSD-3-Clause", f"{_BSD_START} BsdEndorsement BsdWarranty?"),
+    Rule("BSD-2-Clause", f"{_BSD_START} BsdWarranty?"),
     Rule("MIT", f"{_HOLDER} MitGrant MitNotice MitWarranty? MitLiability?"),
     Rule("MIT-0", f"{_HOLDER} MitGrant MitWarranty MitLiability?"),
     Rule("ISC", f"{_HOLDER} IscGrant IscWarranty"),
+    Rule("Zlib", f"{_HOLDER} ZlibGrant ZlibOrigin ZlibAltered"),
     Rule("Unlicense", "UnlicenseGrant PublicDomain"),
+    Rule("Apache-2.0", "ApacheTitle"),
+    Rule("AGPL-3.0-only", "Agpl3Title Copyright? GnuVerbatim"),
+    Rule("LGPL-3.0-only", "Lgpl3Title Copyright? GnuVerbatim"),
+    Rule("LGPL-2.1-only", "Lgpl2Title Copyright? GnuVerbatim"),
+    Rule("GPL-3.0-only", "Gpl3Title Copyright? GnuVerbatim"),
+    Rule("GPL-2.0-only", "Gpl2Title Copyright? GnuVerbatim"),
     *(
         Rule(name, f"{_HOLDER} Under-{name} {_FOLLOWING.get(name.split('-')[0], '')}")
         for name in NAMES
@@ -155,7 +205,7 @@ CATEGORIES = {
     "unknown": "Unknown",
     "non_commercial": "-NC-",
     "no_derivatives": "-ND-",
-    "copyleft": "GPL-|MPL-|EPL-|-SA-",
-    "permissive": "^(?:MIT|ISC|BSD|Apache|CC-BY)",
+    "copyleft": "GPL-|GFDL-|MPL-|EPL-|-SA-",
+    "permissive": "^(?:MIT|ISC|BSD|BSL|Zlib|Apache)|CC-BY",
     "public_domain": "CC0|Unlicense|Public-Domain",
 }

@@ -68,8 +68,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = known.RULES) -> DataF
 
 def normalise(sentence: Column) -> Column:
     """The normal form of a sentence, with a space at either end."""
-    spelled = F.regexp_replace(F.lower(sentence), "licenc", "licens")
-    spelled = F.regexp_replace(spelled, "©", " copyright ")
+    spelled = F.lower(sentence)
+    for pattern, words in known.SPELLINGS.items():
+        spelled = F.regexp_replace(spelled, pattern, words)
     separators = r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))++"
     return F.regexp_replace(F.concat(F.lit(" "), spelled, F.lit(" ")), separators, " ")
 
@@ -99,7 +100,7 @@ def _identifiers(sentence: Column) -> Column:
     grant_at = F.regexp_instr(sentence, F.lit(f" (?:{known.GRANT}) "))
     unknown = F.array(F.struct(grant_at.alias("at"), F.lit(known.UNKNOWN).alias("id")))
     grants = _let(
-        F.filter(those_held(known.NAMES, "Under-"), lambda match: match["at"] > grant_at),
+        F.filter(those_held(known.NAMES, "Under-"), lambda match: match["at"] >= grant_at),
         lambda named: F.when((F.size(named) == 0) & holds("licensed?"), unknown).otherwise(named),
     )
     found = F.concat(those_held(known.SENTENCES), F.when(grant_at > 0, grants).otherwise(F.array()))

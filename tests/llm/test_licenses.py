@@ -21,6 +21,7 @@ BSD = [
     " * 3. Neither the name of the holder may be used to endorse or promote products\n * derived"
     " from this software without specific prior written permission.\n",
 ]
+ADVERTISING = " * All advertising materials mentioning features or use of this software say so.\n"
 MIT = [
     "Permission is hereby granted, free of charge, to any person obtaining a copy of it. ",
     "The above copyright notice and this permission notice shall be included in all copies or"
@@ -48,6 +49,26 @@ NOTICES = {
         "non_commercial",
     ),
     "Available under CC BY 4.0": (["CC-BY-4.0"], "permissive"),
+    "".join([*BSD[:3], ADVERTISING, BSD[3]]): (["BSD-4-Clause"], "permissive"),
+    "Released under the GNU Lesser General Public License v3.": (["LGPL-3.0-only"], "copyleft"),
+    "Released under the GNU Affero General Public License v3.": (["AGPL-3.0-only"], "copyleft"),
+    "SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
+    "Licensed under the GPL.": (["LicenseRef-GPL-Unversioned"], "copyleft"),
+    "Licensed under CC BY-NC.": (["LicenseRef-CC-BY-NC-Unversioned"], "non_commercial"),
+    'name: quill\n  "license": "MIT",': (["MIT"], "permissive"),
+    "Photo: Ada Quill, CC BY-ND 2.0": (["CC-BY-ND-2.0"], "no_derivatives"),
+    "https://creativecommons.org/licenses/by-sa/4.0/": (["CC-BY-SA-4.0"], "copyleft"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 A. Everyone is"
+    " permitted to copy and distribute verbatim copies of this license document.": (
+        ["GPL-3.0-only"],
+        "copyleft",
+    ),
+    "Permission is granted to anyone to use this software for any purpose. 1. The origin of this"
+    " software must not be misrepresented. 2. Altered source versions must be plainly marked as"
+    " such, and must not be misrepresented.": (["Zlib"], "permissive"),
+    "© 2020 Ada Quill. Tous droits réservés.": ([RESERVED], "proprietary"),
+    "Send me a cc by mail. The GPL is much discussed.": ([], "none"),
     "This poem is in the public domain.": (["LicenseRef-Public-Domain"], "public_domain"),
     "Licensed under the Quill Community License.": ([UNKNOWN], "unknown"),
     "This is not licensed under the MIT License.": ([], "none"),
