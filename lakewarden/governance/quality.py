@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.columns import named
 from lakewarden.functions.text import folded
+from lakewarden.operators.sketches import top_values
 from lakewarden.schemas import Table
-from lakewarden.session import for_sketching
 
 DIGEST_DIGITS = 64
 
@@ -81,15 +81,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     miscounts by less than 3.5/m of the rows, which here is under a quarter of `share`.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    sketches = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS total_rows,"
-        f" approx_top_k({name}, {listed}, {tracked}) FILTER (WHERE {name} IS NOT NULL) AS top)"
-        for name in columns
-    )
     return (
-        for_sketching(rows)
-        .selectExpr(f"array({sketches}) AS sketches")
-        .selectExpr("inline(sketches)")
+        top_values(rows, columns, listed, tracked)
+        .withColumn("column_name", F.lit(list(columns))[F.col("position")])
         .selectExpr("column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {0.75 * share}D * total_rows")
     )

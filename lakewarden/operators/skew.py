@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lakewarden.session import for_sketching
+from lakewarden.operators.sketches import top_values
 
 MOST_HOT_KEYS = 1000
 
@@ -21,8 +21,8 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[int,
     It takes one pass over the key columns with a sketch of fixed size. The estimates only steer how
     work is spread, never what it gives.
     """
-    sketch = f"approx_top_k({key_hash(keys)}, {MOST_HOT_KEYS}, {3 * MOST_HOT_KEYS})"
-    [[row_count, frequent]] = for_sketching(rows).selectExpr("count(*)", sketch).collect()
+    sketched = top_values(rows, [key_hash(keys)], MOST_HOT_KEYS, 3 * MOST_HOT_KEYS)
+    [[_, row_count, frequent]] = sketched.collect()
     return row_count, dict(frequent)
 
 
