@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakewarden.llm.arrays import borders_of, ranges, run_starts, text_bytes, text_chunks
 
@@ -19,7 +20,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CHUNK_BYTES = 32 * 2**20
 BYTES_PER_STEP = 2**18
 WORDS_PER_CALL = 256
-SPACE = 0x20
+SPACE, LINE_FEED, COMMA, FULL_STOP = CUT_AT = b" \n,."
+# Words that the tokenizer's own pattern would leave in one piece.
+UNSPLIT_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -34,8 +37,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level tokenizer never joins a space to the word before it. Texts are cut at those spaces,
-    and each distinct word is encoded once. Any other kind of tokenizer encodes text by text.
+    A byte-level tokenizer never joins white space or punctuation to the letters before it. Texts
+    are cut there, and each distinct word is encoded once. Any other kind of tokenizer encodes text
+    by text.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -43,6 +47,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(vocabulary))
+        self._without_pattern = Tokenizer(self._tokenizer.model)
+        self._without_pattern.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         ids = self._tokenizer.get_vocab()
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
@@ -51,31 +57,38 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The unsigned 32-bit ids of each of the non-null `texts`."""
         if not self._by_word:
-            yield from (self._ids(text.as_py()) for text in texts)
+            yield from (_ids(self._tokenizer, text.as_py()) for text in texts)
             return
         for _, chunk in text_chunks(texts, CHUNK_BYTES):
             words, first_words = _words(chunk)
-            ids, borders = self._encode_words(words.dictionary)
-            numbers, counts = words.indices.to_numpy(), np.diff(borders)
+            ids, starts, counts = self._encode_words(words.dictionary)
+            numbers = words.indices.to_numpy()
             for first, end in zip(first_words, first_words[1:]):
                 used = numbers[first:end]
-                yield ids[ranges(borders[used], counts[used])]
-
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-        return np.array(encoding.ids, np.uint32)
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `words`, each encoded on its own, and the borders between the words."""
-        parts, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(first, WORDS_PER_CALL)
-            parts.append(self._ids(some.to_numpy(zero_copy_only=False).tolist()))
-            byte_borders = borders_of(self._token_bytes[parts[-1]])
-            counts.append(np.diff(np.searchsorted(byte_borders, text_bytes(some)[1])))
-        return np.concatenate(parts), borders_of(np.concatenate(counts))
+                yield ids[ranges(starts[used], counts[used])]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all `words`, each encoded on its own; where those of each start, how many."""
+        is_unsplit = np.array(pc.match_substring_regex(words, UNSPLIT_WORD), bool)
+        parts, total = [np.empty(0, np.uint32)], 0
+        starts, counts = np.zeros((2, len(words)), np.int32)
+        for tokenizer, fits in (self._without_pattern, is_unsplit), (self._tokenizer, ~is_unsplit):
+            numbers = np.flatnonzero(fits)
+            for first in range(0, len(numbers), WORDS_PER_CALL):
+                called = numbers[first : first + WORDS_PER_CALL]
+                some = words.take(called)
+                parts.append(_ids(tokenizer, some.to_numpy(zero_copy_only=False).tolist()))
+                byte_borders = borders_of(self._token_bytes[parts[-1]])
+                borders = total + np.searchsorted(byte_borders, text_bytes(some)[1])
+                starts[called], counts[called], total = borders[:-1], np.diff(borders), borders[-1]
+        return np.concatenate(parts), starts, counts
+
+
+def _ids(tokenizer: Tokenizer, text: str | list[str]) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast(
+        [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+    )
+    return np.array(encoding.ids, np.uint32)
 
 
 def _keeps_words_apart(config: dict) -> bool:
@@ -90,8 +103,8 @@ def _keeps_words_apart(config: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
-            and not (token["lstrip"] or token["rstrip"])
+            and set(CUT_AT).isdisjoint(token["content"].encode())
+            and not (token["content"].isalpha() or token["lstrip"] or token["rstrip"])
             for token in config["added_tokens"]
         )
     )
@@ -102,15 +115,27 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
     data, borders = text_bytes(texts)
     parts = []
     for first in range(0, len(data) + 1, BYTES_PER_STEP):
-        spaces = first + np.flatnonzero(data[first : first + BYTES_PER_STEP] == SPACE)
-        last, before_last = (data[np.maximum(spaces - back, 0)] for back in (1, 2))
-        # What ends a word: visible ASCII or a two-byte character from U+00C0. None is white space.
-        ends_word = (SPACE < last) & (last < 0x7F) | (before_last >= 0xC3)
         text_starts = borders[slice(*np.searchsorted(borders, [first, first + BYTES_PER_STEP]))]
-        places = np.sort(np.concatenate([spaces[ends_word], text_starts]).astype(np.int32))
+        places = np.sort(np.concatenate([*_cuts(data, first), text_starts]).astype(np.int32))
         parts.append(places[run_starts(places)])
     cuts = np.concatenate(parts)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     # The system's allocator hands the hash table back at once; Arrow's own would keep it.
     encoded = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
     return encoded, np.searchsorted(cuts, borders.astype(np.int32)).tolist()
+
+
+def _cuts(data: np.ndarray, first: int) -> Iterator[np.ndarray]:
+    """Places that no token can span, found in the step of UTF-8 `data` that starts at `first`."""
+    step = data[first : first + BYTES_PER_STEP]
+
+    def among(places: np.ndarray, low: int, high: int) -> np.ndarray:
+        return data.take(places, mode="clip") - np.uint8(low) <= high - low
+
+    # What ends a word: visible ASCII or a two-byte character from U+00C0. None is white space.
+    blanks = first + np.flatnonzero((step == SPACE) | (step == LINE_FEED))
+    yield blanks[among(blanks - 1, 0x21, 0x7E) | among(blanks - 2, 0xC3, 0xDF)]
+    # Punctuation after a small letter: a to z, or U+00DF to U+00F6.
+    marks = first + np.flatnonzero((step == COMMA) | (step == FULL_STOP))
+    is_accented = among(marks - 2, 0xC3, 0xC3) & among(marks - 1, 0x9F, 0xB6)
+    yield marks[among(marks - 1, ord("a"), ord("z")) | is_accented]

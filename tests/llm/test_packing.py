@@ -21,6 +21,7 @@ from tests.support import assert_rows
 WHITE_SPACE = [" ", "  ", "\n", "\t", *map(chr, (0x1C, 0x85, 0xA0, 0x2003, 0x3000))]
 TRICKY = st.lists(
     st.sampled_from([*WHITE_SPACE, "<|endoftext|>", "'s", "'", "the", "é", "漢", "😀", "12", "."])
+    | st.sampled_from([",", "ß", "÷", "×", "É", "ÿ", "\r"])
 ).map("".join)
 
 
