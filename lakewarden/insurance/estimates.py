@@ -12,6 +12,7 @@ from lakewarden.functions.masking import mask
 from lakewarden.functions.rules import is_high_value
 from lakewarden.session import for_sketching
 from lakewarden.sources.storage import materialize
+from lakewarden.sources.tables import small_table
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
@@ -44,13 +45,20 @@ def distinct_claimants(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(claims: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the claimed amount per type, and overall under a null type."""
+    """Estimated percentiles of the claimed amount per type, and overall under a null type.
+
+    Without any claims, the overall rows have a count of 0 and no amount.
+    """
+    no_claims = small_table(claims.sparkSession, [{"claim_count": 0}], "claim_count bigint")
     shares = [percentile / 100 for percentile in percentiles]
     amounts = F.percentile_approx("amount_claimed", shares, QUANTILE_ACCURACY)
     return (
         for_sketching(claims)
         .rollup("claim_type")
         .agg(*named(claim_count="count(*)", amounts=amounts))
+        .unionByName(no_claims, allowMissingColumns=True)
+        .groupBy("claim_type")
+        .agg(*named(claim_count="max(claim_count)", amounts="max_by(amounts, claim_count)"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
         .selectExpr("claim_type", "percentile", "claim_count", "amounts[position] AS amount")
     )

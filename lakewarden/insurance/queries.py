@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.insurance import claims, estimates, fraud, models, policies
+from lakewarden.insurance import claims, estimates, fraud, models, policies, reserves
 from lakewarden.lake import Run
 from lakewarden.session import spread
 from lakewarden.sources.feeds import CLAIM_FEED, read_records
@@ -14,6 +14,7 @@ from lakewarden.sources.storage import scratch_lake, store
 from lakewarden.sources.tables import read_table, read_tables
 
 AGING_DATE = date(2026, 1, 1)
+RESERVING_DATE = date(2025, 12, 31)
 TRAINING_CUTOFF = date(2025, 7, 1)
 
 
@@ -37,6 +38,11 @@ def claim_reporting_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.reporting_triangle(read_table(spark, data_dir, "claims"))
 
 
+def late_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim type and loss month, the amount that was not yet reported on `RESERVING_DATE`."""
+    return reserves.chain_ladder(read_table(spark, data_dir, "claims"), RESERVING_DATE)
+
+
 def reconcile_feed_with_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the JSON feed and the claims table disagree."""
     stored, documents = read_tables(spark, data_dir, "claims", CLAIM_FEED.name)

@@ -40,6 +40,11 @@ def test_amount_quantiles(spark, data_dir):
         assert sum(other <= amount for other in amounts[group]) >= (percentile / 100 - 0.002) * size
 
 
+def test_no_claims_still_give_the_overall_quantile_rows(spark, empty_dir):
+    expected = [(None, percentile, 0, None) for percentile in (50, 90, 99)]
+    assert_rows(approx_claim_quantiles(spark, empty_dir), expected)
+
+
 def test_frequent_keys(spark, data_dir):
     rows = approx_frequent_keys(spark, data_dir).collect()
     tables = {"policy_number": "claims", "adjuster_id": "claims", "drug_name": "adverse_events"}
