@@ -6,11 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.governance import privacy, quality, zones
-from lakewarden.lake import DEFAULT_ENV
+from lakewarden.governance import privacy, quality, release, zones
+from lakewarden.lake import DEFAULT_ENV, Run
 from lakewarden.operators.masking import mask_columns
 from lakewarden.schemas import CLAIMS, POLICIES, TABLES
 from lakewarden.session import LIGHT_WORK_BYTES, spread
+from lakewarden.sources.storage import scratch_lake
 from lakewarden.sources.tables import read_source_tables, read_table, read_tables
 
 # A salt for trying things out. A real one is a secret and is passed to `mask_columns`.
@@ -108,3 +109,9 @@ def mask_collision_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per adverse event, whether fewer than five reports share its patient's traits."""
     return privacy.reidentification(read_table(spark, data_dir, "adverse_events"))
+
+
+def release_adverse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the adverse events with traits hidden until five look alike; the released reports."""
+    events = read_table(spark, data_dir, "adverse_events")
+    return release.release_events(events, scratch_lake(spark), Run())
