@@ -45,5 +45,26 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(changes.select(stored.columns))
 
 
+def snapshot_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The rows in which two snapshots with the same columns differ; null equals only null.
+
+    Each is the new row, or the old one if that is gone. Its `change_type` is 'insert', 'update' or
+    'delete', and an update lists its `changed_columns`, joined by commas.
+    """
+    before = old.select(key, F.struct(*old.columns).alias("before"))
+    after = new.select(key, F.struct(*old.columns).alias("after"))
+    differing = (f"if(before.{name} <=> after.{name}, NULL, '{name}')" for name in old.columns)
+    kind = "if(before IS NULL, 'insert', if(after IS NULL, 'delete', 'update'))"
+    return (
+        before.join(after, key, "full")
+        .where("before IS DISTINCT FROM after")
+        .withColumns({"row": F.coalesce("after", "before"), "change_type": F.expr(kind)})
+        .withColumn("differing", F.concat_ws(",", *map(F.expr, differing)))
+        .selectExpr(
+            "row.*", "change_type", "if(change_type = 'update', differing, NULL) AS changed_columns"
+        )
+    )
+
+
 def _narrowed(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return stored.join(incoming.select(key).distinct(), key, "left_semi")

@@ -71,9 +71,8 @@ class StoredTable:
         With `near`, only the key ranges in which its keys lie are read.
         """
         schema, ranges = ", ".join((self.table.ddl, *lineage)), self._ranges()
-        if near is not None and len(ranges) > 1:
-            touched = near.select(self._range_of(ranges)).distinct().collect()
-            ranges = {name: ranges[name] for [name] in touched}
+        if near is not None:
+            ranges = {name: ranges[name] for name in self._touched(ranges, near)}
         if folders := [folder for some in ranges.values() for folder in some]:
             return self.spark.read.schema(schema).parquet(*folders)
         return small_table(self.spark, [], schema)
@@ -84,11 +83,18 @@ class StoredTable:
             return self.publish(rows)
         return self._write(rows, f"added={max(numbers)}", self._ranges(), mode="append")
 
-    def rewrite(self, rows: DataFrame) -> int:
-        """Let `rows` replace the key ranges in which they lie, and return their number."""
+    def rewrite(self, rows: DataFrame, near: DataFrame | None = None) -> int:
+        """Let `rows` replace the key ranges in which they lie, and return their number.
+
+        The ranges in which the keys of `near` lie are replaced too, if need be by no rows at all.
+        """
         if not self.exists():
             return self.publish(rows)
-        return self._write(rows, f"merged={self._next_number()}", self._ranges())
+        folder, ranges = f"merged={self._next_number()}", self._ranges()
+        # Such a folder is there before the merge commits, and stands for its range even if empty.
+        for name in () if near is None else self._touched(ranges, near):
+            storage.touch(self.spark, below(self.path, folder, f"key_range={name}", "_REWRITTEN"))
+        return self._write(rows, folder, ranges, mode="error" if near is None else "append")
 
     def publish(self, rows: DataFrame) -> int:
         """Make `rows` the whole table and return their number."""
@@ -114,6 +120,12 @@ class StoredTable:
                     ranges[name] = [*earlier, below(folder, f"key_range={name}")]
         return ranges
 
+    def _touched(self, ranges: Collection[str], rows: DataFrame) -> list[str]:
+        """The `ranges` in which the keys of `rows` may lie."""
+        if len(ranges) <= 1:
+            return list(ranges)
+        return [name for [name] in rows.select(self._range_of(ranges)).distinct().collect()]
+
     def _even_ranges(self, rows: DataFrame) -> set[str]:
         """Ranges of about equal size, from a bounded sample of the keys."""
         if estimated_bytes(rows) <= self.range_bytes:
