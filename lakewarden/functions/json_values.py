@@ -113,6 +113,25 @@ def object_as_texts(text: str) -> Column:
     return once(parse_objects(F.col(text).cast("binary")))
 
 
+def without_elements(document: str, positions: str) -> Column:
+    """An array of objects without those at `positions`; if these are null, the very same text.
+
+    The other objects stay as they were sent, each on a line of its own.
+    """
+
+    @F.arrow_udf("binary")
+    def drop_objects(documents: pa.Array, dropped: pa.Array) -> pa.Array:
+        scanner, results = _Scanner(), documents.to_pylist()
+        for number, places in enumerate(dropped.to_pylist()):
+            if places is not None:
+                objects, gone = scanner.array_of_objects(results[number].decode()), set(places)
+                kept = (text for place, (text, _) in enumerate(objects) if place not in gone)
+                results[number] = ("[" + ",\n".join(kept) + "]").encode()
+        return pa.array(results, pa.binary())
+
+    return drop_objects(F.col(document).cast("binary"), positions).cast("string")
+
+
 def once(value: Column) -> Column:
     """Evaluate a costly `value` once per row, where later filters would each get a copy of it."""
     return F.explode(F.array(value))

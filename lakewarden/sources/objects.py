@@ -115,6 +115,11 @@ def copy_objects(objects: DataFrame, target: str, folder: Column) -> None:
     copied.write.save(format="noop", mode="append")
 
 
+def without_rows(content: str, positions: str) -> Column:
+    """A readable object's bytes without the rows at `positions`; if these are null, unchanged."""
+    return F.arrow_udf(parquet_bytes.drop_rows, "binary")(content, positions)
+
+
 def decode_as_text(
     objects: DataFrame, columns: Sequence[str], must_have: Sequence[str] = ()
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -117,6 +118,15 @@ def copy(batches: Batches, target: str) -> Batches:
         yield parts.select(["object_key"])
 
 
+def drop_rows(contents: pa.Array, positions: pa.Array) -> pa.Array:
+    """Each file that has `positions`, written anew in its own types but without those rows."""
+    files = (
+        _without_rows(content.as_buffer(), places.values) if places.is_valid else content.as_py()
+        for content, places in zip(contents, positions)
+    )
+    return pa.array(files, pa.binary())
+
+
 def plain_type(kind: pa.DataType, declared: str | None = None) -> pa.DataType:
     """The type in which Spark reads such a Parquet column, or else the nearest that loses nothing.
 
@@ -298,6 +308,37 @@ def _chunks(
     yield from drain()
 
 
+def _without_rows(content: pa.Buffer, positions: pa.Array) -> bytes:
+    file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
+    is_kept = np.ones(file.metadata.num_rows, bool)
+    is_kept[positions.to_numpy()] = False
+    int96 = any(column.physical_type == "INT96" for column in file.schema)
+    sink = pa.BufferOutputStream()
+    with pq.ParquetWriter(sink, file.schema_arrow, use_deprecated_int96_timestamps=int96) as writer:
+        for rows in file.iter_batches(CHUNK_ROWS, use_threads=False):
+            chosen, is_kept = np.split(is_kept, [len(rows)])
+            columns = [_only_used_values(column) for column in rows.filter(chosen).columns]
+            writer.write_batch(pa.record_batch(columns, schema=rows.schema))
+    return sink.getvalue().to_pybytes()
+
+
+def _only_used_values(column: pa.Array) -> pa.Array:
+    """A dictionary is written whole, so it would carry the values of dropped rows into the file."""
+    kind = column.type
+    if pa.types.is_dictionary(kind):
+        used = column.indices.unique().drop_null().sort()
+        indices = pc.index_in(column.indices, used).cast(kind.index_type)
+        values = column.dictionary.take(used)
+        return pa.DictionaryArray.from_arrays(indices, values, ordered=kind.ordered)
+    if pa.types.is_struct(kind):
+        members = [_only_used_values(column.field(place)) for place in range(kind.num_fields)]
+        return pa.StructArray.from_arrays(members, fields=list(kind), mask=column.is_null())
+    if pa.types.is_nested(kind):
+        own, elements = column.buffers()[: kind.num_buffers], [_only_used_values(column.values)]
+        return pa.Array.from_buffers(kind, len(column), own, -1, column.offset, elements)
+    return column
+
+
 def _column(rows: pa.Table, field: pa.Field) -> pa.Array:
     if field.name not in rows.column_names:
         return pa.nulls(len(rows), field.type)
