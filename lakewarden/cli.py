@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.catalog import all_queries
-from lakewarden.governance import zones
+from lakewarden.governance import erasure, release, zones
 from lakewarden.lake import DEFAULT_ENV, Lake, Run, below
 from lakewarden.monitoring import lineage
 from lakewarden.monitoring import runs as history
 from lakewarden.operators.routing import ROUTES
-from lakewarden.plans import arrivals, backfill, extract, load
+from lakewarden.plans import arrivals, backfill, extract, load, refresh
 from lakewarden.plans.audit import read_audit
 from lakewarden.plans.chain import run_chain
 from lakewarden.plans.history import process_and_record, read_job_runs
@@ -30,8 +30,7 @@ from lakewarden.sources.folders import find_objects, list_objects
 from lakewarden.sources.notifications import read_event_files, stream_event_files
 from lakewarden.sources.objects import Fetch
 from lakewarden.sources.sinks import StoredTable
-from lakewarden.sources.storage import materialize
-from lakewarden.sources.tables import read_table, stream_table
+from lakewarden.sources.tables import read_table, read_tables, stream_table
 from lakewarden.streaming import counts, deliveries, feeds
 from lakewarden.streaming.arrivals import process_arrivals
 from lakewarden.streaming.runner import Stream
@@ -88,12 +87,24 @@ INGEST = {
     "--table": {"required": True, "choices": list(FEEDS)},
     "--input": {"required": True, "help": "folder of JSON files, each an array of records"},
 }
+EVENT_FILES = {"--events": {"help": "announce each snapshot by a JSON file in this folder"}}
+NEW_ONLY = {"--new-only": {"action": "store_true", "help": "skip the files that have had a run"}}
+REFRESH = {
+    "--table": {"required": True, "choices": list(TABLES)},
+    "--snapshot": {"required": True, "help": "the new raw snapshot"},
+    "--previous": {"help": "the snapshot of the last refresh; without it, all is processed"},
+}
+ERASE = {
+    "--requests": {"required": True, "help": "Parquet table of claimant_name and ssn_last4"},
+    "--target": {"required": True, "help": "new folder for the cleaned copies and the report"},
+}
 
 
 def run_extract(spark: SparkSession, args: Namespace) -> None:
     """Snapshot source tables into the raw zone and announce the snapshots."""
     tables = [TABLES[name] for name in args.table or TABLES]
-    extract.extract_tables(spark, _source(spark, args), _lake(args), Run(), tables, args.bucket)
+    source = _source(spark, args)
+    extract.extract_tables(spark, source, _lake(args), Run(), tables, args.bucket, args.events)
 
 
 def run_process(spark: SparkSession, args: Namespace) -> None:
@@ -138,8 +149,7 @@ def run_dispatch(spark: SparkSession, args: Namespace) -> DataFrame:
         announced = read_table(spark, args.data, "notifications")
     else:
         announced = extract.read_announcements(spark, lake)
-    notifications = materialize(arrivals.not_yet_dispatched(announced, lake))
-    starts = arrivals.admit_and_dispatch(notifications, fetch, lake, Run(), _routes(args))
+    starts = arrivals.dispatch_new(announced, fetch, lake, Run(), _routes(args))
     return starts.groupBy("job_name", "status").count()
 
 
@@ -152,6 +162,8 @@ def run_requests(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process every Parquet file of the raw zone."""
     objects = list_objects(spark, args.raw, args.env, args.bucket)
+    if args.new_only:
+        objects = backfill.never_run(objects, read_job_runs(spark, _lake(args)))
     return backfill.backfill(objects, _lake(args), Run()).groupBy("table_name", "outcome").count()
 
 
@@ -163,6 +175,30 @@ def run_rerun(spark: SparkSession, args: Namespace) -> DataFrame:
     return backfill.rerun_failed(job_runs, _fetch(args), _lake(args), Run())
 
 
+def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Bring a processed table up to date from a full snapshot, and publish the changes."""
+    lake = _lake(args)
+    target = refresh.current_table(spark, lake, TABLES[args.table])
+    if not args.previous:
+        refresh.process_in_full(target, args.snapshot, lake, Run())
+        return None
+    changes = refresh.refresh(target, args.previous, args.snapshot, lake, Run())
+    return changes.groupBy("change_type").count()
+
+
+def run_erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy claims, claim_feed and raw_objects without the claims of those who asked for erasure."""
+    stores = read_tables(spark, args.data, "claims", "claim_feed", "raw_objects")
+    return erasure.erase_claimants(spark.read.parquet(args.requests), *stores, args.target)
+
+
+def run_release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the adverse events with patient traits hidden until enough reports look alike."""
+    events = _source(spark, args)(TABLES["adverse_events"])
+    released = release.release_events(events, _lake(args), Run(), args.least_group)
+    return released.groupBy("release_level").count()
+
+
 def run_status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report on the lake's own runs and extracts."""
     lake = _lake(args)
@@ -224,14 +260,17 @@ def stream_monitors(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = {
     "load": (run_load, LAKE | DATA | STORE),
     "upsert": (run_upsert, LAKE | DATA | STORE),
-    "extract": (run_extract, LAKE | SOURCE | BUCKET | SOME_TABLES),
+    "extract": (run_extract, LAKE | SOURCE | BUCKET | SOME_TABLES | EVENT_FILES),
     "dispatch": (run_dispatch, ARRIVALS),
     "run-requests": (run_requests, LAKE | BUCKET),
     "process": (run_process, LAKE | PROCESS),
     "chain": (run_whole_chain, LAKE | SOURCE),
     "ingest": (run_ingest, LAKE | INGEST),
-    "backfill": (run_backfill, LAKE | BUCKET),
+    "backfill": (run_backfill, LAKE | BUCKET | NEW_ONLY),
     "rerun": (run_rerun, LAKE | BUCKET | {"--data": {"help": "folder with further job_runs"}}),
+    "refresh": (run_refresh, LAKE | REFRESH),
+    "erase": (run_erase, DATA | ERASE),
+    "release": (run_release, LAKE | SOURCE | {"--least-group": {"type": int, "default": 5}}),
     "status": (run_status, {"report": {"choices": list(STATUS_REPORTS)}} | LAKE),
     "inventory": (run_inventory, {"--zone": {"required": True}, "--env": LAKE["--env"]}),
     "stream-arrivals": (stream_arrivals, ARRIVALS | KNOWN_ONLY | STREAM),

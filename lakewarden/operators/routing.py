@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.keys import is_parquet, is_under, key_parts
@@ -20,6 +20,14 @@ def route_files(files: DataFrame, routes: Mapping[str, str] = ROUTES) -> DataFra
     return files.withColumns(key_parts()).withColumn("job_name", job_name)
 
 
+def start_error(deployed_jobs: Collection[str] | None) -> Column:
+    """Why a routed file's job cannot start, or null. Without `deployed_jobs`, all jobs can."""
+    if deployed_jobs is None:
+        return F.expr("string(NULL)")
+    is_absent = ~F.col("job_name").isin(list(deployed_jobs))
+    return F.when(is_absent, F.format_string("Job %s is not deployed", "job_name"))
+
+
 def explain_routing(
     objects: DataFrame, env: str = DEFAULT_ENV, routes: Mapping[str, str] = ROUTES
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.keys import is_arrival, is_parquet
 from lakewarden.lake import Lake, Run
-from lakewarden.operators.routing import ROUTES, route_files
+from lakewarden.operators.routing import ROUTES, route_files, start_error
 from lakewarden.operators.validation import gate_notifications, validation_report
 from lakewarden.plans import audit
 from lakewarden.session import together
@@ -74,7 +74,6 @@ def dispatch(
     request cannot be stored. Files of unmapped domains are listed in the table ``unrouted``. A
     failed audit write is only logged, as the jobs have been started by then.
     """
-    absent = [] if deployed_jobs is None else sorted(set(routes.values()) - set(deployed_jobs))
     is_wanted = is_arrival(lake.env) if own_env_only else is_parquet()
     routed = route_files(announced_objects(forwarded).where(is_wanted).distinct(), routes)
     starts = routed.where("job_name IS NOT NULL").withColumns(
@@ -83,10 +82,7 @@ def dispatch(
             "source_bucket": F.col("bucket_name"),
             "source_key": F.col("object_key"),
             "env": F.lit(lake.env),
-            "error_message": F.when(
-                F.col("job_name").isin(absent),
-                F.format_string("Job %s is not deployed", "job_name"),
-            ),
+            "error_message": start_error(deployed_jobs),
         }
     )
     starts, _ = together(
@@ -115,10 +111,13 @@ def admit_and_dispatch(
     return dispatch(decisions.where("forwarded"), lake, run, routes, own_env_only=True)
 
 
-def not_yet_dispatched(notifications: DataFrame, lake: Lake) -> DataFrame:
-    """The `notifications` for which no job has been requested. Blocked ones are among them."""
+def dispatch_new(
+    notifications: DataFrame, fetch: Fetch, lake: Lake, run: Run, routes: Mapping[str, str] = ROUTES
+) -> DataFrame:
+    """`admit_and_dispatch` the notifications that have no job yet. Blocked ones are tried again."""
     requested = read_requests(notifications.sparkSession, lake).select("notification_id")
-    return notifications.join(requested, "notification_id", "left_anti")
+    waiting = materialize(notifications.join(requested, "notification_id", "left_anti"))
+    return admit_and_dispatch(waiting, fetch, lake, run, routes)
 
 
 def read_requests(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial, reduce
 from operator import or_
 
@@ -16,11 +16,13 @@ from lakewarden.lake import Lake, Run
 from lakewarden.operators.joins import lookup
 from lakewarden.operators.routing import ROUTES
 from lakewarden.plans import arrivals, audit, processed_files
-from lakewarden.plans.history import read_job_runs, record_files, record_runs
+from lakewarden.plans.history import read_job_runs, record_runs, runs_of_files
 from lakewarden.session import together
-from lakewarden.sources.objects import Fetch, profile_objects
+from lakewarden.sources.objects import Fetch, key_span, profile_objects, select_objects
 from lakewarden.sources.storage import materialize
 
+FILE_OUTCOME = ("object_key AS source_key", "outcome", "rows_written", "error_message")
+
 
 def backfill(
     objects: DataFrame, lake: Lake, run: Run, domains: Iterable[str] = ROUTES
@@ -28,10 +30,17 @@ def backfill(
     """Transform every Parquet file of `domains`, without a gate, and return the manifest rows."""
     in_domains = reduce(or_, (is_under(lake.env, domain) for domain in domains))
     manifest = _transform(objects.where(in_domains & is_parquet()), lake, run)
-    _audit_beside(manifest, lake, run, lambda: record_files(manifest, lake, run, run.id))
+    _record(manifest, runs_of_files(manifest), lake, run, "backfill")
     return manifest
 
 
+def never_run(objects: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """The `objects` without any run in `job_runs`. Only keys are compared with the history."""
+    tried = job_runs.selectExpr("source_key AS object_key").distinct()
+    keys = materialize(objects.select("object_key").join(tried, "object_key", "left_anti"))
+    return select_objects(objects, keys, keys.agg(*key_span()).dropna().collect())
+
+
 def run_requests(spark: SparkSession, fetch: Fetch, lake: Lake, run: Run) -> DataFrame:
     """Run the dispatched requests that are still open, and return their rows of the run history.
 
@@ -41,12 +50,10 @@ def run_requests(spark: SparkSession, fetch: Fetch, lake: Lake, run: Run) -> Dat
     pending = materialize(requests.join(read_job_runs(spark, lake), "run_id", "left_anti"))
     wanted = pending.selectExpr("source_bucket AS bucket_name", "source_key AS object_key")
     manifest = _transform(fetch(wanted), lake, run)
-    outcomes = manifest.selectExpr(
-        "bucket_name AS source_bucket", "object_key AS source_key", "outcome", "error_message"
-    )
+    outcomes = manifest.selectExpr("bucket_name AS source_bucket", *FILE_OUTCOME)
     runs = lookup(pending, outcomes, ["source_bucket", "source_key"], spread_by=["run_id"])
     launched = runs.withColumn("batch_id", F.xxhash64("batch"))
-    return _audit_beside(manifest, lake, run, lambda: record_runs(launched, lake, run, run.id))
+    return _record(manifest, launched, lake, run, "request").drop("launched_by", "rows_written")
 
 
 def failed_transforms(job_runs: DataFrame) -> DataFrame:
@@ -80,13 +87,10 @@ def rerun_failed(job_runs: DataFrame, fetch: Fetch, lake: Lake, run: Run) -> Dat
     """
     failed = materialize(failed_transforms(job_runs))
     manifest = _transform(fetch(failed.selectExpr("source_key AS object_key")), lake, run)
-    outcomes = manifest.selectExpr(
-        "object_key AS source_key", "outcome", "rows_written", "error_message"
-    )
-    reruns = failed.join(outcomes, "source_key", "left")
+    reruns = failed.join(manifest.selectExpr(*FILE_OUTCOME), "source_key", "left")
     run_id = processed_files.file_run_id(run.id, "source_key")
     retries = reruns.withColumns({"run_id": run_id, "previous_run_id": F.col("last_run_id")})
-    _audit_beside(manifest, lake, run, lambda: record_runs(retries, lake, run, run.id))
+    _record(manifest, retries, lake, run, "rerun")
     return reruns.selectExpr(
         "source_key",
         "last_run_id",
@@ -102,10 +106,9 @@ def _transform(objects: DataFrame, lake: Lake, run: Run) -> DataFrame:
     return processed_files.write_files(objects, profiles, lake, run, run.id)
 
 
-def _audit_beside(
-    manifest: DataFrame, lake: Lake, run: Run, record: Callable[[], DataFrame]
-) -> DataFrame:
-    """Audit how each file's transform ended while `record` adds to the run history."""
+def _record(manifest: DataFrame, runs: DataFrame, lake: Lake, run: Run, launcher: str) -> DataFrame:
+    """Audit how each file's transform ended, add `runs` to the history and return them."""
+    record = partial(record_runs, runs, lake, run, run.id, launcher)
     entries = manifest.withColumns(audit.outcome_columns(run))
     write_entries = partial(audit.append_audit, entries, lake, f"{run.id}-files")
     return together(manifest.sparkSession, record, write_entries)[0]

@@ -21,15 +21,28 @@ from lakewarden.sources.tables import SCHEMAS, small_table
 
 # The job of a file that was transformed although no route leads to one.
 UNROUTED_JOB = "transform"
-OUTCOMES = "run_id string, job_name string, source_key string, outcome string, error_message string"
+OUTCOMES = (
+    "run_id string, job_name string, source_key string, outcome string, rows_written bigint, "
+    "error_message string"
+)
+HISTORY = f"{SCHEMAS['job_runs']}, launched_by string, rows_written bigint"
 SNAPSHOT_ARGUMENTS = ("source_bucket", "source_key", "domain", "table_name")
 
 
+def read_history(spark: SparkSession, lake: Lake) -> DataFrame:
+    """All runs, with their `rows_written` and what they were `launched_by`.
+
+    That is 'stream', 'backfill', 'rerun', 'request' for a dispatched file, or 'direct'.
+    """
+    return read_batches(spark, lake.control_path("job_runs"), HISTORY).drop("batch")
+
+
 def read_job_runs(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_batches(spark, lake.control_path("job_runs"), SCHEMAS["job_runs"]).drop("batch")
+    """The history in just the columns of the table ``job_runs``."""
+    return read_history(spark, lake).drop("launched_by", "rows_written")
 
 
-def record_runs(runs: DataFrame, lake: Lake, run: Run, batch: str) -> DataFrame:
+def record_runs(runs: DataFrame, lake: Lake, run: Run, batch: str, launcher: str) -> DataFrame:
     """Add `runs` (`OUTCOMES`) to the history. A null `outcome` means that the file was not there.
 
     They may name their `batch_id` and the `previous_run_id` that they retry.
@@ -47,17 +60,18 @@ def record_runs(runs: DataFrame, lake: Lake, run: Run, batch: str) -> DataFrame:
         ),
         "source_key",
         "previous_run_id",
-        *named(error_message=f"if(outcome IS NULL, '{NO_SUCH_OBJECT}', error_message)"),
+        *named(
+            error_message=f"if(outcome IS NULL, '{NO_SUCH_OBJECT}', error_message)",
+            launched_by=F.lit(launcher),
+            rows_written="coalesce(rows_written, 0)",
+        ),
     )
     return write_batch(finished, lake.control_path("job_runs"), batch)
 
 
-def record_files(
-    manifest: DataFrame, lake: Lake, run: Run, batch: str, routes: Mapping[str, str] = ROUTES
-) -> DataFrame:
-    """Add a run for each file of a `manifest` of the processed zone."""
-    runs = route_files(manifest, routes).withColumnRenamed("object_key", "source_key")
-    return record_runs(runs, lake, run, batch)
+def runs_of_files(manifest: DataFrame, routes: Mapping[str, str] = ROUTES) -> DataFrame:
+    """A run to record for each file of a `manifest` of the processed zone."""
+    return route_files(manifest, routes).withColumnRenamed("object_key", "source_key")
 
 
 def process_and_record(
@@ -77,11 +91,11 @@ def process_and_record(
     def outcome(result: ProcessedSnapshot | Exception) -> dict:
         if isinstance(result, Exception):
             return {"outcome": "failed", "error_message": f"{type(result).__name__}: {result}"}
-        return {"outcome": "transformed"}
+        return {"outcome": "transformed", "rows_written": result.records}
 
     results = together(spark, *(partial(attempt, request) for request in requests))
     runs = [dict(request) | outcome(result) for request, result in zip(requests, results)]
-    record_runs(small_table(spark, runs, OUTCOMES), lake, run, run.id)
+    record_runs(small_table(spark, runs, OUTCOMES), lake, run, run.id, "direct")
     for result in results:
         if isinstance(result, Exception):
             raise result

@@ -108,16 +108,18 @@ def write_files(
 
     A file's `outcome` is 'transformed', 'copied' for an unknown table, or 'failed' if it cannot be
     read, lacks a needed column, or has not arrived in the zone with all its rows. Readers see no
-    row of a failed file, and it doesn't hold up the others.
+    row of a failed file, and it doesn't hold up the others. A file whose profile has a
+    `start_error` fails with it, and is not opened.
     """
     spark = objects.sparkSession
+    errors = [name for name in ("start_error", "read_error") if name in profiles.columns]
     lacking = F.nullif(F.array_join(missing_needed(), ", "), F.lit(""))
     files = profiles.withColumns(
         {
             "dataset": F.expr(f"if({IS_COPY}, '{OTHER_TABLES}', table_name)"),
             "shape": F.expr(f"if({IS_COPY}, '', undeclared_types)"),
             "digest": F.md5("object_key"),
-            "fault": F.coalesce("read_error", F.concat(F.lit("Missing needed columns: "), lacking)),
+            "fault": F.coalesce(*errors, F.concat(F.lit("Missing needed columns: "), lacking)),
         }
     )
     sound = files.where("fault IS NULL")
@@ -172,6 +174,22 @@ def read_rows(spark: SparkSession, lake: Lake, *datasets: str) -> DataFrame:
     return rows.withColumn("env", key_parts("source_key")["env"])
 
 
+def read_record_keys(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The origin, key, name mask and high-value or severe flag of each current row of any table."""
+    keys = " ".join(f"WHEN '{name}' THEN {table.key}" for name, table in TABLES.items())
+    return (
+        read_rows(spark, lake)
+        .withColumn("table_name", key_parts("source_key")["table_name"])
+        .selectExpr(
+            "source_key",
+            "table_name",
+            f"CASE table_name {keys} END AS record_key",
+            "coalesce(claimant_name, policy_holder) AS masked_name",
+            "coalesce(is_high_value, is_severe) AS flagged",
+        )
+    )
+
+
 def read_file(spark: SparkSession, lake: Lake, source_key: str) -> DataFrame:
     """One file's processed rows: its own columns in their order, then the appended ones."""
     written = read_manifest(spark, lake).where("outcome <> 'failed'")

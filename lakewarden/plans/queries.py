@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.lake import Lake, Run, below
 from lakewarden.operators import constraints, summaries
+from lakewarden.operators.joins import lookup
 from lakewarden.operators.masking import mask_records
 from lakewarden.operators.routing import explain_routing
-from lakewarden.plans import arrivals, audit, backfill, consolidate, ingest, load
+from lakewarden.plans import arrivals, audit, backfill, consolidate, ingest, load, processed_files
 from lakewarden.plans.chain import run_chain
 from lakewarden.plans.extract import extract_tables, folder_source
+from lakewarden.plans.history import read_job_runs
 from lakewarden.plans.process import process_snapshot
 from lakewarden.schemas import ADVERSE_EVENTS, CLAIMS, DRUGS, POLICIES, TABLES, Table
 from lakewarden.session import spread, together
 from lakewarden.sources import feeds
 from lakewarden.sources.feeds import CLAIM_FEED, EVENT_FEED, Feed
-from lakewarden.sources.notifications import announced_objects
+from lakewarden.sources.folders import find_objects
+from lakewarden.sources.notifications import announced_objects, read_event_files
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.snapshots import snapshot_key
@@ -29,14 +32,23 @@ from lakewarden.sources.tables import read_source_tables, read_table
 
 def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the submitted rows into copies of the four source tables; the counts per table."""
+    return _load_copies(spark, data_dir, scratch_lake(spark))
+
+
+def load_to_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, extract, dispatch and transform; each processed record with the run that wrote it.
+
+    The four jobs share nothing but the lake: each works from what the one before has stored.
+    """
     lake = scratch_lake(spark)
-    targets = [_stored(spark, lake, table) for table in TABLES.values()]
-    admitted, *copied = together(
-        spark,
-        lambda: load.admit_submission(read_table(spark, data_dir, "load_rows"), lake, Run()),
-        *(partial(each.publish, read_table(spark, data_dir, each.table.name)) for each in targets),
-    )
-    return load.load_tables(admitted, targets, dict(zip(TABLES, copied)))
+    events, fetch = lake.control_path("events"), partial(find_objects, lake.raw, None)
+    _load_copies(spark, data_dir, lake)
+    extract_tables(spark, folder_source(spark, _store(lake)), lake, Run(), events=events)
+    arrivals.dispatch_new(read_event_files(spark, events), fetch, lake, Run())
+    backfill.run_requests(spark, fetch, lake, Run())
+    runs = read_job_runs(spark, lake).select("source_key", "run_id", "job_name", "run_state")
+    records = processed_files.read_record_keys(spark, lake)
+    return lookup(records, runs, ["source_key"], spread_by=["record_key"]).drop("source_key")
 
 
 def insert_policies_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +254,22 @@ def compact_policy_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate.compact(objects, POLICIES, lake, Run(), target)
 
 
+def _load_copies(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
+    targets = [_stored(spark, lake, table) for table in TABLES.values()]
+    admitted, *copied = together(
+        spark,
+        lambda: load.admit_submission(read_table(spark, data_dir, "load_rows"), lake, Run()),
+        *(partial(each.publish, read_table(spark, data_dir, each.table.name)) for each in targets),
+    )
+    return load.load_tables(admitted, targets, dict(zip(TABLES, copied)))
+
+
+def _store(lake: Lake) -> str:
+    return below(lake.raw, "tables")
+
+
 def _stored(spark: SparkSession, lake: Lake, table: Table) -> StoredTable:
-    return StoredTable(spark, below(lake.raw, "tables", table.name), table)
+    return StoredTable(spark, below(_store(lake), table.name), table)
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, lake: Lake, table: Table) -> StoredTable:

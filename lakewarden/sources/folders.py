@@ -12,6 +12,7 @@ from __future__ import annotations
 import errno
 import re
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 
@@ -94,6 +95,16 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Put a small file into `folder`, whose readers see it whole or not at all."""
+    store, base = FileSystem.from_uri(arrow_uri(storage.qualified(spark, folder)))
+    unfinished = f"{base.rpartition('/')[0] or base}/.{uuid.uuid4().hex}"
+    store.create_dir(base)
+    with store.open_output_stream(unfinished) as sink:
+        sink.write(content)
+    store.move(unfinished, f"{base}/{name}")
+
+
 def in_pieces(objects: DataFrame) -> DataFrame:
     """A row for each piece of each object, so that a large one is decoded by many tasks.
 

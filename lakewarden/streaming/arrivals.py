@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.lake import Lake, Run
-from lakewarden.operators.routing import ROUTES, route_files
+from lakewarden.operators.routing import ROUTES, route_files, start_error
 from lakewarden.plans import arrivals, audit, history, processed_files
 from lakewarden.schemas import TABLES
 from lakewarden.session import together
@@ -27,12 +27,14 @@ def process_arrivals(
     fetch: Fetch,
     routes: Mapping[str, str] = ROUTES,
     copy_unknown: bool = True,
+    deployed_jobs: Collection[str] | None = None,
 ) -> StreamingQuery:
     """Validate, gate, route, transform and audit announced files.
 
     A file is processed once however often it is announced, and again if it is uploaded anew. A
     notification is a single row, so its gate never depends on how the stream is cut. Files of
-    unknown tables cannot be masked; without `copy_unknown` they are held back.
+    unknown tables cannot be masked; without `copy_unknown` they are held back. A file whose job is
+    not among `deployed_jobs` (by default, all are) gets a failed run, for a rerun to take up.
 
     `fetch` is called for every micro-batch and must see the files that have landed since the last.
     """
@@ -48,7 +50,9 @@ def process_arrivals(
         accepted = _accepted_uploads(arrived, files, profiles, lake, run, batch)
         routed = route_files(accepted, routes).where(is_allowed)
         current, earlier = remember(stream, routed, batch_id, time="last_modified")
-        _transform(objects, current.join(earlier, UPLOAD, "left_anti"), lake, run, batch, routes)
+        starts = current.join(earlier, UPLOAD, "left_anti")
+        starts = starts.withColumn("start_error", start_error(deployed_jobs))
+        _transform(objects, starts, lake, run, batch, routes)
 
     return stream.start(notifications, handle)
 
@@ -85,7 +89,7 @@ def _transform(
 ) -> None:
     """Write the files in `starts`, audit the start and the outcome of each, and record its run."""
     entries = starts.withColumns(
-        {"run_id": processed_files.file_run_id(batch), "error_message": F.expr("string(NULL)")}
+        {"run_id": processed_files.file_run_id(batch), "error_message": F.col("start_error")}
     ).withColumns(audit.start_columns(run))
     _, manifest = together(
         starts.sparkSession,
@@ -93,8 +97,9 @@ def _transform(
         lambda: processed_files.write_files(objects, starts, lake, run, batch),
     )
     outcomes = manifest.withColumns(audit.outcome_columns(run))
+    runs = history.runs_of_files(manifest, routes)
     together(
         starts.sparkSession,
         lambda: audit.append_audit(outcomes, lake, f"{batch}-files"),
-        lambda: history.record_files(manifest, lake, run, batch, routes),
+        lambda: history.record_runs(runs, lake, run, batch, "stream"),
     )

@@ -6,11 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.functions.columns import named
-from lakewarden.functions.keys import key_parts
 from lakewarden.lake import below
 from lakewarden.plans import processed_files
-from lakewarden.schemas import ADVERSE_EVENTS, TABLES
+from lakewarden.schemas import ADVERSE_EVENTS
 from lakewarden.sources.objects import fetch_objects
 from lakewarden.sources.sinks import StoredTable
 from lakewarden.sources.storage import scratch_lake
@@ -25,20 +23,7 @@ def stream_arrivals_to_processed(spark: SparkSession, data_dir: str) -> DataFram
     stream = Stream(scratch_lake(spark), "arrivals")
     notifications = stream_table(spark, data_dir, "notifications")
     process_arrivals(stream, notifications, partial(fetch_objects, data_dir)).awaitTermination()
-    keys = " ".join(f"WHEN '{name}' THEN {table.key}" for name, table in TABLES.items())
-    return (
-        processed_files.read_rows(spark, stream.lake)
-        .withColumn("table_name", key_parts("source_key")["table_name"])
-        .select(
-            "source_key",
-            "table_name",
-            *named(
-                record_key=f"CASE table_name {keys} END",
-                masked_name="coalesce(claimant_name, policy_holder)",
-                flagged="coalesce(is_high_value, is_severe)",
-            ),
-        )
-    )
+    return processed_files.read_record_keys(spark, stream.lake)
 
 
 def stream_claims_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,10 @@ def test_dispatched_files(spark, data_dir):
     rows = starts.collect()
     assert all(row.target_location.startswith(f"glue://{row.job_name}/") for row in rows)
     assert len({row.target_location.rsplit("/", 1)[1] for row in rows}) == len(rows)
+
+
+def test_loaded_records_reach_the_processed_zone_in_one_run_per_table(spark, data_dir):
+    records = queries.load_to_processed_zone(spark, data_dir)
+    assert_matches_sql(records.drop("run_id"), statement("plans/loaded_records"), data_dir)
+    runs = records.select("run_id", "table_name").distinct().collect()
+    assert len(dict(runs)) == len(runs) == len(TABLES)

@@ -44,6 +44,18 @@ def test_loaded_rows_reach_the_processed_zone_job_by_job(spark, odd_dir, lake, z
     assert processed_files.read_rows(spark, lake).count() == stored.count()
 
 
+def test_event_files_start_one_run_for_each_table_with_rows(spark, zones, tmp_path):
+    events = ["--events", str(tmp_path / "events")]
+    data_dir = write_tables(tmp_path, drugs=source_rows("drugs", 3))
+    cli.main(["extract", *zones, "--source", data_dir, *events])
+    payloads = [json.loads(file.read_text()) for file in (tmp_path / "events").iterdir()]
+    assert [len(payload["Records"]) for payload in payloads] == [1] * 4
+    for _ in range(2):
+        cli.main(["dispatch", *zones, *events])
+    cli.main(["run-requests", *zones])
+    assert run_states(spark, zones, tmp_path / "status") == ["SUCCEEDED"]
+
+
 def test_the_chain_leaves_nothing_open(spark, odd_dir, zones, tmp_path):
     cli.main(["chain", *zones, "--source", odd_dir])
     for job in ("dispatch", "run-requests"):
