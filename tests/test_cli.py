@@ -160,3 +160,18 @@ def test_a_missing_password_stops_the_extract_before_it_starts(spark, lake, zone
     with pytest.raises(ValueError, match="password"):
         cli.main(["extract", *zones, "--source", "jdbc:none", "--user", "tester"])
     assert audit.read_audit(spark, lake).isEmpty()
+
+
+def test_refresh_release_and_erase(spark, odd_dir, zones, tmp_path):
+    def result_of(job: str, *options: str) -> list:
+        cli.main(["--output", str(tmp_path / job), job, *options])
+        return spark.read.parquet(str(tmp_path / job)).collect()
+
+    old, new = f"{odd_dir}/claims.parquet", str(tmp_path / "new.parquet")
+    pq.write_table(pq.read_table(old).slice(3), new)
+    claims = [*zones, "--table", "claims"]
+    cli.main(["refresh", *claims, "--snapshot", old])
+    assert result_of("refresh", *claims, "--previous", old, "--snapshot", new) == [("delete", 3)]
+    assert result_of("release", *zones, "--source", odd_dir, "--least-group", "401") == []
+    options = ["--data", odd_dir, "--requests", old, "--target", str(tmp_path / "cleaned")]
+    assert ("claims", "claims", "erased", 400, 0) in result_of("erase", *options)
