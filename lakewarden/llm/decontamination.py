@@ -3,8 +3,9 @@
 Documents and items are cut into TF-IDF passages. A randomised SVD of all of them gives a latent
 space, in which every passage of the corpus is compared with the items by cosine. A candidate counts
 if enough of the item's words come in their order nearby (the longest common subsequence), or
-somewhat fewer together with the item's answer. Phrases that have changed places count as in order,
-and one long quotation is enough by itself. The corpus is read three times and never shuffled.
+somewhat fewer together with the item's answer. Phrases that have changed places count as in order.
+One long quotation is enough by itself, and is looked up by its hash, whatever its cosine and
+however common its words are. The corpus is read three times and never shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm import latent
+from lakewarden.llm.arrays import ranges
 from lakewarden.llm.latent import STRIDE, TERMS, Passages, passages_of, terms_of
 from lakewarden.llm.rows import carried, whole_text
 from lakewarden.llm.words import Words, split_words, word_chunks
@@ -37,6 +39,7 @@ IDF_PRIOR = 10
 # An item without an answer is taken to end in it.
 CLOSING_WORDS = 4
 PHRASE_WORDS = 4
+RUN_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 # A phrase that more items of a block share is part of their template and gives none of them away.
 MOST_ITEMS_PER_PHRASE = 5
 
@@ -77,6 +80,27 @@ class _Target(NamedTuple):
         return sum(map(self.phrase_places.get, self.phrase_places.keys() & _phrases(text)))
 
 
+class _Quotations(NamedTuple):
+    """The items' runs of `length` words: sorted `hashes`, each with a target in which it starts."""
+
+    length: int
+    hashes: np.ndarray
+    targets: np.ndarray
+    # Whether any hash has these leading bits, which spares most runs the binary search.
+    has_prefix: np.ndarray
+
+    def starting_in(self, words: Words, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
+        """For each quotation, the row of a passage in which it starts and the targets it quotes."""
+        start, end = passages.starts[0], passages.ends[-1]
+        hashes = _run_hashes(words.hashes[start : end + self.length - 1], self.length)
+        likely = start + np.flatnonzero(self.has_prefix[terms_of(hashes)])
+        rows, places = _passages_of_runs(words, passages, likely, self.length)
+        firsts = np.searchsorted(self.hashes, hashes[places - start], "left")
+        ends = np.searchsorted(self.hashes, hashes[places - start], "right")
+        for run in np.flatnonzero(firsts < ends).tolist():
+            yield rows[run], self.targets[firsts[run] : ends[run]]
+
+
 @dataclass(frozen=True)
 class _Index:
     search: Search
@@ -87,36 +111,38 @@ class _Index:
     directions: np.ndarray
     norms: np.ndarray
     targets: list[_Target]
+    quotations: _Quotations
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         found: list[dict] = [{} for _ in range(len(texts))]
         for first_text, words in word_chunks(texts):
             for passages in passages_of(words):
-                for row, target in self._candidates(passages):
+                for row, target, is_quoted in self._candidates(words, passages):
                     best = found[first_text + passages.texts[row]]
-                    if match := self._check(target, words, passages, row):
+                    if match := self._check(target, words, passages, row, is_quoted):
                         best[target.item_id] = max(match, best.get(target.item_id, match))
         rows = [[(item_id, *match) for item_id, match in best.items()] for best in found]
         return pa.array(rows, ARROW_LEAKS)
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, _Target]]:
+    def _candidates(self, words: Words, passages: Passages) -> Iterator[tuple[int, _Target, bool]]:
         vectors, norms = passages.tf_idf(self.idf, self.column_of_term)
         cosines = vectors.times(self.basis) @ self.directions
         # A quotation's cosine is the length of the item's vector over that of the whole passage.
         is_near = cosines >= np.outer(self.search.least_cosine_share / norms, self.norms)
-        for place in np.flatnonzero(is_near).tolist():
+        is_quoted = np.zeros(is_near.shape, bool)
+        for row, numbers in self.quotations.starting_in(words, passages):
+            is_quoted[row, numbers] = True
+        for place in np.flatnonzero(is_near | is_quoted).tolist():
             row, number = divmod(place, len(self.targets))
-            yield row, self.targets[number]
+            yield row, self.targets[number], is_quoted.item(place)
 
     def _check(
-        self, target: _Target, words: Words, passages: Passages, row: int
+        self, target: _Target, words: Words, passages: Passages, row: int, is_quoted: bool
     ) -> tuple[float, bool] | None:
         text = words.of_text(passages.texts[row])
         start, end = max(passages.starts[row] - STRIDE, text.start), passages.ends[row] + STRIDE
         nearby = words.hashes[start : min(end, text.stop)].tolist()
-        phrase_starts = target.phrases_in(nearby)
-        in_phrases = _in_runs(phrase_starts, PHRASE_WORDS)
-        is_quoted = _in_runs(phrase_starts, self.search.quotation_words) & target.telling_places
+        in_phrases = _in_phrases(target.phrases_in(nearby))
         telling = max(
             common_subsequence(target.telling_words, nearby),
             (in_phrases & target.telling_places).bit_count(),
@@ -191,18 +217,36 @@ def _phrases(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
     return zip(*(words[shift:] for shift in range(PHRASE_WORDS)))
 
 
-def _in_runs(phrase_starts: int, length: int) -> int:
-    """The places within runs of `length` words, all of whose phrases are among `phrase_starts`."""
+def _in_phrases(phrase_starts: int) -> int:
+    """The places within the phrases that start at `phrase_starts`."""
     if not phrase_starts:
         return 0
-    run_starts, places = phrase_starts, 0
-    for shift in range(length - PHRASE_WORDS + 1):
-        run_starts &= phrase_starts >> shift
-    for shift in range(length):
-        places |= run_starts << shift
+    places = 0
+    for shift in range(PHRASE_WORDS):
+        places |= phrase_starts << shift
     return places
 
 
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every `length` words in a row, by the place of the first."""
+    runs = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for shift in range(length):
+        runs *= RUN_HASH_BASE
+        runs += hashes[shift : shift + len(runs)]
+    return runs
+
+
+def _passages_of_runs(
+    words: Words, passages: Passages, places: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """(row, place) for each passage over one of `places` whose text has `length` words left."""
+    firsts = np.searchsorted(passages.ends, places, "right")
+    counts = np.searchsorted(passages.starts, places, "right") - firsts
+    rows, places = ranges(firsts, counts), np.repeat(places, counts)
+    is_whole = places + length <= words.borders[passages.texts[rows] + 1]
+    return rows[is_whole], places[is_whole]
+
+
 def _search(spark: SparkSession, index: _Index, text: Column) -> Column:
     sent = shared(spark, index)
 
@@ -255,7 +299,22 @@ def _build_index(
     projected = vectors.times(basis)
     directions = projected.T / np.maximum((projected**2).sum(axis=1), 1e-12)
     targets = list(_targets(items["item_id"].to_pylist(), words, answers, passages, column_of_term))
-    return _Index(search, idf, column_of_term, basis, directions, norms, targets)
+    quotations = _quotations(words, passages, search.quotation_words)
+    return _Index(search, idf, column_of_term, basis, directions, norms, targets, quotations)
+
+
+def _quotations(words: Words, passages: Passages, length: int) -> _Quotations:
+    hashes = _run_hashes(words.hashes, length)
+    targets, places = _passages_of_runs(words, passages, np.arange(len(hashes)), length)
+    wordings = [words.hashes[words.of_text(item)].tobytes() for item in np.unique(passages.texts)]
+    of_items = (_run_hashes(np.frombuffer(each, np.uint64), length) for each in set(wordings))
+    runs, holders = np.unique(np.concatenate([*map(np.unique, of_items)]), return_counts=True)
+    is_own = ~np.isin(hashes[places], runs[holders > MOST_ITEMS_PER_PHRASE])
+    targets, places = targets[is_own], places[is_own]
+    order = np.argsort(hashes[places])
+    has_prefix = np.zeros(TERMS, bool)
+    has_prefix[terms_of(hashes[places])] = True
+    return _Quotations(length, hashes[places[order]], targets[order], has_prefix)
 
 
 def _telling_terms(passages: Passages, idf: np.ndarray) -> np.ndarray:

@@ -121,6 +121,29 @@ def test_moved_clauses_and_quotations_are_leaks_but_a_shared_template_is_not(spa
     assert leaked_pairs(documents(spark, enumerate(texts)), items) == {(0, 0), (1, 1)}
 
 
+def test_a_quotation_is_found_however_many_documents_share_it(spark):
+    rng = random.Random(18)
+    items = [prose(rng, 55) for _ in range(20)]
+    quotation = " ".join(items[0].split()[20:33])
+    texts = [f"{prose(rng, 20)} {quotation * (n % 3 == 0)} {prose(rng, 20)}" for n in range(900)]
+    found = leaked_pairs(documents(spark, enumerate(texts)), items)
+    assert found == {(n, 0) for n in range(0, 900, 3)}
+
+
+@pytest.mark.parametrize("length", [13, 70])
+def test_quotations_need_no_latent_match_and_never_span_two_texts(spark, length):
+    rng = random.Random(19)
+    item, next_item = prose(rng, 150).split(), prose(rng, 80).split()
+    quoting = [["aside"] * (n % 67) + item[n : n + length] for n in range(151 - length)]
+    quoting.append(["aside"] * (latent.PASSAGES_PER_STEP * latent.STRIDE - 5) + item[:length])
+    clean = [item[: length - 1], item[-6:] + next_item[: length - 6]]
+    texts = map(" ".join, quoting + clean + [item[:6], item[6:length]] * 20)
+    search = Search(least_cosine_share=np.inf, quotation_words=length)
+    items = [" ".join(item), " ".join(next_item)]
+    found = leaked_pairs(documents(spark, enumerate(texts)), items, search)
+    assert found == {(n, 0) for n in range(len(quoting))}
+
+
 def test_the_latent_search_recalls_what_checking_every_pair_finds(spark):
     rng = random.Random(17)
     items = [prose(rng, rng.randrange(20, 60)) for _ in range(300)]
