@@ -10,7 +10,6 @@ however common its words are. The corpus is read three times and never shuffled.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm import latent
-from lakewarden.llm.arrays import ranges
-from lakewarden.llm.latent import STRIDE, TERMS, Passages, passages_of, terms_of
+from lakewarden.llm.arrays import borders_of, ranges, run_starts
+from lakewarden.llm.latent import PASSAGE_WORDS, STRIDE, TERMS, Passages, passages_of, terms_of
 from lakewarden.llm.rows import carried, whole_text
 from lakewarden.llm.words import Words, split_words, word_chunks
 from lakewarden.session import shared, spread
@@ -40,8 +39,9 @@ IDF_PRIOR = 10
 CLOSING_WORDS = 4
 PHRASE_WORDS = 4
 RUN_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-# A phrase that more items of a block share is part of their template and gives none of them away.
-MOST_ITEMS_PER_PHRASE = 5
+# A template gives no item away. Over this share of all items hold it, and at least this many.
+TEMPLATE_SHARE = 0.5
+LEAST_TEMPLATE_ITEMS = 6
 
 
 @dataclass(frozen=True)
@@ -72,12 +72,17 @@ class _Target(NamedTuple):
     # Places among `words` are bits of a number: of the telling words, and where each phrase starts.
     telling_places: int
     phrase_places: dict[tuple[int, ...], int]
+    template_phrase_places: int
     answer: bytes
     words_to_answer_end: int
 
     def phrases_in(self, text: Sequence[int]) -> int:
-        """The places at which the phrases start that `text` has too."""
-        return sum(map(self.phrase_places.get, self.phrase_places.keys() & _phrases(text)))
+        """The places at which the phrases start that `text` has too, less runs of only template."""
+        starts = sum(map(self.phrase_places.get, self.phrase_places.keys() & _phrases(text)))
+        kept = starts & ~self.template_phrase_places
+        while adjoining := (kept << 1 | kept >> 1) & starts & ~kept:
+            kept |= adjoining
+        return kept
 
 
 class _Quotations(NamedTuple):
@@ -164,9 +169,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     Each leak has the `item_id`, its best `overlap` from 0 to 1, and `has_answer`. The answer is the
     benchmark's `answer` column, or else the item's closing words. One passage of a long item is a
-    leak too, as is a quotation from it, unless many items share those words. Case and punctuation
-    are ignored. Null and empty texts and items match nothing, and items that share an id count as
-    one. Every row of `docs` is kept, and a column `leaks` is replaced.
+    leak too, as is a quotation from it, unless all of that is template: a short stretch of words
+    that most items of the benchmark hold. Case and punctuation are ignored. Null and empty texts
+    and items match nothing, and items that share an id count as one. Every row of `docs` is kept,
+    and a column `leaks` is replaced.
     """
     spark, texts = docs.sparkSession, spread(docs).select(whole_text().alias("text"))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -178,6 +184,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     [[size]] = items.selectExpr("zeroifnull(sum(octet_length(text || answer)))").collect()
     blocks = -(-size // search.block_bytes)
     frequencies = latent.passage_frequencies(texts) if blocks else None
+    common = _common_phrases(items) if blocks else None
 
     rows = spread(docs).select(
         carried(docs, replaced=["leaks"]),
@@ -186,7 +193,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     )
     for block in range(blocks):
         block_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        if index := _build_index(texts, *frequencies, block_items.toArrow(), search):
+        if index := _build_index(texts, *frequencies, block_items.toArrow(), common, search):
             # Only one block's index is in a task's memory at a time.
             rows = materialize(rows) if block else rows
             rows = rows.withColumn("leaks", F.concat("leaks", _search(spark, index, F.col("text"))))
@@ -266,8 +273,53 @@ def _best_per_item(leaks: Column) -> Column:
     return F.sort_array(F.array_distinct(F.filter(leaks, is_best)))
 
 
+def _common_phrases(items: DataFrame) -> np.ndarray:
+    """The hashes of the phrases that most `items` hold. Items of the same words count once.
+
+    There are fewer of them than an average item has phrases, divided by `TEMPLATE_SHARE`.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def phrases(texts: pa.Array) -> pa.Array:
+        counts, _, hashes = _hashed_phrases(split_words(texts))
+        return pa.ListArray.from_arrays(borders_of(counts).astype(np.int32), hashes.view(np.int64))
+
+    wordings = items.select(phrases.asNondeterministic()("text").alias("phrases"))
+    wordings = wordings.where("size(phrases) > 0").distinct()
+    least = max(int(TEMPLATE_SHARE * wordings.count()) + 1, LEAST_TEMPLATE_ITEMS)
+    held = wordings.selectExpr("explode(array_distinct(phrases)) AS phrase")
+    common = held.groupBy("phrase").count().where(F.col("count") >= least)
+    return np.array([row.phrase for row in common.collect()], np.int64).view(np.uint64)
+
+
+def _hashed_phrases(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of phrases in each text, and the places and hashes of all of them."""
+    counts = np.maximum(np.diff(words.borders) - PHRASE_WORDS + 1, 0)
+    places = ranges(words.borders[:-1], counts)
+    return counts, places, _run_hashes(words.hashes, PHRASE_WORDS)[places]
+
+
+def _starts_template_phrase(words: Words, common: np.ndarray, search: Search) -> np.ndarray:
+    """For each of the items' words, whether a phrase of their template starts there.
+
+    A stretch of `common` phrases that is long enough to be a leak by its overlap alone is content,
+    such as a reading passage, however many items hold it.
+    """
+    _, places, hashes = _hashed_phrases(words)
+    is_common = np.zeros(len(words.hashes), bool)
+    is_common[places] = np.isin(hashes, common)
+    stretches = np.diff(run_starts(is_common), append=len(is_common))
+    is_short = stretches + PHRASE_WORDS - 1 < search.least_overlap * PASSAGE_WORDS
+    return is_common & np.repeat(is_short, stretches)
+
+
 def _build_index(
-    texts: DataFrame, passage_count: int, frequencies: np.ndarray, items: pa.Table, search: Search
+    texts: DataFrame,
+    passage_count: int,
+    frequencies: np.ndarray,
+    items: pa.Table,
+    common_phrases: np.ndarray,
+    search: Search,
 ) -> _Index | None:
     items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
     words, answers = (split_words(items[name].combine_chunks()) for name in ("text", "answer"))
@@ -298,19 +350,22 @@ def _build_index(
     )
     projected = vectors.times(basis)
     directions = projected.T / np.maximum((projected**2).sum(axis=1), 1e-12)
-    targets = list(_targets(items["item_id"].to_pylist(), words, answers, passages, column_of_term))
-    quotations = _quotations(words, passages, search.quotation_words)
+    item_ids = items["item_id"].to_pylist()
+    is_template = _starts_template_phrase(words, common_phrases, search)
+    targets = list(_targets(item_ids, words, answers, passages, column_of_term, is_template))
+    quotations = _quotations(words, passages, is_template, search.quotation_words)
     return _Index(search, idf, column_of_term, basis, directions, norms, targets, quotations)
 
 
-def _quotations(words: Words, passages: Passages, length: int) -> _Quotations:
+def _quotations(
+    words: Words, passages: Passages, is_template: np.ndarray, length: int
+) -> _Quotations:
     hashes = _run_hashes(words.hashes, length)
     targets, places = _passages_of_runs(words, passages, np.arange(len(hashes)), length)
-    wordings = [words.hashes[words.of_text(item)].tobytes() for item in np.unique(passages.texts)]
-    of_items = (_run_hashes(np.frombuffer(each, np.uint64), length) for each in set(wordings))
-    runs, holders = np.unique(np.concatenate([*map(np.unique, of_items)]), return_counts=True)
-    is_own = ~np.isin(hashes[places], runs[holders > MOST_ITEMS_PER_PHRASE])
-    targets, places = targets[is_own], places[is_own]
+    content_before = borders_of(~is_template)
+    phrases = max(length - PHRASE_WORDS + 1, 1)
+    has_content = content_before[places + phrases] > content_before[places]
+    targets, places = targets[has_content], places[has_content]
     order = np.argsort(hashes[places])
     has_prefix = np.zeros(TERMS, bool)
     has_prefix[terms_of(hashes[places])] = True
@@ -327,24 +382,27 @@ def _telling_terms(passages: Passages, idf: np.ndarray) -> np.ndarray:
 
 
 def _targets(
-    item_ids: list, words: Words, answers: Words, passages: Passages, column_of_term: np.ndarray
+    item_ids: list,
+    words: Words,
+    answers: Words,
+    passages: Passages,
+    column_of_term: np.ndarray,
+    is_template: np.ndarray,
 ) -> Iterator[_Target]:
-    distinct = {tuple(words.hashes[words.of_text(item)].tolist()) for item in range(len(item_ids))}
-    holders = Counter(phrase for item_words in distinct for phrase in set(_phrases(item_words)))
     for item, start, end in zip(passages.texts, passages.starts, passages.ends):
         whole, own = words.of_text(item), words.hashes[start:end]
         answer = answers.hashes[answers.of_text(item)]
         telling = np.flatnonzero(column_of_term[terms_of(own)] >= 0)
         phrase_places: dict[tuple[int, ...], int] = {}
         for place, phrase in enumerate(_phrases(own.tolist())):
-            if holders[phrase] <= MOST_ITEMS_PER_PHRASE:
-                phrase_places[phrase] = phrase_places.get(phrase, 0) | 1 << place
+            phrase_places[phrase] = phrase_places.get(phrase, 0) | 1 << place
         yield _Target(
             item_ids[item],
             own.tolist(),
             own[telling].tolist(),
             sum(1 << place for place in telling.tolist()),
             phrase_places,
+            sum(1 << place for place in np.flatnonzero(is_template[start:end]).tolist()),
             (answer if len(answer) else words.hashes[whole][-CLOSING_WORDS:]).tobytes(),
             whole.stop - end + len(answer),
         )

@@ -144,6 +144,30 @@ def test_quotations_need_no_latent_match_and_never_span_two_texts(spark, length)
     assert found == {(n, 0) for n in range(len(quoting))}
 
 
+@pytest.mark.parametrize(
+    "others, search", [(0, Search()), (30, Search()), (30, Search(block_bytes=4000))]
+)
+def test_a_reading_passage_of_many_questions_can_be_quoted_or_reordered(spark, others, search):
+    rng = random.Random(20)
+    passage = prose(rng, 64).split()
+    items = [f"{' '.join(passage)} {prose(rng, 12)}" for _ in range(6)]
+    items += [prose(rng, 40) for _ in range(others)]
+    planted = [passage[20:33], passage[5:35], passage[44:] + passage[22:44] + passage[:22]]
+    texts = [f"{prose(rng, 90)} quote {' '.join(part)} end {prose(rng, 90)}" for part in planted]
+    found = leaked_pairs(documents(spark, enumerate(texts)), items, search)
+    assert found == {(doc_id, item_id) for doc_id in range(3) for item_id in range(6)}
+
+
+@pytest.mark.parametrize("search", [Search(), Search(block_bytes=1200)])
+def test_a_template_counts_only_within_a_quotation_in_any_number_of_blocks(spark, search):
+    rng = random.Random(21)
+    template, stock = prose(rng, 16), "which of the following"
+    items = [f"{template} {prose(rng, 20)} {stock} {prose(rng, 20)}" for _ in range(10)]
+    planted = [" ".join(items[3].split()[32:45]), template, stock]
+    texts = [f"{prose(rng, 90)} quote {part} end {prose(rng, 90)}" for part in planted]
+    assert leaked_pairs(documents(spark, enumerate(texts)), items, search) == {(0, 3)}
+
+
 def test_the_latent_search_recalls_what_checking_every_pair_finds(spark):
     rng = random.Random(17)
     items = [prose(rng, rng.randrange(20, 60)) for _ in range(300)]
