@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,34 +13,37 @@ from lakewarden.functions.columns import named
 from lakewarden.functions.text import folded
 from lakewarden.operators.sketches import top_values
 from lakewarden.schemas import Table
+from lakewarden.session import shuffle_partitions
 
 DIGEST_DIGITS = 64
+# What one task holds at a time: a chunk of rows before the shuffle, a share of the cells after it.
+CHUNK_BYTES = 16 * 2**20
+CELLS_PER_TASK = 5_000_000
 
 
 def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Nulls and exact distinct values per column, and for text also blanks and the longest value.
 
-    The table is read once. Texts at least as long as a SHA-256 are counted by their digest.
+    The rows are counted, to deal the values over enough tasks, and the values are then read once.
+    Texts at least as long as a SHA-256 are counted by their digest.
     """
-
-    def cell(name: str, is_text: bool) -> str:
-        if not is_text:
-            return f"string({name}), int(NULL), false"
-        value = f"if(length({name}) < {DIGEST_DIGITS}, {name}, sha2({name}, 256))"
-        return f"{value}, length({name}), trim({name}) <=> ''"
-
-    is_text = [field.type == "string" for field in table.fields]
-    cells = ", ".join(
-        f"{position}, {cell(name, is_text[position])}"
-        for position, name in enumerate(table.columns)
+    is_text = f"array({', '.join(str(field.type == 'string') for field in table.fields)})[position]"
+    width = len(table.columns)
+    tasks = math.ceil(rows.count() * width / CELLS_PER_TASK)
+    cell = named(
+        value=f"if(length(value) < {DIGEST_DIGITS}, value, sha2(value, 256))",
+        size=f"if({is_text}, length(value), NULL)",
+        is_blank="trim(value) <=> ''",
     )
     values = (
-        rows.selectExpr(f"stack({len(is_text)}, {cells}) AS (position, value, size, is_blank)")
+        _count_in_chunks(rows.select(*table.columns), CHUNK_BYTES)
+        .select("position", "count", *cell)
+        .repartition(max(tasks, shuffle_partitions(rows.sparkSession)), "position", "value")
         .groupBy("position", "value", "size", "is_blank")
-        .count()
+        .agg(*named(count="sum(count)"))
     )
     # These give an empty table its rows too.
-    no_values = rows.sparkSession.range(len(is_text), numPartitions=1).selectExpr(
+    no_values = rows.sparkSession.range(width, numPartitions=1).selectExpr(
         "int(id) AS position", "0L AS count"
     )
     blanks = "sum(if(is_blank, count, 0))"
@@ -53,7 +57,7 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
                 row_count="sum(count)",
                 null_count="sum(if(value IS NULL, count, 0))",
                 distinct_count="count(value)",
-                blank_count=f"if(array({', '.join(map(str, is_text))})[position], {blanks}, NULL)",
+                blank_count=f"if({is_text}, {blanks}, NULL)",
                 max_length="max(size)",
             )
         )
@@ -87,3 +91,34 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
         .selectExpr("column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {0.75 * share}D * total_rows")
     )
+
+
+def _count_in_chunks(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The `count` of each `value`, as text, of the column at each `position`, per chunk of rows.
+
+    Like a partial aggregate this keeps frequent values from flooding one task of a shuffle, but it
+    does not hold all distinct values of a whole split.
+    """
+
+    def count(chunk: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for position, column in enumerate(pa.Table.from_batches(chunk).columns):
+            values, counts = column.value_counts().flatten()
+            if pa.types.is_timestamp(values.type):
+                values = values.cast(pa.int64())
+            positions = pa.repeat(pa.scalar(position, pa.int32()), len(values))
+            yield pa.record_batch(
+                {"position": positions, "value": values.cast(pa.string()), "count": counts}
+            )
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += batch.nbytes
+            if size >= chunk_bytes:
+                yield from count(chunk)
+                chunk, size = [], 0
+        if chunk:
+            yield from count(chunk)
+
+    return rows.mapInArrow(count_chunks, "position int, value string, count bigint")
