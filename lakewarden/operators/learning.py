@@ -9,10 +9,11 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.columns import named
 from lakewarden.lake import Lake, Run
 from lakewarden.session import cached
 from lakewarden.sources.sinks import write_batch
@@ -24,6 +25,9 @@ QUALITY = "model string, metric string, value double, passes int, converged bool
 # A fit ends when a pass improves it by less than this share, and is given up after so many passes.
 TOLERANCE = 1e-4
 MOST_PASSES = 500
+# From this product of penalty and examples on, rare features hold up a logistic regression.
+STIFF_PENALTY = 10
+BALLAST_VALUE = 1e8
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,16 @@ def fit_and_save(hasher: Transformer, estimator: Estimator, examples: DataFrame,
     """
     inputs = [name for name in examples.columns if name not in ("label", "count")]
     with cached(hasher.transform(examples).drop(*inputs)) as vectors:
-        least, most = vectors.selectExpr("min(label)", "max(label)").first()
+        weighted = vectors if "count" in vectors.columns else vectors.withColumn("count", F.lit(1))
+        least, most, total = weighted.selectExpr("min(label)", "max(label)", "sum(count)").first()
         if least == most:
             model = SQLTransformer(statement=f"SELECT *, {least or 0}D AS prediction FROM __THIS__")
             passes = 0
         else:
-            model = estimator.fit(vectors)
+            if _is_stiff(estimator, total):
+                ballast = _ballast(examples.sparkSession, hasher, estimator.getRegParam() * total)
+                weighted = weighted.unionByName(ballast)
+            model = estimator.fit(weighted, {estimator.weightCol: "count"})
             passes = model.summary.totalIterations
     PipelineModel([hasher, model]).save(path)
     return Fit(passes, converged=passes < estimator.getMaxIter())
@@ -84,3 +92,24 @@ def report_quality(
     rows = [{"model": model, "metric": name, "value": value} for name, value in metrics.items()]
     quality = small_table(spark, [row | asdict(fit) for row in rows], QUALITY)
     write_batch(quality, lake.control_path("model_quality"), f"{run.id}-{model}")
+
+
+def _is_stiff(estimator: Estimator, examples: int) -> bool:
+    """Whether the penalty on a rare feature, once Spark has scaled it, dwarfs the loss."""
+    is_unscaled = isinstance(estimator, LogisticRegression) and not estimator.getStandardization()
+    return is_unscaled and estimator.getRegParam() * examples >= STIFF_PENALTY
+
+
+def _ballast(spark: SparkSession, hasher: Transformer, total_penalty: float) -> DataFrame:
+    """One all but weightless example, which keeps the passes of a fit from growing with its input.
+
+    Spark's solver always divides a feature by its deviation, and so its penalty by its variance.
+    For a word seen once in n examples that is n times the penalty, and the solver's steps shrink
+    to match. This example adds four times the penalty to every variance, which bounds the scaled
+    penalty by 1/4, the greatest curvature of the logistic loss. A value counts squared in the
+    variance but only once in the loss, so the best coefficients move by about 4 / `BALLAST_VALUE`.
+    """
+    features = array_to_vector(F.array_repeat(F.lit(BALLAST_VALUE), hasher.getNumFeatures()))
+    weight = F.lit(4 * total_penalty / BALLAST_VALUE**2)
+    columns = named(features=features, label="0D", count=weight)
+    return spark.range(1, numPartitions=1).select(*columns)

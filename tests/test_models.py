@@ -9,13 +9,15 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from lakewarden import Run
 from lakewarden.catalog import all_queries
 from lakewarden.insurance import fraud
 from lakewarden.insurance.models import estimate_payouts, score_denials
-from lakewarden.pharma.models import cluster_drugs, code_event_types, score_severity
+from lakewarden.operators import learning
+from lakewarden.pharma.models import CASE_DETAILS, cluster_drugs, code_event_types, score_severity
 from lakewarden.sources.tables import read_table, read_tables
 from tests.odd_tables import source_rows, write_tables
 from tests.support import frame
@@ -115,6 +117,43 @@ def test_a_fit_that_runs_out_of_passes_says_so(spark, sample_dir, lake):
     assert (row.passes, row.converged) == (2, False)
 
 
+def test_rare_words_do_not_hold_up_a_large_fit(spark, lake):
+    events = spark.range(100_000, numPartitions=2).selectExpr(
+        "string(id) AS event_id",
+        "date(if(id < 99000, '2024-01-01', '2026-01-01')) AS report_date",
+        "if(pmod(hash(id), 12) < id % 10, 'severe', 'mild') AS severity",
+        "'sign' || id % 10 || ' word' || int(1e6 / (1 + pmod(xxhash64(id), 1e6))) AS narrative",
+        *(f"'same' AS {name}" for name in CASE_DETAILS),
+    )
+    assert score_severity(events, CUTOFF, lake, Run(), most_passes=50).count() == 1000
+    assert reported_quality(spark, lake) >= 0.7
+
+
+def test_a_large_fit_finds_the_best_coefficients_in_few_passes(spark, tmp_path):
+    rows = [
+        ([f"kind{n % 3}", f"word{n}"], float(label), 3**n * (1 + label * (n % 5)))
+        for n in range(16)
+        for label in (0, 1)
+    ]
+    examples = spark.createDataFrame(rows, "terms array<string>, label double, count bigint")
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=256)
+    penalty, path = 1e-3, str(tmp_path / "model")
+    regression = learning.logistic_regression(penalty, 50).setWeightCol("count").setTol(1e-9)
+    assert learning.fit_and_save(hasher, regression, examples.coalesce(1), path).converged
+
+    scored = learning.predict(path, examples).collect()
+    inputs = np.array([[1, *row.features.toArray()] for row in scored])
+    labels, counts = np.array([(row.label, row["count"]) for row in scored]).T
+    shares, penalties, best = counts / counts.sum(), np.diag([0] + [penalty] * 256), np.zeros(257)
+    # Newton's method on the same penalised loss.
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-inputs @ best))
+        slope = inputs.T @ (shares * (chances - labels)) + penalties @ best
+        curvature = inputs.T * (shares * chances * (1 - chances)) @ inputs + penalties
+        best -= np.linalg.solve(curvature, slope)
+    assert [row.prediction for row in scored] == pytest.approx(chances, abs=1e-6)
+
+
 def test_fifty_thousand_types_are_all_coded_and_clustered(spark, lake):
     events = spark.range(100_000).selectExpr(
         "string(id) AS event_id",
