@@ -70,9 +70,20 @@ def _published_changes(target: StoredTable, old: str, new: str, lake: Lake, run:
 
 
 def _is_applied(changes: DataFrame, stored: DataFrame, key: str) -> bool:
-    """Whether `stored` lacks all deleted rows and holds all others, whenever it got them."""
-    content = F.struct(*(name for name in stored.columns if name != "processed_at"))
+    """Whether `stored` lacks all deleted rows and holds all others, whenever it got them.
+
+    One missing change settles it. So the first is looked up by its key, and the table is joined
+    with all of them only if that one is in place.
+    """
+    compared = stored.drop("processed_at").schema
+    content = F.struct(*compared.names)
     wanted = changes.select(key, F.when(F.col("change_type") != "delete", content).alias("wanted"))
+    first = wanted.withColumn("wanted", F.to_json(F.col("wanted").try_cast(compared))).first()
+    if first is None:
+        return True
+    [held] = stored.where(F.col(key) == first[key]).select(F.max(F.to_json(content))).first()
+    if held != first.wanted:
+        return False
     found = stored.join(changes.select(key), key, "left_semi").select(key, content.alias("found"))
     return wanted.join(found, key, "left").where("wanted IS DISTINCT FROM found").isEmpty()
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,60 @@ def test_a_failed_refresh_leaves_the_table_as_it_was(lake, target, old, snapshot
     assert_rows(target.read(), before)
     refresh(target, old, new, lake, THIRD)
     assert_rows(target.read().select("claim_id"), [[row["claim_id"]] for row in NEW])
+
+
+@pytest.mark.parametrize(
+    "rows", [[NEW[0], *OLD[1:]], [*OLD, NEW[2]], OLD[1:]], ids=["update", "insert", "delete"]
+)
+def test_new_changes_are_joined_with_the_table_once(lake, target, old, snapshot, monkeypatch, rows):
+    frames, joined = type(target.read()), []
+    join = frames.join
+
+    def note_files(left, right, *how):
+        joined.append(" ".join(left.inputFiles() + right.inputFiles()))
+        return join(left, right, *how)
+
+    monkeypatch.setattr(frames, "join", note_files)
+    refresh(target, old, snapshot("new", rows), lake, SECOND)
+    assert sum(target.path in files for files in joined) == 1
+
+
+def test_changes_that_the_table_got_otherwise_are_not_applied_again(lake, target, old, snapshot):
+    new = snapshot("new", NEW)
+    process_in_full(target, new, lake, SECOND)
+    files = set(Path(target.path).rglob("*"))
+    assert refresh(target, old, new, lake, THIRD).count() == 4
+    assert set(Path(target.path).rglob("*")) == files
+
+
+@pytest.mark.parametrize("held", [[NEW[0], OLD[1]], [OLD[0], NEW[1]]], ids=["first", "second"])
+def test_a_change_in_place_does_not_hide_a_missing_one(spark, lake, snapshot, held):
+    target = current_table(spark, lake, CLAIMS)
+    process_in_full(target, snapshot("held", held), lake, FIRST)
+    refresh(target, snapshot("old", OLD[:2]), snapshot("new", NEW[:2]), lake, SECOND)
+    expected = transform_table(frame(spark, "claims", NEW[:2]), "claims", SECOND)
+    assert_rows(target.read(), expected.collect())
+
+
+def test_a_repeat_writes_nothing_if_a_column_has_a_narrower_type(lake, target, old, tmp_path):
+    rows, new = arrow_table("claims", OLD), str(tmp_path / "new.parquet")
+    whole = pa.array([7] * len(OLD), pa.int32())
+    pq.write_table(rows.drop("amount_approved").append_column("amount_approved", whole), new)
+    refresh(target, old, new, lake, SECOND)
+    files = set(Path(target.path).rglob("*"))
+    refresh(target, old, new, lake, THIRD)
+    assert set(Path(target.path).rglob("*")) == files
+
+
+def test_null_keys_match_nothing_and_repeated_keys_pair_up(spark, lake, snapshot, as_on_a_cluster):
+    keyless, target = OLD[5] | {"claim_id": None}, current_table(spark, lake, CLAIMS)
+    old = snapshot("old", [keyless, OLD[0], OLD[0], OLD[3], OLD[3]])
+    new = snapshot("new", [keyless, {}, NEW[0], OLD[3]])
+    process_in_full(target, old, lake, FIRST)
+    assert_rows(
+        refresh(target, old, new, lake, SECOND).select("claim_id", "change_type"),
+        [(None, "delete"), *[(None, "insert"), ("C0", "update")] * 2],
+    )
+    kept = [(key, FIRST.iso_time) for key in (None, "C3", "C3")]
+    arrived = [(key, SECOND.iso_time) for key in (None, None, "C0", "C0")]
+    assert_rows(target.read().select("claim_id", "processed_at"), kept + arrived)
