stream_insert_events_if_absent: read back only appended rows

Symptom: Listing the inserted events read the whole stored table again, however few were new.
Evidence: With 400,000 stored events, the last scan read 453,734 rows to return 53,734. The older files have no file_id column, so the filter on it skips none of them.
Fix: StoredTable.read takes added=True to open only the folders of appended rows, and the query uses it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 410 -> 344 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 1.27 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1330 -> 1056 s, shuffle 2.45 -> 2.46 GB, spill 0.69 -> 0.00 GB, read 34.47 -> 7.67 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 393 -> 376 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 1.28 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -65,15 +65,19 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._numbers("version"))
 
-    def read(self, *lineage: str, near: DataFrame | None = None) -> DataFrame:
+    def read(self, *lineage: str, near: DataFrame | None = None, added: bool = False) -> DataFrame:
         """The current rows, plus `lineage` fields (``"name type"``) where a load stored them.
 
-        With `near`, only the key ranges in which its keys lie are read.
+        With `near`, only the key ranges in which its keys lie are read. With `added`, only the rows
+        appended since their range was last published or rewritten are.
         """
         schema, ranges = ", ".join((self.table.ddl, *lineage)), self._ranges()
         if near is not None:
             ranges = {name: ranges[name] for name in self._touched(ranges, near)}
-        if folders := [folder for some in ranges.values() for folder in some]:
+        folders = [folder for some in ranges.values() for folder in some]
+        if added:
+            folders = [each for each in folders if each.startswith(below(self.path, "added="))]
+        if folders:
             return self.spark.read.schema(schema).parquet(*folders)
         return small_table(self.spark, [], schema)
 

@@ -40,7 +40,8 @@ def stream_insert_events_if_absent(spark: SparkSession, data_dir: str) -> DataFr
     events.publish(read_table(spark, data_dir, "adverse_events"))
     documents = stream_table(spark, data_dir, "event_feed")
     feeds.insert_events(stream, documents, events).awaitTermination()
-    inserted = events.read("file_id bigint", "record_pos int").where("file_id IS NOT NULL")
+    added = events.read("file_id bigint", "record_pos int", added=True)
+    inserted = added.where("file_id IS NOT NULL")
     details = ["report_date", "drug_name", "severity", "outcome", "country"]
     return inserted.select("event_id", "file_id", "record_pos", *details)
 

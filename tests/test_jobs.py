@@ -403,6 +403,18 @@ def test_a_change_reads_and_rewrites_only_its_own_key_range(spark, odd_dir, lake
     assert_rows(stored.read().where("status <> 'changed'"), claims.where(untouched).collect())
 
 
+def test_appended_rows_can_be_read_alone(spark, tmp_path):
+    claims = frame(spark, "claims", source_rows("claims", 100))
+    stored = StoredTable(spark, str(tmp_path / "claims"), CLAIMS, range_bytes=4000)
+    stored.publish(claims.where("claim_id NOT RLIKE '[78]$'"))
+    assert stored.read(added=True).isEmpty()
+    for digit in "78":
+        stored.append(claims.where(f"claim_id LIKE '%{digit}'"))
+    assert_rows(stored.read(added=True), claims.where("claim_id RLIKE '[78]$'").collect())
+    stored.publish(stored.read())
+    assert stored.read(added=True).isEmpty()
+
+
 def test_the_extract_query_audits_each_table(spark, odd_dir):
     entries = queries.extract_raw_snapshots(spark, odd_dir)
     assert_rows(

@@ -24,6 +24,7 @@ from lakewarden.statements import statement
 from lakewarden.streaming import counts, deliveries, feeds
 from lakewarden.streaming.arrivals import audited_files, process_arrivals
 from lakewarden.streaming.ledgers import RunningTable, remember
+from lakewarden.streaming.queries import stream_insert_events_if_absent
 from lakewarden.streaming.runner import Stream
 from tests.odd_tables import arrow_table, source_rows
 from tests.plain_zone import accepted_files, plain_rows
@@ -137,6 +138,12 @@ def test_events_are_inserted_once(spark, odd_dir, tmp_path, stream, inbox):
     assert_rows(table.where("file_id IS NULL").select(*events.columns), events.collect())
 
 
+def test_inserted_events_are_listed_without_reading_the_earlier_ones(spark, odd_dir):
+    inserted = stream_insert_events_if_absent(spark, odd_dir)
+    assert_matches_sql(inserted, statement("streaming/stream_insert_events_if_absent"), odd_dir)
+    assert all("/added=" in path for path in inserted.inputFiles())
+
+
 def test_arrivals_survive_a_crash_between_write_and_audit(
     spark, odd_dir, lake, stream, inbox, monkeypatch
 ):
