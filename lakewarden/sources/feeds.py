stream_insert_events_if_absent: type each batch once

Symptom: Each micro-batch was cached as JSON, both as text and as a map, and the insert, the key lookup and the quarantine each typed the records again.
Evidence: For 8,000 documents, each of five passes read 177 MB of cache, and the three that typed records took 4.4 of the run's 10.3 JVM CPU seconds.
Fix: Type the records before caching them, and keep JSON only for what goes into quarantine.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 410 -> 344 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 1.27 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1330 -> 1056 s, shuffle 2.45 -> 2.46 GB, spill 0.69 -> 0.00 GB, read 34.47 -> 7.67 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 393 -> 376 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 1.28 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -7,7 +7,7 @@ records at all, since its sender will have to send it again.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -117,10 +117,10 @@ def unreadable_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where("record_pos IS NULL").drop("record_pos", "record_text", "record")
 
 
-def readable_records(parsed: DataFrame) -> DataFrame:
-    """Each `record` and `record_text` with the `file_id`, `received_at` and `record_pos` it has."""
+def readable_records(parsed: DataFrame, content: Sequence[str] = ("record",)) -> DataFrame:
+    """Each record's `file_id`, `received_at`, `record_pos`, `record_text` and `content` columns."""
     records = parsed.where("record_pos IS NOT NULL")
-    return records.select("file_id", "received_at", "record_pos", "record_text", "record")
+    return records.select("file_id", "received_at", "record_pos", "record_text", *content)
 
 
 def with_typed_fields(records: DataFrame, feed: Feed) -> DataFrame:

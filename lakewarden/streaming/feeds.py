@@ -71,13 +71,19 @@ def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) ->
     is_usable = " AND ".join(
         f"{field.name} IS NOT NULL" for field in ADVERSE_EVENTS.fields if not field.nullable
     )
+    columns, origin = ADVERSE_EVENTS.columns, ["file_id", "record_pos"]
+    text_if_unusable = f"if({is_usable}, NULL, record_text) AS record_text"
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
-        batch, origin = stream.batch(batch_id), ["file_id", "record_pos"]
-        with cached(feeds.parse_documents(spread(arrived))) as parsed:
-            ingest.quarantine_unreadable(parsed, EVENT_FEED, lake, batch)
-            events = _as_events(feeds.readable_records(parsed))
-            usable = events.where(is_usable).select(*ADVERSE_EVENTS.columns, *origin)
+        batch = stream.batch(batch_id)
+        # Records are typed once for all outputs. Only what goes into quarantine keeps its JSON.
+        typed = _as_events(feeds.parse_documents(spread(arrived))).selectExpr(
+            "* EXCEPT (record, record_text, concomitant_medications)", text_if_unusable
+        )
+        with cached(typed) as parsed:
+            ingest.quarantine_unreadable(parsed.drop(*columns), EVENT_FEED, lake, batch)
+            events = feeds.readable_records(parsed, columns)
+            usable = events.where(is_usable).select(*columns, *origin)
             unusable = events.where(f"NOT ({is_usable})").selectExpr(*origin, "record_text record")
             stored = target.read(near=usable)
             together(

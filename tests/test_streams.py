@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -14,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from lakewarden.plans import audit, processed_files
 from lakewarden.schemas import ADVERSE_EVENTS
+from lakewarden.session import cached
 from lakewarden.sources.feeds import CLAIM_FEED, read_landed_records
 from lakewarden.sources.folders import find_objects
 from lakewarden.sources.notifications import payload_for
@@ -28,7 +30,7 @@ from lakewarden.streaming.queries import stream_insert_events_if_absent
 from lakewarden.streaming.runner import Stream
 from tests.odd_tables import arrow_table, source_rows
 from tests.plain_zone import accepted_files, plain_rows
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql
 
 PARTS = 3
 
@@ -144,6 +146,52 @@ def test_inserted_events_are_listed_without_reading_the_earlier_ones(spark, odd_
     assert all("/added=" in path for path in inserted.inputFiles())
 
 
+def event_text(event_id: str | None, **fields: str | None) -> str:
+    """A usable record unless `fields` spoil it; made up for the tests."""
+    needed = {"report_date": "2024-02-29", "drug_name": "Zorvex", "severity": "mild"}
+    return json.dumps({"event_id": event_id} | needed | fields)
+
+
+def test_a_batch_is_kept_typed_with_json_only_for_the_quarantine(
+    spark, tmp_path, stream, inbox, monkeypatch
+):
+    kept = []
+
+    def note_rows(rows):
+        kept.extend(rows.collect())
+        return cached(rows)
+
+    monkeypatch.setattr(feeds, "cached", note_rows)
+    stored = StoredTable(spark, str(tmp_path / "stored"), ADVERSE_EVENTS)
+    inbox.put("event_feed", 0, [{"file_id": 1, "json_text": f"[{event_text('E1')}, {{}}]"}])
+    feeds.insert_events(stream, inbox.stream("event_feed"), stored).awaitTermination()
+    assert not any("record" in row for row in kept)
+    assert_rows([(row.event_id, row.record_text) for row in kept], [("E1", None), (None, "{}")])
+
+
+def test_odd_events_are_inserted_or_quarantined_as_sent(spark, tmp_path, lake, stream, inbox):
+    stored = StoredTable(spark, str(tmp_path / "stored"), ADVERSE_EVENTS)
+    stored.publish(frame(spark, "adverse_events", [{"event_id": "E0"}, {"event_id": "E0"}, {}]))
+    unusable = [event_text(None), event_text("E1", report_date="2023-02-29"), "{}"]
+    usable = [event_text("E0"), event_text("E1", country=None), event_text("E1"), event_text("E2")]
+    # The cut-off document is made up for the test.
+    texts = [f"[{', '.join(unusable + usable)}]", f"[{event_text('E2')}]", "[]", '[{"a"', None]
+    inbox.put("event_feed", 0, [{"file_id": n, "json_text": text} for n, text in enumerate(texts)])
+    feeds.insert_events(stream, inbox.stream("event_feed"), stored).awaitTermination()
+
+    inserted = stored.read("file_id bigint", "record_pos int").where("file_id IS NOT NULL")
+    assert_rows(
+        inserted.select("event_id", "file_id", "record_pos", "country"),
+        [("E1", 0, 4, None), ("E2", 0, 6, "US")],
+    )
+    records, documents = (
+        spark.read.parquet(lake.quarantine_path("event_feed", kind)).drop("batch")
+        for kind in ("records", "documents")
+    )
+    assert_rows(records, [(0, position, text) for position, text in enumerate(unusable)])
+    assert_rows(documents, [(3, None, texts[3]), (4, None, None)])
+
+
 def test_arrivals_survive_a_crash_between_write_and_audit(
     spark, odd_dir, lake, stream, inbox, monkeypatch
 ):
