@@ -158,12 +158,18 @@ def store_as_json(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _as_json(record: Column) -> Column:
-    def member(entry: Column) -> Column:
-        quoted_name = F.btrim(F.to_json(F.array(entry["key"])), F.lit("[]"))
-        return F.concat(quoted_name, F.lit(":"), entry["value"])
+    def plain(name: Column, value: Column) -> Column:
+        return F.concat(F.lit('"'), name, F.lit('":'), value)
 
-    members = F.array_join(F.transform(F.map_entries(record), member), ",")
-    return F.concat(F.lit("{"), members, F.lit("}"))
+    def escaped(name: Column, value: Column) -> Column:
+        return F.concat(F.btrim(F.to_json(F.array(name)), F.lit("[]")), F.lit(":"), value)
+
+    # Starting a JSON writer for every name is costly, so only records that need one get it.
+    needs_escapes = F.array_join(F.map_keys(record), "").rlike(r'["\\\x00-\x1f]')
+    members = F.when(needs_escapes, F.transform_values(record, escaped)).otherwise(
+        F.transform_values(record, plain)
+    )
+    return F.concat(F.lit("{"), F.array_join(F.map_values(members), ","), F.lit("}"))
 
 
 def _split_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

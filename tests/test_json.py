@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,10 +16,11 @@ from lakewarden.functions.json_values import split_arrays
 from lakewarden.operators.constraints import check_rows, parse_rows
 from lakewarden.plans.ingest import ingest_feed
 from lakewarden.schemas import CLAIMS
+from lakewarden.sources import feeds
 from lakewarden.sources.feeds import CLAIM_FEED, EVENT_FEED, read_records, store_as_json
 from lakewarden.sources.notifications import announced_objects
 from tests.plain_zone import plain_mask
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(),
@@ -75,6 +77,24 @@ def test_records_land_as_they_were_spelled(spark, lake):
     assert landed == [f"{record}\n", f'{{"claimant_name":"{plain_mask("Bo")}",{numbers}}}\n']
 
 
+def test_a_json_writer_is_started_only_for_names_that_need_escapes(spark):
+    records = feeds.parse_documents(frame(spark, "claim_feed", [{"json_text": "[{}]"}]))
+    plan = plan_of(records.select(feeds._as_json(records.record)))
+    assert re.search("CASE WHEN RLIKE.* THEN .*(to_json|StructsToJson).* ELSE ", plan)
+
+
+def test_odd_names_and_empty_or_repeated_records_are_written_whole(spark, tmp_path):
+    names = ["", "[a]", "é\u2028😀", *map(chr, range(128))]
+    sent = [{}, {}, *({"plain": None, name: "x"} for name in names)]
+    documents = frame(spark, "claim_feed", [{"json_text": json.dumps(sent)}, {"json_text": None}])
+    records = feeds.readable_records(feeds.parse_documents(documents))
+    feeds.write_records(records.drop("record_text"), str(tmp_path / "landed"))
+    lines = [json.dumps(record, ensure_ascii=False, separators=(",", ":")) for record in sent]
+    # Spark spells the hex digits of an escape in upper case.
+    expected = [[re.sub(r"(?<=\\u)\w{4}", lambda code: code[0].upper(), line)] for line in lines]
+    assert_rows(spark.read.text(str(tmp_path / "landed")), expected)
+
+
 def test_submitted_numbers_read_as_their_text_and_the_last_of_a_name_counts(spark):
     row_json = '{"claim_id": 1.10, "amount_claimed": 1e3, "status": "a", "status": "b"}'
     submitted = frame(spark, "load_rows", [{"target_table": "claims", "row_json": row_json}])
