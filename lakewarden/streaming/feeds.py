stream_insert_events_if_absent: drop the pass for the latest id

Symptom: Every micro-batch was scanned and shuffled once more, only to record its highest file_id.
Evidence: For 8,000 documents, writing that one value took two stages and one of five passes over the cached batch.
Fix: Observe the highest id while unreadable documents are quarantined, and write it from there. The notes get the latest figures.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 410 -> 344 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 1.27 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1330 -> 1056 s, shuffle 2.45 -> 2.46 GB, spill 0.69 -> 0.00 GB, read 34.47 -> 7.67 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 393 -> 376 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 1.28 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,7 @@ from lakewarden.sources import feeds
 from lakewarden.sources.feeds import CLAIM_FEED, EVENT_FEED
 from lakewarden.sources.sinks import StoredTable, batch_folder, read_batches, write_batch
 from lakewarden.sources.storage import set_aside
+from lakewarden.sources.tables import small_table
 from lakewarden.streaming.ledgers import RunningTable
 from lakewarden.streaming.runner import Stream
 
@@ -75,13 +76,15 @@ def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) ->
     text_if_unusable = f"if({is_usable}, NULL, record_text) AS record_text"
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
-        batch = stream.batch(batch_id)
+        batch, seen = stream.batch(batch_id), Observation()
         # Records are typed once for all outputs. Only what goes into quarantine keeps its JSON.
         typed = _as_events(feeds.parse_documents(spread(arrived))).selectExpr(
             "* EXCEPT (record, record_text, concomitant_medications)", text_if_unusable
         )
         with cached(typed) as parsed:
-            ingest.quarantine_unreadable(parsed.drop(*columns), EVENT_FEED, lake, batch)
+            watched = parsed.drop(*columns).observe(seen, F.max("file_id").alias("highest"))
+            ingest.quarantine_unreadable(watched, EVENT_FEED, lake, batch)
+            file_ids, highest = parsed.select("file_id").distinct(), seen.get["highest"]
             events = feeds.readable_records(parsed, columns)
             usable = events.where(is_usable).select(*columns, *origin)
             unusable = events.where(f"NOT ({is_usable})").selectExpr(*origin, "record_text record")
@@ -90,23 +93,24 @@ def insert_events(stream: Stream, documents: DataFrame, target: StoredTable) ->
                 arrived.sparkSession,
                 lambda: target.append(absent_rows(usable, stored, "event_id", origin)),
                 lambda: write_batch(unusable, quarantine, batch),
-                lambda: _check_order(stream, parsed.select("file_id").distinct(), batch_id),
+                lambda: _check_order(stream, file_ids, highest, batch_id),
             )
 
     return stream.start(documents, handle)
 
 
-def _check_order(stream: Stream, file_ids: DataFrame, batch_id: int) -> None:
+def _check_order(stream: Stream, file_ids: DataFrame, highest: int | None, batch_id: int) -> None:
     """Report the documents that a later one has overtaken, and note the latest so far."""
-    batch = stream.batch(batch_id)
+    spark, batch = file_ids.sparkSession, stream.batch(batch_id)
+    newest = small_table(spark, [{"file_id": highest}], "file_id bigint")
     if batch_id > 0:
         before = batch_folder(stream.path("latest"), stream.batch(batch_id - 1))
-        latest = read_batches(file_ids.sparkSession, before, "file_id bigint").select("file_id")
+        latest = read_batches(spark, before, "file_id bigint").select("file_id")
         overtaken = file_ids.withColumn("came_after", latest.scalar()).where("file_id < came_after")
         if count := write_batch(overtaken, stream.path("out_of_order"), batch).count():
             log.warning("%d documents of %s came after a later one", count, batch)
-        file_ids = file_ids.union(latest)
-    write_batch(file_ids.selectExpr("max(file_id) AS file_id"), stream.path("latest"), batch)
+        newest = newest.union(latest).selectExpr("max(file_id) AS file_id")
+    write_batch(newest, stream.path("latest"), batch)
 
 
 def _daily_totals(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from lakewarden.sources.feeds import CLAIM_FEED, read_landed_records
 from lakewarden.sources.folders import find_objects
 from lakewarden.sources.notifications import payload_for
 from lakewarden.sources.objects import fetch_objects
-from lakewarden.sources.sinks import StoredTable
+from lakewarden.sources.sinks import StoredTable, write_batch
 from lakewarden.sources.tables import read_table, small_table, stream_table
 from lakewarden.statements import statement
 from lakewarden.streaming import counts, deliveries, feeds
@@ -30,7 +30,7 @@ from lakewarden.streaming.queries import stream_insert_events_if_absent
 from lakewarden.streaming.runner import Stream
 from tests.odd_tables import arrow_table, source_rows
 from tests.plain_zone import accepted_files, plain_rows
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, run_sql
 
 PARTS = 3
 
@@ -269,6 +269,32 @@ def test_documents_out_of_order_are_reported(spark, tmp_path, stream, inbox):
     assert_rows(spark.read.parquet(stream.path("out_of_order")).drop("batch"), [(3, 5)])
 
 
+def test_the_latest_document_is_noted_without_a_pass_of_its_own(
+    spark, tmp_path, stream, inbox, monkeypatch
+):
+    plans = {}
+
+    def note_plan(rows, path, batch):
+        plans[path] = plan_of(rows)
+        return write_batch(rows, path, batch)
+
+    monkeypatch.setattr(feeds, "write_batch", note_plan)
+    stored = StoredTable(spark, str(tmp_path / "stored"), ADVERSE_EVENTS)
+    inbox.put("event_feed", 0, [{"file_id": 1, "json_text": "[{}]"}])
+    feeds.insert_events(stream, inbox.stream("event_feed"), stored).awaitTermination()
+    assert "InMemoryTableScan" not in plans[stream.path("latest")]
+
+
+def test_the_latest_document_outlasts_empty_batches_and_null_ids(spark, tmp_path, stream, inbox):
+    stored = StoredTable(spark, str(tmp_path / "stored"), ADVERSE_EVENTS)
+    batches = [[], [(5, "[{}]"), (5, "[{}]"), (9, "[]")], [(None, "[{}]")], [], [(7, None)]]
+    for part, documents in enumerate(batches):
+        inbox.put("event_feed", part, [{"file_id": n, "json_text": text} for n, text in documents])
+        feeds.insert_events(stream, inbox.stream("event_feed"), stored).awaitTermination()
+    expected = [(file_id, stream.batch(n)) for n, file_id in enumerate([None, 5, 5, 5, 7])]
+    assert_rows(spark.read.parquet(stream.path("latest")), expected)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, stream, inbox):
     inbox.deliver("notifications", 0)
     paced = replace(stream, interval="1 second")
